@@ -4,39 +4,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.grouping import stack
-from lendlake.operators.joins import follow
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import TABLES, Schema
 
 
 def integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the violations of every primary key, required column and foreign key, zeros included."""
+    """Count the violations of every primary key, required column and foreign key, zeros included.
+
+    'not_null' counts the rows without a value, 'unique' the repeats of a key beyond its first row, and 'reference'
+    the rows whose value names no row of the parent table.
+    """
     db = open_library(spark, source)
-    return stack(
-        _audit_column(db, schema, column)
-        for schema in TABLES.values()
-        for column in dict.fromkeys((schema.key, *schema.required, *schema.parents))
-    )
+    return stack(_audit_ids(db, schema) for schema in TABLES.values())
 
 
-def _audit_column(db: Library, schema: Schema, column: str) -> DataFrame:
-    """All checks of one column from one scan. Rows are counted per value first, so hot keys cost nothing."""
-    values = db.table(schema.name).rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
-    is_null, rows = F.isnull("value"), F.col("rows")
-    offending: dict[str, Column] = {}
-    if column in (schema.key, *schema.required):
-        offending["not_null"] = F.when(is_null, rows)
-    if column == schema.key:
-        offending["unique"] = F.when(~is_null, rows - 1)
-    if column in schema.parents:
-        # The parent's own key is under audit too, so it is not trusted to be unique.
-        parents = db.table(schema.parents[column]).rows.select("id").distinct()
-        values = follow(values, "value", parents, F.lit(True).alias("has_parent"), how="left")
-        offending["reference"] = F.when(~is_null & F.isnull("has_parent"), rows)
-    checks = [
-        F.struct(F.lit(check).alias("check_name"), F.zeroifnull(F.sum(count)).alias("violations"))
-        for check, count in offending.items()
+def _audit_ids(db: Library, parent: Schema) -> DataFrame:
+    """Check a table's key together with all columns that refer to it.
+
+    One aggregate counts how often each id occurs in each of these columns. There is no join, and the rows of a
+    hot id collapse before the shuffle.
+    """
+    columns = [(parent, parent.key)] + [
+        (child, name) for child in TABLES.values() for name, table in child.parents.items() if table == parent.name
     ]
-    return values.agg(F.array(*checks).alias("checks")).select(
-        F.lit(schema.name).alias("table_name"), F.lit(column).alias("column_name"), F.inline("checks")
+    mentions = stack(
+        db.table(schema.name).rows.select(F.col(name).alias("id"), F.lit(place).alias("place"))
+        for place, (schema, name) in enumerate(columns)
+    )
+    counts = mentions.groupBy("id").agg(
+        F.array(*(F.count_if(F.col("place") == place) for place in range(len(columns)))).alias("rows")
+    )
+
+    is_null, rows = F.isnull("id"), F.col("rows")
+    checks = [_check(parent, parent.key, "unique", F.when(~is_null & (rows[0] > 1), rows[0] - 1))]
+    for place, (schema, name) in enumerate(columns):
+        if name in (schema.key, *schema.required):
+            checks.append(_check(schema, name, "not_null", F.when(is_null, rows[place])))
+        if name in schema.parents:
+            checks.append(_check(schema, name, "reference", F.when(~is_null & (rows[0] == 0), rows[place])))
+    return counts.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+
+
+def _check(schema: Schema, column: str, check: str, offending: Column) -> Column:
+    return F.struct(
+        F.lit(schema.name).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.lit(check).alias("check_name"),
+        F.zeroifnull(F.sum(offending)).alias("violations"),
     )

@@ -1,6 +1,7 @@
 """Compare what is stored with what the lending rules would have produced."""
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,30 +12,19 @@ from lendlake.functions.loans import came_back_late, is_open, late_charges
 from lendlake.functions.money import TOTAL, or_zero, total
 from lendlake.operators.intervals import overlapping_pairs
 from lendlake.operators.relations import with_book
-from lendlake.plans.publishing import publish
-from lendlake.sources.library import Source, open_library
+from lendlake.plans.publishing import Applied, origin, publish_once
+from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.scratch import stage
 from lendlake.sources.targets import Target
 
 
 def availability_reconciliation(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Repair the copies whose availability flag disagrees with their loans, and list them."""
+    """Repair the copies whose availability flag disagrees with their loans, and list them.
+
+    A copy should be out exactly while it has an open loan. The stock reports trust the flag, so run this first.
+    """
     db = open_library(spark, source)
-    held = db.borrows.where(is_open()).groupBy(F.col("copy_id").alias("id")).agg(F.count("*").alias("open_loans"))
-    derived = F.when(F.isnull("open_loans"), policy.ON_SHELF).otherwise(policy.OUT)
-    repaired = stage(
-        db.bookcopies.join(held, "id", "left")
-        .where(~F.col("availability").eqNullSafe(derived))
-        .withColumns({"stored_availability": F.col("availability"), "availability": derived})
-    )
-    report = repaired.select(
-        F.col("id").alias("copy_id"),
-        "book_id",
-        "stored_availability",
-        F.col("availability").alias("derived_availability"),
-        F.zeroifnull("open_loans").alias("open_loans"),
-    )
-    return publish(db.update("bookcopies", repaired), target, "repair availability", report=report).read("report")
+    return publish_once(db, target, f"repair availability in {origin(db)}", partial(_repair_flags, db)).read("report")
 
 
 def payment_reconciliation(
@@ -82,3 +72,21 @@ def overlapping_loans(spark: SparkSession, source: Source, as_of: Moment = defau
         F.col("start").alias("overlap_start"),
         F.col("end").alias("overlap_end"),
     )
+
+
+def _repair_flags(db: Library) -> Applied:
+    held = db.borrows.where(is_open()).groupBy(F.col("copy_id").alias("id")).agg(F.count("*").alias("open_loans"))
+    derived = F.when(F.isnull("open_loans"), policy.ON_SHELF).otherwise(policy.OUT)
+    repaired = stage(
+        db.bookcopies.join(held, "id", "left")
+        .where(~F.col("availability").eqNullSafe(derived))
+        .withColumns({"stored_availability": F.col("availability"), "availability": derived})
+    )
+    report = repaired.select(
+        F.col("id").alias("copy_id"),
+        "book_id",
+        "stored_availability",
+        F.col("availability").alias("derived_availability"),
+        F.zeroifnull("open_loans").alias("open_loans"),
+    )
+    return Applied(db.update("bookcopies", repaired), report)

@@ -35,6 +35,11 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") ->
     return routed.drop("_route")
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``wanted``. The key may be hot on both sides."""
+    return lookup(rows, wanted.select(*key).distinct(), *key, how="left_semi")
+
+
 def flag_known(rows: DataFrame, key: str, parent: DataFrame, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the foreign ``key`` names a row of ``parent``."""
     ids = parent.select(F.col("id").alias(key), F.lit(True).alias(flag))

@@ -59,12 +59,11 @@ def ranked(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> Dat
     return running(rows, keys, order, **{name: sum_of(F.lit(1))})
 
 
-def with_new_ids(rows: DataFrame, order: Order, stored: DataFrame, key: str) -> DataFrame:
-    """Give new rows the consecutive values of ``key`` that follow the largest one in ``stored``.
+def with_new_ids(rows: DataFrame, order: Order, key: str, last_id: Column) -> DataFrame:
+    """Give new rows the consecutive values of ``key`` that follow ``last_id``.
 
     The ids depend on the rows alone, so a retried task or a restarted job hands out the same ones.
     """
-    last_id = stored.select(F.greatest(F.max(key), F.lit(0))).scalar()
     numbered = ranked(rows.withColumn("_last_id", last_id), [], order, "_number")
     return numbered.withColumn(key, F.col("_last_id") + F.col("_number")).drop("_last_id", "_number")
 

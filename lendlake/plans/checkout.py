@@ -1,4 +1,4 @@
-"""Jobs that store a batch of loan requests."""
+"""Jobs that screen and store a batch of loan requests."""
 
 from functools import partial
 
@@ -9,7 +9,7 @@ from lendlake import defaults, policy
 from lendlake.functions.clock import Moment
 from lendlake.operators.grouping import stack
 from lendlake.operators.joins import flag_known, lookup
-from lendlake.plans.publishing import Applied, publish_once
+from lendlake.plans.publishing import Applied, publish_once, unapplied, with_verdicts
 from lendlake.rules.lending import draw_up_loans, store_loans
 from lendlake.rules.screening import require_nobody_overdue, with_overdue_loans
 from lendlake.sources.feeds import Feed, fingerprint, read_feed
@@ -24,7 +24,10 @@ _TERMS = ("member_id", "copy_id", "employee_id", "borrowdate", "expectedreturnda
 def screen_loans(
     spark: SparkSession, source: Source, requests: Feed = None, as_of: Moment = defaults.AS_OF
 ) -> DataFrame:
-    """Say for each loan request whether its member is free of overdue loans. Nothing is stored."""
+    """Say for each loan request whether its member is free of overdue loans.
+
+    This is a preview of the overdue rule alone: ids are not checked, and nothing is stored.
+    """
     db = open_library(spark, source)
     asked = read_feed(db, LOAN_REQUESTS, requests).select("request_id", "member_id", "copy_id").distinct()
     return with_overdue_loans(db, asked, as_of).select(
@@ -40,32 +43,30 @@ def check_out(
     as_of: Moment = defaults.AS_OF,
     strict: bool = False,
 ) -> DataFrame:
-    """Store loan requests one by one, turning away overdue members and unknown ids.
+    """Store loan requests, turning away overdue members and unknown ids.
 
-    Returns one row per request with its outcome: 'lent', 'blocked' or 'invalid'. With ``strict``, a blocked
-    request raises ``OverdueMemberError`` instead and nothing is published.
+    Each new loan gets an id and the serial number of its copy, and the copy is marked as out. Returns one row per
+    request with its outcome: 'lent', 'blocked' or 'invalid'. With ``strict``, a blocked request raises
+    ``OverdueMemberError`` instead and nothing is published.
     """
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_REQUESTS, requests)
     change = f"check out {fingerprint(batch)}"
-    return publish_once(db, target, change, partial(apply_requests, db, batch, as_of, strict))
+    return publish_once(db, target, change, partial(apply_requests, db, batch, as_of, strict)).read("report")
 
 
 def check_out_all_or_nothing(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    requests: Feed = None,
-    as_of: Moment = defaults.AS_OF,
+    spark: SparkSession, source: Source, target: Target = None, requests: Feed = None, as_of: Moment = defaults.AS_OF
 ) -> DataFrame:
     """Store loan requests per ``batch_id``, where one blocked or invalid request fails its whole batch.
 
-    Returns one row per batch with its counts and its outcome: 'stored', 'blocked' or 'invalid'.
+    Returns one row per batch with its counts and its outcome: 'stored', 'blocked' or 'invalid'. Every request of
+    a failed batch is published as a reject, the sound ones with the reason 'batch_failed'.
     """
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_REQUESTS, requests)
     change = f"check out by batch {fingerprint(batch)}"
-    return publish_once(db, target, change, partial(apply_request_batches, db, batch, as_of))
+    return publish_once(db, target, change, partial(apply_request_batches, db, batch, as_of)).read("report")
 
 
 def apply_requests(db: Library, requests: DataFrame, as_of: Moment, strict: bool = False) -> Applied:
@@ -73,43 +74,46 @@ def apply_requests(db: Library, requests: DataFrame, as_of: Moment, strict: bool
     checked = _checked(db, requests, as_of)
     if strict:
         require_nobody_overdue(checked)
-    judged = checked.withColumn("outcome", _outcome(F.col("is_blocked"), F.col("is_invalid"), "lent"))
-    refused = judged.where(F.col("outcome") != "lent")
-    granted = judged.where(F.col("outcome") == "lent").select("request_id", "outcome", *_TERMS)
-    loans = draw_up_loans(db, granted, order="request_id")
-    report = stack([loans.withColumn("availability", F.lit(policy.OUT)), refused.select(*granted.columns)])
-    return Applied(
-        store_loans(db, loans),
-        report.select("request_id", "outcome", F.col("id").alias("borrow_id"), *_TERMS, "serialnumber", "availability"),
-        refused.select(*LOAN_REQUESTS.columns, F.col("outcome").alias("reason")),
+    verdicts = checked.withColumn("reason", _objection(F.col("is_blocked"), F.col("is_invalid")))
+    loans = draw_up_loans(db, verdicts.where(F.isnull("reason")).select("request_id", *_TERMS), order="request_id")
+
+    lent = loans.select(
+        "request_id",
+        F.lit("lent").alias("outcome"),
+        F.col("id").alias("borrow_id"),
+        *_TERMS,
+        "serialnumber",
+        F.lit(policy.OUT).alias("availability"),
     )
+    refused = verdicts.dropna(subset="reason").select("request_id", F.col("reason").alias("outcome"), *_TERMS)
+    return with_verdicts(store_loans(db, loans), LOAN_REQUESTS, stack([lent, refused]), verdicts)
 
 
 def apply_request_batches(db: Library, requests: DataFrame, as_of: Moment) -> Applied:
     """Lend to the batches in which every request passes. Each is judged against the stored tables alone."""
     checked = _checked(db, requests, as_of)
-    outcome = F.col("outcome")
-    batches = (
+    objection = _objection(F.col("blocked_requests") > 0, F.col("invalid_requests") > 0)
+    is_stored = F.col("outcome") == "stored"
+    batches = stage(
         checked.groupBy("batch_id")
         .agg(
             F.count("*").alias("requests"),
             F.count_if("is_blocked").alias("blocked_requests"),
             F.count_if("is_invalid").alias("invalid_requests"),
         )
-        .withColumn("outcome", _outcome(F.col("blocked_requests") > 0, F.col("invalid_requests") > 0, "stored"))
-        .withColumn("error_code", F.when(outcome == "blocked", policy.OVERDUE_ERROR_CODE))
-        .withColumn("loans_added", F.when(outcome == "stored", F.col("requests")).otherwise(0))
+        .withColumn("outcome", objection.otherwise("stored"))
+        .withColumn("error_code", F.when(F.col("outcome") == "blocked", policy.OVERDUE_ERROR_CODE))
+        .withColumn("loans_added", F.when(is_stored, F.col("requests")).otherwise(0))
     )
-    judged = lookup(checked, batches.select("batch_id", "outcome"), "batch_id")
-    loans = draw_up_loans(db, judged.where(outcome == "stored").select("request_id", *_TERMS), order="request_id")
-    reason = _outcome(F.col("is_blocked"), F.col("is_invalid"), "batch_failed")
-    rejects = judged.where(outcome != "stored").select(*LOAN_REQUESTS.columns, reason.alias("reason"))
-    return Applied(store_loans(db, loans), batches, rejects)
+    reason = _objection(F.col("is_blocked"), F.col("is_invalid")).when(~is_stored, "batch_failed")
+    verdicts = lookup(checked, batches.select("batch_id", "outcome"), "batch_id").withColumn("reason", reason)
+    loans = draw_up_loans(db, verdicts.where(is_stored).select("request_id", *_TERMS), order="request_id")
+    return with_verdicts(store_loans(db, loans), LOAN_REQUESTS, batches, verdicts)
 
 
 def _checked(db: Library, requests: DataFrame, as_of: Moment) -> DataFrame:
-    """Each request once, with ``is_blocked`` and ``is_invalid``. The employee may be left out."""
-    rows = with_overdue_loans(db, requests.distinct(), as_of)
+    """Each new request once, with ``is_blocked`` and ``is_invalid``. The employee may be left out."""
+    rows = with_overdue_loans(db, unapplied(db, LOAN_REQUESTS, requests).distinct(), as_of)
     rows = flag_known(rows, "member_id", db.members, "member_known")
     rows = flag_known(rows, "copy_id", db.bookcopies, "copy_known")
     rows = flag_known(rows, "employee_id", db.librarians, "employee_known")
@@ -124,5 +128,5 @@ def _checked(db: Library, requests: DataFrame, as_of: Moment) -> DataFrame:
     )
 
 
-def _outcome(is_blocked: Column, is_invalid: Column, otherwise: str) -> Column:
-    return F.when(is_blocked, "blocked").when(is_invalid, "invalid").otherwise(otherwise)
+def _objection(is_blocked: Column, is_invalid: Column) -> Column:
+    return F.when(is_blocked, "blocked").when(is_invalid, "invalid")

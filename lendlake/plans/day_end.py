@@ -45,7 +45,7 @@ def daily_close(
         read_feed(db, LOAN_REQUESTS, requests),
     ]
     change = "daily close " + "; ".join(side_by_side(spark, [partial(fingerprint, feed) for feed in feeds]))
-    return publish_once(db, target, change, partial(apply_day, db, *feeds, as_of))
+    return publish_once(db, target, change, partial(apply_day, db, *feeds, as_of)).read("report")
 
 
 def apply_day(db: Library, events: DataFrame, returns: DataFrame, requests: DataFrame, as_of: Moment) -> Applied:

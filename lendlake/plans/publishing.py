@@ -1,45 +1,66 @@
-"""How a job that changes the stored tables publishes them."""
+"""How a job that changes the stored tables publishes them, exactly once."""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendlake.sources.library import Library
+from lendlake.sources.schemas import APPLIED_MESSAGES, Schema
 from lendlake.sources.scratch import scratch_scope
 from lendlake.sources.snapshots import Snapshot
-from lendlake.sources.targets import Target, open_target
+from lendlake.sources.targets import Target, open_target, require_up_to_date, tables_to_publish
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Applied:
-    """The tables after a batch, a report of what it did, and the rows it turned down with their ``reason``."""
+    """The tables after a change, a report of what it did, and the rows it turned down with their ``reason``."""
 
     db: Library
-    report: DataFrame
-    rejects: DataFrame
+    report: DataFrame | None = None
+    rejects: DataFrame | None = None
 
 
-def publish(db: Library, target: Target, change: str, **outputs: DataFrame) -> Snapshot:
-    """Publish all stored tables with their pending edits, and ``outputs`` beside them, as one snapshot."""
-    return open_target(db, target, may_advance_source=True).publish({**db.tables(), **outputs}, change)
+def publish_once(db: Library, target: Target, change: str, apply: Callable[[], Applied]) -> Snapshot:
+    """Apply a change and publish the tables as one snapshot, with its ``report`` and ``rejects`` beside them.
 
-
-def publish_once(db: Library, target: Target, change: str, apply: Callable[[], Applied]) -> DataFrame:
-    """Apply a batch, publish the outcome and return its report.
-
-    ``change`` names the batch. If the target has seen it before, nothing is applied again and the report of
-    that time is returned, so a job can be restarted without knowing how far it got.
+    If the target has seen ``change`` before, nothing is applied again and the snapshot of that time is
+    returned. So a job can be restarted with the same arguments without knowing how far it got.
     """
     snapshots = open_target(db, target, may_advance_source=True)
-    snapshot = snapshots.find(change)
-    if snapshot is not None:
-        log.info("'%s' is already version %d of %s", change, snapshot.version, snapshot.folder.path)
-        return snapshot.read("report")
+    if (done := snapshots.find(change)) is not None:
+        log.info("'%s' is already version %d of %s", change, done.version, done.folder.path)
+        return done
+    require_up_to_date(db, snapshots)
     with scratch_scope():
         applied = apply()
         outputs = {"report": applied.report, "rejects": applied.rejects}
-        return snapshots.publish({**applied.db.tables(), **outputs}, change).read("report")
+        return snapshots.publish({**tables_to_publish(applied.db, snapshots), **outputs}, change)
+
+
+def origin(db: Library) -> str:
+    """Identify the state of the tables, to name a change that takes no feed."""
+    if db.folder is None or db.edited:
+        return f"unsaved tables {uuid4().hex}"
+    return db.folder.path if db.version is None else f"version {db.version} of {db.folder.path}"
+
+
+def unapplied(db: Library, feed: Schema, messages: DataFrame) -> DataFrame:
+    """The messages of a feed that no earlier batch has applied. Feeds deliver some again, days later."""
+    applied = db.table(APPLIED_MESSAGES.name).rows.where(F.col("feed") == feed.name)
+    return messages.join(applied.select(F.col("message_id").alias(feed.key)), feed.key, "left_anti")
+
+
+def with_verdicts(db: Library, feed: Schema, report: DataFrame, verdicts: DataFrame) -> Applied:
+    """Conclude a batch. Messages with a ``reason`` are its rejects, and the others are noted as applied.
+
+    A rejected message is not noted, so it can be submitted again once its cause is put right.
+    """
+    applied = verdicts.where(F.isnull("reason")).select(F.col(feed.key).alias("message_id")).distinct()
+    rejects = verdicts.dropna(subset="reason").select(*feed.columns, "reason").distinct()
+    return Applied(db.insert(APPLIED_MESSAGES.name, applied.withColumn("feed", F.lit(feed.name))), report, rejects)

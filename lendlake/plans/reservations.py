@@ -1,37 +1,38 @@
 """Jobs that add to the waiting lists and serve them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import defaults, policy
 from lendlake.functions.clock import Moment
+from lendlake.operators.grouping import stack
 from lendlake.operators.joins import flag_known
-from lendlake.plans.publishing import Applied, publish
-from lendlake.rules.queues import (
-    as_reservations,
-    draw_up_handovers,
-    drop_served,
-    match_reservers,
-    with_first_claim,
-)
+from lendlake.plans.publishing import Applied, publish_once, unapplied, with_verdicts
+from lendlake.rules.queues import as_reservations, draw_up_handovers, drop_served, match_reservers, with_first_claim
 from lendlake.rules.returns import close_loans, scanned_dates
-from lendlake.sources.feeds import Feed, read_feed
+from lendlake.sources.feeds import Feed, fingerprint, read_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS, LOAN_RETURNS, TABLES
 from lendlake.sources.scratch import stage
 from lendlake.sources.targets import Target
 
+_RESERVATION = tuple(TABLES["reserves"].columns)
+
 
 def add_reservations(spark: SparkSession, source: Source, target: Target = None, events: Feed = None) -> DataFrame:
     """Append the reservations among desk events under the ids their callers gave, keeping the keys intact.
 
-    Returns all reservations afterwards, with ``is_new``. Applying the same events again adds nothing.
+    An event is rejected if its id is missing or taken, or its book or member is unknown. Returns all reservations
+    afterwards, with ``is_new``. Applying the same events to the result adds nothing.
     """
     db = open_library(spark, source)
-    applied = apply_reservations(db, read_feed(db, DESK_EVENTS, events))
-    snapshot = publish(applied.db, target, "add reservations", report=applied.report, rejects=applied.rejects)
+    batch = read_feed(db, DESK_EVENTS, events)
+    change = f"add reservations {fingerprint(batch)}"
+    snapshot = publish_once(db, target, change, partial(apply_reservations, db, batch))
     reserves = flag_known(snapshot.read("reserves"), "id", snapshot.read("report"), "is_new")
-    return reserves.select(*TABLES["reserves"].columns, "is_new")
+    return reserves.select(*_RESERVATION, "is_new")
 
 
 def fulfil_reservations(
@@ -41,9 +42,13 @@ def fulfil_reservations(
     as_of: Moment = defaults.AS_OF,
     loan_days: int = policy.LOAN_DAYS,
 ) -> DataFrame:
-    """The loans that pass each returned copy to the member who has waited longest. Nothing is stored."""
+    """The loans that pass each returned copy to the member who has waited longest for its book.
+
+    Members who are still overdue after the returns are passed over. This is a preview: nothing is stored.
+    """
     db = open_library(spark, source)
-    return draw_up_handovers(db, _handovers(db, returns, as_of), as_of, loan_days).select(
+    handovers = _handovers(db, read_feed(db, LOAN_RETURNS, returns), as_of)
+    return draw_up_handovers(db, handovers, as_of, loan_days).select(
         "copy_id",
         "book_id",
         "member_id",
@@ -58,15 +63,23 @@ def fulfil_reservations(
 def remove_served_reservations(
     spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment = defaults.AS_OF
 ) -> DataFrame:
-    """Delete the reservations that a batch of returns serves, and return those that still wait."""
+    """Delete the reservations that a batch of returns serves, and return those that still wait.
+
+    A served member loses all their reservations on the book, not only the oldest.
+    """
     db = open_library(spark, source)
-    remaining = drop_served(db, stage(_handovers(db, returns, as_of)))
-    return publish(remaining, target, "remove served reservations").read("reserves")
+    batch = read_feed(db, LOAN_RETURNS, returns)
+
+    def apply() -> Applied:
+        return Applied(drop_served(db, stage(_handovers(db, batch, as_of))))
+
+    snapshot = publish_once(db, target, f"remove served reservations {fingerprint(batch)}", apply)
+    return snapshot.read("reserves").select(*_RESERVATION)
 
 
 def apply_reservations(db: Library, events: DataFrame) -> Applied:
     """Append each sound reservation event; of several that claim one id, the lowest ``event_id`` gets it."""
-    rows = events.where(F.col("kind") == policy.RESERVE).distinct()
+    rows = unapplied(db, DESK_EVENTS, events.where(F.col("kind") == policy.RESERVE)).distinct()
     rows = flag_known(rows, "reserve_id", db.reserves, "id_taken")
     rows = flag_known(rows, "book_id", db.books, "book_known")
     rows = flag_known(rows, "member_id", db.members, "member_known")
@@ -78,12 +91,13 @@ def apply_reservations(db: Library, events: DataFrame) -> Applied:
     )
     checked = stage(rows.select(*DESK_EVENTS.columns, fault.alias("reason")))
 
-    sound = with_first_claim(checked.where(F.isnull("reason")))
-    added = as_reservations(sound.where("is_first_claim"))
-    outbid = sound.where(~F.col("is_first_claim")).select(*DESK_EVENTS.columns, F.lit("id_repeated").alias("reason"))
-    return Applied(db.insert("reserves", added), added, checked.dropna(subset="reason").unionByName(outbid))
+    claims = with_first_claim(checked.where(F.isnull("reason")))
+    added = as_reservations(claims.where("is_first_claim"))
+    claims = claims.withColumn("reason", F.when(~F.col("is_first_claim"), "id_repeated"))
+    verdicts = stack([checked.dropna(subset="reason"), claims])
+    return with_verdicts(db.insert("reserves", added), DESK_EVENTS, added, verdicts)
 
 
-def _handovers(db: Library, returns: Feed, as_of: Moment) -> DataFrame:
-    closed = close_loans(db, scanned_dates(read_feed(db, LOAN_RETURNS, returns)))
+def _handovers(db: Library, returns: DataFrame, as_of: Moment) -> DataFrame:
+    closed = close_loans(db, scanned_dates(returns))
     return match_reservers(db.update("borrows", closed), closed, skip_overdue_at=as_of)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake import defaults, policy
 from lendlake.functions.clock import Moment
 from lendlake.operators.joins import flag_known, lookup
-from lendlake.plans.publishing import Applied, publish_once
+from lendlake.plans.publishing import Applied, publish_once, unapplied, with_verdicts
 from lendlake.rules.queues import match_reservers
 from lendlake.rules.returns import Settlement, close_loans, scanned_dates, settle_returns
 from lendlake.rules.screening import OverdueMemberError, overdue_members, require_nobody_overdue
@@ -29,12 +29,13 @@ def record_returns(
 ) -> DataFrame:
     """Set return dates, free the copies, lend them on to waiting members and bill the late returns.
 
-    Returns one row per returned loan. A loan that is closed already takes the new date, unless ``only_open``.
+    Members who are overdue are passed over and keep their places. A loan that is closed already takes the new
+    date, unless ``only_open``. Returns one row per returned loan, with its bill and who gets its copy next.
     """
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_RETURNS, returns)
     change = f"record returns {fingerprint(batch)}"
-    return publish_once(db, target, change, partial(apply_returns, db, batch, as_of, only_open))
+    return publish_once(db, target, change, partial(apply_returns, db, batch, as_of, only_open)).read("report")
 
 
 def record_returns_all_or_nothing(
@@ -57,26 +58,29 @@ def record_returns_all_or_nothing(
     change = f"record all returns or none {fingerprint(batch)}"
 
     def apply() -> Applied:
-        closed = close_loans(db, scanned_dates(batch))
+        scans = unapplied(db, LOAN_RETURNS, batch)
+        closed = close_loans(db, scanned_dates(scans))
         handovers = match_reservers(db, closed, skip_overdue_at=None)
         found = _conflicts(db.update("borrows", closed), handovers, as_of)
         conflicts = conflict_log.publish({"conflicts": found}, change).read("conflicts")
         require_nobody_overdue(conflicts)
-        return Applied(settle_returns(db, closed, as_of, handovers).db, conflicts, _set_aside(batch, closed))
+        settlement = settle_returns(db, closed, as_of, handovers)
+        return with_verdicts(settlement.db, LOAN_RETURNS, conflicts, _verdicts(scans, closed))
 
     try:
-        return publish_once(db, folder, change, apply)
+        return publish_once(db, folder, change, apply).read("report")
     except OverdueMemberError:
         if strict:
             raise
-        return conflict_log.latest().read("conflicts")
+        return conflict_log.latest.read("conflicts")
 
 
 def apply_returns(db: Library, returns: DataFrame, as_of: Moment, only_open: bool = False) -> Applied:
     """Apply the scans of a feed of returns. A loan that is scanned twice takes the earlier time."""
-    closed = close_loans(db, scanned_dates(returns), only_open)
+    scans = unapplied(db, LOAN_RETURNS, returns)
+    closed = close_loans(db, scanned_dates(scans), only_open)
     settlement = settle_returns(db, closed, as_of)
-    return Applied(settlement.db, _report(db, closed, settlement), _set_aside(returns, closed))
+    return with_verdicts(settlement.db, LOAN_RETURNS, _report(db, closed, settlement), _verdicts(scans, closed))
 
 
 def _report(db: Library, closed: DataFrame, settlement: Settlement) -> DataFrame:
@@ -98,15 +102,14 @@ def _report(db: Library, closed: DataFrame, settlement: Settlement) -> DataFrame
     )
 
 
-def _set_aside(returns: DataFrame, closed: DataFrame) -> DataFrame:
-    """The feed rows that closed no loan, each once, with the reason."""
+def _verdicts(scans: DataFrame, closed: DataFrame) -> DataFrame:
+    """The feed rows, with a ``reason`` on those that closed no loan."""
     reason = (
         F.when(F.col("borrow_id").isNull(), "no_loan_id")
         .when(F.col("actualreturndate").isNull(), "no_date")
         .when(~F.col("is_matched"), "no_matching_loan")
     )
-    rows = flag_known(returns, "borrow_id", closed, "is_matched")
-    return rows.select(*LOAN_RETURNS.columns, reason.alias("reason")).dropna(subset="reason").distinct()
+    return flag_known(scans, "borrow_id", closed, "is_matched").withColumn("reason", reason)
 
 
 def _conflicts(db: Library, handovers: DataFrame, as_of: Moment) -> DataFrame:

@@ -12,8 +12,8 @@ from lendlake.sources.feeds import Feed, fingerprint, read_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import LOAN_RETURNS
 from lendlake.sources.scratch import scratch_scope, stage
-from lendlake.sources.snapshots import Snapshot
-from lendlake.sources.table import Table, join_on_keys
+from lendlake.sources.snapshots import Snapshot, Tables
+from lendlake.sources.table import join_on_keys
 from lendlake.sources.targets import Target, open_target
 
 REVENUE_TABLE = "monthly_revenue"
@@ -36,19 +36,19 @@ def monthly_revenue_refresh(
     change = f"refresh monthly revenue {fingerprint(batch)}"
     snapshot = snapshots.find(change)
     if snapshot is None:
-        current = snapshots.latest() or snapshots.publish(_initial_tables(db), "store monthly revenue")
+        current = snapshots.latest or snapshots.publish(_initial_tables(db), "store monthly revenue")
         with scratch_scope():
             snapshot = snapshots.publish(_refreshed_tables(current, batch), change)
     return snapshot.read("report")
 
 
-def _initial_tables(db: Library) -> dict[str, Table | DataFrame]:
+def _initial_tables(db: Library) -> Tables:
     bookings = db.borrows.select("id", *month_of_return(), F.lit(1).alias("sign"))
     revenue = _added_up(_ledger(db, bookings))
     return {"borrows": db.table("borrows"), "payments": db.table("payments"), REVENUE_TABLE: revenue}
 
 
-def _refreshed_tables(current: Snapshot, returns: DataFrame) -> dict[str, Table | DataFrame]:
+def _refreshed_tables(current: Snapshot, returns: DataFrame) -> Tables:
     db, before = Library.from_snapshot(current), current.table(REVENUE_TABLE)
     closed = close_loans(db, scanned_dates(returns))
     leaving = closed.select("id", *month_of_return("previous_return"), F.lit(-1).alias("sign"))
@@ -62,7 +62,6 @@ def _refreshed_tables(current: Snapshot, returns: DataFrame) -> dict[str, Table
     changed = join_on_keys(figures, previous, "left_anti").withColumn("changed", F.lit(True))
     return {
         "borrows": db.update("borrows", closed).table("borrows"),
-        "payments": db.table("payments"),
         REVENUE_TABLE: after,
         "report": same.unionByName(changed),
     }

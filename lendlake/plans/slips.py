@@ -12,8 +12,8 @@ from lendlake import defaults, policy
 from lendlake.functions.clock import Moment, moment, parse_written_time
 from lendlake.functions.loans import is_overdue
 from lendlake.operators.grouping import stack
-from lendlake.operators.joins import flag_known, follow, lookup, named_by
-from lendlake.plans.publishing import Applied, publish_once
+from lendlake.operators.joins import flag_known, follow, lookup, named_by, restrict
+from lendlake.plans.publishing import Applied, publish_once, unapplied, with_verdicts
 from lendlake.rules.queues import QUEUE_ORDER, if_staffed, waiting_members
 from lendlake.rules.returns import close_loans, settle_returns
 from lendlake.rules.screening import with_overdue_loans
@@ -31,7 +31,7 @@ def return_by_copy(
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["copy_id"], blank=["borrow_id", "member_id"])
     change = f"return by copy {fingerprint(slips)}"
-    return publish_once(db, target, change, partial(apply_copy_slips, db, slips, as_of))
+    return publish_once(db, target, change, partial(apply_copy_slips, db, slips, as_of)).read("report")
 
 
 def return_by_book(
@@ -45,7 +45,7 @@ def return_by_book(
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["book_id"], blank=["borrow_id", "copy_id"])
     change = f"return by book {fingerprint(slips)}"
-    return publish_once(db, target, change, partial(apply_book_slips, db, slips, as_of))
+    return publish_once(db, target, change, partial(apply_book_slips, db, slips, as_of)).read("report")
 
 
 def return_by_member_and_copy(
@@ -55,11 +55,12 @@ def return_by_member_and_copy(
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["member_id", "copy_id"], blank=["borrow_id"])
     change = f"return by member and copy {fingerprint(slips)}"
-    return publish_once(db, target, change, partial(apply_dated_slips, db, slips, as_of))
+    return publish_once(db, target, change, partial(apply_dated_slips, db, slips, as_of)).read("report")
 
 
 def apply_copy_slips(db: Library, slips: DataFrame, as_of: Moment) -> Applied:
     """Return all loans of the named copies at ``as_of``."""
+    slips = unapplied(db, LOAN_RETURNS, slips)
     copies = stage(
         named_by(db.bookcopies, slips, "copy_id").select(
             F.col("id").alias("copy_id"), F.col("availability").alias("availability_before")
@@ -82,13 +83,16 @@ def apply_copy_slips(db: Library, slips: DataFrame, as_of: Moment) -> Applied:
         .fillna(0, ["loans_changed", "loans_closed"])
         .select(*counts.columns, "availability_before", flag.alias("availability_after"))
     )
-    return Applied(settlement.db, report, _unmatched(slips, copies.select("copy_id"), "unknown_copy"))
+    verdicts = _flag_matched(slips, copies.select("copy_id")).withColumn(
+        "reason", F.when(F.isnull("is_matched"), "unknown_copy")
+    )
+    return with_verdicts(settlement.db, LOAN_RETURNS, report, verdicts)
 
 
 def apply_book_slips(db: Library, slips: DataFrame, as_of: Moment) -> Applied:
     """Return all loans of the named books at ``as_of``. Each book is judged against the stored tables alone."""
-    all_copies = db.bookcopies.select(F.col("id").alias("copy_id"), "book_id")
-    copies = stage(lookup(all_copies, slips.select("book_id").distinct(), "book_id", how="left_semi"))
+    slips = unapplied(db, LOAN_RETURNS, slips)
+    copies = stage(restrict(db.bookcopies.select(F.col("id").alias("copy_id"), "book_id"), slips, "book_id"))
     recalls = stage(_judge_recalls(db, copies, as_of))
 
     allowed = recalls.where(F.col("outcome") != "refused").select("book_id")
@@ -96,20 +100,18 @@ def apply_book_slips(db: Library, slips: DataFrame, as_of: Moment) -> Applied:
     handovers = recalls.where(F.col("outcome") == "lent_on").select("copy_id", "book_id", "member_id", "employee_id")
     settlement = settle_returns(db, close_loans(db, dates), as_of, handovers)
 
-    report = recalls.withColumnsRenamed({"member_id": "next_member_id", "copy_id": "lent_copy_id"})
-    reason = F.when(F.isnull("outcome"), "no_matching_loan").when(F.col("outcome") == "refused", "refused")
-    rejects = slips.join(recalls.select("book_id", "outcome"), "book_id", "left")
-    return Applied(
-        settlement.db,
-        report.select("book_id", "loans_matched", "next_member_id", "outcome", "lent_copy_id"),
-        rejects.select(*LOAN_RETURNS.columns, reason.alias("reason")).dropna(subset="reason").distinct(),
+    report = recalls.withColumnsRenamed({"member_id": "next_member_id", "copy_id": "lent_copy_id"}).select(
+        "book_id", "loans_matched", "next_member_id", "outcome", "lent_copy_id"
     )
+    reason = F.when(F.isnull("outcome"), "no_matching_loan").when(F.col("outcome") == "refused", "refused")
+    verdicts = slips.join(recalls.select("book_id", "outcome"), "book_id", "left").withColumn("reason", reason)
+    return with_verdicts(settlement.db, LOAN_RETURNS, report, verdicts)
 
 
 def apply_dated_slips(db: Library, slips: DataFrame, as_of: Moment) -> Applied:
     """Return all loans of each named member and copy at the earliest readable date written for them."""
-    parsed = slips.withColumn("written", parse_written_time(F.col("slipdate")))
-    readable = parsed.where(F.col("written").isNotNull())
+    parsed = unapplied(db, LOAN_RETURNS, slips).withColumn("written", parse_written_time(F.col("slipdate")))
+    readable = parsed.dropna(subset="written")
     dates = readable.groupBy("member_id", "copy_id").agg(F.min("written").alias("actualreturndate"))
     closed = close_loans(db, dates)
     settlement = settle_returns(db, closed, as_of)
@@ -119,20 +121,19 @@ def apply_dated_slips(db: Library, slips: DataFrame, as_of: Moment) -> Applied:
         for table, is_new in ((db.payments, False), (settlement.new_bills, True))
     )
     report = follow(bills, "borrowingid", closed, "actualreturndate").select(*bills.columns, "actualreturndate")
-    unreadable = _rejected(parsed.where(F.col("written").isNull()), "unreadable_date")
-    unmatched = _unmatched(readable, closed.select("member_id", "copy_id").distinct(), "no_matching_loan")
-    return Applied(settlement.db, report, unreadable.unionByName(unmatched))
+    reason = F.when(F.isnull("written"), "unreadable_date").when(F.isnull("is_matched"), "no_matching_loan")
+    verdicts = _flag_matched(parsed, closed.select("member_id", "copy_id").distinct()).withColumn("reason", reason)
+    return with_verdicts(settlement.db, LOAN_RETURNS, report, verdicts)
 
 
 def _judge_recalls(db: Library, copies: DataFrame, as_of: Moment) -> DataFrame:
     """Per recalled book with loans: its ``outcome``, the ``member_id`` next in line and the copy they get."""
     loans = db.borrows.select("copy_id", "member_id", is_overdue(as_of).alias("is_overdue"))
-    holdings = (
+    holdings = stage(
         loans.join(copies, "copy_id")
         .groupBy("book_id", F.when(F.col("is_overdue"), F.col("member_id")).alias("member_id"))
         .agg(F.count("*").alias("loans"), F.min("copy_id").alias("copy_id"))
     )
-    holdings = stage(holdings)
     books = holdings.groupBy("book_id").agg(F.sum("loans").alias("loans_matched"), F.min("copy_id").alias("copy_id"))
     heads = (
         waiting_members(db, copies)
@@ -156,9 +157,6 @@ def _slips(db: Library, returns: Feed, filled: list[str], blank: list[str]) -> D
     return read_feed(db, LOAN_RETURNS, returns).dropna(subset=filled).where(F.coalesce(*blank).isNull())
 
 
-def _unmatched(slips: DataFrame, matched: DataFrame, reason: str) -> DataFrame:
-    return _rejected(lookup(slips, matched, *matched.columns, how="left_anti"), reason)
-
-
-def _rejected(slips: DataFrame, reason: str) -> DataFrame:
-    return slips.select(*LOAN_RETURNS.columns, F.lit(reason).alias("reason")).distinct()
+def _flag_matched(slips: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``is_matched``, which is null unless the slip agrees with a row of ``keys``."""
+    return lookup(slips, keys.withColumn("is_matched", F.lit(True)), *keys.columns, how="left")

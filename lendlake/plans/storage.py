@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.grouping import stack
+from lendlake.plans.publishing import origin
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import TABLES, TEXT, Schema
-from lendlake.sources.targets import Target, open_target
+from lendlake.sources.targets import Target, open_target, require_up_to_date
 
 
 def load_tables(spark: SparkSession, source: Source) -> DataFrame:
@@ -19,11 +20,16 @@ def load_tables(spark: SparkSession, source: Source) -> DataFrame:
 def save_tables(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish a copy of the stored tables that depends on no other folder, and measure it as read back.
 
-    Every table is written afresh, so this also compacts a folder that many small changes have split up.
+    All nine tables must be there. Each is written afresh, so the source and its old snapshots can be retired.
     """
     db = open_library(spark, source)
     snapshots = open_target(db, target)
-    copy = snapshots.publish({name: table.rows for name, table in db.tables().items()}, "save tables")
+    change = f"save {origin(db)}"
+    copy = snapshots.find(change)
+    if copy is None:
+        require_up_to_date(db, snapshots)
+        tables = db.tables() | {name: db.table(name) for name in TABLES}
+        copy = snapshots.publish({name: table.rows for name, table in tables.items()}, change)
     return stack(_table_profile(copy.read(name), name) for name in TABLES)
 
 

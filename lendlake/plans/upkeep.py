@@ -5,14 +5,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import policy
-from lendlake.plans.publishing import publish
+from lendlake.plans.publishing import Applied, origin, publish_once
 from lendlake.rules.availability import flag_copies
 from lendlake.rules.billing import draw_up_bills
 from lendlake.rules.lending import loans_to_restamp
 from lendlake.rules.returns import scanned_dates
-from lendlake.sources.feeds import Feed, read_feed
+from lendlake.sources.feeds import Feed, fingerprint, read_feed
 from lendlake.sources.library import Source, open_library
-from lendlake.sources.schemas import LOAN_REQUESTS, LOAN_RETURNS
+from lendlake.sources.schemas import LOAN_REQUESTS, LOAN_RETURNS, TABLES
 from lendlake.sources.scratch import stage
 from lendlake.sources.targets import Target
 
@@ -20,21 +20,36 @@ from lendlake.sources.targets import Target
 def mark_copies_out(spark: SparkSession, source: Source, target: Target = None, requests: Feed = None) -> DataFrame:
     """Flag every requested copy as out, without screening the requests, and return all copies."""
     db = open_library(spark, source)
-    flagged = flag_copies(db, lent=read_feed(db, LOAN_REQUESTS, requests))
-    return publish(flagged, target, "mark copies out").read("bookcopies")
+    batch = read_feed(db, LOAN_REQUESTS, requests)
+
+    def apply() -> Applied:
+        return Applied(flag_copies(db, lent=batch))
+
+    snapshot = publish_once(db, target, f"mark copies out {fingerprint(batch)}", apply)
+    return snapshot.read("bookcopies").select(*TABLES["bookcopies"].columns)
 
 
 def mark_copies_in(spark: SparkSession, source: Source, target: Target = None, returns: Feed = None) -> DataFrame:
     """Flag the copy of every scanned return as on the shelf, without serving queues, and return all copies."""
     db = open_library(spark, source)
-    returned = db.borrows.join(scanned_dates(read_feed(db, LOAN_RETURNS, returns)), "id", "left_semi")
-    return publish(flag_copies(db, returned=returned), target, "mark copies in").read("bookcopies")
+    batch = read_feed(db, LOAN_RETURNS, returns)
+
+    def apply() -> Applied:
+        return Applied(flag_copies(db, returned=db.borrows.join(scanned_dates(batch), "id", "left_semi")))
+
+    snapshot = publish_once(db, target, f"mark copies in {fingerprint(batch)}", apply)
+    return snapshot.read("bookcopies").select(*TABLES["bookcopies"].columns)
 
 
 def stamp_serials(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Give every loan the serial number of its copy, and return all loans."""
+    """Give every loan the serial number of its copy, so that it can be traced, and return all loans."""
     db = open_library(spark, source)
-    return publish(db.update("borrows", stage(loans_to_restamp(db))), target, "stamp serials").read("borrows")
+
+    def apply() -> Applied:
+        return Applied(db.update("borrows", stage(loans_to_restamp(db))))
+
+    snapshot = publish_once(db, target, f"stamp serials in {origin(db)}", apply)
+    return snapshot.read("borrows").select(*TABLES["borrows"].columns)
 
 
 def bill_late_returns(
@@ -42,7 +57,10 @@ def bill_late_returns(
 ) -> DataFrame:
     """Bill every stored loan that came back late and has no bill yet, and return the new bills."""
     db = open_library(spark, source)
-    bills = draw_up_bills(db, db.borrows, fine_per_day).select(
-        "borrowingid", "paymentid", "employeeid", "amount", "fineamount", "totalamount", "note", "status"
-    )
-    return publish(db.insert("payments", bills), target, "bill late returns", report=bills).read("report")
+
+    def apply() -> Applied:
+        bills = draw_up_bills(db, db.borrows, fine_per_day)
+        return Applied(db.insert("payments", bills), report=bills)
+
+    bills = publish_once(db, target, f"bill late returns in {origin(db)}", apply).read("report")
+    return bills.select("borrowingid", *(name for name in TABLES["payments"].columns if name != "borrowingid"))

@@ -14,6 +14,7 @@ from lendlake.operators.grouping import league_table
 from lendlake.operators.joins import follow, not_named_by
 from lendlake.operators.relations import bills_per_member, with_member
 from lendlake.sources.library import Source, open_library
+from lendlake.sources.schemas import TABLES
 
 
 def loans_per_member(spark: SparkSession, source: Source) -> DataFrame:
@@ -29,13 +30,13 @@ def new_members(spark: SparkSession, source: Source, as_of: Moment = defaults.AS
     registered = F.col("dateofregistration")
     # A range reaches the Parquet scan; a comparison with year(registered) would not.
     in_year = (registered >= moment(date(year, 1, 1))) & (registered < moment(date(year + 1, 1, 1)))
-    return open_library(spark, source).members.where(in_year)
+    return open_library(spark, source).members.where(in_year).select(*TABLES["members"].columns)
 
 
 def members_without_loans(spark: SparkSession, source: Source) -> DataFrame:
     """The members who never borrowed anything, for engagement campaigns."""
     db = open_library(spark, source)
-    return not_named_by(db.members, db.borrows, "member_id")
+    return not_named_by(db.members, db.borrows, "member_id").select(*TABLES["members"].columns)
 
 
 def member_by_name(spark: SparkSession, source: Source, fullname: str = defaults.MEMBER_NAME) -> DataFrame:

@@ -11,6 +11,7 @@ from lendlake.operators.grouping import league_table
 from lendlake.operators.joins import follow, named_by, not_named_by
 from lendlake.operators.relations import loans_per_book
 from lendlake.sources.library import Library, Source, open_library
+from lendlake.sources.schemas import TABLES
 
 
 def copy_inventory(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,7 +39,7 @@ def idle_books(
     """Books that nobody borrowed in the last ``months``, with or without copies, for weeding the stock."""
     db = open_library(spark, source)
     lent_copies = named_by(db.bookcopies, db.borrows.where(is_recent(as_of, months)), "copy_id")
-    return not_named_by(db.books, lent_copies, "book_id")
+    return not_named_by(db.books, lent_copies, "book_id").select(*TABLES["books"].columns)
 
 
 def most_borrowed_titles(spark: SparkSession, source: Source) -> DataFrame:

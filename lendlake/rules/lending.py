@@ -16,7 +16,7 @@ def draw_up_loans(db: Library, requests: DataFrame, order: str) -> DataFrame:
     """
     loans = follow(requests.drop("serialnumber"), "copy_id", db.bookcopies, "serialnumber", how="left")
     loans = loans.withColumn("actualreturndate", F.lit(None).cast("timestamp_ntz"))
-    return with_new_ids(loans, [order], db.borrows, "id")
+    return with_new_ids(loans, [order], "id", db.table("borrows").last_id("id"))
 
 
 def store_loans(db: Library, loans: DataFrame) -> Library:

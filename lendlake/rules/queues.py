@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake import policy
 from lendlake.functions.clock import Moment, add_days, moment
-from lendlake.operators.joins import lookup
+from lendlake.operators.joins import lookup, restrict
 from lendlake.operators.relations import of_existing_members, with_copy
 from lendlake.operators.running import ranked
 from lendlake.rules.lending import draw_up_loans
@@ -27,7 +27,7 @@ def waiting_members(db: Library, books: DataFrame | None = None) -> DataFrame:
     """
     reserves = db.reserves.select("book_id", "member_id", "reservationdate", F.col("id").alias("reserve_id"))
     if books is not None:
-        reserves = lookup(reserves, books.select("book_id").distinct(), "book_id", how="left_semi")
+        reserves = restrict(reserves, books, "book_id")
     entries = (
         reserves.where(F.col("book_id").isNotNull())
         .groupBy("book_id", "member_id")
@@ -81,15 +81,14 @@ def draw_up_handovers(
 
 def drop_served(db: Library, handovers: DataFrame) -> Library:
     """Delete all reservations that a served member had on the book they received."""
-    served = db.reserves.join(handovers.select("book_id", "member_id"), ["book_id", "member_id"], "left_semi")
-    return db.delete("reserves", served)
+    return db.delete("reserves", handovers.select("book_id", "member_id"))
 
 
 def with_first_claim(events: DataFrame) -> DataFrame:
     """Add ``is_first_claim``: whether the event has a ``reserve_id`` and the lowest ``event_id`` with it."""
     firsts = events.groupBy("reserve_id").agg(F.min("event_id").alias("first_claim"))
     claims = lookup(events, firsts, "reserve_id", how="left")
-    return claims.withColumn("is_first_claim", F.col("event_id").eqNullSafe(F.col("first_claim"))).drop("first_claim")
+    return claims.select(*events.columns, F.equal_null("event_id", "first_claim").alias("is_first_claim"))
 
 
 def as_reservations(events: DataFrame) -> DataFrame:

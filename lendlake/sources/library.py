@@ -1,4 +1,4 @@
-"""The nine stored tables of a lending library, as one immutable value."""
+"""The stored tables of a lending library, as one immutable value."""
 
 import os
 from collections.abc import Callable, Mapping
@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.sources.concurrency import side_by_side
 from lendlake.sources.conform import SchemaError, conform
-from lendlake.sources.location import Location, read_parquet
-from lendlake.sources.schemas import TABLES
+from lendlake.sources.location import Location, plain_path, read_parquet
+from lendlake.sources.schemas import APPLIED_MESSAGES, TABLES
 from lendlake.sources.snapshots import Snapshot, SnapshotFolder
 from lendlake.sources.table import Table
 
+_SCHEMAS = TABLES | {APPLIED_MESSAGES.name: APPLIED_MESSAGES}
+
 
 def _rows_of(name: str) -> property:
     return property(lambda library: library.table(name).rows, doc=f"The rows of ``{name}``.")
@@ -21,11 +23,15 @@ def _rows_of(name: str) -> property:
 
 @dataclass(frozen=True, eq=False)
 class Library:
-    """The stored tables as DataFrames. A table is opened when first used, and edits return a new library."""
+    """The stored tables as DataFrames. A table is opened when first used, and edits return a new library.
+
+    ``folder`` is where the tables come from, and ``version`` their snapshot in it, unless it holds an export.
+    """
 
     spark: SparkSession
-    open_table: Callable[[str], Table]
+    open_table: Callable[[str], Table | None]
     folder: Location | None = None
+    version: int | None = None
     edited: Mapping[str, Table] = field(default_factory=dict)
 
     categories = _rows_of("categories")
@@ -46,43 +52,55 @@ class Library:
     @classmethod
     def from_snapshot(cls, snapshot: Snapshot) -> "Library":
         """Open the tables that a job published."""
-        return cls(snapshot.folder.spark, cache(partial(_published_table, snapshot)), snapshot.folder)
+        open_table = cache(lambda name: snapshot.table(name) if name in snapshot else None)
+        return cls(snapshot.folder.spark, open_table, snapshot.folder, snapshot.version)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Library":
-        """Take the tables from DataFrames of any origin. A table that is left out is empty."""
+        """Take the tables from DataFrames of any origin, such as JDBC or a catalog. One left out is empty."""
         if unknown := sorted(frames.keys() - TABLES.keys()):
             raise SchemaError(f"unknown tables: {', '.join(unknown)}")
         given = {name: Table(conform(rows, TABLES[name])) for name, rows in frames.items()}
-        return cls(spark, cache(lambda name: Table.empty(spark, TABLES[name].ddl)), edited=given)
+        return cls(spark, cache(lambda name: given.get(name) or Table.empty(spark, _SCHEMAS[name].ddl)))
 
     def table(self, name: str) -> Table:
         """One table with its pending edits."""
-        return self.edited[name] if name in self.edited else self.open_table(name)
+        if table := self._find(name):
+            return table
+        if name == APPLIED_MESSAGES.name:
+            return Table.empty(self.spark, APPLIED_MESSAGES.ddl)
+        raise SchemaError(f"table {name} is missing from {self.folder.path}")
 
     def tables(self) -> dict[str, Table]:
-        """All nine tables by name."""
-        opened = side_by_side(self.spark, [partial(self.table, name) for name in TABLES])
-        return dict(zip(TABLES, opened, strict=True))
+        """All tables that are there, by name."""
+        found = side_by_side(self.spark, [partial(self._find, name) for name in _SCHEMAS])
+        return {name: table for name, table in zip(_SCHEMAS, found, strict=True) if table}
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name, table in self.tables().items():
             table.rows.createOrReplaceTempView(name)
 
+    def is_from(self, snapshot: Snapshot) -> bool:
+        """Whether the tables were opened from this very snapshot."""
+        return self.version == snapshot.version and self.folder.is_same(snapshot.folder)
+
     def insert(self, name: str, rows: DataFrame) -> "Library":
         """Append the declared columns of ``rows`` to a table."""
-        return self._with(name, self.table(name).insert(rows.select(*TABLES[name].columns)))
+        return self._with(name, self.table(name).insert(rows.select(*_SCHEMAS[name].columns)))
 
     def update(self, name: str, rows: DataFrame) -> "Library":
-        """Replace rows of a table with new images of them, matched by key."""
+        """Replace rows of a table with new images of them, matched by key. Columns that it lacks are ignored."""
         table = self.table(name)
         helpers = set(rows.columns) - set(table.stored.columns)
-        return self._with(name, table.upsert(rows.drop(*helpers), TABLES[name].key))
+        return self._with(name, table.upsert(rows.drop(*helpers), _SCHEMAS[name].key))
 
-    def delete(self, name: str, rows: DataFrame) -> "Library":
-        """Remove these rows from a table, matched by key."""
-        return self._with(name, self.table(name).delete(rows.select(TABLES[name].key)))
+    def delete(self, name: str, keys: DataFrame) -> "Library":
+        """Remove the rows of a table that agree with a row of ``keys`` in all its columns."""
+        return self._with(name, self.table(name).delete(keys))
+
+    def _find(self, name: str) -> Table | None:
+        return self.edited.get(name) or self.open_table(name)
 
     def _with(self, name: str, table: Table) -> "Library":
         return replace(self, edited={**self.edited, name: table})
@@ -91,26 +109,28 @@ class Library:
 Source = Library | str | os.PathLike
 
 
-def open_library(spark: SparkSession, source: Source) -> Library:
-    """Open an export folder or the latest snapshot of a published folder; an open library passes through."""
+def open_library(spark: SparkSession, source: Source, version: int | None = None) -> Library:
+    """Open an export folder, or a snapshot of a published folder: the latest, unless a ``version`` is given.
+
+    A library that is open already passes through.
+    """
     if isinstance(source, Library):
         return source
     snapshots = SnapshotFolder(spark, source)
-    latest = snapshots.latest()
-    return Library.from_export(snapshots.folder) if latest is None else Library.from_snapshot(latest)
+    snapshot = snapshots.latest if version is None else snapshots.at(version)
+    return Library.from_export(snapshots.folder) if snapshot is None else Library.from_snapshot(snapshot)
 
 
-def _exported_table(folder: Location, name: str) -> Table:
+def _exported_table(folder: Location, name: str) -> Table | None:
     location = folder / f"{name}.parquet"
     if not location.exists():
-        raise SchemaError(f"table {name} is missing from {folder.path}")
+        return None
     found = read_parquet(folder.spark, [location.path])
-    rows = conform(found, TABLES[name])
-    # Files that needed converting cannot be mixed with new ones, so such a table is published whole.
-    return Table(rows, (location.path,) if rows is found else None)
+    rows = conform(found, _SCHEMAS[name])
+    # New files cannot be mixed with ones that need converting, or that keep a column in their folders' names.
+    is_reusable = rows is found and not (location.is_folder() and _has_subfolders(found, location))
+    return Table(rows, (location.path,) if is_reusable else None)
 
 
-def _published_table(snapshot: Snapshot, name: str) -> Table:
-    if name not in snapshot:
-        raise SchemaError(f"table {name} is missing from {snapshot.folder.path}")
-    return snapshot.table(name)
+def _has_subfolders(rows: DataFrame, folder: Location) -> bool:
+    return any(plain_path(uri).rpartition("/")[0] != folder.path for uri in rows.inputFiles())

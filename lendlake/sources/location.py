@@ -3,6 +3,7 @@
 import os
 import re
 from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,10 @@ class Location:
         """Whether there is a folder here."""
         return self._files.isDirectory(self._path)
 
+    def is_same(self, other: "Location") -> bool:
+        """Whether both lead to one place. Local symbolic links are followed."""
+        return _resolved(self.path) == _resolved(other.path)
+
     def is_within(self, folder: "Location") -> bool:
         """Whether this is ``folder`` or lies below it. Local symbolic links are followed."""
         return f"{_resolved(self.path)}/".startswith(f"{_resolved(folder.path)}/")
@@ -59,32 +64,41 @@ class Location:
             raise FileExistsError(self.path)
 
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder that this run makes, and the only kind that is ever removed.
-
-    It goes when the application ends, unless ``discard`` comes first.
-    """
+class NewFolder(Location):
+    """A folder that this run makes under a name nobody else has, and the only kind that is ever removed."""
 
-    def __init__(self, parent: Location):
-        super().__init__(parent.spark, f"{parent.path}/scratch-{uuid4().hex}")
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
 
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
 
+    def discard_at_exit(self) -> None:
+        """Remove the folder when the application ends, unless that has happened by then."""
+        self._files.deleteOnExit(self._path)
+
 
 def escape_glob(path: str) -> str:
     """Keep Spark's readers from taking brackets, braces or stars in a path for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def plain_path(uri: str) -> str:
+    """Spark reports the files of a scan as escaped URIs, in more than one style, but reads plain paths."""
+    parts = urlsplit(uri)
+    authority = f"//{parts.netloc}" if parts.netloc else ""
+    return f"{parts.scheme}:{authority}{unquote(parts.path)}"
+
+
 def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType | str | None = None) -> DataFrame:
     """Read exactly these files or folders. With a schema, no paths give an empty table."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*map(escape_glob, paths))
+    patterns = [escape_glob(path) for path in paths]
+    # The limit lets the optimizer drop the joins and unions that an empty table takes part in.
+    return reader.parquet(*patterns) if patterns else reader.parquet().limit(0)
 
 
 def _resolved(path: str) -> str:

@@ -117,6 +117,9 @@ _STORED = (
 
 TABLES = {schema.name: schema for schema in _STORED}
 
+# Published beside the stored tables: the feed messages that have changed them, so that none does so twice.
+APPLIED_MESSAGES = Schema("applied_messages", {"message_id": ID, "feed": TEXT})
+
 LOAN_REQUESTS = Schema(
     "loan_requests",
     {

@@ -7,11 +7,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.sources.location import Location, TemporaryFolder, read_parquet
+from lendlake.sources.location import Location, NewFolder, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_staged_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("staged_in_scope", default=None)
+_staged_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("staged_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -33,7 +33,8 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     small batch is broadcast to a large table and a large one is shuffled.
     """
     spark = spark or rows.sparkSession
-    folder = TemporaryFolder(shared_folder(spark))
+    folder = NewFolder(shared_folder(spark), "scratch")
+    folder.discard_at_exit()
     if (staged := _staged_in_scope.get()) is not None:
         staged.append(folder)
     path = f"{folder.path}/rows"
@@ -44,7 +45,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what is staged inside the block when it ends, instead of when the application does."""
-    staged: list[TemporaryFolder] = []
+    staged: list[NewFolder] = []
     token = _staged_in_scope.set(staged)
     try:
         yield

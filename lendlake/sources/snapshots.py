@@ -1,58 +1,56 @@
 """Publish several Parquet tables so that they become visible together or not at all.
 
-A snapshot folder looks like this::
+A return changes four tables, and Spark commits one folder at a time. So jobs write to new folders and then
+add one small file that lists them::
 
-    data/<version>-<attempt>/<table>.parquet/    written once, never changed or removed
-    _manifests/<version>-<change>.json           the files that make up each table
+    data/<version>-<attempt>/<table>.parquet/    written once and never changed
+    _manifests/<version>.json                    the files of each table, and the changes applied so far
 
-The manifest is written last. A job that stops earlier leaves files that no manifest lists, and readers
-never see them. One job writes to a folder at a time.
+A job that stops before its manifest exists has published nothing. One job writes to a folder at a time.
 """
 
-import hashlib
 import json
 import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote, urlsplit
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.sources.concurrency import side_by_side
-from lendlake.sources.location import Location, read_parquet
-from lendlake.sources.table import Table, join_on_keys
+from lendlake.sources.location import Location, NewFolder, read_parquet
+from lendlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# Tables to publish, by name. A DataFrame is written whole, and None drops the table of that name.
+Tables = Mapping[str, Table | DataFrame | None]
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job published to the folder while this one was working."""
+
+class ConflictError(RuntimeError):
+    """Publishing would discard a change that another job made."""
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One published set of tables."""
+    """One published set of tables, the ``change`` that led to it, and the version of each change ``applied``."""
 
     folder: Location
     version: int
-    entries: Mapping[str, Mapping]
+    change: str
+    applied: Mapping[str, int]
+    tables: Mapping[str, Mapping]
 
     def __contains__(self, name: str) -> bool:
-        return name in self.entries
+        return name in self.tables
 
     def table(self, name: str) -> Table:
         """A table of the snapshot, ready to be edited and published again."""
-        entry = self.entries[name]
-        schema = StructType.fromJson(entry["schema"])
-        paths = (*entry["borrowed"], *(f"{self.folder.path}/{path}" for path in entry["own"]))
-        if not paths:
-            return Table.empty(self.folder.spark, schema)
-        return Table(read_parquet(self.folder.spark, paths, schema), paths)
+        entry = self.tables[name]
+        paths = (*entry["outside"], *(f"{self.folder.path}/{path}" for path in entry["own"]))
+        return Table(read_parquet(self.folder.spark, paths, StructType.fromJson(entry["schema"])), paths)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table of the snapshot."""
@@ -60,90 +58,71 @@ class Snapshot:
 
 
 class SnapshotFolder:
-    """The snapshots that a folder held when it was opened, and those published through this object since."""
+    """A folder of snapshots. ``latest`` is the newest one at the time of opening, or the last published since."""
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self._manifests = self.folder / "_manifests"
-        self._published = self._list_manifests()
+        manifests = [name for name in (self.folder / "_manifests").names() if name.endswith(".json")]
+        self.latest = self.at(int(manifests[-1].removesuffix(".json"))) if manifests else None
 
-    def latest(self) -> Snapshot | None:
-        """The current snapshot, if there is one."""
-        return self._load(self._published[-1]) if self._published else None
+    def at(self, version: int) -> Snapshot:
+        """The snapshot with this version. Versions count from 1."""
+        manifest = self._manifest(version)
+        if not manifest.exists():
+            raise ValueError(f"{self.folder.path} has no version {version}")
+        return Snapshot(self.folder, version, **json.loads(manifest.read_text()))
 
     def find(self, change: str) -> Snapshot | None:
         """The snapshot that applied ``change``, if any did. A restarted job asks this before it works."""
-        ending = f"-{_digest(change)}.json"
-        return next((self._load(name) for name in self._published if name.endswith(ending)), None)
-
-    def publish(self, tables: Mapping[str, Table | DataFrame], change: str) -> Snapshot:
-        """Write the tables and make them the current snapshot, recorded as the result of ``change``."""
-        version = _version(self._published[-1]) + 1 if self._published else 1
-        attempt = f"{self.folder.path}/data/{version:010}-{uuid4().hex[:12]}"
-        writes = [
-            partial(self._write, table if isinstance(table, Table) else Table(table), f"{attempt}/{name}.parquet")
-            for name, table in tables.items()
-        ]
-        entries = dict(zip(tables, side_by_side(self.spark, writes), strict=True))
-        if self._list_manifests() != self._published:
-            raise ConcurrentWriteError(f"{self.folder.path} changed while '{change}' was being applied")
-        manifest = f"{version:010}-{_digest(change)}.json"
-        (self._manifests / manifest).create_text(json.dumps({"change": change, "tables": entries}))
-        self._published.append(manifest)
+        if self.latest is None or change not in self.latest.applied:
+            return None
+        return self.at(self.latest.applied[change])
+
+    def publish(self, tables: Tables, change: str, remember: bool = True) -> Snapshot:
+        """Write ``tables`` and make them the next snapshot. Tables that are not named stay as they are.
+
+        ``change`` says what was done. With ``remember``, ``find`` knows it from now on.
+        """
+        base = self.latest or Snapshot(self.folder, version=0, change="", applied={}, tables={})
+        version = base.version + 1
+        unchanged = {name: entry for name, entry in base.tables.items() if name not in tables}
+        content = {
+            "change": change,
+            "applied": {**base.applied, change: version} if remember else base.applied,
+            "tables": unchanged | self._write_all(tables, version),
+        }
+        try:
+            self._manifest(version).create_text(json.dumps(content))
+        except FileExistsError as error:
+            raise ConflictError(f"{self.folder.path} changed while '{change}' was being applied") from error
         log.info("published '%s' as version %d of %s", change, version, self.folder.path)
-        return Snapshot(self.folder, version, entries)
+        self.latest = Snapshot(self.folder, version, **content)
+        return self.latest
 
-    def _write(self, table: Table, destination: str) -> dict:
+    def _write_all(self, tables: Tables, version: int) -> dict[str, Mapping]:
+        attempt = NewFolder(self.folder / "data", f"{version:010}")
+        writes = {
+            name: partial(self._write, table, f"{attempt.path}/{name}.parquet")
+            for name, table in tables.items()
+            if table is not None
+        }
+        try:
+            return dict(zip(writes, side_by_side(self.spark, writes.values()), strict=True))
+        except Exception:
+            attempt.discard()
+            raise
+
+    def _write(self, content: Table | DataFrame, destination: str) -> Mapping:
         """Write a table and describe it. Own paths are relative, so that the folder can be moved."""
-        paths = _write_changes(table, destination)
+        table = content if isinstance(content, Table) else Table(content)
+        paths = table.write_changes(destination)
         inside = f"{self.folder.path}/"
         return {
             "schema": table.rows.schema.jsonValue(),
             "own": [path.removeprefix(inside) for path in paths if path.startswith(inside)],
-            "borrowed": [path for path in paths if not path.startswith(inside)],
+            "outside": [path for path in paths if not path.startswith(inside)],
         }
 
-    def _list_manifests(self) -> list[str]:
-        return [name for name in self._manifests.names() if name.endswith(".json")]
-
-    def _load(self, manifest: str) -> Snapshot:
-        content = json.loads((self._manifests / manifest).read_text())
-        return Snapshot(self.folder, _version(manifest), content["tables"])
-
-
-def _write_changes(table: Table, destination: str) -> list[str]:
-    """Write the new rows and rewrite only the files that lose a row; return the paths of the whole table."""
-    if table.paths is None:
-        table.rows.write.parquet(destination)
-        return [destination]
-    touched = _touched_files(table)
-    if not touched and table.added is None:
-        return list(table.paths)
-    kept = sorted(set(map(_plain_path, table.stored.inputFiles())) - touched) if touched else table.paths
-    outdated = read_parquet(table.stored.sparkSession, touched, table.stored.schema)
-    table.apply_edits(outdated).write.parquet(destination)
-    return [*kept, destination]
-
-
-def _touched_files(table: Table) -> set[str]:
-    if table.removed is None or not table.paths:
-        return set()
-    keys = table.stored.select(*table.removed.columns, F.col("_metadata.file_path").alias("_file"))
-    files = join_on_keys(keys, table.removed, "left_semi").select("_file").distinct()
-    # At most one row per file of the table, and Spark holds that list already.
-    return {_plain_path(uri) for (uri,) in files.collect()}
-
-
-def _plain_path(uri: str) -> str:
-    """Spark reports files as escaped URIs, in more than one style, but reads plain paths."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}".replace(":///", ":/", 1)
-
-
-def _version(manifest: str) -> int:
-    return int(manifest.partition("-")[0])
-
-
-def _digest(change: str) -> str:
-    return hashlib.sha256(change.encode()).hexdigest()[:24]
+    def _manifest(self, version: int) -> Location:
+        return self.folder / f"_manifests/{version:010}.json"

@@ -1,22 +1,27 @@
-"""A table as it is stored, together with the edits that are not published yet."""
+"""A Parquet table together with the edits that are not written yet."""
 
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.sources.location import read_parquet
+from lendlake.sources.location import escape_glob, plain_path, read_parquet
+
+# Every append leaves files behind. Once this many are small, they are merged into files of the full size.
+MAX_SMALL_FILES = 32
+SMALL_FILE_BYTES = 16 << 20
+FULL_FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """Stored rows, minus those whose key is in ``removed``, plus the ``added`` rows.
 
-    Edits return a new table. They are kept apart from the stored rows so that publishing costs in
-    proportion to the change. ``paths`` are the Parquet files or folders that hold exactly ``stored``, or
-    None if there are no such files.
+    Edits return a new table. They are kept apart from the stored rows so that a day's loans can be written
+    without copying years of history. ``paths`` are the Parquet files or folders that hold exactly ``stored``,
+    or None if there are no such files.
     """
 
     stored: DataFrame
@@ -27,16 +32,16 @@ class Table:
     @classmethod
     def empty(cls, spark: SparkSession, schema: StructType | str) -> "Table":
         """A table with these columns and no rows."""
-        return cls(read_parquet(spark, (), schema).limit(0), paths=())
+        return cls(read_parquet(spark, (), schema), paths=())
 
     @cached_property
     def rows(self) -> DataFrame:
         """The table as it stands after the edits."""
-        return self.apply_edits(self.stored)
+        return self._edited(self.stored)
 
-    def apply_edits(self, stored: DataFrame) -> DataFrame:
-        """Apply the edits to some or all of the stored rows."""
-        return _union(_without(stored, self.removed), self.added)
+    def last_id(self, key: str) -> Column:
+        """The highest id so far, or 0. Removed rows count, which spares a join and keeps their ids unused."""
+        return _union(self.stored, self.added).select(F.greatest(F.max(key), F.lit(0))).scalar()
 
     def insert(self, rows: DataFrame) -> "Table":
         """Append rows. Columns that they lack are null."""
@@ -44,13 +49,46 @@ class Table:
 
     def delete(self, keys: DataFrame) -> "Table":
         """Remove the rows that agree with a row of ``keys`` in its columns; here null equals null."""
+        removed = keys if self.removed is None else self.removed.unionByName(keys)
         added = None if self.added is None else _without(self.added, keys)
-        return replace(self, removed=_union(self.removed, keys), added=added)
+        return replace(self, removed=removed, added=added)
 
     def upsert(self, rows: DataFrame, *key: str) -> "Table":
         """Put ``rows`` in the place of those with the same key, and append the others."""
         return self.delete(rows.select(*key)).insert(rows)
 
+    def write_changes(self, destination: str) -> list[str]:
+        """Write the new rows, and what is left of the files that lose a row; return the paths of the whole table."""
+        if self.paths is None:
+            self.rows.write.parquet(destination)
+            return [destination]
+        if self.removed is None and self.added is None:
+            return list(self.paths)
+        spark, schema = self.stored.sparkSession, self.stored.schema
+        files = {plain_path(uri) for uri in self.stored.inputFiles()}
+        touched = self._touched(files)
+        rows = read_parquet(spark, touched, schema)
+        if small := _files_to_merge(spark, files - touched):
+            merged = read_parquet(spark, small, schema).coalesce(sum(small.values()) // FULL_FILE_BYTES + 1)
+            rows = rows.unionByName(merged)
+        self._edited(rows).write.parquet(destination)
+        kept = sorted(files - touched - small.keys()) if touched or small else self.paths
+        return [*kept, destination]
+
+    def _edited(self, stored: DataFrame) -> DataFrame:
+        return _union(_without(stored, self.removed), self.added)
+
+    def _touched(self, files: set[str]) -> set[str]:
+        """The files that hold a removed row. A single file is not worth searching."""
+        if self.removed is None:
+            return set()
+        if len(files) <= 1:
+            return files
+        keys = self.stored.select(*self.removed.columns, F.col("_metadata.file_path").alias("_file"))
+        found = join_on_keys(keys, self.removed, "left_semi").select("_file").distinct()
+        # At most one row per file of the table, and Spark holds that list already.
+        return {plain_path(uri) for (uri,) in found.collect()}
+
 
 def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join ``rows`` to ``keys`` on all columns of ``keys``, with null equal to null."""
@@ -58,6 +96,15 @@ def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same_key, how)
 
 
+def _files_to_merge(spark: SparkSession, files: set[str]) -> dict[str, int]:
+    """The small ones of ``files`` with their sizes, if there are enough of them to bother."""
+    if len(files) < MAX_SMALL_FILES:
+        return {}
+    listing = spark.read.format("binaryFile").load([escape_glob(path) for path in files])
+    sizes = dict(listing.where(F.col("length") < SMALL_FILE_BYTES).select("path", "length").collect())
+    return sizes if len(sizes) >= MAX_SMALL_FILES else {}
+
+
 def _without(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else join_on_keys(rows, keys, "left_anti")
 

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from lendlake.sources.library import Library
 from lendlake.sources.scratch import shared_folder
-from lendlake.sources.snapshots import SnapshotFolder
+from lendlake.sources.snapshots import ConflictError, SnapshotFolder, Tables
 
 Target = str | os.PathLike | None
 
@@ -13,13 +13,27 @@ Target = str | os.PathLike | None
 def open_target(db: Library, target: Target, *, may_advance_source: bool = False) -> SnapshotFolder:
     """The folder to publish to; without a ``target``, a new one in the cluster's shared folder.
 
-    The folder being read is refused. Only a job that publishes all stored tables ``may_advance_source``,
-    by adding the next snapshot to a folder of snapshots; an export is never written to.
+    The folder being read is refused. Only a job that changes the stored tables ``may_advance_source``, by adding
+    the next snapshot to a folder of snapshots; an export is never written to.
     """
     if target is None:
         return SnapshotFolder(db.spark, f"{shared_folder(db.spark).path}/output-{uuid4().hex}")
     snapshots = SnapshotFolder(db.spark, target)
-    if db.folder is not None and snapshots.folder.is_within(db.folder):
-        if not (may_advance_source and snapshots.latest() is not None):
-            raise ValueError(f"the target {snapshots.folder.path} must lie outside the input folder")
+    is_in_source = db.folder is not None and snapshots.folder.is_within(db.folder)
+    if is_in_source and not (may_advance_source and snapshots.latest is not None):
+        raise ValueError(f"the target {snapshots.folder.path} must lie outside the input folder")
     return snapshots
+
+
+def require_up_to_date(db: Library, snapshots: SnapshotFolder) -> None:
+    """Refuse to put stored tables on top of a snapshot that they do not derive from."""
+    if snapshots.latest is not None and not db.is_from(snapshots.latest):
+        raise ConflictError(
+            f"{snapshots.folder.path} holds changes that the source lacks, the last being "
+            f"'{snapshots.latest.change}'; continue from that folder or choose a new target"
+        )
+
+
+def tables_to_publish(db: Library, snapshots: SnapshotFolder) -> Tables:
+    """All stored tables for a new folder; for one that has them already, only the edited ones."""
+    return db.tables() if snapshots.latest is None else db.edited

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from lendlake import policy
 from lendlake.operators.grouping import stack
 from lendlake.operators.intervals import with_next_mark
-from lendlake.operators.joins import lookup
+from lendlake.operators.joins import restrict
 from lendlake.sources.feeds import FeedPath, stream_feed
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
-from lendlake.sources.snapshots import Snapshot
+from lendlake.sources.snapshots import Snapshot, Tables
 from lendlake.sources.table import Table
 from lendlake.sources.targets import Target, open_target
-from lendlake.streaming.runner import Tables, fold_stream
+from lendlake.streaming.runner import fold_stream
 
 _CHECKOUT = ("event_id", "member_id", "copy_id", "expectedreturndate", "ts")
 _WATCHED = (
@@ -25,8 +25,8 @@ _WATCHED = (
 _STORED = {
     "alerts": _WATCHED,
     "not_yet_due": _WATCHED,
-    "returns": "copy_id bigint, ts timestamp_ntz",
-    "clock": "ts timestamp_ntz",
+    "copy_returns": "copy_id bigint, ts timestamp_ntz",
+    "alert_clock": "ts timestamp_ntz",
 }
 
 
@@ -44,8 +44,7 @@ def stream_overdue_alerts(
     """
     db = open_library(spark, source)
     feed = stream_feed(db, DESK_EVENTS, events, files_per_batch).select(*_CHECKOUT, "kind")
-    final = fold_stream(feed, open_target(db, target), partial(_start, spark), _watch, interval)
-    return final.read("alerts").drop("ts")
+    return fold_stream(feed, open_target(db, target), "alerts", partial(_start, spark), _watch, interval).drop("ts")
 
 
 def _start(spark: SparkSession) -> Tables:
@@ -54,22 +53,18 @@ def _start(spark: SparkSession) -> Tables:
 
 def _watch(current: Snapshot, events: DataFrame) -> Tables:
     """Look again at the checkouts that are new, that fall due, or whose copy this batch returns."""
-    alerts, not_yet_due = current.table("alerts"), current.table("not_yet_due")
-    clock = current.read("clock").unionByName(events.select("ts")).agg(F.max("ts").alias("ts"))
+    alerts, not_yet_due, returns = (current.table(name) for name in ("alerts", "not_yet_due", "copy_returns"))
+    clock = current.read("alert_clock").unionByName(events.select("ts")).agg(F.max("ts").alias("ts"))
     is_due = F.col("expectedreturndate") < clock.scalar()
-    new_returns = events.where(F.col("kind") == policy.RETURN).select("copy_id", "ts").dropna()
-    returns = current.table("returns").insert(new_returns)
+    brought_back = events.where(F.col("kind") == policy.RETURN).select("copy_id", "ts").dropna()
 
     arrived = events.where(F.col("kind") == policy.CHECKOUT).dropna(subset=["ts", "copy_id", "expectedreturndate"])
-    revisited = _of_copies(alerts.rows.unionByName(not_yet_due.rows), new_returns)
+    revisited = restrict(alerts.rows.unionByName(not_yet_due.rows), brought_back, "copy_id")
     checkouts = stack([arrived, revisited, not_yet_due.rows.where(is_due)]).select(*_CHECKOUT).distinct()
+    # A checkout can arrive after its return, so the returns of earlier batches are searched as well.
+    all_returns = restrict(returns.rows, checkouts, "copy_id").unionByName(brought_back)
     checkouts = with_next_mark(
-        checkouts.withColumn("is_due", is_due),
-        _of_copies(returns.rows, checkouts),
-        "copy_id",
-        time="ts",
-        tiebreak="event_id",
-        name="returned_at",
+        checkouts.withColumn("is_due", is_due), all_returns, "copy_id", "ts", tiebreak="event_id", name="returned_at"
     )
 
     # Further returns can only make returned_at earlier, so a checkout that was back in time is done with.
@@ -78,10 +73,6 @@ def _watch(current: Snapshot, events: DataFrame) -> Tables:
     return {
         "alerts": alerts.delete(seen).insert(not_back.where("is_due").drop("is_due")),
         "not_yet_due": not_yet_due.delete(seen).insert(not_back.where(~F.col("is_due")).drop("is_due")),
-        "returns": returns,
-        "clock": clock,
+        "copy_returns": returns.insert(brought_back.subtract(returns.rows)),
+        "alert_clock": clock,
     }
-
-
-def _of_copies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return lookup(rows, wanted.select("copy_id").distinct(), "copy_id", how="left_semi")

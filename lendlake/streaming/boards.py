@@ -3,6 +3,8 @@
 Events count however late they arrive, so none of these streams has a watermark.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from lendlake.sources.feeds import FeedPath, stream_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
 from lendlake.sources.scratch import stage
-from lendlake.sources.snapshots import Snapshot
+from lendlake.sources.snapshots import Snapshot, Tables
 from lendlake.sources.targets import Target, open_target
-from lendlake.streaming.runner import Tables, fold_stream, upsert_stream
+from lendlake.streaming.runner import fold_stream, upsert_stream
 
 _WAITING = ["book_id", "member_id"]
 
@@ -33,11 +35,12 @@ def stream_availability(
     flag = F.when(kind == policy.CHECKOUT, policy.OUT).when(kind == policy.RETURN, policy.ON_SHELF)
     flags = (
         stream_feed(db, DESK_EVENTS, events, files_per_batch)
-        .select("copy_id", F.col("ts").alias("last_ts"), F.col("event_id").alias("last_event_id"), flag.alias("availability"))
+        .select("copy_id", "ts", "event_id", flag.alias("availability"))
         .dropna()
         .groupBy("copy_id")
-        .agg(F.max(F.struct("last_ts", "last_event_id", "availability")).alias("latest"))
-        .select("copy_id", "latest.availability", "latest.last_ts", "latest.last_event_id")
+        .agg(F.max(F.struct("ts", "event_id", "availability")).alias("latest"))
+        .select("copy_id", "latest.availability", "latest.ts", "latest.event_id")
+        .withColumnsRenamed({"ts": "last_ts", "event_id": "last_event_id"})
     )
     return upsert_stream(flags, open_target(db, target), "availability", ["copy_id"], interval)
 
@@ -79,9 +82,9 @@ def stream_reservation_queues(
     """
     db = open_library(spark, source)
     feed = stream_feed(db, DESK_EVENTS, events, files_per_batch)
-    reservations = feed.where(F.col("kind") == policy.RESERVE).select(*_WAITING, F.col("ts").alias("reservationdate"))
-    final = fold_stream(reservations, open_target(db, target), lambda: _stored_queues(db), _extend_queues, interval)
-    return final.read("queues")
+    arrivals = feed.where(F.col("kind") == policy.RESERVE).select(*_WAITING, F.col("ts").alias("reservationdate"))
+    start = partial(_stored_queues, db)
+    return fold_stream(arrivals, open_target(db, target), "queues", start, _extend_queues, interval)
 
 
 def _stored_queues(db: Library) -> Tables:

@@ -1,13 +1,14 @@
 """All lending rules, run on the live desk feed."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import policy
 from lendlake.operators.grouping import stack
-from lendlake.operators.joins import flag_known
+from lendlake.operators.joins import flag_known, restrict
 from lendlake.operators.running import with_new_ids
 from lendlake.rules.lending import draw_up_loans, store_loans
 from lendlake.rules.queues import as_reservations, with_first_claim
@@ -17,10 +18,10 @@ from lendlake.sources.feeds import FeedPath, stream_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
 from lendlake.sources.scratch import stage
-from lendlake.sources.snapshots import Snapshot
+from lendlake.sources.snapshots import Snapshot, SnapshotFolder, Tables
 from lendlake.sources.table import Table
-from lendlake.sources.targets import Target, open_target
-from lendlake.streaming.runner import Tables, fold_stream
+from lendlake.sources.targets import Target, open_target, require_up_to_date, tables_to_publish
+from lendlake.streaming.runner import fold_stream
 
 _OUTCOMES = "event_id bigint, kind string, is_valid boolean, outcome string"
 
@@ -37,16 +38,22 @@ def stream_circulation(
 
     A micro-batch applies its reservations, then its returns, then its checkouts, with its latest event time as
     the clock. It publishes all tables together, so reports can run on ``target`` while the stream does.
-    Outcomes are 'invalid', 'queued', 'closed', 'no_loan', 'blocked' and 'lent'.
+    Outcomes are 'invalid', 'queued', 'closed', 'no_loan', 'blocked' and 'lent'; the invalid and the blocked events
+    are kept whole in the table ``rejected_events``.
     """
     db = open_library(spark, source)
+    feed = stream_feed(db, DESK_EVENTS, events, files_per_batch)
+    snapshots = open_target(db, target, may_advance_source=True)
+    return fold_stream(feed, snapshots, "outcomes", partial(_start, db, snapshots), _apply_events, interval)
 
-    def start() -> Tables:
-        rejects = Table.empty(spark, f"{DESK_EVENTS.ddl}, reason string")
-        return {**db.tables(), "outcomes": Table.empty(spark, _OUTCOMES), "rejects": rejects}
 
-    feed = stream_feed(db, DESK_EVENTS, events, files_per_batch)
-    return fold_stream(feed, open_target(db, target), start, _apply_events, interval).read("outcomes")
+def _start(db: Library, snapshots: SnapshotFolder) -> Tables:
+    require_up_to_date(db, snapshots)
+    return {
+        **tables_to_publish(db, snapshots),
+        "outcomes": Table.empty(db.spark, _OUTCOMES),
+        "rejected_events": Table.empty(db.spark, f"{DESK_EVENTS.ddl}, reason string"),
+    }
 
 
 def _apply_events(current: Snapshot, batch: DataFrame) -> Tables:
@@ -67,9 +74,9 @@ def _apply_events(current: Snapshot, batch: DataFrame) -> Tables:
     outcomes = stack(judged)
     rejects = outcomes.where(F.col("outcome").isin("invalid", "blocked")).withColumnRenamed("outcome", "reason")
     return {
-        **db.tables(),
+        **db.edited,
         "outcomes": current.table("outcomes").insert(outcomes.select("event_id", "kind", "is_valid", "outcome")),
-        "rejects": current.table("rejects").insert(rejects.select(*DESK_EVENTS.columns, "reason")),
+        "rejected_events": current.table("rejected_events").insert(rejects.select(*DESK_EVENTS.columns, "reason")),
     }
 
 
@@ -92,9 +99,8 @@ def _queue(db: Library, events: DataFrame) -> tuple[Library, DataFrame]:
     claims = flag_known(with_first_claim(events), "reserve_id", db.reserves, "id_taken")
     claims = stage(claims.withColumn("keeps_id", F.col("is_first_claim") & ~F.col("id_taken")))
     db = db.insert("reserves", as_reservations(claims.where("keeps_id")))
-    renumbered = with_new_ids(
-        claims.where(~F.col("keeps_id")), ["event_id"], db.reserves.select(F.col("id").alias("reserve_id")), "reserve_id"
-    )
+    last_id = db.table("reserves").last_id("id")
+    renumbered = with_new_ids(claims.where(~F.col("keeps_id")), ["event_id"], "reserve_id", last_id)
     return db.insert("reserves", as_reservations(renumbered)), events.withColumn("outcome", F.lit("queued"))
 
 
@@ -102,9 +108,7 @@ def _take_back(db: Library, events: DataFrame, clock: datetime) -> tuple[Library
     """Let the first return of each copy close its open loans; any further one finds none."""
     firsts = events.groupBy("copy_id").agg(F.min(F.struct("ts", "event_id")).alias("first"))
     closed = close_loans(db, firsts.select("copy_id", F.col("first.ts").alias("actualreturndate")), only_open=True)
-    closing = firsts.join(closed.select("copy_id").distinct(), "copy_id").select(
-        "first.event_id", F.lit("closed").alias("outcome")
-    )
+    closing = restrict(firsts, closed, "copy_id").select("first.event_id", F.lit("closed").alias("outcome"))
     return settle_returns(db, closed, clock).db, events.join(closing, "event_id", "left").fillna("no_loan", "outcome")
 
 

@@ -9,12 +9,17 @@ from lendlake.operators.joins import follow
 from lendlake.rules.billing import unbilled_charges
 from lendlake.sources.feeds import FeedPath, stream_feed
 from lendlake.sources.library import Library, Source, open_library
-from lendlake.sources.schemas import LOAN_RETURNS
+from lendlake.sources.schemas import LOAN_RETURNS, MONEY
 from lendlake.sources.scratch import stage
-from lendlake.sources.snapshots import Snapshot
+from lendlake.sources.snapshots import Snapshot, Tables
 from lendlake.sources.table import Table
 from lendlake.sources.targets import Target, open_target
-from lendlake.streaming.runner import Tables, fold_stream
+from lendlake.streaming.runner import fold_stream
+
+_BILLS = (
+    f"borrowingid bigint, return_id bigint, employeeid bigint, amount {MONEY}, fineamount {MONEY}, "
+    f"totalamount {MONEY}, note string, status int"
+)
 
 
 def stream_late_fees(
@@ -33,11 +38,12 @@ def stream_late_fees(
     db = open_library(spark, source)
     feed = stream_feed(db, LOAN_RETURNS, returns, files_per_batch)
     scans = feed.select("return_id", F.col("borrow_id").alias("id"), "actualreturndate").dropna()
+    start, add_bills = partial(_start, spark), partial(_add_bills, db)
+    return fold_stream(scans, open_target(db, target), "bills", start, add_bills, interval)
 
-    def no_bills() -> Tables:
-        return {"bills": Table.empty(spark, _first_bills(db, Table.empty(spark, scans.schema).rows).schema)}
 
-    return fold_stream(scans, open_target(db, target), no_bills, partial(_add_bills, db), interval).read("bills")
+def _start(spark: SparkSession) -> Tables:
+    return {"bills": Table.empty(spark, _BILLS)}
 
 
 def _add_bills(db: Library, current: Snapshot, scans: DataFrame) -> Tables:
@@ -52,4 +58,5 @@ def _first_bills(db: Library, scans: DataFrame) -> DataFrame:
     loans = follow(scans, "id", db.borrows, "copy_id", "employee_id", "borrowdate", "expectedreturndate")
     charges = unbilled_charges(db, loans, "return_id")
     bill = F.struct(*charges.drop("borrowingid").columns)
-    return charges.groupBy("borrowingid").agg(F.min_by(bill, "return_id").alias("bill")).select("borrowingid", "bill.*")
+    firsts = charges.groupBy("borrowingid").agg(F.min_by(bill, "return_id").alias("bill"))
+    return firsts.select("borrowingid", "bill.*")

@@ -1,45 +1,44 @@
 """Fold a stream into stored tables, one snapshot per micro-batch."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from lendlake.sources.scratch import scratch_scope, stage
-from lendlake.sources.snapshots import Snapshot, SnapshotFolder
+from lendlake.sources.snapshots import Snapshot, SnapshotFolder, Tables
 from lendlake.sources.table import Table
 
-Tables = Mapping[str, Table | DataFrame]
-
 
 def fold_stream(
     stream: DataFrame,
     snapshots: SnapshotFolder,
+    table: str,
     initial: Callable[[], Tables],
     advance: Callable[[Snapshot, DataFrame], Tables],
     interval: str | None,
-) -> Snapshot:
-    """Publish ``advance(latest snapshot, rows)`` for each micro-batch, and return the last snapshot.
+) -> DataFrame:
+    """Publish ``advance(latest snapshot, rows)`` for each micro-batch, and return the job's main ``table``.
 
-    A new folder starts from the ``initial`` tables; otherwise the stream resumes from the checkpoint kept in it.
-    Without an ``interval`` the stream ends once it has caught up, and with one it runs until it is stopped.
+    A folder without that table starts from the ``initial`` tables; otherwise the stream resumes from the
+    checkpoint kept there. Without an ``interval`` it ends once it has caught up; with one it runs until stopped.
 
     After a crash Spark delivers the last micro-batch again, even if it was published. The feeds repeat rows
     anyway, so ``advance`` must leave the tables as they are when it is given rows it has seen.
     """
-    if snapshots.latest() is None:
+    if snapshots.latest is None or table not in snapshots.latest:
         with scratch_scope():
-            snapshots.publish(initial(), "start of the stream")
+            snapshots.publish(initial(), f"start the stream into {table}", remember=False)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             # Read back in the caller's session, the batch has a known size and runs under adaptive execution.
             rows = stage(batch, snapshots.spark)
-            snapshots.publish(advance(snapshots.latest(), rows), f"micro-batch {batch_id}")
+            snapshots.publish(advance(snapshots.latest, rows), f"micro-batch {batch_id} into {table}", remember=False)
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{snapshots.folder.path}/_stream")
+        .option("checkpointLocation", f"{snapshots.folder.path}/_streams/{table}")
         .foreachBatch(publish_batch)
         .trigger(**trigger)
         .start()
@@ -48,7 +47,7 @@ def fold_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    return snapshots.latest()
+    return snapshots.latest.read(table)
 
 
 def upsert_stream(
@@ -58,7 +57,8 @@ def upsert_stream(
     return fold_stream(
         updates,
         snapshots,
+        table,
         initial=lambda: {table: Table.empty(snapshots.spark, updates.schema)},
         advance=lambda current, rows: {table: current.table(table).upsert(rows, *key)},
         interval=interval,
-    ).read(table)
+    )

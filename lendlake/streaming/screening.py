@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from lendlake import policy
 from lendlake.functions.loans import is_open
 from lendlake.operators.intervals import sweep_spans
-from lendlake.operators.joins import lookup
+from lendlake.operators.joins import lookup, restrict
 from lendlake.sources.feeds import FeedPath, stream_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
 from lendlake.sources.scratch import stage
-from lendlake.sources.snapshots import Snapshot
+from lendlake.sources.snapshots import Snapshot, Tables
 from lendlake.sources.table import Table
 from lendlake.sources.targets import Target, open_target
-from lendlake.streaming.runner import Tables, fold_stream
+from lendlake.streaming.runner import fold_stream
 
 _CHECKOUT = ("event_id", "member_id", "ts")
 _DECISIONS = "event_id bigint, member_id bigint, ts timestamp_ntz, overdue_loans bigint, accepted boolean"
@@ -38,27 +38,27 @@ def stream_checkout_screening(
     feed = stream_feed(db, DESK_EVENTS, events, files_per_batch)
     moves = feed.where(F.col("kind").isin(policy.CHECKOUT, policy.RETURN) & F.col("ts").isNotNull())
     moves = moves.select(*_CHECKOUT, "kind", "borrow_id")
-    return fold_stream(moves, open_target(db, target), partial(_start, db), _screen, interval).read("decisions")
+    return fold_stream(moves, open_target(db, target), "decisions", partial(_start, db), _screen, interval)
 
 
 def _start(db: Library) -> Tables:
     loans = db.borrows.where(is_open()).dropna(subset=["member_id", "expectedreturndate"])
     return {
-        "loans": loans.select("id", "member_id", "expectedreturndate", "actualreturndate"),
+        "watched_loans": loans.select("id", "member_id", "expectedreturndate", "actualreturndate"),
         "decisions": Table.empty(db.spark, _DECISIONS),
     }
 
 
 def _screen(current: Snapshot, moves: DataFrame) -> Tables:
     decisions = current.table("decisions")
-    cleared = stage(_newly_cleared(current.read("loans"), moves))
-    loans = current.table("loans").upsert(cleared, "id")
+    cleared = stage(_newly_cleared(current.read("watched_loans"), moves))
+    loans = current.table("watched_loans").upsert(cleared, "id")
 
     first_cleared = cleared.groupBy("member_id").agg(F.min("actualreturndate").alias("cleared_at"))
     in_doubt = lookup(decisions.rows, first_cleared, "member_id").where(F.col("ts") >= F.col("cleared_at"))
     arrived = moves.where((F.col("kind") == policy.CHECKOUT) & F.col("member_id").isNotNull())
     checkouts = arrived.select(*_CHECKOUT).unionByName(in_doubt.select(*_CHECKOUT)).distinct()
-    return {"loans": loans, "decisions": decisions.upsert(_decide(checkouts, loans.rows), "event_id")}
+    return {"watched_loans": loans, "decisions": decisions.upsert(_decide(checkouts, loans.rows), "event_id")}
 
 
 def _newly_cleared(loans: DataFrame, moves: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def _newly_cleared(loans: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _decide(checkouts: DataFrame, loans: DataFrame) -> DataFrame:
-    overdue_spans = lookup(loans, checkouts.select("member_id").distinct(), "member_id", how="left_semi").select(
+    overdue_spans = restrict(loans, checkouts, "member_id").select(
         "member_id",
         F.timestamp_add("MICROSECOND", F.lit(1), "expectedreturndate").alias("start"),
         F.col("actualreturndate").alias("end"),
