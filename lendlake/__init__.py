@@ -4,6 +4,14 @@ from lendlake.rules.screening import OverdueMemberError
 from lendlake.session import build_session
 from lendlake.sources.conform import SchemaError
 from lendlake.sources.library import Library, open_library
-from lendlake.sources.snapshots import SnapshotFolder
+from lendlake.sources.snapshots import ConflictError, SnapshotFolder
 
-__all__ = ["Library", "OverdueMemberError", "SchemaError", "SnapshotFolder", "build_session", "open_library"]
+__all__ = [
+    "ConflictError",
+    "Library",
+    "OverdueMemberError",
+    "SchemaError",
+    "SnapshotFolder",
+    "build_session",
+    "open_library",
+]

@@ -1,4 +1,4 @@
-"""How many loans are out or overdue over time, who runs late, and how high the fines go."""
+"""How many loans are out or overdue over time, and who runs late."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,14 +7,9 @@ from lendlake import defaults
 from lendlake.functions.clock import Moment, moment
 from lendlake.functions.loans import came_back_late, days_late, is_open
 from lendlake.functions.text import text_key
-from lendlake.operators.relations import catalogue, with_book, with_loan, with_member
+from lendlake.operators.relations import catalogue, with_member
 from lendlake.sources.library import Source, open_library
 
-_FINE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
-# A quantile is off by at most 1 / accuracy of the group's rows.
-_QUANTILE_ACCURACY = 2000
-
 
 def daily_loan_balance(spark: SparkSession, source: Source, as_of: Moment = defaults.AS_OF) -> DataFrame:
     """Loans started, returned, open and overdue on every day from the first loan to ``as_of``.
@@ -65,8 +60,9 @@ def late_return_patterns(spark: SparkSession, source: Source) -> DataFrame:
     returned = db.borrows.dropna(subset=["expectedreturndate", "actualreturndate"]).select(
         "member_id", "copy_id", F.when(came_back_late(), days_late()).alias("days_late")
     )
+    returned = returned.join(catalogue(db, "category_id"), "copy_id")
     cells = (
-        with_member(db, returned.join(catalogue(db, "category_id"), "copy_id"), text_key("membershiptype").alias("membership"))
+        with_member(db, returned, text_key("membershiptype").alias("membership"))
         .groupBy("category_id", "membership")
         .agg(F.count("*").alias("loans"), F.count("days_late").alias("late"), F.sum("days_late").alias("days"))
     )
@@ -85,21 +81,6 @@ def late_return_patterns(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_fine_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of the positive fines per category."""
-    db = open_library(spark, source)
-    fines = with_loan(db, db.payments.where(F.col("fineamount") > 0).select("borrowingid", "fineamount"), "copy_id")
-    quantiles = F.percentile_approx("fineamount", list(_FINE_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        with_book(db, fines, "category_id")
-        .groupBy("category_id")
-        .agg(F.count("*").alias("fine_count"), quantiles.alias("quantiles"))
-        .withColumns({name: F.col("quantiles")[position] for position, name in enumerate(_FINE_QUANTILES)})
-        .drop("quantiles")
-    )
-
-
 def _change(day: Column, started: int = 0, returned: int = 0, overdue: Column | int = 0) -> Column:
-    return F.struct(
-        day.alias("day"), F.lit(started).alias("started"), F.lit(returned).alias("returned"), F.lit(overdue).alias("overdue")
-    )
+    counts = {"started": started, "returned": returned, "overdue": overdue}
+    return F.struct(day.alias("day"), *(F.lit(count).alias(name) for name, count in counts.items()))

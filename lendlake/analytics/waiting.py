@@ -6,21 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake import defaults, policy
-from lendlake.functions.clock import Moment, add_days, calendar_days, moment
+from lendlake.functions.clock import MICROSECONDS_PER_DAY, Moment, add_days, calendar_days, microseconds_between, moment
 from lendlake.functions.loans import is_open
 from lendlake.operators.expansion import explode_range
-from lendlake.operators.joins import lookup
+from lendlake.operators.joins import lookup, not_named_by, restrict
 from lendlake.operators.running import ranked
-from lendlake.rules.queues import waiting_members, with_queue_position
-from lendlake.sources.library import Library, Source, open_library
+from lendlake.rules.queues import pair_with_queues, waiting_members, with_queue_position
 from lendlake.sources.concurrency import side_by_side
+from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.scratch import stage
 
 
 def reservation_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Every waiting member's place in the queue, and the queue's length, for all books at once."""
-    waiting = waiting_members(open_library(spark, source))
-    queues = with_queue_position(waiting)
+    queues = with_queue_position(waiting_members(open_library(spark, source)))
     return lookup(queues, _queue_lengths(queues), "book_id")
 
 
@@ -50,13 +49,27 @@ def reservation_wait_schedule(
     )
 
 
+def shelf_pull_list(spark: SparkSession, source: Source, as_of: Moment = defaults.AS_OF) -> DataFrame:
+    """The copies to fetch from the shelf for waiting members, each with the member it is for.
+
+    Queues are served only when a copy comes back, so a reservation on a book that is in would wait in vain.
+    A copy counts if it is flagged as on the shelf and has no open loan. Overdue members are passed over.
+    """
+    db = open_library(spark, source)
+    flagged = db.bookcopies.where(F.col("availability") == policy.ON_SHELF)
+    free = not_named_by(restrict(flagged, db.reserves, "book_id"), db.borrows.where(is_open()), "copy_id")
+    copies = stage(free.select(F.col("id").alias("copy_id"), "book_id", "serialnumber"))
+    pairs = pair_with_queues(db, copies, ["copy_id"], skip_overdue_at=as_of)
+    return pairs.select(*copies.columns, "member_id", "reserve_id", "reservationdate")
+
+
 def _queue_lengths(queues: DataFrame) -> DataFrame:
     return queues.groupBy("book_id").agg(F.count("*").alias("queue_length"))
 
 
 def _free_copies(db: Library, as_of: Moment, loan_days: int) -> DataFrame:
     """When each copy is first free, and in which cycle: the number of whole loan periods from ``as_of``."""
-    now = moment(as_of)
+    now, period = moment(as_of), F.lit(loan_days * MICROSECONDS_PER_DAY)
     due_back = (
         db.borrows.where(is_open() & (F.col("expectedreturndate") > now))
         .groupBy(F.col("copy_id").alias("id"))
@@ -67,7 +80,7 @@ def _free_copies(db: Library, as_of: Moment, loan_days: int) -> DataFrame:
         .dropna()
         .join(due_back, "id", "left")
         .withColumn("free_at", F.coalesce("free_at", now))
-        .withColumn("first_cycle", _whole(F.timestamp_diff("DAY", now, "free_at"), F.lit(loan_days)))
+        .withColumn("first_cycle", _whole(microseconds_between(now, F.col("free_at")), period))
     )
 
 

@@ -1,13 +1,15 @@
 """Find people who hold several accounts, and so can borrow while one of them is blocked."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import defaults
 from lendlake.functions.clock import Moment
-from lendlake.functions.text import text_key
+from lendlake.functions.text import filled_key
 from lendlake.operators.components import connected_components
+from lendlake.operators.grouping import stack
 from lendlake.operators.joins import lookup
+from lendlake.operators.repeats import repeated
 from lendlake.rules.screening import overdue_members
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.scratch import stage
@@ -19,12 +21,10 @@ def linked_member_accounts(spark: SparkSession, source: Source, as_of: Moment =
     Every member gets the group's lowest id, its size and the overdue loans of all its accounts together.
     """
     db = open_library(spark, source)
-    links = _links(db.members, email=_filled("email")).unionByName(
-        _links(db.members, fullname=_filled("fullname"), address_id=F.col("address_id"))
-    )
+    components = connected_components(_links(db.members)).withColumnRenamed("node", "member_id")
     members = stage(
         db.members.select(F.col("id").alias("member_id"))
-        .join(connected_components(links).withColumnRenamed("node", "member_id"), "member_id", "left")
+        .join(components, "member_id", "left")
         .join(overdue_members(db, as_of), "member_id", "left")
         .withColumn("component", F.coalesce("component", "member_id"))
     )
@@ -36,12 +36,9 @@ def linked_member_accounts(spark: SparkSession, source: Source, as_of: Moment =
     return lookup(members.select("component", "member_id"), groups, "component").drop("component")
 
 
-def _links(members: DataFrame, **details: Column) -> DataFrame:
-    """Link the members who agree in all ``details`` to the lowest id among them: a star, not every pair."""
-    contacts = members.select("id", *(detail.alias(name) for name, detail in details.items())).dropna()
-    shared = contacts.groupBy(*details).agg(F.min("id").alias("hub"), F.count("*").alias("accounts"))
-    return lookup(contacts, shared.where(F.col("accounts") > 1), *details).select("id", "hub")
-
-
-def _filled(text: str) -> Column:
-    return F.nullif(text_key(text), F.lit(""))
+def _links(members: DataFrame) -> DataFrame:
+    """Each account that shares a contact detail, paired with the lowest id that has it."""
+    name, address = filled_key("fullname"), F.col("address_id")
+    household_member = F.when(name.isNotNull() & address.isNotNull(), F.struct(name, address))
+    details = (filled_key("email"), household_member)
+    return stack(repeated(members, "id", detail).select("id", "first_id") for detail in details)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import defaults, policy
-from lendlake.functions.clock import Moment, moment
+from lendlake.functions.clock import Moment, just_after, moment
 from lendlake.functions.loans import came_back_late, is_open, late_charges
 from lendlake.functions.money import TOTAL, or_zero, total
-from lendlake.operators.intervals import overlapping_pairs
+from lendlake.operators.intervals import overlapping_pairs, sweep_spans
 from lendlake.operators.relations import with_book
 from lendlake.plans.publishing import Applied, origin, publish_once
 from lendlake.sources.library import Library, Source, open_library
@@ -74,6 +74,23 @@ def overlapping_loans(spark: SparkSession, source: Source, as_of: Moment = defau
     )
 
 
+def overdue_rule_breaches(spark: SparkSession, source: Source) -> DataFrame:
+    """Loans that began while their member held an earlier loan past its due time, with the librarian who gave them.
+
+    The overdue rule looks at the moment a loan is entered, so one that is entered late can slip past it.
+    """
+    loans = open_library(spark, source).borrows.dropna(subset=["member_id", "borrowdate"])
+    overdue_spans = loans.dropna(subset="expectedreturndate").select(
+        "member_id",
+        just_after(F.greatest("borrowdate", "expectedreturndate")).alias("start"),
+        F.col("actualreturndate").alias("end"),
+    )
+    begun = loans.select(F.col("id").alias("borrow_id"), "member_id", "employee_id", "borrowdate")
+    swept = sweep_spans(begun, overdue_spans, "member_id", time="borrowdate", tiebreak="borrow_id")
+    breaches = swept.where(F.isnull("change") & (F.col("active") > 0))
+    return breaches.select(*begun.columns, F.col("active").alias("overdue_loans"))
+
+
 def _repair_flags(db: Library) -> Applied:
     held = db.borrows.where(is_open()).groupBy(F.col("copy_id").alias("id")).agg(F.count("*").alias("open_loans"))
     derived = F.when(F.isnull("open_loans"), policy.ON_SHELF).otherwise(policy.OUT)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 Moment = datetime | date | str
 
+MICROSECONDS_PER_MINUTE = 60_000_000
+MICROSECONDS_PER_DAY = 24 * 60 * MICROSECONDS_PER_MINUTE
+
 # YYYY-MM-DD, or YYYY-MM-DD HH:MM:SS, with nothing before or after.
 _WRITTEN_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
@@ -29,6 +32,16 @@ def calendar_days(start: Column | str, end: Column | str) -> Column:
     return F.datediff(end, start).cast("bigint")
 
 
+def microseconds_between(start: Column, end: Column) -> Column:
+    """Exact distance on the wall clock. ``timestamp_diff`` would take a detour through the session's zone."""
+    return ((end - start).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
+def just_after(time: Column) -> Column:
+    """The first instant that is strictly later."""
+    return F.timestamp_add("MICROSECOND", F.lit(1), time)
+
+
 def add_days(time: Column, days: Column | int) -> Column:
     """Shift by whole days, keeping the time of day."""
     return F.timestamp_add("DAY", F.lit(days), time)

@@ -9,6 +9,11 @@ def text_key(text: Column | str) -> Column:
     return F.lower(F.rtrim(text))
 
 
+def filled_key(text: Column | str) -> Column:
+    """The same form, but null for blank text, which identifies nothing."""
+    return F.nullif(text_key(text), F.lit(""))
+
+
 def text_matches(text: Column | str, wanted: str) -> Column:
     """Whether ``text`` is a spelling of ``wanted``. Null matches nothing."""
     return text_key(text) == text_key(F.lit(wanted))

@@ -1,80 +1,115 @@
-"""Books that a member has not read, scored by what the readers of their books went for.
+"""Books that a member has not read, scored by how likely the member is to choose them next.
 
-The model is a set of association rules between two books. A candidate's score is the mean confidence of the
-rules that lead to it from the member's books, plus its share of all readings. Where no rule applies that leaves
-popularity, so the rules' targets and the member's most popular unread books contain the exact best of all.
+The model is a mixture. Every member has a favourite category, which is not known. With some probability, the
+*loyalty*, they choose within it, and otherwise from the whole catalogue; either way in proportion to the books'
+readers. Loyalty and readers are learned from everyone's loans, and Bayes' rule infers the favourite from the
+member's own. A book's score is its share of all readings, times the member's *lift* for its category.
+
+So a member's best books lie near the top of the overall chart or of the chart of a category they have read.
+Looking only there finds the exact best, and no member is ever paired with the catalogue or with other members.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake import defaults
 from lendlake.functions.clock import Moment, moment
-from lendlake.operators.cooccurrence import frequent_pairs
 from lendlake.operators.expansion import explode_range
-from lendlake.operators.grouping import stack
 from lendlake.operators.joins import lookup
-from lendlake.operators.relations import catalogue, with_member
+from lendlake.operators.relations import catalogue, of_existing_members
 from lendlake.operators.running import ranked
-from lendlake.sources.library import Source, open_library
+from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.scratch import stage
 
-# A rule needs this many common readers, and this share of the readers of the book it starts from.
-_MIN_READERS = 3
-_MIN_CONFIDENCE = 0.02
+# Charts are named by their category's id, except for these two.
+_OVERALL = "overall"
+_NO_CATEGORY = "none"
+
+# Full loyalty would rule out every category as the favourite of somebody who has read from two.
+_MAX_LOYALTY = 0.9
 
 
 def book_recommendations(
     spark: SparkSession, source: Source, history_end: Moment = defaults.HISTORY_END, places: int = 10
 ) -> DataFrame:
-    """Suggest unread books to every member who borrowed before ``history_end``, learned from those loans."""
-    db = open_library(spark, source)
-    loans = db.borrows.where(F.col("borrowdate") < moment(history_end)).select("member_id", "copy_id")
-    readings = stage(with_member(db, loans.join(catalogue(db), "copy_id").select("member_id", "book_id").distinct()))
-    shelves = readings.groupBy("member_id").agg(F.count("*").alias("books_read"))
-    charts = _charts(readings)
-
-    # However many of the most popular books a member has read, this far down there are enough they have not.
-    depth = F.col("books_read") + places
-    popular = explode_range(shelves, F.lit(1), depth, "chart_place").join(charts, "chart_place")
-    evidence = stack(
-        [
-            readings.withColumn("is_read", F.lit(True)),
-            popular.select("member_id", "book_id"),
-            readings.join(_rules(readings), "book_id").select("member_id", F.col("leads_to").alias("book_id"), "confidence"),
-        ]
-    )
+    """Suggest unread books to every member who borrowed before ``history_end``, for engagement campaigns.
+
+    Only those earlier loans are used. ``score`` is the modelled probability that the book is the member's next.
+    """
+    readings = stage(_readings(open_library(spark, source), history_end))
+    entries = readings.withColumn("chart", F.explode(F.array("category", F.lit(_OVERALL))))
+    charts = _charts(entries, readings.count())
+    tastes = stage(entries.groupBy("member_id", "chart").agg(F.count("*").alias("books_read")))
+    weights = stage(charts.groupBy("chart").agg(F.sum("share").alias("weight"), F.max("share").alias("top_share")))
+
+    hopes = _promising_charts(tastes, charts, weights, _loyalty(tastes, weights), places)
     candidates = (
-        evidence.groupBy("member_id", "book_id")
-        .agg(F.sum("confidence").cast("double").alias("support"), F.max("is_read").alias("is_read"))
-        .where(F.isnull("is_read"))
-    )
-    score = F.zeroifnull("support") / F.col("books_read") + F.col("share")
-    best_first = Window.partitionBy("member_id").orderBy(F.desc("score"), "book_id")
-    return (
-        lookup(candidates.join(charts, "book_id"), shelves, "member_id")
-        .withColumn("score", score)
-        .select("member_id", F.row_number().over(best_first).alias("place"), "book_id", "score")
-        .where(F.col("place") <= places)
+        explode_range(hopes, F.lit(1), F.col("depth"), "chart_place")
+        .join(charts, ["chart", "chart_place"])
+        .withColumn("score", F.col("share") * F.col("lift"))
+        .where(F.col("score") >= F.col("score_to_beat"))
+        .groupBy("member_id", "book_id")
+        .agg(F.max("score").alias("score"))
+        .join(readings, ["member_id", "book_id"], "left_anti")
     )
+    # A limit on row_number is applied in every map task, so an institution's candidates never gather in one.
+    place = F.row_number().over(Window.partitionBy("member_id").orderBy(F.desc("score"), "book_id"))
+    return candidates.select("member_id", place.alias("place"), "book_id", "score").where(F.col("place") <= places)
 
 
-def _charts(readings: DataFrame) -> DataFrame:
-    """Each book's ``share`` of all readings, and its ``chart_place`` by that."""
-    readers = readings.groupBy("book_id").agg(F.count("*").alias("readers"))
-    shares = readers.select("book_id", (F.col("readers") / readings.select(F.count("*")).scalar()).alias("share"))
-    return ranked(shares, [], [F.desc("share"), "book_id"], "chart_place")
-
-
-def _rules(readings: DataFrame) -> DataFrame:
-    """Rules from ``book_id`` to ``leads_to``. ``confidence`` is a decimal, so that its sums are repeatable."""
-    pairs = frequent_pairs(readings.withColumnsRenamed({"member_id": "basket", "book_id": "item"}), _MIN_READERS)
-    both_ways = [
-        F.struct(
-            F.col(start).alias("book_id"),
-            F.col(end).alias("leads_to"),
-            (F.col("shared") / F.col(f"{start}_baskets")).cast("decimal(7,6)").alias("confidence"),
-        )
-        for start, end in (("first", "second"), ("second", "first"))
-    ]
-    return pairs.select(F.inline(F.array(*both_ways))).where(F.col("confidence") >= _MIN_CONFIDENCE)
+def _readings(db: Library, history_end: Moment) -> DataFrame:
+    """Each book that each existing member borrowed before ``history_end``, with its ``category``."""
+    category = F.coalesce(F.col("category_id").cast("string"), F.lit(_NO_CATEGORY)).alias("category")
+    loans = db.borrows.where(F.col("borrowdate") < moment(history_end)).select("member_id", "copy_id")
+    read = loans.join(catalogue(db, "category_id"), "copy_id").drop("copy_id").distinct()
+    return of_existing_members(db, read).select("member_id", "book_id", category)
+
+
+def _charts(entries: DataFrame, all_readings: int) -> DataFrame:
+    """Each book's ``chart_place`` by its ``share`` of all readings, a decimal so that its sums are repeatable."""
+    share = (F.count("*") / all_readings).cast("decimal(18,17)")
+    shares = entries.groupBy("chart", "book_id").agg(share.alias("share"))
+    return ranked(shares, ["chart"], [F.desc("share"), "book_id"], "chart_place")
+
+
+def _loyalty(tastes: DataFrame, weights: DataFrame) -> float:
+    """Two books of one member share a category if both were loyal choices, or else by chance; solve for that."""
+    is_category, books = F.col("chart") != _OVERALL, F.col("books_read").cast("double")
+    alike = F.try_divide(F.sum(books * (books - 1)), F.sum(books) * (F.sum(books) - 1))
+    by_chance = weights.where(is_category).select(F.sum(F.col("weight") ** 2)).scalar()
+    per_member = tastes.where(is_category).groupBy("member_id").agg(alike.alias("alike"))
+    observed, chance = per_member.agg(F.avg("alike")).select("*", by_chance).first()
+    if observed is None or observed <= chance:
+        return 0.0
+    return min(round(math.sqrt((observed - chance) / (1 - chance)), 2), _MAX_LOYALTY)
+
+
+def _promising_charts(
+    tastes: DataFrame, charts: DataFrame, weights: DataFrame, loyalty: float, places: int
+) -> DataFrame:
+    """The charts that can hold one of a member's best books, with the ``lift`` and the ``depth`` to search.
+
+    However many books of a chart a member has read, ``places`` further down there are enough they have not. The
+    score at that depth is therefore one that the best books reach. The windows see one row per category at most.
+    """
+    tastes = tastes.withColumn("depth", F.col("books_read") + places)
+    at_depth = charts.select("chart", F.col("chart_place").alias("depth"), F.col("share").alias("share_at_depth"))
+    rows = lookup(lookup(tastes, weights, "chart"), at_depth, "chart", "depth", how="left")
+
+    in_order = Window.partitionBy("member_id").orderBy("chart")
+    member = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Each book read in a category multiplies the odds that it is the favourite. The overall chart stands for the
+    # categories not read, whose odds stay as they are. Odds are scaled by the largest, which would overflow.
+    per_book = F.log1p(loyalty / ((1 - loyalty) * F.col("weight")))
+    evidence = F.when(F.col("chart") != _OVERALL, F.col("books_read") * per_book).otherwise(0.0)
+    odds, unread_odds = F.exp(evidence - F.col("strongest")), F.exp(-F.col("strongest"))
+    mean_odds = unread_odds + F.sum(F.col("weight") * (odds - unread_odds)).over(member)
+    return (
+        rows.withColumn("strongest", F.max(evidence).over(member))
+        .withColumn("lift", 1 - loyalty + loyalty * odds / mean_odds)
+        .withColumn("score_to_beat", F.max(F.zeroifnull(F.col("share_at_depth") * F.col("lift"))).over(member))
+        .where(F.col("top_share") * F.col("lift") >= F.col("score_to_beat"))
+        .select("member_id", "chart", "depth", "lift", "score_to_beat")
+    )

@@ -15,7 +15,7 @@ from lendlake import defaults
 from lendlake.functions.clock import Moment, calendar_days, moment
 from lendlake.functions.loans import came_back_late, is_open
 from lendlake.functions.text import text_key
-from lendlake.operators.joins import follow, lookup
+from lendlake.operators.joins import lookup
 from lendlake.operators.relations import catalogue
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.scratch import stage
@@ -53,8 +53,8 @@ def late_return_risk(
     rates = stage(_trait_rates(history, history.select(_TRAITS).unionByName(recent.select(_TRAITS)).distinct()))
 
     odds = F.col("rate") / (1 - F.col("rate")) * F.exp(F.zeroifnull("offset"))
-    scored = lookup(recent.join(rates, _TRAITS), _member_offsets(history.join(rates, _TRAITS)), "member_id", how="left")
-    return scored.select(
+    offsets = _member_offsets(history.join(rates, _TRAITS))
+    return lookup(recent.join(rates, _TRAITS), offsets, "member_id", how="left").select(
         F.col("id").alias("borrow_id"),
         F.when(due < moment(as_of), F.col("ran_late")).alias("is_late"),
         (odds / (1 + odds)).alias("risk"),
@@ -63,11 +63,11 @@ def late_return_risk(
 
 def _loans_with_traits(db: Library) -> DataFrame:
     """The dated loans. A trait that cannot be found is a value like any other."""
-    loans = db.borrows.dropna(subset=["borrowdate", "expectedreturndate"]).select(
-        "id", "member_id", "copy_id", "borrowdate", "expectedreturndate", (is_open() | came_back_late()).alias("ran_late")
-    )
+    dates, ran_late = ["borrowdate", "expectedreturndate"], is_open() | came_back_late()
+    loans = db.borrows.dropna(subset=dates).select("id", "member_id", "copy_id", *dates, ran_late.alias("ran_late"))
     loans = loans.join(catalogue(db, F.col("category_id").alias("category")), "copy_id", "left")
-    loans = follow(loans, "member_id", db.members, text_key("membershiptype").alias("membership"), how="left")
+    memberships = db.members.select(F.col("id").alias("member_id"), text_key("membershiptype").alias("membership"))
+    loans = lookup(loans, memberships, "member_id", how="left")
     return (
         loans.withColumn("loan_days", calendar_days("borrowdate", "expectedreturndate"))
         .withColumns({trait: F.coalesce(F.col(trait).cast("string"), F.lit("")) for trait in _TRAITS})

@@ -4,12 +4,17 @@ The cost is a sort plus the size of the result, even when one member or copy hol
 be of any type that Spark can order. A span includes its ``start`` and excludes its ``end``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.expansion import explode_range
 from lendlake.operators.grouping import stack
+from lendlake.operators.joins import lookup
 from lendlake.operators.running import least_of, running, sum_of
+from lendlake.sources.scratch import stage
+
+# The most rows of one key that are given to a plain window.
+WINDOW_ROWS = 10_000
 
 
 def with_next_mark(points: DataFrame, marks: DataFrame, key: str, time: str, tiebreak: str, name: str) -> DataFrame:
@@ -29,18 +34,29 @@ def sweep_spans(points: DataFrame, spans: DataFrame, key: str, time: str, tiebre
     ``spans`` has ``key``, ``start`` and ``end``; a null end never comes. The result holds the ``points``, whose
     ``change`` is null, and one row for each ``key`` and ``time`` at which spans begin or finish.
     """
-    start, end = F.col("start"), F.col("end")
-    changes = (
-        spans.where(start.isNotNull() & (end.isNull() | (start < end)))
-        .select(key, F.posexplode(F.array(start, end)).alias("is_end", time))
-        .where(F.col(time).isNotNull())
-        .groupBy(key, time)
-        .agg(F.sum(1 - 2 * F.col("is_end")).alias("change"))
+    rows = stack([points, _changes(spans, key, time)])
+    return running(rows, [key], [time, F.isnull("change"), tiebreak], active=sum_of(F.zeroifnull("change")))
+
+
+def occupancy(resources: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """Add to each resource the ``peak`` number of its spans at once, and the ``time_full`` to its ``capacity``.
+
+    ``spans`` has ``key`` and a numeric ``start`` and ``end``. A capacity is at least 1.
+    """
+    swept = running(_changes(spans, key, "time"), [key], ["time"], active=sum_of("change"))
+    is_full = (F.col("active") >= F.col("capacity")).cast("int")
+    was_full = (F.col("active") - F.col("change") >= F.col("capacity")).cast("int")
+    # The full periods add up to the times at which they end, less the times at which they begin.
+    time_full = F.sum((was_full - is_full) * F.col("time").cast("decimal(20,0)")).cast("bigint")
+    used = (
+        lookup(swept, resources.select(key, "capacity"), key)
+        .groupBy(key)
+        .agg(F.max("active").alias("peak"), time_full.alias("time_full"))
     )
-    return running(stack([points, changes]), [key], [time, F.isnull("change"), tiebreak], active=sum_of(F.zeroifnull("change")))
+    return resources.join(used, key, "left").fillna(0, ["peak", "time_full"])
 
 
-def overlapping_pairs(spans: DataFrame, key: str) -> DataFrame:
+def overlapping_pairs(spans: DataFrame, key: str, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Every pair of spans with the same ``key`` that share some time.
 
     ``spans`` has ``key``, a unique ``id``, a ``start`` and a later ``end``. The result has ``key``,
@@ -49,6 +65,7 @@ def overlapping_pairs(spans: DataFrame, key: str) -> DataFrame:
     With a key's spans numbered by their start, the later spans that overlap one are exactly those that start
     before it ends, a run of consecutive numbers. So only true overlaps are ever produced.
     """
+    spans = stage(_without_isolated(spans, key, window_rows))
     boundaries = spans.select(key, "id", F.posexplode(F.array("end", "start")).alias("is_start", "time"))
     swept = running(boundaries, [key], ["time", "is_start", "id"], started=sum_of("is_start"))
     numbered = swept.groupBy(key, "id").agg(
@@ -67,3 +84,26 @@ def overlapping_pairs(spans: DataFrame, key: str) -> DataFrame:
         "start",
         F.least("end", "earlier_end").alias("end"),
     )
+
+
+def _changes(spans: DataFrame, key: str, time: str) -> DataFrame:
+    """By how much the number of a key's active spans changes at each time. Empty spans change nothing."""
+    start, end = F.col("start"), F.col("end")
+    return (
+        spans.where(start.isNotNull() & (end.isNull() | (start < end)))
+        .select(key, F.posexplode(F.array(start, end)).alias("is_end", time))
+        .where(F.col(time).isNotNull())
+        .groupBy(key, time)
+        .agg(F.sum(1 - 2 * F.col("is_end")).alias("change"))
+    )
+
+
+def _without_isolated(spans: DataFrame, key: str, window_rows: int) -> DataFrame:
+    """Cheaply drop the many spans that overlap nothing. A key with too many for one task keeps them all."""
+    crowded = stage(spans.groupBy(key).count().where(F.col("count") > window_rows))
+    is_crowded = F.col("count").isNotNull()
+    by_start = Window.partitionBy(key, F.when(is_crowded, F.col("id"))).orderBy("start", "id")
+    meets_later = F.lead("start").over(by_start) < F.col("end")
+    meets_earlier = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start")
+    marked = lookup(spans, crowded, key, how="left").withColumn("_keep", is_crowded | meets_later | meets_earlier)
+    return marked.where("_keep").select(*spans.columns)

@@ -84,11 +84,8 @@ def _with_carry(local: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -
         fold.aggregate(F.when(F.col("is_tail"), F.col("tail")[name])).over(earlier).alias(name)
         for name, fold in folds.items()
     ]
-    carry = (
-        ends.withColumn("_carry", F.struct(*gathered))
-        .where(~F.col("is_tail"))
-        .select("_slice", "_group", "_carry")
-    )
+    heads = ends.withColumn("_carry", F.struct(*gathered)).where(~F.col("is_tail"))
+    carry = stage(heads.select("_slice", "_group", "_carry"))
     # One row per slice, so the broadcast is bounded by the number of shuffle partitions.
     joined = local.join(F.broadcast(carry), "_slice", "left")
     carried = F.when(group == F.col("_group"), F.col("_carry"))

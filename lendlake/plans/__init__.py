@@ -2,6 +2,7 @@
 
 from lendlake.plans.checkout import check_out, check_out_all_or_nothing, screen_loans
 from lendlake.plans.day_end import daily_close, member_notices
+from lendlake.plans.receipts import record_payments
 from lendlake.plans.report_run import run_all_reports
 from lendlake.plans.reservations import add_reservations, fulfil_reservations, remove_served_reservations
 from lendlake.plans.returns import record_returns, record_returns_all_or_nothing
@@ -22,6 +23,7 @@ __all__ = [
     "mark_copies_out",
     "member_notices",
     "monthly_revenue_refresh",
+    "record_payments",
     "record_returns",
     "record_returns_all_or_nothing",
     "remove_served_reservations",

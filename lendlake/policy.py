@@ -28,3 +28,4 @@ ACTIVE = 1
 RESERVE = "reserve"
 RETURN = "return"
 CHECKOUT = "checkout"
+EVENT_KINDS = (CHECKOUT, RETURN, RESERVE)

@@ -1,45 +1,36 @@
 """The loans that the desk log gives when it is applied one event at a time, computed without doing so.
 
-Which return ends a loan is known in advance: the next one of its copy. What ties the events together is only
-when each member is blocked. So the replay guesses that, starting from the stored loans alone, decides all
-checkouts and serves all queues under the guess, and derives the next guess from the resulting loans.
+Which return ends a loan is known in advance. What ties the events together is only when each member is blocked.
+So the replay guesses that, starting from the stored loans alone, decides all checkouts and serves all queues
+under the guess, and derives the next guess from the resulting loans.
 
 A decision depends only on earlier ones, so each pass is right up to a later point than the one before, and a
 guess that reproduces itself is the exact answer. A loan blocks nobody before it is due, so a pass gains at
 least the shortest loan period: a log of some weeks needs a handful of passes, whatever its size.
 """
 
-from datetime import datetime
-from typing import NamedTuple
+import logging
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import policy
-from lendlake.functions.clock import add_days, moment
-from lendlake.functions.loans import is_open
 from lendlake.operators.grouping import stack
-from lendlake.operators.intervals import sweep_spans, with_next_mark
-from lendlake.operators.joins import flag_known, follow, lookup
-from lendlake.operators.relations import of_existing_members
+from lendlake.operators.intervals import sweep_spans
+from lendlake.operators.joins import lookup
 from lendlake.replay import walk
+from lendlake.replay.log import LOAN, DeskLog, read_log
 from lendlake.replay.queues import LEG_STEPS, serve_queues
 from lendlake.sources.feeds import Feed, read_feed
-from lendlake.sources.library import Library, Source, open_library
+from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
 from lendlake.sources.scratch import stage
 
-_SMALLEST, _LARGEST = -(2**63), 2**63 - 1
-_LOAN = ("event_id", "origin", "member_id", "copy_id", "at", "expectedreturndate", "closed_at")
+log = logging.getLogger(__name__)
 
-
-class _Log(NamedTuple):
-    """What does not depend on any decision. ``returns`` are the chances to lend a copy on."""
-
-    stored_loans: DataFrame
-    checkouts: DataFrame
-    returns: DataFrame
-    reservations: DataFrame
+# Up to this many possible loans, a member's changes of standing are too few to be worth avoiding.
+BUSY_MEMBER_LOANS = 16
 
 
 def circulation_replay(
@@ -51,128 +42,90 @@ def circulation_replay(
 ) -> DataFrame:
     """Rebuild the loans that the lending rules give when the desk log is applied in true time order.
 
-    Returns one row per loan opened, by a 'checkout' or by a return that serves a 'reservation'. ``leg_steps``
-    bounds what one task holds for one book and has no effect on the result.
+    A checkout is granted unless its member is overdue at that moment. A return closes the copy's open loans and
+    passes the copy to the longest-waiting member who is not. Returns one row per loan opened, with its ``origin``:
+    'checkout' or 'reservation'. ``leg_steps`` bounds what one task holds for one book; the result is the same.
     """
     db = open_library(spark, source)
-    log = _prepare(db, read_feed(db, DESK_EVENTS, events), loan_days)
-    guess = _sweep_members(log.checkouts, log.stored_loans)
-    while True:
-        granted = guess.where(F.isnull("change") & (F.col("active") == 0)).select(*_LOAN)
-        timeline = _timeline(log, log.stored_loans.unionByName(granted), _standing_changes(guess))
-        handed_over = log.returns.drop("member_id").join(serve_queues(timeline, leg_steps), "event_id")
-        new_loans = granted.unionByName(handed_over.select(*_LOAN))
-        previous, guess = guess, _sweep_members(log.checkouts, log.stored_loans.unionByName(new_loans))
+    desk = read_log(db, read_feed(db, DESK_EVENTS, events), loan_days)
+    followed, inquiries = _ways_to_watch_reservers(desk)
+    moments = stack([desk.checkouts, inquiries])
+
+    guess = _sweep_members(moments, desk.stored_loans)
+    for passes in count(1):
+        granted = guess.where(F.isnull("change") & F.isnull("book_id") & (F.col("active") == 0)).select(*LOAN)
+        desk_loans = desk.stored_loans.unionByName(granted)
+        timeline = _timeline(desk, desk_loans, _standing_per_book(guess, followed))
+        handed_over = serve_queues(timeline, leg_steps).select(*LOAN)
+        previous, guess = guess, _sweep_members(moments, desk_loans.unionByName(handed_over))
         if _are_equal(_standing_changes(previous), _standing_changes(guess)):
-            return new_loans.select(
-                "event_id",
-                "origin",
-                "member_id",
-                "copy_id",
-                F.col("at.ts").alias("borrowdate"),
-                "expectedreturndate",
-                F.col("closed_at.ts").alias("actualreturndate"),
-            )
-
-
-def _position(ts: Column, event_id: Column | int, just_after: bool = False) -> Column:
-    """A place in the log: at an event, or just after it."""
-    return F.struct(ts.alias("ts"), F.lit(event_id).cast("bigint").alias("event_id"), F.lit(just_after).alias("after"))
-
-
-def _before_the_log() -> Column:
-    return _position(F.lit(None).cast("timestamp_ntz"), _SMALLEST)
-
-
-def _prepare(db: Library, feed: DataFrame, loan_days: int) -> _Log:
-    events = stage(_effective_events(db, feed))
-    kind, origin = F.col("kind"), F.col("origin")
-    returns = events.where(kind == policy.RETURN)
-    possible_loans = stack(
-        [
-            db.borrows.where(is_open()).select(
-                F.col("id").alias("event_id"), "member_id", "copy_id", "expectedreturndate", _before_the_log().alias("at")
-            ),
-            events.where(kind == policy.CHECKOUT).withColumn("origin", F.lit("checkout")),
-            returns.withColumns({"origin": F.lit("reservation"), "expectedreturndate": add_days(F.col("at.ts"), loan_days)}),
-        ]
-    ).drop("kind")
-    loans = with_next_mark(possible_loans, returns, "copy_id", time="at", tiebreak="event_id", name="closed_at")
-    reservations = stage(_of_books(_reservations(db, events.where(kind == policy.RESERVE)), returns))
-    return _Log(
-        stored_loans=loans.where(origin.isNull()).select(*_LOAN),
-        checkouts=loans.where(origin == "checkout").select(*_LOAN),
-        returns=stage(_of_books(loans.where(origin == "reservation"), reservations)),
-        reservations=reservations,
-    )
-
-
-def _effective_events(db: Library, feed: DataFrame) -> DataFrame:
-    """Each dated event once, if it names what its kind needs. A return's ``book_id`` is that of its copy."""
-    events = feed.dropna(subset="ts").select(
-        "event_id", "ts", "kind", "member_id", "book_id", "copy_id", "expectedreturndate"
-    )
-    events = flag_known(events.distinct(), "member_id", db.members, "member_known")
-    events = follow(events, "copy_id", db.bookcopies, F.struct("book_id").alias("copy"), how="left")
-    is_reserve, is_return = F.col("kind") == policy.RESERVE, F.col("kind") == policy.RETURN
-    return (
-        events.where((is_return | F.col("member_known")) & (is_reserve | F.col("copy").isNotNull()))
-        .withColumn("book_id", F.when(is_reserve, F.col("book_id")).otherwise(F.col("copy.book_id")))
-        .withColumn("at", _position(F.col("ts"), F.col("event_id")))
-        .drop("ts", "member_known", "copy")
-    )
-
+            log.info("the replay settled after %d passes", passes)
+            break
+    return _described(desk.events, granted.unionByName(handed_over))
 
-def _reservations(db: Library, events: DataFrame) -> DataFrame:
-    """Stored and logged reservations as steps of their books' timelines."""
-    stored = db.reserves.groupBy("book_id", "member_id").agg(F.min(_since(F.col("reservationdate"))).alias("since"))
-    logged = events.select("book_id", "member_id", _since(F.col("at.ts")).alias("since"), "at")
-    steps = of_existing_members(db, stored).withColumn("at", _before_the_log()).unionByName(logged)
-    return steps.withColumn("action", F.lit(walk.RESERVE))
 
+def _ways_to_watch_reservers(desk: DeskLog) -> tuple[DataFrame, DataFrame]:
+    """Choose for each book and reserver how the book's queue learns whether the member is blocked.
 
-def _since(reserved: Column) -> Column:
-    """A reservation's date as a number that sorts the same way, undated ones first."""
-    return F.coalesce(F.timestamp_diff("MICROSECOND", moment(datetime.min), reserved), F.lit(_SMALLEST))
+    Usually the queue follows every change of the member's standing. For an institution that reserves many books
+    and changes often, that would pair each of its books with each change. Then the queue inquires about the
+    member at each of the book's returns instead. Returns the followed pairs, and the inquiries.
+    """
+    chances = stack(part.select("member_id") for part in (desk.stored_loans, desk.checkouts, desk.reservations))
+    busy = chances.groupBy("member_id").agg(F.count("*").alias("loans")).where(F.col("loans") > BUSY_MEMBER_LOANS)
+    pairs = lookup(desk.reservations.select("book_id", "member_id").distinct(), busy, "member_id", how="left")
+    pairs = lookup(pairs, desk.returns.groupBy("book_id").agg(F.count("*").alias("returns")), "book_id")
+    pairs = stage(pairs.select("book_id", "member_id", (F.zeroifnull("loans") > F.col("returns")).alias("inquire")))
+    inquiries = pairs.where("inquire").join(desk.returns, "book_id").select("book_id", "member_id", "at")
+    return pairs.where(~F.col("inquire")).drop("inquire"), inquiries
 
 
-def _of_books(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return lookup(rows, wanted.select("book_id").distinct(), "book_id", how="left_semi")
+def _sweep_members(moments: DataFrame, loans: DataFrame) -> DataFrame:
+    """How many of ``loans`` each member has overdue: at the given moments, and wherever the number changes."""
+    overdue_spans = loans.dropna(subset="member_id").withColumnsRenamed({"overdue_from": "start", "closed_at": "end"})
+    return sweep_spans(moments, overdue_spans, "member_id", time="at", tiebreak="book_id")
 
 
-def _sweep_members(checkouts: DataFrame, loans: DataFrame) -> DataFrame:
-    """How many of ``loans`` each member has overdue: at every checkout, and wherever the number changes."""
-    opened = _position(F.col("at.ts"), F.col("at.event_id"), just_after=True)
-    past_due = _position(F.col("expectedreturndate"), _LARGEST, just_after=True)
-    overdue_spans = loans.dropna(subset=["member_id", "expectedreturndate"]).select(
-        "member_id", F.greatest(opened, past_due).alias("start"), F.col("closed_at").alias("end")
-    )
-    return sweep_spans(checkouts, overdue_spans, "member_id", time="at", tiebreak="event_id")
+def _standing() -> Column:
+    return F.when(F.col("active") == 0, walk.UNBLOCK).otherwise(walk.BLOCK).alias("action")
 
 
 def _standing_changes(swept: DataFrame) -> DataFrame:
     """Where members become blocked, and where they are clear again."""
     active, change = F.col("active"), F.col("change")
-    action = F.when(active == 0, walk.UNBLOCK).otherwise(walk.BLOCK)
-    crossings = swept.where((change != 0) & ((active == 0) | (active == change)))
-    return crossings.select("member_id", "at", action.alias("action"))
+    return swept.where((change != 0) & ((active == 0) | (active == change))).select("member_id", "at", _standing())
+
 
+def _standing_per_book(swept: DataFrame, followed: DataFrame) -> DataFrame:
+    answers = swept.dropna(subset="book_id").select("book_id", "member_id", "at", _standing())
+    return followed.join(_standing_changes(swept), "member_id").unionByName(answers)
 
-def _timeline(log: _Log, loans: DataFrame, standing_changes: DataFrame) -> DataFrame:
+
+def _timeline(desk: DeskLog, loans: DataFrame, standing: DataFrame) -> DataFrame:
     """Everything that bears on each book's queue, given the ``loans`` that do not come from a queue."""
-    closing = loans.select(F.col("closed_at.event_id").alias("event_id"), F.lit(True).alias("closes_loan")).distinct()
-    returns = log.returns.join(closing, "event_id", "left").select(
-        "book_id",
-        "at",
-        F.lit(walk.RETURN).alias("action"),
-        "event_id",
-        "closes_loan",
-        F.col("closed_at.event_id").alias("next_return"),
-    )
-    reservers = log.reservations.select("book_id", "member_id").distinct()
-    return stack([log.reservations, returns, reservers.join(standing_changes, "member_id")])
+    closing = loans.select(F.col("closed_at").alias("at"), F.lit(1).alias("closes_loan")).distinct()
+    returns = desk.returns.join(closing, "at", "left").withColumn("action", F.lit(walk.RETURN))
+    return stack([desk.reservations.withColumn("action", F.lit(walk.RESERVE)), standing, returns])
 
 
 def _are_equal(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables without repeated rows hold the same rows."""
     return left.unionByName(right).groupBy(*left.columns).count().where(F.col("count") == 1).isEmpty()
+
+
+def _described(events: DataFrame, loans: DataFrame) -> DataFrame:
+    """Translate the loans' positions back into events and times."""
+    endings = events.select(F.col("at").alias("closed_at"), F.col("ts").alias("actualreturndate"))
+    return (
+        loans.join(events.drop("member_id"), "at")
+        .join(endings, "closed_at", "left")
+        .select(
+            "event_id",
+            F.when(F.col("kind") == policy.RETURN, "reservation").otherwise("checkout").alias("origin"),
+            "member_id",
+            "copy_id",
+            F.col("ts").alias("borrowdate"),
+            "expectedreturndate",
+            "actualreturndate",
+        )
+    )

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.grouping import stack
-from lendlake.operators.joins import lookup
+from lendlake.operators.joins import lookup, restrict
 from lendlake.operators.running import ranked
 from lendlake.replay import walk
 from lendlake.sources.scratch import stage
 
-LEG_STEPS = 1_000_000
+LEG_STEPS = 500_000
 
 _RESERVER = ["book_id", "member_id"]
 
@@ -23,40 +23,53 @@ cloudpickle.register_pickle_by_value(walk)
 
 
 def serve_queues(timeline: DataFrame, leg_steps: int = LEG_STEPS) -> DataFrame:
-    """The ``member_id`` who receives the copy at each return (``event_id``) that serves a queue.
+    """The returns that serve a queue, each with the ``member_id`` who receives the copy.
 
-    ``timeline`` has ``book_id``, ``at`` and ``action``. A reservation adds ``member_id`` and ``since``, a change
-    of standing ``member_id``, and a return ``event_id``, ``closes_loan`` and the copy's ``next_return``.
+    ``timeline`` has ``book_id``, ``at`` and ``action``. A reservation adds ``member_id`` and ``since``, and a
+    standing ``member_id``. A return adds whether it ``closes_loan`` of the desk, and the ``overdue_from`` and
+    ``closed_at`` of the loan that it may open.
     """
-    steps = ranked(timeline, ["book_id"], ["at", "action", "member_id"], "step").drop("at")
-    (longest,) = steps.agg(F.max("step")).first()
+    timeline = stage(timeline)
+    too_long = timeline.groupBy("book_id").count().where(F.col("count") > leg_steps)
+    (longest,) = too_long.agg(F.max("count")).first()
+    if longest is None:
+        return stage(_walk_leg(timeline))
+    too_long = stage(too_long.select("book_id"))
+    in_one_leg = stage(_walk_leg(lookup(timeline, too_long, "book_id", how="left_anti")))
+    steps = ranked(lookup(timeline, too_long, "book_id"), ["book_id"], ["at", "action", "member_id"], "step")
+    return in_one_leg.unionByName(_walk_in_legs(steps, longest, leg_steps))
+
+
+def _walk_in_legs(steps: DataFrame, longest: int, leg_steps: int) -> DataFrame:
     step = F.col("step")
     handovers = stage(_walk_leg(steps.where(step <= leg_steps)))
-    for walked in range(leg_steps, longest or 0, leg_steps):
+    for walked in range(leg_steps, longest, leg_steps):
         leg = steps.where(step.between(walked + 1, walked + leg_steps))
-        standing = _standing(steps.where(step <= walked), handovers, leg)
+        standing = stage(_standing(restrict(steps.where(step <= walked), leg, "book_id"), handovers))
         resumed = stack([_restoring_steps(standing, leg, leg_steps), _with_handovers_out(leg, handovers)])
         handovers = stage(handovers.unionByName(_walk_leg(resumed)))
-    return handovers.select("event_id", "member_id")
+    return handovers
 
 
 def _walk_leg(steps: DataFrame) -> DataFrame:
-    ordered = steps.select(*walk.STEP_COLUMNS).repartition("book_id").sortWithinPartitions("book_id", "step")
-    return ordered.mapInArrow(walk.walk_queues, ", ".join(f"{name} bigint" for name in walk.HANDOVER_COLUMNS))
-
-
-def _standing(past: DataFrame, handovers: DataFrame, leg: DataFrame) -> DataFrame:
-    """For the books that go on: ``since`` when each member waits, if at all, and whether they are blocked."""
-    action, step = F.col("action"), F.col("step")
-    past = lookup(past.where(action != walk.RETURN), leg.select("book_id").distinct(), "book_id", how="left_semi")
-    last_served = handovers.groupBy(_RESERVER).agg(F.max("step").alias("served"))
-    still_counts = (action == walk.RESERVE) & (step > F.zeroifnull("served"))
+    ordered = steps.select(*walk.STEP_COLUMNS).repartition("book_id").sortWithinPartitions("book_id", "at", "action")
+    schema = ", ".join(f"{name} bigint" for name in walk.HANDOVER_COLUMNS)
+    # The walk takes plain integers. No event has position 0, so that can stand for a loan that never closes.
+    handovers = ordered.fillna(0).mapInArrow(walk.walk_queues, schema)
+    return handovers.withColumn("closed_at", F.nullifzero("closed_at"))
+
+
+def _standing(past: DataFrame, handovers: DataFrame) -> DataFrame:
+    """After the ``past`` steps: ``since`` when each member waits, if at all, and whether they are blocked."""
+    action, at = F.col("action"), F.col("at")
+    last_served = handovers.groupBy(_RESERVER).agg(F.max("at").alias("served_at"))
+    still_counts = (action == walk.RESERVE) & (F.isnull("served_at") | (at > F.col("served_at")))
     return (
-        lookup(past, last_served, *_RESERVER, how="left")
+        lookup(past.where(action != walk.RETURN), last_served, *_RESERVER, how="left")
         .groupBy(_RESERVER)
         .agg(
             F.min(F.when(still_counts, F.col("since"))).alias("since"),
-            F.max_by(action, F.when(action != walk.RESERVE, step)).eqNullSafe(walk.BLOCK).alias("is_blocked"),
+            F.max_by(action, F.when(action != walk.RESERVE, at)).eqNullSafe(walk.BLOCK).alias("is_blocked"),
         )
     )
 
@@ -69,16 +82,16 @@ def _restoring_steps(standing: DataFrame, leg: DataFrame, leg_steps: int) -> Dat
     is_waiting, is_blocked = F.col("since").isNotNull(), F.col("is_blocked")
     queues = ranked(standing.where(is_waiting & ~is_blocked), ["book_id"], ["since", "member_id"], "place")
     front = queues.where(F.col("place") <= leg_steps).drop("place")
-    named = standing.join(leg.select(_RESERVER).distinct(), _RESERVER, "left_semi")
+    named = restrict(standing, leg, *_RESERVER)
     return stack(
         [
             front.unionByName(named.where(is_waiting)).withColumn("action", F.lit(walk.RESERVE)),
             named.where(is_blocked).withColumn("action", F.lit(walk.BLOCK)),
         ]
-    ).withColumn("step", F.lit(0))
+    ).withColumn("at", F.lit(-1))
 
 
 def _with_handovers_out(leg: DataFrame, handovers: DataFrame) -> DataFrame:
     """Mark the returns that bring back a copy which an earlier leg handed over."""
-    awaited = handovers.select(F.col("next_return").alias("event_id"), F.lit(True).alias("is_awaited"))
-    return leg.join(awaited, "event_id", "left").withColumn("closes_loan", F.coalesce("is_awaited", "closes_loan"))
+    awaited = handovers.select(F.col("closed_at").alias("at"), F.lit(1).alias("is_awaited"))
+    return leg.join(awaited, "at", "left").withColumn("closes_loan", F.coalesce("is_awaited", "closes_loan"))

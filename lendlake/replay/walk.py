@@ -5,7 +5,7 @@ This module is shipped to the executors by value, so it imports nothing from the
 
 import heapq
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -13,17 +13,21 @@ import pyarrow as pa
 # What a step does. At one position in the log, steps apply in this order.
 RESERVE, BLOCK, UNBLOCK, RETURN = range(4)
 
-STEP_COLUMNS = ("book_id", "step", "action", "member_id", "since", "event_id", "closes_loan", "next_return")
-HANDOVER_COLUMNS = ("book_id", "step", "member_id", "event_id", "next_return")
+STEP_COLUMNS = ("book_id", "at", "action", "member_id", "since", "closes_loan", "overdue_from", "closed_at")
+HANDOVER_COLUMNS = ("book_id", "at", "member_id", "overdue_from", "closed_at")
+
+_BATCH_ROWS = 10_000
 
 
 def walk_queues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn steps, sorted by book and step, into the handovers that they lead to."""
-    steps = (step for batch in batches for step in zip(*(column.to_pylist() for column in batch.columns), strict=True))
-    for _, steps_of_book in groupby(steps, key=itemgetter(0)):
-        if handovers := list(_walk(steps_of_book)):
-            columns = [pa.array(values, pa.int64()) for values in zip(*handovers, strict=True)]
-            yield pa.record_batch(columns, names=HANDOVER_COLUMNS)
+    """Turn steps, sorted by book, position and action, into the handovers that they lead to."""
+    steps = chain.from_iterable(
+        zip(*(column.to_numpy().tolist() for column in batch.columns), strict=True) for batch in batches
+    )
+    handovers = chain.from_iterable(_walk(steps_of_book) for _, steps_of_book in groupby(steps, itemgetter(0)))
+    while rows := list(islice(handovers, _BATCH_ROWS)):
+        columns = [pa.array(values, pa.int64()) for values in zip(*rows, strict=True)]
+        yield pa.record_batch(columns, names=HANDOVER_COLUMNS)
 
 
 def _walk(steps: Iterable[tuple]) -> Iterator[tuple]:
@@ -33,7 +37,7 @@ def _walk(steps: Iterable[tuple]) -> Iterator[tuple]:
     # Holds (since, member) for everybody who may be served, and outdated entries that are skipped when met.
     queue: list[tuple[int, int]] = []
 
-    for book, step, action, member, since, event, closes_loan, next_return in steps:
+    for book, at, action, member, since, closes_loan, overdue_from, closed_at in steps:
         if action == RESERVE:
             if member not in waiting or since < waiting[member]:
                 waiting[member] = since
@@ -41,14 +45,14 @@ def _walk(steps: Iterable[tuple]) -> Iterator[tuple]:
         elif action == BLOCK:
             blocked.add(member)
         elif action == UNBLOCK:
-            blocked.discard(member)
-            if member in waiting:
+            if member in blocked and member in waiting:
                 heapq.heappush(queue, (waiting[member], member))
-        elif closes_loan or event in closing_a_handover:
+            blocked.discard(member)
+        elif closes_loan or at in closing_a_handover:
             while queue:
                 head_since, head = heapq.heappop(queue)
                 if head not in blocked and waiting.get(head) == head_since:
                     del waiting[head]
-                    closing_a_handover.add(next_return)
-                    yield book, step, head, event, next_return
+                    closing_a_handover.add(closed_at)
+                    yield book, at, head, overdue_from, closed_at
                     break

@@ -9,7 +9,7 @@ from lendlake import policy
 from lendlake.functions.clock import Moment, add_days, moment
 from lendlake.operators.joins import lookup, restrict
 from lendlake.operators.relations import of_existing_members, with_copy
-from lendlake.operators.running import ranked
+from lendlake.operators.running import Order, ranked
 from lendlake.rules.lending import draw_up_loans
 from lendlake.rules.screening import overdue_members
 from lendlake.sources.concurrency import side_by_side
@@ -46,23 +46,25 @@ def with_queue_position(waiting: DataFrame) -> DataFrame:
 def match_reservers(db: Library, closed: DataFrame, skip_overdue_at: Moment | None) -> DataFrame:
     """The handovers (``copy_id``, ``book_id``, ``member_id``) that follow from the ``closed`` loans.
 
-    The n-th copy of a book to come back goes to the n-th member in its queue, which is what serving them one
-    at a time gives. Members who are overdue at ``skip_overdue_at`` are passed over and keep their places.
+    Copies are handed over in the order in which they came back, each by a librarian's ``employee_id``.
     """
     first_returns = closed.groupBy("copy_id").agg(F.min("actualreturndate").alias("returned"))
-    copies = with_copy(db, first_returns).where(F.col("book_id").isNotNull())
+    pairs = pair_with_queues(db, with_copy(db, first_returns), ["returned", "copy_id"], skip_overdue_at)
+    return if_staffed(db, pairs.select("copy_id", "book_id", "member_id"))
+
+
+def pair_with_queues(db: Library, copies: DataFrame, order: Order, skip_overdue_at: Moment | None) -> DataFrame:
+    """Give the n-th of a book's ``copies`` to the n-th member in its queue, as serving them singly would.
+
+    Members who are overdue at ``skip_overdue_at`` are passed over and keep their places.
+    """
+    copies = copies.where(F.col("book_id").isNotNull())
     waiting = waiting_members(db, copies).drop("reservations")
     if skip_overdue_at is not None:
         waiting = lookup(waiting, overdue_members(db, skip_overdue_at), "member_id", how="left_anti")
-    supply, demand = side_by_side(
-        db.spark,
-        [
-            partial(ranked, copies, ["book_id"], ["returned", "copy_id"], "queue_position"),
-            partial(with_queue_position, waiting),
-        ],
-    )
-    pairs = supply.join(demand, ["book_id", "queue_position"])
-    return if_staffed(db, pairs.select("copy_id", "book_id", "member_id"))
+    rankings = [partial(ranked, copies, ["book_id"], order, "queue_position"), partial(with_queue_position, waiting)]
+    supply, demand = side_by_side(db.spark, rankings)
+    return supply.join(demand, ["book_id", "queue_position"])
 
 
 def if_staffed(db: Library, handovers: DataFrame) -> DataFrame:

@@ -4,24 +4,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_AT_START = {
+    "spark.app.name": "lendlake",
+    # Keeps the sizes of oversized shuffle blocks exact, so that hot keys are seen among many partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every expression takes longer than a short report runs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+_UNLESS_CONFIGURED = {
     # Adaptive execution checks the size of a join side before broadcasting it, and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Keeps the sizes of oversized shuffle blocks exact, so that hot keys are seen among many partitions.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of one side is measured to be this small, a join hashes it instead of sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Stream state grows with the feed, so it lives on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression takes longer than a short report runs.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` add to the recommended ones and take precedence."""
-    chosen = {"spark.app.name": "lendlake", **RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.config(map=chosen).getOrCreate()
+    """Start or reuse a session. ``settings``, and the cluster's own SQL settings, go before the recommended ones."""
+    spark = SparkSession.builder.config(map=_AT_START | dict(settings or {})).getOrCreate()
+    for name, value in _UNLESS_CONFIGURED.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark

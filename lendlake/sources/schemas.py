@@ -1,4 +1,4 @@
-"""Declared columns and keys of the nine stored tables and the three feeds."""
+"""Declared columns and keys of the nine stored tables and of the feeds."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -163,3 +163,5 @@ DESK_EVENTS = Schema(
         "received_ts": TIME,
     },
 )
+
+PAYMENT_RECEIPTS = Schema("payment_receipts", {"receipt_id": ID, "paymentid": ID, "amount": MONEY})

@@ -39,6 +39,15 @@ class Table:
         """The table as it stands after the edits."""
         return self._edited(self.stored)
 
+    @property
+    def is_written(self) -> bool:
+        """Whether ``paths`` hold exactly the table's rows."""
+        return self.paths is not None and self.removed is None and self.added is None
+
+    def files(self) -> set[str]:
+        """The files that hold the stored rows."""
+        return {plain_path(uri) for uri in self.stored.inputFiles()}
+
     def last_id(self, key: str) -> Column:
         """The highest id so far, or 0. Removed rows count, which spares a join and keeps their ids unused."""
         return _union(self.stored, self.added).select(F.greatest(F.max(key), F.lit(0))).scalar()
@@ -62,10 +71,9 @@ class Table:
         if self.paths is None:
             self.rows.write.parquet(destination)
             return [destination]
-        if self.removed is None and self.added is None:
+        if self.is_written:
             return list(self.paths)
-        spark, schema = self.stored.sparkSession, self.stored.schema
-        files = {plain_path(uri) for uri in self.stored.inputFiles()}
+        spark, schema, files = self.stored.sparkSession, self.stored.schema, self.files()
         touched = self._touched(files)
         rows = read_parquet(spark, touched, schema)
         if small := _files_to_merge(spark, files - touched):

@@ -55,15 +55,14 @@ def stream_desk_workload(
 ) -> DataFrame:
     """Keep each librarian's checkouts, returns and reservations per clock hour. An event counts once."""
     db = open_library(spark, source)
-    kinds = [policy.CHECKOUT, policy.RETURN, policy.RESERVE]
     key = ["employee_id", "hour_start"]
     counts = (
         stream_feed(db, DESK_EVENTS, events, files_per_batch)
-        .where(F.col("kind").isin(kinds) & F.col("ts").isNotNull())
+        .where(F.col("kind").isin(*policy.EVENT_KINDS) & F.col("ts").isNotNull())
         .select("event_id", "kind", "employee_id", start_of_hour(F.col("ts")).alias("hour_start"))
         .dropDuplicates(["event_id"])
         .groupBy(key)
-        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in kinds))
+        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in policy.EVENT_KINDS))
     )
     return upsert_stream(counts, open_target(db, target), "workload", key, interval)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import policy
+from lendlake.functions.clock import just_after
 from lendlake.functions.loans import is_open
 from lendlake.operators.intervals import sweep_spans
 from lendlake.operators.joins import lookup, restrict
@@ -76,7 +77,7 @@ def _newly_cleared(loans: DataFrame, moves: DataFrame) -> DataFrame:
 def _decide(checkouts: DataFrame, loans: DataFrame) -> DataFrame:
     overdue_spans = restrict(loans, checkouts, "member_id").select(
         "member_id",
-        F.timestamp_add("MICROSECOND", F.lit(1), "expectedreturndate").alias("start"),
+        just_after(F.col("expectedreturndate")).alias("start"),
         F.col("actualreturndate").alias("end"),
     )
     swept = sweep_spans(checkouts, overdue_spans, "member_id", time="ts", tiebreak="event_id")
