@@ -52,7 +52,9 @@ def _habits(db: Library, as_of: Moment) -> DataFrame:
 
 def _standardised(habits: DataFrame, measures: list[Column]) -> list[Column]:
     """The measures scaled to mean 0 and variance 1; a constant one becomes 0."""
-    moments = [F.array(F.round(F.avg(measure), _DIGITS), F.round(F.stddev_pop(measure), _DIGITS)) for measure in measures]
+    moments = [
+        F.array(F.round(F.avg(measure), _DIGITS), F.round(F.stddev_pop(measure), _DIGITS)) for measure in measures
+    ]
     return [
         (measure - mean) / deviation if deviation else F.lit(0.0)
         for measure, (mean, deviation) in zip(measures, habits.agg(*moments).first(), strict=True)

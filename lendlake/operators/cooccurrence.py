@@ -57,8 +57,8 @@ def _item_profiles(entries: DataFrame, sized: DataFrame, minimum: int) -> DataFr
 
 def _pairs_by_tile(prefix: DataFrame, tile_items: int) -> DataFrame:
     """Count the pairs among the kept entries. A large basket is cut into tiles, each a join key of its own."""
-    stripes = F.ceil(F.col("size") / tile_items)
-    striped = prefix.select("basket", "item", stripes.alias("stripes"), F.pmod(F.xxhash64("item"), stripes).alias("own"))
+    striped = prefix.select("basket", "item", F.ceil(F.col("size") / tile_items).alias("stripes"))
+    striped = striped.withColumn("own", F.pmod(F.xxhash64("item"), "stripes"))
     across = F.explode(F.sequence("own", F.col("stripes") - 1))
     down = F.explode(F.sequence(F.lit(0), "own"))
     left = striped.select("basket", F.col("own").alias("row"), across.alias("column"), F.col("item").alias("left"))
@@ -76,10 +76,11 @@ def _pairs_by_tile(prefix: DataFrame, tile_items: int) -> DataFrame:
 def _with_set_aside_counted(candidates: DataFrame, entries: DataFrame, minimum: int) -> DataFrame:
     """Add the baskets that were set aside for both items, and look up those set aside for only one."""
     pair = ["first", "second", "first_baskets", "second_baskets"]
+    set_aside_for_both = F.size(F.array_intersect("first_set_aside.basket", "second_set_aside.basket"))
     questions = (
         candidates.select(
             *pair,
-            (F.col("shared") + F.size(F.array_intersect("first_set_aside.basket", "second_set_aside.basket"))).alias("sure"),
+            (F.col("shared") + set_aside_for_both).alias("sure"),
             F.concat(_questions("first", "second"), _questions("second", "first")).alias("questions"),
         )
         .where(F.col("sure") + F.size("questions") >= minimum)

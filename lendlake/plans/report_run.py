@@ -2,7 +2,6 @@
 
 import inspect
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 from lendlake import defaults, reports
 from lendlake.functions.clock import Moment, to_datetime
 from lendlake.operators.grouping import stack
-from lendlake.sources.concurrency import side_by_side
+from lendlake.plans.publishing import origin
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.targets import Target, open_target
 
 # The brief reports only repeat columns of others.
-STANDING_REPORTS = tuple(getattr(reports, name) for name in reports.__all__ if not name.endswith("_brief"))
+STANDING_REPORTS = {name: getattr(reports, name) for name in reports.__all__ if not name.endswith("_brief")}
 
 
 def run_all_reports(
@@ -23,15 +22,16 @@ def run_all_reports(
 ) -> DataFrame:
     """Write every standing report to a folder of its own, and return their row and column counts.
 
-    All reports see the same tables and the same ``as_of``, and appear in ``target`` at the same moment.
+    All reports see the same tables and the same ``as_of``, and appear in ``target`` at the same moment. A run that
+    is stopped publishes nothing, and one that is repeated finds its reports there and writes nothing.
     """
     db = open_library(spark, source)
     snapshots = open_target(db, target)
-    db.tables()
-    plans = side_by_side(spark, [partial(_plan, report, db, as_of) for report in STANDING_REPORTS])
-    names = [report.__name__ for report in STANDING_REPORTS]
-    snapshot = snapshots.publish(dict(zip(names, plans, strict=True)), f"reports as of {to_datetime(as_of)}")
-    return stack(_measured(name, snapshot.read(name)) for name in names)
+    change = f"reports on {origin(db)} as of {to_datetime(as_of)}"
+    snapshot = snapshots.find(change) or snapshots.publish(
+        {name: _plan(report, db, as_of) for name, report in STANDING_REPORTS.items()}, change
+    )
+    return stack(_measured(name, snapshot.read(name)) for name in STANDING_REPORTS)
 
 
 def _plan(report: Callable[..., DataFrame], db: Library, as_of: Moment) -> DataFrame:

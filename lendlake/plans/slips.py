@@ -12,7 +12,7 @@ from lendlake import defaults, policy
 from lendlake.functions.clock import Moment, moment, parse_written_time
 from lendlake.functions.loans import is_overdue
 from lendlake.operators.grouping import stack
-from lendlake.operators.joins import flag_known, follow, lookup, named_by, restrict
+from lendlake.operators.joins import follow, lookup, named_by, restrict
 from lendlake.plans.publishing import Applied, publish_once, unapplied, with_verdicts
 from lendlake.rules.queues import QUEUE_ORDER, if_staffed, waiting_members
 from lendlake.rules.returns import close_loans, settle_returns

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.sources.conform import SchemaError, conform
 from lendlake.sources.library import Library
-from lendlake.sources.location import Location, escape_glob, read_parquet
+from lendlake.sources.location import Location, escape_glob, read_as_found
 from lendlake.sources.schemas import Schema
 
 FeedPath = str | os.PathLike | None
@@ -19,7 +19,7 @@ def read_feed(db: Library, schema: Schema, feed: Feed = None) -> DataFrame:
 
     ``feed`` is a DataFrame or a Parquet path; by default it is ``<feed name>.parquet`` beside the tables.
     """
-    rows = feed if isinstance(feed, DataFrame) else read_parquet(db.spark, [_locate(db, schema, feed).path])
+    rows = feed if isinstance(feed, DataFrame) else read_as_found(_locate(db, schema, feed), schema.ddl)
     return conform(rows, schema).select(*schema.columns)
 
 

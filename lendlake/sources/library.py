@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.sources.concurrency import side_by_side
 from lendlake.sources.conform import SchemaError, conform
-from lendlake.sources.location import Location, plain_path, read_parquet
+from lendlake.sources.location import Location, plain_path, read_as_found
 from lendlake.sources.schemas import APPLIED_MESSAGES, TABLES
 from lendlake.sources.snapshots import Snapshot, SnapshotFolder
 from lendlake.sources.table import Table
@@ -125,7 +125,7 @@ def _exported_table(folder: Location, name: str) -> Table | None:
     location = folder / f"{name}.parquet"
     if not location.exists():
         return None
-    found = read_parquet(folder.spark, [location.path])
+    found = read_as_found(location, _SCHEMAS[name].ddl)
     rows = conform(found, _SCHEMAS[name])
     # New files cannot be mixed with ones that need converting, or that keep a column in their folders' names.
     is_reusable = rows is found and not (location.is_folder() and _has_subfolders(found, location))

@@ -6,7 +6,9 @@ from collections.abc import Iterable
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -101,5 +103,17 @@ def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType |
     return reader.parquet(*patterns) if patterns else reader.parquet().limit(0)
 
 
+def read_as_found(location: Location, expected: str) -> DataFrame:
+    """Read a Parquet file or folder with the columns it really has, so that they can be checked.
+
+    Finding them out takes a Spark job, which is spared for a local file whose footer shows the ``expected`` ones.
+    """
+    if location.path.startswith("file:") and not location.is_folder():
+        rows = read_parquet(location.spark, [location.path], expected)
+        if parquet.read_schema(_resolved(location.path)).equals(to_arrow_schema(rows.schema)):
+            return rows
+    return read_parquet(location.spark, [location.path])
+
+
 def _resolved(path: str) -> str:
     return os.path.realpath(path.removeprefix("file:")) if path.startswith("file:") else path
