@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from lendlake import defaults, policy
 from lendlake.functions.clock import MICROSECONDS_PER_DAY, Moment, add_months, microseconds_between, moment
+from lendlake.functions.loans import is_open
 from lendlake.operators.intervals import occupancy
-from lendlake.operators.relations import catalogue, with_copy
+from lendlake.operators.joins import follow
+from lendlake.operators.relations import with_copy
 from lendlake.sources.library import Library, Source, open_library
 
 
@@ -31,7 +33,7 @@ def book_stockouts(
     Loan counts understate the demand for a book that is always out; this shows where more copies would be used.
     """
     db = open_library(spark, source)
-    stock = catalogue(db).groupBy("book_id").agg(F.count("*").alias("capacity"))
+    stock = follow(db.bookcopies.groupBy("book_id").agg(F.count("*").alias("capacity")), "book_id", db.books)
     return occupancy(stock, with_copy(db, _recent_spans(db, as_of, months)), "book_id").select(
         "book_id",
         F.col("capacity").alias("copies"),
@@ -44,7 +46,8 @@ def _recent_spans(db: Library, as_of: Moment, months: int) -> DataFrame:
     """The part of each loan that lies within the last ``months``, in microseconds from their beginning."""
     now = moment(as_of)
     since = add_months(now, -months)
-    return db.borrows.where(F.col("borrowdate") < now).select(
+    in_period = (F.col("borrowdate") < now) & (is_open() | (F.col("actualreturndate") > since))
+    return db.borrows.where(in_period).select(
         "copy_id",
         microseconds_between(since, F.greatest("borrowdate", since)).alias("start"),
         microseconds_between(since, F.least("actualreturndate", now)).alias("end"),

@@ -1,6 +1,6 @@
 """Local wall-clock time. Everything stays ``timestamp_ntz``, so the session's time zone never matters."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def calendar_days(start: Column | str, end: Column | str) -> Column:
 
 def microseconds_between(start: Column, end: Column) -> Column:
     """Exact distance on the wall clock. ``timestamp_diff`` would take a detour through the session's zone."""
-    return ((end - start).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", end - start, F.lit(timedelta(microseconds=1)))
 
 
 def just_after(time: Column) -> Column:

@@ -1,20 +1,23 @@
 """Exact counts of the baskets that two items share, without pairing up the contents of huge baskets.
 
-This is an overlap join with prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Order the baskets by
-size, and for each item set aside the ``minimum - 1`` largest that hold it. If two items share ``minimum``
+This is an overlap join with prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Order the large baskets
+by size, and for each item set aside the ``minimum - 1`` largest that hold it. If two items share ``minimum``
 baskets, the smallest shared one is set aside for neither, so the remaining entries are enough to discover the
 pair. The baskets that were set aside are then only asked whether they hold a discovered pair. They count in
 full, but a basket with half the catalogue in it produces no candidate at all.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.expansion import spread
 from lendlake.operators.joins import lookup
 from lendlake.sources.scratch import stage
 
-TILE_ITEMS = 512
+# A basket with more items than this is large. No join key ever holds much more than this many.
+TILE_ITEMS = 256
+
+_PAIR = ["first", "second", "first_baskets", "second_baskets"]
 
 
 def frequent_pairs(entries: DataFrame, minimum: int, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -26,71 +29,69 @@ def frequent_pairs(entries: DataFrame, minimum: int, tile_items: int = TILE_ITEM
     if minimum < 1:
         raise ValueError(f"minimum must be at least 1, got {minimum}")
     entries = stage(entries.select("basket", "item").distinct())
-    sized = lookup(entries, entries.groupBy("basket").agg(F.count("*").alias("size")), "basket")
-    sized = sized.withColumn("weight", F.struct("size", "basket"))
-    items = stage(_item_profiles(entries, sized, minimum))
+    large = stage(entries.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_items))
+    in_large = lookup(entries, large, "basket")
+    items = stage(_item_profiles(entries, in_large, minimum))
 
-    prefix = lookup(sized.where(F.col("size") > 1), items.select("item", "cutoff"), "item")
-    candidates = _pairs_by_tile(prefix.where(F.col("weight") <= F.col("cutoff")), tile_items)
+    kept = lookup(lookup(entries, large, "basket", how="left"), items, "item")
+    candidates = _pairs_by_tile(kept.where(~F.array_contains("set_aside", F.col("basket"))), tile_items)
+    candidates = candidates.where(F.col("shared") + F.col("unseen_at_most") >= minimum)
     for side in ("first", "second"):
-        profile = items.toDF(side, f"{side}_baskets", f"{side}_cutoff", f"{side}_set_aside")
-        candidates = candidates.join(profile, side)
-    return _with_set_aside_counted(candidates, entries, minimum).where(F.col("shared") >= minimum)
+        candidates = lookup(candidates, items.toDF(side, f"{side}_baskets", f"{side}_set_aside"), side)
+    return _with_set_aside_counted(candidates, in_large).where(F.col("shared") >= minimum)
 
 
-def _item_profiles(entries: DataFrame, sized: DataFrame, minimum: int) -> DataFrame:
-    """Per item in enough ``baskets``: the weights ``set_aside``, and the largest one kept as ``cutoff``."""
+def _item_profiles(entries: DataFrame, in_large: DataFrame, minimum: int) -> DataFrame:
+    """Each ``item`` that is in enough ``baskets``, with the fewer than ``minimum`` that are ``set_aside`` for it."""
     # A limit on row_number is applied in every map task, so a bestseller's entries never meet in one place.
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket")))
-    largest = (
-        sized.withColumn("place", place)
-        .where(F.col("place") <= minimum)
-        .groupBy("item")
-        .agg(
-            F.min("weight").alias("cutoff"),
-            F.collect_list(F.when(F.col("place") < minimum, F.col("weight"))).alias("set_aside"),
-        )
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    largest = in_large.withColumn("place", place).where(F.col("place") < minimum)
+    set_aside = largest.groupBy("item").agg(F.collect_list("basket").alias("set_aside"))
+    return (
+        entries.groupBy("item")
+        .agg(F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= minimum)
+        .join(set_aside, "item", "left")
+        .withColumn("set_aside", F.coalesce("set_aside", F.array()))
+    )
+
+
+def _pairs_by_tile(kept: DataFrame, tile_items: int) -> DataFrame:
+    """Count the pairs among the kept entries. A large basket is cut into tiles, each a join key of its own.
+
+    The shared baskets that go unseen here are all set aside for the item whose list reaches to the smaller basket,
+    so the longer of the two lists bounds their number.
+    """
+    stripes = F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1))
+    striped = kept.select(
+        "basket",
+        F.pmod(F.xxhash64("item"), stripes).alias("own_stripe"),
+        F.explode(F.sequence(F.lit(0), stripes - 1)).alias("other_stripe"),
+        "item",
+        F.size("set_aside"),
     )
-    counts = entries.groupBy("item").agg(F.count("*").alias("baskets"))
-    return counts.where(F.col("baskets") >= minimum).join(largest, "item")
-
-
-def _pairs_by_tile(prefix: DataFrame, tile_items: int) -> DataFrame:
-    """Count the pairs among the kept entries. A large basket is cut into tiles, each a join key of its own."""
-    striped = prefix.select("basket", "item", F.ceil(F.col("size") / tile_items).alias("stripes"))
-    striped = striped.withColumn("own", F.pmod(F.xxhash64("item"), "stripes"))
-    across = F.explode(F.sequence("own", F.col("stripes") - 1))
-    down = F.explode(F.sequence(F.lit(0), "own"))
-    left = striped.select("basket", F.col("own").alias("row"), across.alias("column"), F.col("item").alias("left"))
-    right = striped.select("basket", down.alias("row"), F.col("own").alias("column"), F.col("item").alias("right"))
     tile = ["basket", "row", "column"]
+    across = striped.toDF("basket", "row", "column", "first", "first_unseen")
+    down = striped.toDF("basket", "column", "row", "second", "second_unseen")
     return (
-        spread(left, *tile)
-        .join(spread(right, *tile), tile)
-        .where((F.col("row") != F.col("column")) | (F.col("left") < F.col("right")))
-        .groupBy(F.least("left", "right").alias("first"), F.greatest("left", "right").alias("second"))
+        spread(across, *tile)
+        .join(spread(down, *tile), tile)
+        .where(F.col("first") < F.col("second"))
+        .groupBy("first", "second", F.greatest("first_unseen", "second_unseen").alias("unseen_at_most"))
         .agg(F.count("*").alias("shared"))
     )
 
 
-def _with_set_aside_counted(candidates: DataFrame, entries: DataFrame, minimum: int) -> DataFrame:
+def _with_set_aside_counted(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
     """Add the baskets that were set aside for both items, and look up those set aside for only one."""
-    pair = ["first", "second", "first_baskets", "second_baskets"]
-    set_aside_for_both = F.size(F.array_intersect("first_set_aside.basket", "second_set_aside.basket"))
-    questions = (
-        candidates.select(
-            *pair,
-            (F.col("shared") + set_aside_for_both).alias("sure"),
-            F.concat(_questions("first", "second"), _questions("second", "first")).alias("questions"),
-        )
-        .where(F.col("sure") + F.size("questions") >= minimum)
-        .select(*pair, "sure", F.inline_outer("questions"))
+    for_both = F.array_intersect("first_set_aside", "second_set_aside")
+    for_one = F.array_except(F.array_union("first_set_aside", "second_set_aside"), for_both)
+    holds_first = F.array_contains("first_set_aside", F.col("basket"))
+    questions = candidates.withColumn("basket", F.explode_outer(for_one)).select(
+        *_PAIR,
+        (F.col("shared") + F.size(for_both)).alias("sure"),
+        "basket",
+        F.when(holds_first, F.col("second")).otherwise(F.col("first")).alias("item"),
     )
-    answers = questions.join(entries.withColumn("holds", F.lit(True)), ["basket", "item"], "left")
-    return answers.groupBy(*pair).agg((F.max("sure") + F.count("holds")).alias("shared"))
-
-
-def _questions(own: str, other: str) -> Column:
-    """Entries to look up: baskets set aside for one item that are small enough to be kept for the other."""
-    possible = F.filter(f"{own}_set_aside", lambda weight: weight <= F.col(f"{other}_cutoff"))
-    return F.transform(possible, lambda weight: F.struct(weight.basket.alias("basket"), F.col(other).alias("item")))
+    answers = questions.join(in_large, ["basket", "item"], "left")
+    return answers.groupBy(_PAIR).agg((F.max("sure") + F.count("size")).alias("shared"))

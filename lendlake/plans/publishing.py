@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.joins import lookup
 from lendlake.sources.library import Library
 from lendlake.sources.schemas import APPLIED_MESSAGES, Schema
 from lendlake.sources.scratch import scratch_scope
@@ -53,7 +54,7 @@ def origin(db: Library) -> str:
 def unapplied(db: Library, feed: Schema, messages: DataFrame) -> DataFrame:
     """The messages of a feed that no earlier batch has applied. Feeds deliver some again, days later."""
     applied = db.table(APPLIED_MESSAGES.name).rows.where(F.col("feed") == feed.name)
-    return messages.join(applied.select(F.col("message_id").alias(feed.key)), feed.key, "left_anti")
+    return lookup(messages, applied.select(F.col("message_id").alias(feed.key)), feed.key, how="left_anti")
 
 
 def with_verdicts(db: Library, feed: Schema, report: DataFrame, verdicts: DataFrame) -> Applied:

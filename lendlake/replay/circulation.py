@@ -22,7 +22,7 @@ from lendlake.operators.joins import lookup
 from lendlake.replay import walk
 from lendlake.replay.log import LOAN, DeskLog, read_log
 from lendlake.replay.queues import LEG_STEPS, serve_queues
-from lendlake.sources.feeds import Feed, read_feed
+from lendlake.sources.feeds import Feed, fingerprint, read_feed
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
 from lendlake.sources.scratch import stage
@@ -52,15 +52,18 @@ def circulation_replay(
     moments = stack([desk.checkouts, inquiries])
 
     guess = _sweep_members(moments, desk.stored_loans)
+    assumed = fingerprint(_standing_changes(guess))
     for passes in count(1):
         granted = guess.where(F.isnull("change") & F.isnull("book_id") & (F.col("active") == 0)).select(*LOAN)
         desk_loans = desk.stored_loans.unionByName(granted)
         timeline = _timeline(desk, desk_loans, _standing_per_book(guess, followed))
         handed_over = serve_queues(timeline, leg_steps).select(*LOAN)
-        previous, guess = guess, _sweep_members(moments, desk_loans.unionByName(handed_over))
-        if _are_equal(_standing_changes(previous), _standing_changes(guess)):
+        guess = _sweep_members(moments, desk_loans.unionByName(handed_over))
+        implied = fingerprint(_standing_changes(guess))
+        if implied == assumed:
             log.info("the replay settled after %d passes", passes)
             break
+        assumed = implied
     return _described(desk.events, granted.unionByName(handed_over))
 
 
@@ -108,11 +111,6 @@ def _timeline(desk: DeskLog, loans: DataFrame, standing: DataFrame) -> DataFrame
     return stack([desk.reservations.withColumn("action", F.lit(walk.RESERVE)), standing, returns])
 
 
-def _are_equal(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables without repeated rows hold the same rows."""
-    return left.unionByName(right).groupBy(*left.columns).count().where(F.col("count") == 1).isEmpty()
-
-
 def _described(events: DataFrame, loans: DataFrame) -> DataFrame:
     """Translate the loans' positions back into events and times."""
     endings = events.select(F.col("at").alias("closed_at"), F.col("ts").alias("actualreturndate"))

@@ -39,7 +39,7 @@ def stream_feed(
 
 
 def fingerprint(rows: DataFrame) -> str:
-    """Identify a batch by its content, whatever its file names, row order or partitioning."""
+    """Identify rows by their content, whatever their file names, order or partitioning, with a 64-bit hash each."""
     # Spark's hash skips nulls, so their positions are hashed as well.
     row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
     count, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
