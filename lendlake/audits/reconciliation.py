@@ -13,6 +13,7 @@ from lendlake.functions.money import TOTAL, or_zero, total
 from lendlake.operators.intervals import overlapping_pairs, sweep_spans
 from lendlake.operators.relations import with_book
 from lendlake.plans.publishing import Applied, origin, publish_once
+from lendlake.rules.availability import flag_copies
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.scratch import stage
 from lendlake.sources.targets import Target
@@ -94,16 +95,16 @@ def overdue_rule_breaches(spark: SparkSession, source: Source) -> DataFrame:
 def _repair_flags(db: Library) -> Applied:
     held = db.borrows.where(is_open()).groupBy(F.col("copy_id").alias("id")).agg(F.count("*").alias("open_loans"))
     derived = F.when(F.isnull("open_loans"), policy.ON_SHELF).otherwise(policy.OUT)
-    repaired = stage(
+    wrong = stage(
         db.bookcopies.join(held, "id", "left")
         .where(~F.col("availability").eqNullSafe(derived))
-        .withColumns({"stored_availability": F.col("availability"), "availability": derived})
+        .select(
+            F.col("id").alias("copy_id"),
+            "book_id",
+            F.col("availability").alias("stored_availability"),
+            derived.alias("derived_availability"),
+            F.zeroifnull("open_loans").alias("open_loans"),
+        )
     )
-    report = repaired.select(
-        F.col("id").alias("copy_id"),
-        "book_id",
-        "stored_availability",
-        F.col("availability").alias("derived_availability"),
-        F.zeroifnull("open_loans").alias("open_loans"),
-    )
-    return Applied(db.update("bookcopies", repaired), report)
+    is_out = F.col("open_loans") > 0
+    return Applied(flag_copies(db, returned=wrong.where(~is_out), lent=wrong.where(is_out)), report=wrong)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lendlake import policy
 from lendlake.operators.grouping import stack
 from lendlake.sources.library import Library
-from lendlake.sources.scratch import stage
 
 
 def flag_copies(db: Library, *, returned: DataFrame | None = None, lent: DataFrame | None = None) -> Library:
@@ -15,10 +14,12 @@ def flag_copies(db: Library, *, returned: DataFrame | None = None, lent: DataFra
     A copy that came back and was lent on at once ends up out. Null and unknown ids change nothing.
     """
     moves = stack(
-        loans.select(F.col("copy_id").alias("id"), F.lit(flag).alias("new_flag"))
+        loans.select(F.col("copy_id").alias("id"), F.lit(flag).alias("_flag"))
         for loans, flag in ((returned, policy.ON_SHELF), (lent, policy.OUT))
         if loans is not None
     )
-    flags = moves.groupBy("id").agg(F.min("new_flag").alias("new_flag"))
-    outdated = db.bookcopies.join(flags, "id").where(~F.col("availability").eqNullSafe(F.col("new_flag")))
-    return db.update("bookcopies", stage(outdated.withColumn("availability", F.col("new_flag"))))
+    flags = moves.groupBy("id").agg(F.min("_flag").alias("_flag"))
+    # The copies that move lie in every file, so the table is written anew. Later steps that do not read the flag
+    # do not pay for this join, because Spark drops a left join to unique keys whose columns go unused.
+    copies = db.bookcopies.join(flags, "id", "left").withColumn("availability", F.coalesce("_flag", "availability"))
+    return db.overwrite("bookcopies", copies.drop("_flag"))

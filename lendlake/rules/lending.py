@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from lendlake.operators.joins import follow
 from lendlake.operators.running import with_new_ids
 from lendlake.rules.availability import flag_copies
+from lendlake.sources.conform import quoted
 from lendlake.sources.library import Library
+from lendlake.sources.schemas import TEXT, TIME
 
 
 def draw_up_loans(db: Library, requests: DataFrame, order: str) -> DataFrame:
     """Turn granted requests into rows for ``borrows``, numbered by their unique column ``order``.
 
-    A request gives member, copy, employee and both dates. A serial number or return date on it is replaced.
+    A request gives member, copy, employee and both dates. A serial number or return date on it is ignored.
     """
-    loans = follow(requests.drop("serialnumber"), "copy_id", db.bookcopies, "serialnumber", how="left")
-    loans = loans.withColumn("actualreturndate", F.lit(None).cast("timestamp_ntz"))
+    blank = {"actualreturndate": F.lit(None).cast(TIME), "serialnumber": F.lit(None).cast(TEXT)}
+    loans = with_serials(db, requests.withColumns(blank))
     return with_new_ids(loans, [order], "id", db.table("borrows").last_id("id"))
 
 
@@ -24,8 +26,8 @@ def store_loans(db: Library, loans: DataFrame) -> Library:
     return flag_copies(db.insert("borrows", loans), lent=loans)
 
 
-def loans_to_restamp(db: Library) -> DataFrame:
-    """The stored loans whose serial number is not their copy's, corrected. Unknown copies change nothing."""
-    loans = follow(db.borrows, "copy_id", db.bookcopies, F.col("serialnumber").alias("copy_serial"))
-    outdated = loans.where(~F.col("serialnumber").eqNullSafe(F.col("copy_serial")))
-    return outdated.withColumn("serialnumber", F.col("copy_serial")).drop("copy_serial")
+def with_serials(db: Library, loans: DataFrame) -> DataFrame:
+    """Give each loan its copy's serial number, even a null one. A loan of an unknown copy keeps its own."""
+    serial = F.when(F.isnull("_copy"), F.col("serialnumber")).otherwise(F.col("_copy.serialnumber"))
+    matched = follow(loans, "copy_id", db.bookcopies, F.struct("serialnumber").alias("_copy"), how="left")
+    return matched.withColumn("serialnumber", serial).select(*map(quoted, loans.columns))

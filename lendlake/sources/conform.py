@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from lendlake.functions.clock import moment
 from lendlake.sources.schemas import TEXT, TIME, Schema
 
+_TIMES = ("date", "timestamp")
+_NUMBERS = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+
 
 class SchemaError(ValueError):
     """A table or one of its declared columns is missing, or a column has a type that cannot be converted."""
@@ -19,29 +22,25 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """
     if rows.dtypes[: len(schema.columns)] == list(schema.columns.items()):
         return rows
-    found = {name.lower(): kind for name, kind in rows.dtypes}
+    found = {name.lower(): (quoted(name), kind) for name, kind in rows.dtypes}
+    columns = []
     for name, declared in schema.columns.items():
         if name not in found:
             raise SchemaError(f"column {schema.name}.{name} is missing")
-        if not _is_convertible(found[name], declared):
-            raise SchemaError(f"column {schema.name}.{name} is {found[name]}, which does not fit {declared}")
-    extra = [_quoted(name) for name in rows.columns if name.lower() not in schema.columns]
-    return rows.select(*(_converted(schema, name, found[name]).alias(name) for name in schema.columns), *extra)
+        columns.append(_converted(*found[name], declared, f"{schema.name}.{name}").alias(name))
+    return rows.select(*columns, *(quoted(name) for name in rows.columns if name.lower() not in schema.columns))
 
 
-def _is_convertible(found: str, declared: str) -> bool:
-    if found in (TEXT, "void"):
-        return True
-    if found in ("date", "timestamp", TIME):
-        return declared == TIME
-    is_scalar = found.startswith(("boolean", "tinyint", "smallint", "bigint", "float", "double", "decimal"))
-    return (is_scalar or found == "int") and declared != TIME
+def quoted(name: str) -> Column:
+    """The column of this name, even if the name has dots or backticks in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _converted(schema: Schema, name: str, found: str) -> Column:
-    value, declared = F.col(name), schema.columns[name]
+def _converted(value: Column, found: str, declared: str, label: str) -> Column:
     if found in (declared, "void"):
         return value.cast(declared)
+    if not _is_convertible(found, declared):
+        raise SchemaError(f"column {label} is {found}, which does not fit {declared}")
     if found == "timestamp":
         # An instant is read on the UTC clock; a cast would read it on the session's.
         return F.timestamp_add("MICROSECOND", F.unix_micros(value), moment("1970-01-01"))
@@ -52,9 +51,9 @@ def _converted(schema: Schema, name: str, found: str) -> Column:
         intact = converted == value.try_cast("decimal(38,18)")
     else:
         intact = converted.isNotNull()
-    complaint = F.concat(F.lit(f"a value of {schema.name}.{name} does not fit {declared}: "), value.cast(TEXT))
+    complaint = F.concat(F.lit(f"a value of {label} does not fit {declared}: "), value.cast(TEXT))
     return F.when(value.isNull() | intact, converted).otherwise(F.raise_error(complaint))
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _is_convertible(found: str, declared: str) -> bool:
+    return found == TEXT or found.partition("(")[0] in (_TIMES if declared == TIME else _NUMBERS)

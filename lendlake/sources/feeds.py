@@ -10,8 +10,7 @@ from lendlake.sources.library import Library
 from lendlake.sources.location import Location, escape_glob, read_as_found
 from lendlake.sources.schemas import Schema
 
-FeedPath = str | os.PathLike | None
-Feed = DataFrame | FeedPath
+Feed = DataFrame | str | os.PathLike | None
 
 
 def read_feed(db: Library, schema: Schema, feed: Feed = None) -> DataFrame:
@@ -23,10 +22,10 @@ def read_feed(db: Library, schema: Schema, feed: Feed = None) -> DataFrame:
     return conform(rows, schema).select(*schema.columns)
 
 
-def stream_feed(
-    db: Library, schema: Schema, feed: FeedPath = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """A feed as a stream of the Parquet files that arrive in a folder, or of one file."""
+def stream_feed(db: Library, schema: Schema, feed: Feed = None, files_per_batch: int | None = None) -> DataFrame:
+    """A feed as a stream: of the Parquet files that arrive in a folder, of one file, or any streaming DataFrame."""
+    if isinstance(feed, DataFrame):
+        return read_feed(db, schema, feed)
     location = _locate(db, schema, feed)
     reader = db.spark.readStream.schema(schema.ddl)
     if files_per_batch is not None:

@@ -99,6 +99,10 @@ class Library:
         """Remove the rows of a table that agree with a row of ``keys`` in all its columns."""
         return self._with(name, self.table(name).delete(keys))
 
+    def overwrite(self, name: str, rows: DataFrame) -> "Library":
+        """Put ``rows`` in the place of a whole table."""
+        return self._with(name, Table(rows))
+
     def _find(self, name: str) -> Table | None:
         return self.edited.get(name) or self.open_table(name)
 

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current from a feed.
 
-Each reads the Parquet files of a feed, at most ``files_per_batch`` at a time, and keeps its tables and its
-checkpoint in ``target``. It returns its main table once it has caught up, or keeps running if an ``interval``
-such as '1 minute' is given. Started again with the same target, it resumes where it stopped.
+Each reads the Parquet files of a feed, at most ``files_per_batch`` at a time, or a streaming DataFrame with the
+feed's columns. It keeps its tables and its checkpoint in ``target``, and resumes there when it is started again.
+It returns its main table once it has caught up, or keeps running if an ``interval`` such as '5 minutes' is given.
 """
 
 from lendlake.streaming.alerts import stream_overdue_alerts

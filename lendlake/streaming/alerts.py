@@ -9,7 +9,7 @@ from lendlake import policy
 from lendlake.operators.grouping import stack
 from lendlake.operators.intervals import with_next_mark
 from lendlake.operators.joins import restrict
-from lendlake.sources.feeds import FeedPath, stream_feed
+from lendlake.sources.feeds import Feed, stream_feed
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
 from lendlake.sources.snapshots import Snapshot, Tables
@@ -34,7 +34,7 @@ def stream_overdue_alerts(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    events: FeedPath = None,
+    events: Feed = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:

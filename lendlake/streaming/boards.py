@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake import policy
 from lendlake.functions.clock import start_of_hour
-from lendlake.sources.feeds import FeedPath, stream_feed
+from lendlake.sources.feeds import Feed, stream_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
 from lendlake.sources.scratch import stage
@@ -25,7 +25,7 @@ def stream_availability(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    events: FeedPath = None,
+    events: Feed = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_desk_workload(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    events: FeedPath = None,
+    events: Feed = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_reservation_queues(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    events: FeedPath = None,
+    events: Feed = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:

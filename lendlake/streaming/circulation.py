@@ -14,7 +14,7 @@ from lendlake.rules.lending import draw_up_loans, store_loans
 from lendlake.rules.queues import as_reservations, with_first_claim
 from lendlake.rules.returns import close_loans, settle_returns
 from lendlake.rules.screening import with_overdue_loans
-from lendlake.sources.feeds import FeedPath, stream_feed
+from lendlake.sources.feeds import Feed, stream_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
 from lendlake.sources.scratch import stage
@@ -30,7 +30,7 @@ def stream_circulation(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    events: FeedPath = None,
+    events: Feed = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.joins import follow
 from lendlake.rules.billing import unbilled_charges
-from lendlake.sources.feeds import FeedPath, stream_feed
+from lendlake.sources.feeds import Feed, stream_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import LOAN_RETURNS, MONEY
 from lendlake.sources.scratch import stage
@@ -26,7 +26,7 @@ def stream_late_fees(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    returns: FeedPath = None,
+    returns: Feed = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from lendlake.functions.clock import just_after
 from lendlake.functions.loans import is_open
 from lendlake.operators.intervals import sweep_spans
 from lendlake.operators.joins import lookup, restrict
-from lendlake.sources.feeds import FeedPath, stream_feed
+from lendlake.sources.feeds import Feed, stream_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
 from lendlake.sources.scratch import stage
@@ -27,7 +27,7 @@ def stream_checkout_screening(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    events: FeedPath = None,
+    events: Feed = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:

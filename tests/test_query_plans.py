@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake import Library, analytics, open_library, reports
 from lendlake.operators.joins import lookup
+from lendlake.rules.availability import flag_copies
 from tests.support.spark import physical_plan, settings
 
 # Lets adaptive execution see a hot key among some thousand rows.
@@ -51,6 +52,13 @@ def test_only_the_needed_columns_are_read(spark, odd):
     assert "ReadSchema: struct<copy_id:bigint>" in physical_plan(reports.most_borrowed_titles(spark, odd))
 
 
+def test_pending_flags_cost_nothing_to_a_step_that_does_not_read_them(spark, odd):
+    db = open_library(spark, odd)
+    copies = flag_copies(flag_copies(db, returned=db.borrows), lent=db.borrows).bookcopies
+    assert "Join" in physical_plan(copies)
+    assert "Join" not in physical_plan(copies.select("id", "book_id", "serialnumber"))
+
+
 def test_the_best_of_a_category_are_chosen_before_the_shuffle(cluster, odd):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(analytics.top_books_per_category(cluster, odd)))
 

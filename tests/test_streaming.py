@@ -1,5 +1,7 @@
 """Live jobs under awkward deliveries: shuffled, repeated, split into batches, and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from lendlake import SnapshotFolder, open_library, streaming
 from lendlake.catalog import JOBS, sql_definitions
+from lendlake.sources.schemas import DESK_EVENTS
 from tests.support.branch import TARDY
 from tests.support.clerk import Clerk, once_each
 from tests.support.spark import records, tuples
@@ -21,8 +24,14 @@ def inbox(tmp_path_factory):
 
 @pytest.fixture
 def deliver(inbox):
+    """Put a file of rows in the inbox, under a hidden name until it is complete."""
     numbers = count()
-    return lambda feed, rows: parquet.write_table(to_arrow(feed, rows), inbox / f"{next(numbers)}.parquet")
+
+    def deliver_file(feed, rows):
+        parquet.write_table(to_arrow(feed, rows), inbox / ".arriving")
+        (inbox / ".arriving").rename(inbox / f"{next(numbers)}.parquet")
+
+    return deliver_file
 
 
 @pytest.fixture
@@ -141,3 +150,25 @@ def test_a_return_that_arrives_late_clears_the_checkout_it_preceded(spark, branc
 def test_queues_start_from_the_stored_reservations_before_anything_arrives(spark, branch, tmp_path, inbox):
     queues = streaming.stream_reservation_queues(spark, branch, tmp_path, inbox)
     assert tuples(queues, "book_id", "waiting_members", "waiting_since") == [(105, 2, at("2025-04-01"))]
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, branch, tmp_path, inbox, deliver):
+    def published_version():
+        latest = SnapshotFolder(spark, tmp_path).latest
+        return 0 if latest is None else latest.version
+
+    feed = spark.readStream.schema(DESK_EVENTS.ddl).parquet(str(inbox))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streaming.stream_availability, spark, branch, tmp_path, feed, interval="100 milliseconds")
+        try:
+            for event_id, kind in enumerate(["checkout", "return"]):
+                deliver("desk_events", rows_of("event_id ts kind copy_id", (event_id, at("2025-05-01"), kind, 77)))
+                deadline = time.monotonic() + 60
+                while published_version() < event_id + 2 and not job.done() and time.monotonic() < deadline:
+                    time.sleep(0.1)
+            assert not job.done()
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples(job.result(), "copy_id", "availability", "last_event_id") == [(77, 1, 1)]
