@@ -5,8 +5,10 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.catalog import JOBS
@@ -17,7 +19,6 @@ from lendlake.sources.conform import SchemaError
 from lendlake.sources.feeds import Feed
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.snapshots import ConflictError, SnapshotFolder
-from lendlake.sources.targets import Target
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -31,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(dict(options.pop("conf")))
     try:
         result = command(spark, open_library(spark, source, version), **options)
-    except (ConflictError, OverdueMemberError, SchemaError, ValueError) as error:
+    except (AnalysisException, ConflictError, OverdueMemberError, SchemaError, ValueError) as error:
         print(f"lendlake: {error}", file=sys.stderr)
         return 1
     if output is None:
@@ -47,7 +48,12 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
     for name, command in (JOBS | {"sql": sql, "history": history}).items():
         description = inspect.getdoc(command).replace("``", "")
-        subcommand = subcommands.add_parser(name, help=description.partition("\n")[0], description=description)
+        subcommand = subcommands.add_parser(
+            name,
+            help=description.partition("\n")[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subcommand.set_defaults(command=command)
         subcommand.add_argument("source", help="folder with an export or with published snapshots")
         for parameter in list(inspect.signature(command).parameters.values())[2:]:
@@ -85,8 +91,11 @@ def setting(text: str) -> tuple[str, str]:
 
 # How to read an argument of each type. Arguments of other types can only be given from Python.
 _READERS: dict[object, Callable[[str], object]] = {
-    **dict.fromkeys((str, str | None, Target, Feed, Source | None), str),
-    **dict.fromkeys((int, int | None), int),
+    str: str,
+    str | None: str,
+    Source | None: str,
+    int: int,
+    int | None: int,
     Decimal: amount,
     Moment: to_datetime,
 }
@@ -100,6 +109,10 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(flag, action="store_true")
     elif parameter.name == "target":
         parser.add_argument(flag, required=True, help="folder to publish to")
+    elif parameter.name == "as_of":
+        parser.add_argument(flag, type=to_datetime, default=datetime.now(), help="a local time (default: now)")
+    elif parameter.annotation == Feed:
+        parser.add_argument(flag, help="Parquet file or folder with the feed (default: the one in the source)")
     elif parameter.annotation in _READERS:
         shown = None if parameter.default is None else f"default: {parameter.default}"
         parser.add_argument(flag, type=_READERS[parameter.annotation], default=parameter.default, help=shown)

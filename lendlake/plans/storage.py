@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.grouping import stack
 from lendlake.plans.publishing import origin
+from lendlake.rules.lending import open_loans_apart
 from lendlake.sources.library import Source, open_library
-from lendlake.sources.schemas import TABLES, TEXT, Schema
+from lendlake.sources.schemas import APPLIED_MESSAGES, TABLES, TEXT, Schema
 from lendlake.sources.targets import Target, open_target, require_up_to_date
 
 
@@ -28,8 +29,8 @@ def save_tables(spark: SparkSession, source: Source, target: Target = None) -> D
     copy = snapshots.find(change)
     if copy is None:
         require_up_to_date(db, snapshots)
-        tables = db.tables() | {name: db.table(name) for name in TABLES}
-        copy = snapshots.publish({name: table.rows for name, table in tables.items()}, change)
+        tables = {name: db.table(name).rows for name in (*TABLES, APPLIED_MESSAGES.name)}
+        copy = snapshots.publish(tables | {"borrows": open_loans_apart(db.borrows)}, change)
     return stack(_table_profile(copy.read(name), name) for name in TABLES)
 
 

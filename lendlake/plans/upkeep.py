@@ -8,7 +8,7 @@ from lendlake import policy
 from lendlake.plans.publishing import Applied, origin, publish_once
 from lendlake.rules.availability import flag_copies
 from lendlake.rules.billing import draw_up_bills
-from lendlake.rules.lending import with_serials
+from lendlake.rules.lending import open_loans_apart, with_serials
 from lendlake.rules.returns import scanned_dates
 from lendlake.sources.feeds import Feed, fingerprint, read_feed
 from lendlake.sources.library import Source, open_library
@@ -45,7 +45,7 @@ def stamp_serials(spark: SparkSession, source: Source, target: Target = None) ->
     db = open_library(spark, source)
 
     def apply() -> Applied:
-        return Applied(db.overwrite("borrows", with_serials(db, db.borrows)))
+        return Applied(db.overwrite("borrows", open_loans_apart(with_serials(db, db.borrows))))
 
     snapshot = publish_once(db, target, f"stamp serials in {origin(db)}", apply)
     return snapshot.read("borrows").select(*TABLES["borrows"].columns)

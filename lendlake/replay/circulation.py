@@ -49,7 +49,7 @@ def circulation_replay(
     db = open_library(spark, source)
     desk = read_log(db, read_feed(db, DESK_EVENTS, events), loan_days)
     followed, inquiries = _ways_to_watch_reservers(desk)
-    moments = stack([desk.checkouts, inquiries])
+    moments = stack([desk.checkouts, stage(inquiries)])
 
     guess = _sweep_members(moments, desk.stored_loans)
     assumed = fingerprint(_standing_changes(guess))

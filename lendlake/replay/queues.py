@@ -15,7 +15,8 @@ from lendlake.operators.running import ranked
 from lendlake.replay import walk
 from lendlake.sources.scratch import stage
 
-LEG_STEPS = 500_000
+# A leg of this length takes some seconds to walk and at most about a gigabyte of memory.
+LEG_STEPS = 2_000_000
 
 _RESERVER = ["book_id", "member_id"]
 

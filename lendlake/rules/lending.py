@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.loans import is_open
 from lendlake.operators.joins import follow
 from lendlake.operators.running import with_new_ids
 from lendlake.rules.availability import flag_copies
@@ -31,3 +32,11 @@ def with_serials(db: Library, loans: DataFrame) -> DataFrame:
     serial = F.when(F.isnull("_copy"), F.col("serialnumber")).otherwise(F.col("_copy.serialnumber"))
     matched = follow(loans, "copy_id", db.bookcopies, F.struct("serialnumber").alias("_copy"), how="left")
     return matched.withColumn("serialnumber", serial).select(*map(quoted, loans.columns))
+
+
+def open_loans_apart(loans: DataFrame) -> DataFrame:
+    """Arrange loans for writing so that the few open ones get files of their own.
+
+    Parquet's statistics then let a filter on open loans skip the history, and a return rewrites only those files.
+    """
+    return loans.where(~is_open()).unionByName(loans.where(is_open()).hint("rebalance"))

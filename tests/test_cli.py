@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+from datetime import datetime
 
 import pytest
 
@@ -36,6 +37,11 @@ def test_a_report_is_shown(source, capsys):
     assert "Tam Oddle" in shown and "1.50" in shown and "Orbury School" not in shown
 
 
+def test_without_a_clock_the_present_is_meant():
+    before = datetime.now()
+    assert before <= build_parser().parse_args(["due_soon", "tables"]).as_of <= datetime.now()
+
+
 def test_a_report_is_written(source, tmp_path):
     assert main(["empty_categories", source, "--output", str(tmp_path / "out"), "--format", "csv"]) == 0
     assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ["id,name\n4,Poetry\n"]
@@ -43,7 +49,7 @@ def test_a_report_is_written(source, tmp_path):
 
 def test_published_tables_have_a_history_and_can_be_queried_at_any_version(source, tmp_path, capsys):
     live, count = str(tmp_path), "select concat(count(serialnumber), ' stamped') from borrows"
-    assert main(["check_out", source, "--target", live]) == 0
+    assert main(["check_out", source, "--target", live, "--as-of", "2025-04-15"]) == 0
     assert main(["stamp_serials", live, "--target", live]) == 0
     for arguments, expected in [
         (["sql", live, count], "6 stamped"),
@@ -56,7 +62,7 @@ def test_published_tables_have_a_history_and_can_be_queried_at_any_version(sourc
 
 
 def test_a_refusal_ends_with_a_message_and_a_failing_status(source, tmp_path, capsys):
-    assert main(["check_out", source, "--target", str(tmp_path), "--strict"]) == 1
+    assert main(["check_out", source, "--target", str(tmp_path), "--as-of", "2025-04-15", "--strict"]) == 1
     assert f"error 50002: member {TARDY}" in capsys.readouterr().err
 
 

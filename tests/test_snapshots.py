@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lendlake import ConflictError, SnapshotFolder, plans
+from lendlake import ConflictError, SnapshotFolder, open_library, plans
 from lendlake.sources import table
 from lendlake.sources.location import Location, plain_path
 from lendlake.sources.scratch import scratch_scope, shared_folder, stage
@@ -53,6 +53,18 @@ def test_only_the_files_that_lose_a_row_are_written_again(spark, tmp_path, folde
     assert len(before.files() & after.table("numbers").files()) == 3
 
 
+def test_returns_leave_the_closed_history_of_a_saved_copy_alone(spark, odd, tmp_path):
+    plans.save_tables(spark, odd, tmp_path)
+    plans.record_returns(spark, tmp_path, tmp_path, odd / "loan_returns.parquet", only_open=True)
+
+    def files(version, condition):
+        loans = open_library(spark, tmp_path, version).borrows.where(f"actualreturndate {condition}")
+        return set(tuples(loans, "_metadata.file_path"))
+
+    assert files(1, "is not null") < files(2, "is not null")
+    assert files(2, "is null").isdisjoint(files(2, "is not null"))
+
+
 def test_an_upsert_finds_null_keys_and_rows_that_are_not_written_yet(spark):
     counts = table.Table(frame(spark, "key n", [(None, 1), (1, 1)]))
     counts = counts.upsert(frame(spark, "key n", [(None, 2), (2, 2)]), "key")
