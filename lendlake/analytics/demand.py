@@ -20,7 +20,10 @@ _SKETCH_BITS = 14
 def acquisition_demand(
     spark: SparkSession, source: Source, as_of: Moment = defaults.AS_OF, months: int = policy.IDLE_MONTHS
 ) -> DataFrame:
-    """Each book's copies set against its loans, those of the last ``months``, and its waiting members."""
+    """Each book's copies set against its loans, those of the last ``months``, and its waiting members.
+
+    Many members waiting per copy speak for buying more; copies without recent loans, for withdrawing some.
+    """
     db = open_library(spark, source)
     per_copy = db.borrows.groupBy(F.col("copy_id").alias("id")).agg(
         F.count("*").alias("loans"),
@@ -50,7 +53,10 @@ def acquisition_demand(
 
 
 def top_books_per_category(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
-    """The most borrowed books of each category in each year; ties go to the lower book id."""
+    """The most borrowed books of each category in each year; ties go to the lower book id.
+
+    For displays and acquisition planning. A loan counts in the year in which it began.
+    """
     db = open_library(spark, source)
     loans = db.borrows.dropna(subset="borrowdate").select("copy_id", F.year("borrowdate").cast("bigint").alias("year"))
     per_book = with_copy(db, loans).groupBy("book_id", "year").agg(F.count("*").alias("borrow_count"))

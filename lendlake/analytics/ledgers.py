@@ -39,7 +39,10 @@ def receivables_aging(spark: SparkSession, source: Source, as_of: Moment = defau
 
 
 def librarian_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """One line per librarian: loans issued, members served, bills handled, money collected and outstanding."""
+    """One line per librarian: loans issued, members served, bills handled, money collected and outstanding.
+
+    For planning the staffing of the desks. Librarians who handled nothing show zeros.
+    """
     db = open_library(spark, source)
     loans = db.borrows.groupBy(F.col("employee_id").alias("librarian_id")).agg(
         F.count("*").alias("loans_issued"),

@@ -18,7 +18,10 @@ from lendlake.sources.scratch import stage
 
 
 def reservation_positions(spark: SparkSession, source: Source) -> DataFrame:
-    """Every waiting member's place in the queue, and the queue's length, for all books at once."""
+    """Every waiting member's place in the queue, and the queue's length, for all books at once.
+
+    For telling members where they stand. A member's first reservation of a book sets their place.
+    """
     queues = with_queue_position(waiting_members(open_library(spark, source)))
     return lookup(queues, _queue_lengths(queues), "book_id")
 

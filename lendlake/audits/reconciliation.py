@@ -31,7 +31,10 @@ def availability_reconciliation(spark: SparkSession, source: Source, target: Tar
 def payment_reconciliation(
     spark: SparkSession, source: Source, fine_per_day: Decimal = policy.FINE_PER_DAY
 ) -> DataFrame:
-    """The late returns that were not billed what the rule gives: 'unbilled', 'unpriced', 'under' or 'over'."""
+    """The late returns that were not billed what the rule gives: 'unbilled', 'unpriced', 'under' or 'over'.
+
+    Finds waived fines, double bills and missing ones. All bills of a loan are added up, refunds included.
+    """
     db = open_library(spark, source)
     late = db.borrows.where(came_back_late()).select(
         F.col("id").alias("borrow_id"), "copy_id", "borrowdate", "expectedreturndate", "actualreturndate"
@@ -58,7 +61,10 @@ def payment_reconciliation(
 
 
 def overlapping_loans(spark: SparkSession, source: Source, as_of: Moment = defaults.AS_OF) -> DataFrame:
-    """Every pair of loans that had the same copy out at the same time. Open loans last until ``as_of``."""
+    """Every pair of loans that had the same copy out at the same time. Open loans last until ``as_of``.
+
+    No lending rule checks that a copy is in before it is lent, so a missed return shows up here.
+    """
     spans = open_library(spark, source).borrows.select(
         "copy_id",
         "id",

@@ -22,7 +22,11 @@ _DIGITS = 8
 def member_segments(
     spark: SparkSession, source: Source, as_of: Moment = defaults.AS_OF, segments: int = 5
 ) -> DataFrame:
-    """Put every borrower in one of ``segments`` groups, numbered from the most to the least recently active."""
+    """Put every borrower in one of ``segments`` groups, numbered from the most to the least recently active.
+
+    For engagement campaigns. Members are compared by the days since their last loan, their share of late returns and
+    the logarithm of their loans, each standardised so that none outweighs the others.
+    """
     habits = stage(_habits(open_library(spark, source), as_of))
     members = habits.count()
     if members == 0:

@@ -27,7 +27,10 @@ from lendlake.sources.targets import Target
 def return_by_copy(
     spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment = defaults.AS_OF
 ) -> DataFrame:
-    """Record the slips that name only a copy, and show each copy's availability before and after."""
+    """Record the slips that name only a copy, and show each copy's availability before and after.
+
+    Every loan of such a copy is returned at ``as_of``; the copy is then lent on, and late loans are billed.
+    """
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["copy_id"], blank=["borrow_id", "member_id"])
     change = f"return by copy {fingerprint(slips)}"
@@ -51,7 +54,10 @@ def return_by_book(
 def return_by_member_and_copy(
     spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment = defaults.AS_OF
 ) -> DataFrame:
-    """Record the slips with a member, a copy and a written date, and list those loans' old and new bills."""
+    """Record the slips with a member, a copy and a written date, and list those loans' old and new bills.
+
+    The date must read YYYY-MM-DD or YYYY-MM-DD HH:MM:SS. A slip with any other, or with no such loan, is a reject.
+    """
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["member_id", "copy_id"], blank=["borrow_id"])
     change = f"return by member and copy {fingerprint(slips)}"

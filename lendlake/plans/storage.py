@@ -12,7 +12,11 @@ from lendlake.sources.targets import Target, open_target, require_up_to_date
 
 
 def load_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """Open the stored tables to ``spark.sql`` by name, and count the rows and nulls of each declared column."""
+    """Open the stored tables to ``spark.sql`` by name, and count the rows and nulls of each declared column.
+
+    Run it on a new export: it reads every value, and stops with the name of a missing table or column or of a column
+    with a value that does not fit its type. Nothing is dropped or altered, and extra columns pass through.
+    """
     db = open_library(spark, source)
     db.create_views()
     return stack(_column_profile(db.table(name).rows, schema) for name, schema in TABLES.items())

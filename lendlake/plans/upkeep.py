@@ -54,7 +54,10 @@ def stamp_serials(spark: SparkSession, source: Source, target: Target = None) ->
 def bill_late_returns(
     spark: SparkSession, source: Source, target: Target = None, fine_per_day: Decimal = policy.FINE_PER_DAY
 ) -> DataFrame:
-    """Bill every stored loan that came back late and has no bill yet, and return the new bills."""
+    """Bill every stored loan that came back late and has no bill yet, and return the new bills.
+
+    This catches up on returns that were stored without the billing rule. Any bill, paid or not, counts as one.
+    """
     db = open_library(spark, source)
 
     def apply() -> Applied:

@@ -41,7 +41,10 @@ def overdue_loans(
     as_of: Moment = defaults.AS_OF,
     fine_per_day: Decimal = policy.FINE_PER_DAY,
 ) -> DataFrame:
-    """Overdue loans, longest first, with contact details, the fine so far and whether a bill exists."""
+    """Overdue loans, longest first, with contact details, the fine so far and whether a bill exists.
+
+    This is the list for chasing copies. The fine is an estimate, because a loan is billed only when it comes back.
+    """
     db = open_library(spark, source)
     billed = db.payments.select(F.col("borrowingid").alias("id")).distinct()
     return (
@@ -70,7 +73,10 @@ def overdue_brief(spark: SparkSession, source: Source, as_of: Moment = defaults.
 def loans_by_librarian(
     spark: SparkSession, source: Source, librarian_id: int = defaults.LIBRARIAN_ID
 ) -> DataFrame:
-    """All loans that one librarian issued, open or closed."""
+    """All loans that one librarian issued, open or closed.
+
+    For tracing a librarian's work. Somebody who has left the staff table can still be asked for.
+    """
     loans = _described_loans(open_library(spark, source), F.col("employee_id") == librarian_id)
     return loans.select(
         F.col("id").alias("borrow_id"), F.col("fullname").alias("member_name"), "title", "borrowdate"
@@ -78,7 +84,10 @@ def loans_by_librarian(
 
 
 def late_returns(spark: SparkSession, source: Source) -> DataFrame:
-    """Loans that came back after their due time. A return later on the due day is 0 days late."""
+    """Loans that came back after their due time. A return later on the due day is 0 days late.
+
+    This is the basis for checking fines and for studying lateness. Open loans are in ``overdue_loans``.
+    """
     db = open_library(spark, source)
     loans = db.borrows.where(came_back_late()).select("copy_id", *_DATES)
     return with_book(db, loans, "title").select(
@@ -87,7 +96,10 @@ def late_returns(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def member_loan_history(spark: SparkSession, source: Source, member_id: int = defaults.MEMBER_ID) -> DataFrame:
-    """One member's loans, each with the serial number that its copy carries today."""
+    """One member's loans, each with the serial number that its copy carries today.
+
+    For answering a member's questions at the desk. An unknown member gives no rows.
+    """
     db = open_library(spark, source)
     loans = db.borrows.where(F.col("member_id") == member_id).select("copy_id", *_DATES)
     loans = follow(with_copy(db, loans, "serialnumber"), "book_id", db.books, "title")

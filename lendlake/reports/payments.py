@@ -20,7 +20,10 @@ _BILL = ("paymentid", "borrowingid", "amount", "fineamount", "totalamount", "not
 
 
 def members_with_unpaid(spark: SparkSession, source: Source) -> DataFrame:
-    """The members who owe money and have a known address, largest debt first."""
+    """The members who owe money and have a known address, largest debt first.
+
+    This is the list for posting reminders. Refunds offset debts, and a member whose total is not positive drops out.
+    """
     db = open_library(spark, source)
     debts = bills_per_member(db, is_unpaid()).where(F.col("billed") > 0)
     debtors = with_member(db, debts, "fullname", "email", "address_id")
@@ -33,7 +36,10 @@ def members_with_unpaid(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_paying_members(spark: SparkSession, source: Source) -> DataFrame:
-    """All members with a paid bill, ranked by the total they have paid."""
+    """All members with a paid bill, ranked by the total they have paid.
+
+    Shows whom the revenue depends on. Namesakes stay apart, and refunds subtract.
+    """
     db = open_library(spark, source)
     return (
         with_member(db, bills_per_member(db, is_paid()), "fullname", "email")
@@ -43,7 +49,10 @@ def top_paying_members(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unpaid_payments(spark: SparkSession, source: Source) -> DataFrame:
-    """Every unpaid bill with its member and title, largest first."""
+    """Every unpaid bill with its member and title, largest first.
+
+    This is the list for collecting debts, whether they include a fine or not.
+    """
     return (
         _described_bills(open_library(spark, source), is_unpaid())
         .select("paymentid", "member_name", "book_title", "amount", "fineamount", "totalamount", "note")
@@ -52,7 +61,10 @@ def unpaid_payments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def high_fines(spark: SparkSession, source: Source, threshold: Decimal = policy.HIGH_FINE) -> DataFrame:
-    """Bills of any status whose fine is above ``threshold``, highest first."""
+    """Bills of any status whose fine is above ``threshold``, highest first.
+
+    They are worth a second look, so each shows its loan's dates and the days late that those give.
+    """
     return (
         _described_bills(open_library(spark, source), F.col("fineamount") > F.lit(threshold))
         .select("paymentid", "member_name", "book_title", "fineamount", "expectedreturndate", "actualreturndate")
@@ -64,7 +76,10 @@ def high_fines(spark: SparkSession, source: Source, threshold: Decimal = policy.
 def payments_by_librarian(
     spark: SparkSession, source: Source, librarian_id: int = defaults.LIBRARIAN_ID
 ) -> DataFrame:
-    """The bills that one librarian handled, whoever issued the loan, in order of their ids."""
+    """The bills that one librarian handled, whoever issued the loan, in order of their ids.
+
+    For reconciling a till. Paid and unpaid bills are both listed.
+    """
     db = open_library(spark, source)
     bills = _described_bills(db, F.col("employeeid") == librarian_id)
     return (
@@ -77,7 +92,10 @@ def payments_by_librarian(
 def member_payment_history(
     spark: SparkSession, source: Source, member_id: int = defaults.LARGEST_ACCOUNT_ID
 ) -> DataFrame:
-    """All bills of one member with their loans, newest loan first."""
+    """All bills of one member with their loans, newest loan first.
+
+    For settling a question about charges. The rental fee is shown as ``borrowing_fee``.
+    """
     db = open_library(spark, source)
     loans = db.borrows.where(F.col("member_id") == member_id)
     bills = follow(db.payments.select(*_BILL), "borrowingid", loans, "copy_id", "borrowdate", "actualreturndate")
@@ -125,7 +143,10 @@ def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def average_fine_by_category(spark: SparkSession, source: Source) -> DataFrame:
-    """The mean of the positive fines per free-text category label of the books, highest first."""
+    """The mean of the positive fines per free-text category label of the books, highest first.
+
+    Shows which kinds of book are kept too long. Bills of any status count.
+    """
     db = open_library(spark, source)
     fines = db.payments.where(F.col("fineamount") > 0).select("borrowingid", "fineamount")
     per_copy = (

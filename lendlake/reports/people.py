@@ -18,14 +18,20 @@ from lendlake.sources.schemas import TABLES
 
 
 def loans_per_member(spark: SparkSession, source: Source) -> DataFrame:
-    """Member names ranked by their number of loans. Namesakes count together."""
+    """Member names ranked by their number of loans. Namesakes count together.
+
+    Shows who uses the library most. A book that is borrowed twice counts twice.
+    """
     db = open_library(spark, source)
     counts = db.borrows.groupBy("member_id").agg(F.count("*").alias("books_borrowed"))
     return league_table(with_member(db, counts, "fullname"), "fullname", "books_borrowed")
 
 
 def new_members(spark: SparkSession, source: Source, as_of: Moment = defaults.AS_OF) -> DataFrame:
-    """The members who registered in the calendar year of ``as_of``."""
+    """The members who registered in the calendar year of ``as_of``.
+
+    For welcoming them. The whole year counts, including registrations dated after ``as_of``.
+    """
     year = to_datetime(as_of).year
     registered = F.col("dateofregistration")
     # A range reaches the Parquet scan; a comparison with year(registered) would not.
@@ -40,7 +46,10 @@ def members_without_loans(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def member_by_name(spark: SparkSession, source: Source, fullname: str = defaults.MEMBER_NAME) -> DataFrame:
-    """Contact details of the members with a given name and a known address."""
+    """Contact details of the members with a given name and a known address.
+
+    For finding an account at the desk. Namesakes each get a row.
+    """
     db = open_library(spark, source)
     members = db.members.where(text_matches("fullname", fullname)).select("id", "fullname", "email", "address_id")
     return follow(members, "address_id", db.addresses, "street", "city").drop("address_id")
@@ -76,7 +85,10 @@ def member_account_summary(spark: SparkSession, source: Source, member_id: int |
 
 
 def librarian_workload(spark: SparkSession, source: Source) -> DataFrame:
-    """Librarian names ranked by the loans they issued. Namesakes count together."""
+    """Librarian names ranked by the loans they issued. Namesakes count together.
+
+    Shows how the work at the desks is shared. For one row per person, see ``librarian_activity``.
+    """
     db = open_library(spark, source)
     counts = db.borrows.groupBy("employee_id").agg(F.count("*").alias("borrowings_handled"))
     named = follow(counts, "employee_id", db.librarians, "fullname")

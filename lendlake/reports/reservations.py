@@ -14,7 +14,10 @@ _RESERVATION = ("id", "book_id", "member_id", "reservationdate")
 
 
 def reservation_queue(spark: SparkSession, source: Source, book_id: int = defaults.BESTSELLER_ID) -> DataFrame:
-    """The waiting list of one book, oldest reservation first; undated ones lead."""
+    """The waiting list of one book, oldest reservation first; undated ones lead.
+
+    Shows who is next when a copy comes back. A member who reserved twice appears twice.
+    """
     db = open_library(spark, source)
     queue = with_member(db, db.reserves.where(F.col("book_id") == book_id).select(*_RESERVATION), "fullname")
     return queue.select("fullname", *_RESERVATION).orderBy("reservationdate", "id")
@@ -28,7 +31,10 @@ def reservation_queue_brief(spark: SparkSession, source: Source, book_id: int =
 def reservations_by_title(
     spark: SparkSession, source: Source, title: str = defaults.RESERVED_TITLE
 ) -> DataFrame:
-    """The reservations on every book with a given title."""
+    """The reservations on every book with a given title.
+
+    Shows the demand for a work across its editions, each of which has a queue of its own.
+    """
     db = open_library(spark, source)
     editions = db.books.where(text_matches("title", title))
     reservations = follow(db.reserves.select(*_RESERVATION), "book_id", editions, "title")

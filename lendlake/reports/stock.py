@@ -15,7 +15,10 @@ from lendlake.sources.schemas import TABLES
 
 
 def copy_inventory(spark: SparkSession, source: Source) -> DataFrame:
-    """Every copy in stock with its title and availability flag."""
+    """Every copy in stock with its title and availability flag.
+
+    This is the list for stocktaking. A copy whose book is unknown is left out.
+    """
     db = open_library(spark, source)
     return _copies_of(db, db.books).drop("id")
 
@@ -27,7 +30,10 @@ def title_availability(spark: SparkSession, source: Source, title: str = default
 
 
 def available_copies(spark: SparkSession, source: Source, title: str = defaults.STOCKED_TITLE) -> DataFrame:
-    """The copies of a title that are flagged as on the shelf, each with the id of its book."""
+    """The copies of a title that are flagged as on the shelf, each with the id of its book.
+
+    Answers whether a member can take the title home now. All editions count, and the stored flag decides.
+    """
     db = open_library(spark, source)
     copies = _copies_of(db, db.books.where(text_matches("title", title)))
     return copies.where(F.col("availability") == policy.ON_SHELF)
@@ -43,7 +49,10 @@ def idle_books(
 
 
 def most_borrowed_titles(spark: SparkSession, source: Source) -> DataFrame:
-    """All titles ever lent, ranked by their number of loans. Editions that share a title count together."""
+    """All titles ever lent, ranked by their number of loans. Editions that share a title count together.
+
+    For acquisition planning. The list is complete; add ``limit`` for a chart of the top.
+    """
     db = open_library(spark, source)
     books = follow(loans_per_book(db), "book_id", db.books, "title")
     return league_table(books.withColumnRenamed("loans", "borrow_count"), "title", "borrow_count")
@@ -55,7 +64,10 @@ def category_count(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def empty_categories(spark: SparkSession, source: Source) -> DataFrame:
-    """The categories that hold no book."""
+    """The categories that hold no book.
+
+    They are candidates for filling or removal. Categories of the same name are told apart by id.
+    """
     db = open_library(spark, source)
     return not_named_by(db.categories, db.books, "category_id").select("id", "name")
 
@@ -97,7 +109,10 @@ def available_copies_by_category(spark: SparkSession, source: Source) -> DataFra
 
 
 def popular_categories(spark: SparkSession, source: Source) -> DataFrame:
-    """Category names ranked by their loans: 0 if their copies were never lent, absent without copies."""
+    """Category names ranked by their loans: 0 if their copies were never lent, absent without copies.
+
+    Shows where the budget for new books does most good.
+    """
     db = open_library(spark, source)
     per_copy = db.borrows.groupBy(F.col("copy_id").alias("id")).agg(F.count("*").alias("loans"))
     per_book = (

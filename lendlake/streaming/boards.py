@@ -29,7 +29,10 @@ def stream_availability(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each copy's flag as its latest checkout or return left it. A late event never overrides a newer."""
+    """Keep each copy's flag as its latest checkout or return left it. A late event never overrides a newer.
+
+    This feeds the catalogue's live display. Spark's state holds one row per copy.
+    """
     db = open_library(spark, source)
     kind = F.col("kind")
     flag = F.when(kind == policy.CHECKOUT, policy.OUT).when(kind == policy.RETURN, policy.ON_SHELF)
@@ -53,7 +56,11 @@ def stream_desk_workload(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each librarian's checkouts, returns and reservations per clock hour. An event counts once."""
+    """Keep each librarian's checkouts, returns and reservations per clock hour. An event counts once.
+
+    This shows when the desks need more staff. Spark's state holds every event id, since a repeat can come at any
+    time.
+    """
     db = open_library(spark, source)
     key = ["employee_id", "hour_start"]
     counts = (
