@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.grouping import stack
 from lendlake.sources.library import Library, Source, open_library
-from lendlake.sources.location import read_parquet
 from lendlake.sources.schemas import TABLES, Schema
 from lendlake.sources.table import Table
 
@@ -29,8 +28,8 @@ def _previous(db: Library) -> Library:
 def _changes(old: Table, new: Table, schema: Schema) -> DataFrame:
     row_id, *columns = schema.columns
     was, now = F.col("was"), F.col("now")
-    earlier = _unshared(old, new).select(row_id, F.struct(*columns).alias("was"))
-    later = _unshared(new, old).select(row_id, F.struct(*columns).alias("now"))
+    earlier = old.unshared_rows(new).select(row_id, F.struct(*columns).alias("was"))
+    later = new.unshared_rows(old).select(row_id, F.struct(*columns).alias("now"))
     change = F.when(was.isNull(), "inserted").when(now.isNull(), "deleted").when(was != now, "updated")
     differing = F.concat_ws(",", *(F.when(~was[name].eqNullSafe(now[name]), name) for name in columns))
     return (
@@ -43,10 +42,3 @@ def _changes(old: Table, new: Table, schema: Schema) -> DataFrame:
             F.when(change == "updated", differing).alias("changed_columns"),
         )
     )
-
-
-def _unshared(table: Table, other: Table) -> DataFrame:
-    """The rows of ``table``, without the files that ``other`` has too: those never change."""
-    if not (table.is_written and other.is_written):
-        return table.rows
-    return read_parquet(table.stored.sparkSession, table.files() - other.files(), table.stored.schema)

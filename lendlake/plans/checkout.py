@@ -9,10 +9,11 @@ from lendlake import defaults, policy
 from lendlake.functions.clock import Moment
 from lendlake.operators.grouping import stack
 from lendlake.operators.joins import flag_known, lookup
-from lendlake.plans.publishing import Applied, publish_once, unapplied, with_verdicts
+from lendlake.plans.publishing import Applied, change_name, publish_once, with_verdicts
+from lendlake.rules.deliveries import unapplied
 from lendlake.rules.lending import draw_up_loans, store_loans
 from lendlake.rules.screening import require_nobody_overdue, with_overdue_loans
-from lendlake.sources.feeds import Feed, fingerprint, read_feed
+from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import LOAN_REQUESTS
 from lendlake.sources.scratch import stage
@@ -51,7 +52,7 @@ def check_out(
     """
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_REQUESTS, requests)
-    change = f"check out {fingerprint(batch)}"
+    change = change_name("check out", batch, as_of=as_of)
     return publish_once(db, target, change, partial(apply_requests, db, batch, as_of, strict)).read("report")
 
 
@@ -65,7 +66,7 @@ def check_out_all_or_nothing(
     """
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_REQUESTS, requests)
-    change = f"check out by batch {fingerprint(batch)}"
+    change = change_name("check out by batch", batch, as_of=as_of)
     return publish_once(db, target, change, partial(apply_request_batches, db, batch, as_of)).read("report")
 
 

@@ -13,11 +13,10 @@ from lendlake.functions.money import fine_for, is_unpaid, or_zero, total
 from lendlake.operators.grouping import stack
 from lendlake.operators.relations import bills_per_member
 from lendlake.plans.checkout import apply_requests
-from lendlake.plans.publishing import Applied, publish_once
+from lendlake.plans.publishing import Applied, change_name, publish_once
 from lendlake.plans.reservations import apply_reservations
 from lendlake.plans.returns import apply_returns
-from lendlake.sources.concurrency import side_by_side
-from lendlake.sources.feeds import Feed, fingerprint, read_feed
+from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS, LOAN_REQUESTS, LOAN_RETURNS
 from lendlake.sources.snapshots import SnapshotFolder
@@ -44,7 +43,7 @@ def daily_close(
         read_feed(db, LOAN_RETURNS, returns),
         read_feed(db, LOAN_REQUESTS, requests),
     ]
-    change = "daily close " + "; ".join(side_by_side(spark, [partial(fingerprint, feed) for feed in feeds]))
+    change = change_name("daily close", *feeds, as_of=as_of)
     return publish_once(db, target, change, partial(apply_day, db, *feeds, as_of)).read("report")
 
 

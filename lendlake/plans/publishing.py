@@ -8,9 +8,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import lookup
+from lendlake.functions.clock import Moment, to_datetime
+from lendlake.rules.deliveries import note_applied
+from lendlake.sources.feeds import fingerprint
 from lendlake.sources.library import Library
-from lendlake.sources.schemas import APPLIED_MESSAGES, Schema
+from lendlake.sources.schemas import Schema
 from lendlake.sources.scratch import scratch_scope
 from lendlake.sources.snapshots import Snapshot
 from lendlake.sources.targets import Target, open_target, require_up_to_date, tables_to_publish
@@ -44,6 +46,12 @@ def publish_once(db: Library, target: Target, change: str, apply: Callable[[], A
         return snapshots.publish({**tables_to_publish(applied.db, snapshots), **outputs}, change)
 
 
+def change_name(action: str, *batches: DataFrame, as_of: Moment | None = None) -> str:
+    """Name a change by the content of its batches and its clock, so that a restart arrives at the same name."""
+    clock = "" if as_of is None else f" as of {to_datetime(as_of)}"
+    return f"{action}{clock}: {'; '.join(map(fingerprint, batches))}"
+
+
 def origin(db: Library) -> str:
     """Identify the state of the tables, to name a change that takes no feed."""
     if db.folder is None or db.edited:
@@ -51,17 +59,10 @@ def origin(db: Library) -> str:
     return db.folder.path if db.version is None else f"version {db.version} of {db.folder.path}"
 
 
-def unapplied(db: Library, feed: Schema, messages: DataFrame) -> DataFrame:
-    """The messages of a feed that no earlier batch has applied. Feeds deliver some again, days later."""
-    applied = db.table(APPLIED_MESSAGES.name).rows.where(F.col("feed") == feed.name)
-    return lookup(messages, applied.select(F.col("message_id").alias(feed.key)), feed.key, how="left_anti")
-
-
 def with_verdicts(db: Library, feed: Schema, report: DataFrame, verdicts: DataFrame) -> Applied:
     """Conclude a batch. Messages with a ``reason`` are its rejects, and the others are noted as applied.
 
-    A rejected message is not noted, so it can be submitted again once its cause is put right.
+    A rejected message is not noted, so a later run reconsiders it once its cause is put right.
     """
-    applied = verdicts.where(F.isnull("reason")).select(F.col(feed.key).alias("message_id")).distinct()
     rejects = verdicts.dropna(subset="reason").select(*feed.columns, "reason").distinct()
-    return Applied(db.insert(APPLIED_MESSAGES.name, applied.withColumn("feed", F.lit(feed.name))), report, rejects)
+    return Applied(note_applied(db, feed, verdicts.where(F.isnull("reason"))), report, rejects)

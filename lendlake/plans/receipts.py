@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lendlake import policy
 from lendlake.operators.joins import follow, lookup
-from lendlake.plans.publishing import Applied, publish_once, unapplied, with_verdicts
-from lendlake.sources.feeds import Feed, fingerprint, read_feed
+from lendlake.plans.publishing import Applied, change_name, publish_once, with_verdicts
+from lendlake.rules.deliveries import unapplied
+from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import PAYMENT_RECEIPTS
 from lendlake.sources.scratch import stage
@@ -23,7 +24,7 @@ def record_payments(spark: SparkSession, source: Source, target: Target = None,
     """
     db = open_library(spark, source)
     batch = read_feed(db, PAYMENT_RECEIPTS, receipts)
-    change = f"record payments {fingerprint(batch)}"
+    change = change_name("record payments", batch)
     return publish_once(db, target, change, partial(apply_receipts, db, batch)).read("report")
 
 

@@ -9,10 +9,11 @@ from lendlake import defaults, policy
 from lendlake.functions.clock import Moment
 from lendlake.operators.grouping import stack
 from lendlake.operators.joins import flag_known
-from lendlake.plans.publishing import Applied, publish_once, unapplied, with_verdicts
+from lendlake.plans.publishing import Applied, change_name, publish_once, with_verdicts
+from lendlake.rules.deliveries import unapplied
 from lendlake.rules.queues import as_reservations, draw_up_handovers, drop_served, match_reservers, with_first_claim
 from lendlake.rules.returns import close_loans, scanned_dates
-from lendlake.sources.feeds import Feed, fingerprint, read_feed
+from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS, LOAN_RETURNS, TABLES
 from lendlake.sources.scratch import stage
@@ -29,7 +30,7 @@ def add_reservations(spark: SparkSession, source: Source, target: Target = None,
     """
     db = open_library(spark, source)
     batch = read_feed(db, DESK_EVENTS, events)
-    change = f"add reservations {fingerprint(batch)}"
+    change = change_name("add reservations", batch)
     snapshot = publish_once(db, target, change, partial(apply_reservations, db, batch))
     reserves = flag_known(snapshot.read("reserves"), "id", snapshot.read("report"), "is_new")
     return reserves.select(*_RESERVATION, "is_new")
@@ -73,7 +74,7 @@ def remove_served_reservations(
     def apply() -> Applied:
         return Applied(drop_served(db, stage(_handovers(db, batch, as_of))))
 
-    snapshot = publish_once(db, target, f"remove served reservations {fingerprint(batch)}", apply)
+    snapshot = publish_once(db, target, change_name("remove served reservations", batch), apply)
     return snapshot.read("reserves").select(*_RESERVATION)
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from lendlake import defaults, policy
 from lendlake.functions.clock import Moment
 from lendlake.operators.joins import flag_known, lookup
-from lendlake.plans.publishing import Applied, publish_once, unapplied, with_verdicts
+from lendlake.plans.publishing import Applied, change_name, publish_once, with_verdicts
+from lendlake.rules.deliveries import unapplied
 from lendlake.rules.queues import match_reservers
 from lendlake.rules.returns import Settlement, close_loans, scanned_dates, settle_returns
 from lendlake.rules.screening import OverdueMemberError, overdue_members, require_nobody_overdue
-from lendlake.sources.feeds import Feed, fingerprint, read_feed
+from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import LOAN_RETURNS
 from lendlake.sources.snapshots import SnapshotFolder
@@ -34,7 +35,7 @@ def record_returns(
     """
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_RETURNS, returns)
-    change = f"record returns {fingerprint(batch)}"
+    change = change_name("record returns", batch, as_of=as_of)
     return publish_once(db, target, change, partial(apply_returns, db, batch, as_of, only_open)).read("report")
 
 
@@ -55,7 +56,7 @@ def record_returns_all_or_nothing(
     batch = read_feed(db, LOAN_RETURNS, returns)
     folder = open_target(db, target, may_advance_source=True).folder.path
     conflict_log = SnapshotFolder(spark, f"{folder}/conflicts")
-    change = f"record all returns or none {fingerprint(batch)}"
+    change = change_name("record all returns or none", batch, as_of=as_of)
 
     def apply() -> Applied:
         scans = unapplied(db, LOAN_RETURNS, batch)

@@ -1,81 +1,101 @@
-"""A stored table of monthly revenue, kept current by moving bills between months instead of recounting."""
+"""A stored table of monthly revenue, kept current by rebooking the loans that changed instead of recounting.
+
+Beside the figures, the target notes what they were computed from: the files of ``borrows`` and ``payments``, and
+the return dates that were laid over them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.loans import month_of_return
 from lendlake.functions.money import is_paid, total
+from lendlake.operators.grouping import stack
 from lendlake.operators.joins import follow
+from lendlake.plans.publishing import change_name, origin
 from lendlake.reports.payments import REVENUE_COLUMNS
-from lendlake.rules.returns import close_loans, scanned_dates
-from lendlake.sources.feeds import Feed, fingerprint, read_feed
+from lendlake.rules.returns import scanned_dates
+from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import LOAN_RETURNS
 from lendlake.sources.scratch import scratch_scope, stage
 from lendlake.sources.snapshots import Snapshot, Tables
-from lendlake.sources.table import join_on_keys
-from lendlake.sources.targets import Target, open_target
+from lendlake.sources.table import Table, join_on_keys
+from lendlake.sources.targets import Target, open_target, require_up_to_date
 
 REVENUE_TABLE = "monthly_revenue"
 
 _MONTH = ("year", "month")
 _FIGURES = (*_MONTH, "payment_count", *REVENUE_COLUMNS)
 
+# The tables that the figures come from, with the column that names the loan.
+_INPUTS = {"borrows": "id", "payments": "borrowingid"}
+
 
 def monthly_revenue_refresh(
     spark: SparkSession, source: Source, target: Target = None, returns: Feed = None
 ) -> DataFrame:
     """Bring the stored monthly revenue up to date with a batch of returns, and mark the months that changed.
 
-    The first run builds the table from ``source``. After that only the bills of the returned loans are read.
-    The new return dates are published with the figures, so no bill is ever moved twice.
+    Afterwards the table equals the revenue report on ``source`` with the returns recorded. The first run builds it
+    in full. Later ones rebook only the loans that the batch names or that the source may have changed since.
     """
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_RETURNS, returns)
     snapshots = open_target(db, target)
-    change = f"refresh monthly revenue {fingerprint(batch)}"
-    snapshot = snapshots.find(change)
-    if snapshot is None:
-        current = snapshots.latest or snapshots.publish(_initial_tables(db), "store monthly revenue")
-        with scratch_scope():
-            snapshot = snapshots.publish(_refreshed_tables(current, batch), change)
+    if snapshots.latest is None or REVENUE_TABLE not in snapshots.latest:
+        require_up_to_date(db, snapshots)
+        snapshots.publish(_initial_tables(db), "store monthly revenue")
+    change = change_name(f"refresh the monthly revenue of {origin(db)}", batch)
+    with scratch_scope():
+        snapshot = snapshots.find(change) or snapshots.publish(_refreshed_tables(snapshots.latest, db, batch), change)
     return snapshot.read("report")
 
 
 def _initial_tables(db: Library) -> Tables:
-    bookings = db.borrows.select("id", *month_of_return(), F.lit(1).alias("sign"))
-    revenue = _added_up(_ledger(db, bookings))
-    return {"borrows": db.table("borrows"), "payments": db.table("payments"), REVENUE_TABLE: revenue}
+    no_dates = Table.empty(db.spark, "id bigint, scanned timestamp_ntz")
+    revenue = _added_up(_ledger(db, db.borrows, no_dates.rows, sign=1))
+    return {**{name: db.table(name) for name in _INPUTS}, "return_dates": no_dates, REVENUE_TABLE: revenue}
 
 
-def _refreshed_tables(current: Snapshot, returns: DataFrame) -> Tables:
-    db, before = Library.from_snapshot(current), current.table(REVENUE_TABLE)
-    closed = close_loans(db, scanned_dates(returns))
-    leaving = closed.select("id", *month_of_return("previous_return"), F.lit(-1).alias("sign"))
-    arriving = closed.select("id", *month_of_return(), F.lit(1).alias("sign"))
-    months = stage(_added_up(before.rows.unionByName(_ledger(db, leaving.unionByName(arriving)))))
+def _refreshed_tables(current: Snapshot, db: Library, returns: DataFrame) -> Tables:
+    old, old_dates, before = Library.from_snapshot(current), current.read("return_dates"), current.table(REVENUE_TABLE)
+    dates = scanned_dates(returns).toDF("id", "scanned")
+    in_doubt = stage(stack([dates, old_dates, *_loans_in_other_files(old, db)]).select("id").distinct())
+    taken_back = _ledger(old, old.borrows.join(in_doubt, "id", "left_semi"), old_dates, sign=-1)
+    rebooked = _ledger(db, db.borrows.join(in_doubt, "id", "left_semi"), dates, sign=1)
+    months = stage(_added_up(stack([before.rows, taken_back, rebooked])))
 
     affected = join_on_keys(months, before.rows, "left_anti")
-    after = before.delete(affected.select(*_MONTH)).insert(affected.where(F.col("payment_count") > 0))
-    figures, previous = after.rows.select(*_FIGURES), before.rows.select(*_FIGURES)
+    is_in_use = F.col("payment_count") > 0
+    figures, previous = months.where(is_in_use).select(*_FIGURES), before.rows.select(*_FIGURES)
     same = join_on_keys(figures, previous, "left_semi").withColumn("changed", F.lit(False))
     changed = join_on_keys(figures, previous, "left_anti").withColumn("changed", F.lit(True))
     return {
-        "borrows": db.update("borrows", closed).table("borrows"),
-        REVENUE_TABLE: after,
+        **{name: db.table(name) for name in _INPUTS},
+        "return_dates": dates,
+        REVENUE_TABLE: before.delete(affected.select(*_MONTH)).insert(affected.where(is_in_use)),
         "report": same.unionByName(changed),
     }
 
 
-def _ledger(db: Library, bookings: DataFrame) -> DataFrame:
-    """What each paid bill adds to a month, or takes from it, by the ``sign`` of its loan's booking there."""
+def _loans_in_other_files(old: Library, new: Library) -> list[DataFrame]:
+    """The ids of the loans whose row, or one of whose bills, lies in a file that only one state has."""
+    return [
+        one.table(name).unshared_rows(other.table(name)).select(F.col(loan_id).alias("id"))
+        for name, loan_id in _INPUTS.items()
+        for one, other in ((old, new), (new, old))
+    ]
+
+
+def _ledger(db: Library, loans: DataFrame, dates: DataFrame, sign: int) -> DataFrame:
+    """What each paid bill of these loans adds to its month, or with a negative ``sign`` takes from it."""
+    months = loans.join(dates, "id", "left").select("id", *month_of_return(F.coalesce("scanned", "actualreturndate")))
     paid = db.payments.where(is_paid()).select("borrowingid", *REVENUE_COLUMNS.values())
-    sign = F.col("sign")
-    return follow(paid, "borrowingid", bookings, *_MONTH, "sign").select(
+    return follow(paid, "borrowingid", months, *_MONTH).select(
         *_MONTH,
-        sign.alias("payment_count"),
-        *((sign * F.col(amount)).alias(revenue) for revenue, amount in REVENUE_COLUMNS.items()),
-        *(F.nvl2(amount, sign, F.lit(0)).alias(f"{revenue}_terms") for revenue, amount in REVENUE_COLUMNS.items()),
+        F.lit(sign).alias("payment_count"),
+        *((sign * F.col(amount)).alias(name) for name, amount in REVENUE_COLUMNS.items()),
+        *(F.nvl2(amount, F.lit(sign), F.lit(0)).alias(f"{name}_terms") for name, amount in REVENUE_COLUMNS.items()),
     )
 
 

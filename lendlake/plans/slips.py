@@ -13,11 +13,12 @@ from lendlake.functions.clock import Moment, moment, parse_written_time
 from lendlake.functions.loans import is_overdue
 from lendlake.operators.grouping import stack
 from lendlake.operators.joins import follow, lookup, named_by, restrict
-from lendlake.plans.publishing import Applied, publish_once, unapplied, with_verdicts
+from lendlake.plans.publishing import Applied, change_name, publish_once, with_verdicts
+from lendlake.rules.deliveries import unapplied
 from lendlake.rules.queues import QUEUE_ORDER, if_staffed, waiting_members
 from lendlake.rules.returns import close_loans, settle_returns
 from lendlake.rules.screening import with_overdue_loans
-from lendlake.sources.feeds import Feed, fingerprint, read_feed
+from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import LOAN_RETURNS, TABLES
 from lendlake.sources.scratch import stage
@@ -33,7 +34,7 @@ def return_by_copy(
     """
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["copy_id"], blank=["borrow_id", "member_id"])
-    change = f"return by copy {fingerprint(slips)}"
+    change = change_name("return by copy", slips, as_of=as_of)
     return publish_once(db, target, change, partial(apply_copy_slips, db, slips, as_of)).read("report")
 
 
@@ -47,7 +48,7 @@ def return_by_book(
     """
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["book_id"], blank=["borrow_id", "copy_id"])
-    change = f"return by book {fingerprint(slips)}"
+    change = change_name("return by book", slips, as_of=as_of)
     return publish_once(db, target, change, partial(apply_book_slips, db, slips, as_of)).read("report")
 
 
@@ -60,7 +61,7 @@ def return_by_member_and_copy(
     """
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["member_id", "copy_id"], blank=["borrow_id"])
-    change = f"return by member and copy {fingerprint(slips)}"
+    change = change_name("return by member and copy", slips, as_of=as_of)
     return publish_once(db, target, change, partial(apply_dated_slips, db, slips, as_of)).read("report")
 
 

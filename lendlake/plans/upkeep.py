@@ -5,12 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import policy
-from lendlake.plans.publishing import Applied, origin, publish_once
+from lendlake.plans.publishing import Applied, change_name, origin, publish_once
 from lendlake.rules.availability import flag_copies
 from lendlake.rules.billing import draw_up_bills
 from lendlake.rules.lending import open_loans_apart, with_serials
 from lendlake.rules.returns import scanned_dates
-from lendlake.sources.feeds import Feed, fingerprint, read_feed
+from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import LOAN_REQUESTS, LOAN_RETURNS, TABLES
 from lendlake.sources.targets import Target
@@ -24,7 +24,7 @@ def mark_copies_out(spark: SparkSession, source: Source, target: Target = None,
     def apply() -> Applied:
         return Applied(flag_copies(db, lent=batch))
 
-    snapshot = publish_once(db, target, f"mark copies out {fingerprint(batch)}", apply)
+    snapshot = publish_once(db, target, change_name("mark copies out", batch), apply)
     return snapshot.read("bookcopies").select(*TABLES["bookcopies"].columns)
 
 
@@ -36,7 +36,7 @@ def mark_copies_in(spark: SparkSession, source: Source, target: Target = None, r
     def apply() -> Applied:
         return Applied(flag_copies(db, returned=db.borrows.join(scanned_dates(batch), "id", "left_semi")))
 
-    snapshot = publish_once(db, target, f"mark copies in {fingerprint(batch)}", apply)
+    snapshot = publish_once(db, target, change_name("mark copies in", batch), apply)
     return snapshot.read("bookcopies").select(*TABLES["bookcopies"].columns)
 
 

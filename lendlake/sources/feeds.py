@@ -42,7 +42,7 @@ def fingerprint(rows: DataFrame) -> str:
     # Spark's hash skips nulls, so their positions are hashed as well.
     row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
     count, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
-    return f"{count} rows with checksum {checksum or 0}"
+    return f"{count} rows ({int(checksum or 0) % 2**64:016x})"
 
 
 def _locate(db: Library, schema: Schema, feed: str | os.PathLike | None) -> Location:

@@ -48,6 +48,12 @@ class Table:
         """The files that hold the stored rows."""
         return {plain_path(uri) for uri in self.stored.inputFiles()}
 
+    def unshared_rows(self, other: "Table") -> DataFrame:
+        """The rows that may differ from those of ``other``. Files never change, so shared ones are skipped."""
+        if not (self.is_written and other.is_written):
+            return self.rows
+        return read_parquet(self.stored.sparkSession, self.files() - other.files(), self.stored.schema)
+
     def last_id(self, key: str) -> Column:
         """The highest id so far, or 0. Removed rows count, which spares a join and keeps their ids unused."""
         return _union(self.stored, self.added).select(F.greatest(F.max(key), F.lit(0))).scalar()

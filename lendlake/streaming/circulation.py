@@ -10,6 +10,7 @@ from lendlake import policy
 from lendlake.operators.grouping import stack
 from lendlake.operators.joins import flag_known, restrict
 from lendlake.operators.running import with_new_ids
+from lendlake.rules.deliveries import note_applied, unapplied
 from lendlake.rules.lending import draw_up_loans, store_loans
 from lendlake.rules.queues import as_reservations, with_first_claim
 from lendlake.rules.returns import close_loans, settle_returns
@@ -96,9 +97,9 @@ def _validated(db: Library, events: DataFrame) -> DataFrame:
 
 def _queue(db: Library, events: DataFrame) -> tuple[Library, DataFrame]:
     """Store every reservation: under the id that its desk gave if that is free, else under a new one."""
-    claims = flag_known(with_first_claim(events), "reserve_id", db.reserves, "id_taken")
+    claims = flag_known(with_first_claim(unapplied(db, DESK_EVENTS, events)), "reserve_id", db.reserves, "id_taken")
     claims = stage(claims.withColumn("keeps_id", F.col("is_first_claim") & ~F.col("id_taken")))
-    db = db.insert("reserves", as_reservations(claims.where("keeps_id")))
+    db = note_applied(db, DESK_EVENTS, claims).insert("reserves", as_reservations(claims.where("keeps_id")))
     last_id = db.table("reserves").last_id("id")
     renumbered = with_new_ids(claims.where(~F.col("keeps_id")), ["event_id"], "reserve_id", last_id)
     return db.insert("reserves", as_reservations(renumbered)), events.withColumn("outcome", F.lit("queued"))

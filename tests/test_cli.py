@@ -54,7 +54,7 @@ def test_published_tables_have_a_history_and_can_be_queried_at_any_version(sourc
     for arguments, expected in [
         (["sql", live, count], "6 stamped"),
         (["sql", live, count, "--version", "1"], "1 stamped"),
-        (["history", live], "check out 2 rows"),
+        (["history", live], "check out as of 2025-04-15 00:00:00: 2 rows"),
     ]:
         capsys.readouterr()
         assert main(arguments) == 0

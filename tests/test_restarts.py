@@ -52,6 +52,15 @@ def test_a_later_batch_skips_applied_messages_and_reconsiders_rejected_ones(spar
     assert new_borrowers(spark, archive) == [PUNCTUAL, SCHOOL, NEWCOMER]
 
 
+def test_a_refused_request_is_granted_on_a_later_day_but_not_by_a_rerun(spark, branch, tmp_path):
+    batch = requests(spark, SCHOOL)
+    plans.check_out(spark, branch, tmp_path, batch)
+    scan = feed_of(spark, "loan_returns", "return_id borrow_id actualreturndate", (1, 4, AS_OF))
+    plans.record_returns(spark, tmp_path, tmp_path, scan)
+    assert tuples(plans.check_out(spark, tmp_path, tmp_path, batch), "outcome") == [("blocked",)]
+    assert tuples(plans.check_out(spark, tmp_path, tmp_path, batch, as_of="2025-04-16"), "outcome") == [("lent",)]
+
+
 def test_a_scan_that_is_delivered_again_does_not_lend_its_copy_twice(spark, branch, tmp_path):
     columns = "return_id borrow_id actualreturndate"
     plans.record_returns(spark, branch, tmp_path, feed_of(spark, "loan_returns", columns, (1, 1, AS_OF)))
@@ -95,6 +104,19 @@ def test_stored_revenue_follows_a_bill_from_month_to_month(spark, branch, tmp_pa
     assert tuples(stored, "month", "total_revenue") == [(2, 49)]
 
 
+def test_stored_revenue_keeps_up_with_changes_to_its_source(spark, odd, tmp_path):
+    live, revenue = tmp_path / "live", tmp_path / "revenue"
+    at_first = plans.monthly_revenue_refresh(spark, odd, revenue).drop("changed")
+    plans.record_payments(spark, odd, live)
+    plans.return_by_copy(spark, live, live, odd / "loan_returns.parquet")
+
+    refreshed = plans.monthly_revenue_refresh(spark, live, revenue, feed_of(spark, "loan_returns", "return_id"))
+    recounted = bag(records(reports.monthly_revenue(spark, live)))
+    assert bag(records(refreshed.drop("changed"))) == recounted != bag(records(at_first))
+    stored = SnapshotFolder(spark, revenue).latest.read("monthly_revenue")
+    assert bag(records(stored.select(at_first.columns))) == recounted
+
+
 def test_a_rerun_replaces_the_notices_of_its_day_only(spark, branch, tmp_path):
     plans.member_notices(spark, branch, tmp_path, as_of="2025-03-16")
     plans.member_notices(spark, branch, tmp_path)

@@ -8,7 +8,7 @@ import pytest
 from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
-from lendlake import SnapshotFolder, open_library, streaming
+from lendlake import SnapshotFolder, open_library, plans, streaming
 from lendlake.catalog import JOBS, sql_definitions
 from lendlake.sources.schemas import DESK_EVENTS
 from tests.support.branch import TARDY
@@ -130,6 +130,14 @@ def test_live_circulation_copes_with_a_batch_that_has_no_time_in_it(spark, branc
     assert tuples(streaming.stream_circulation(spark, branch, tmp_path, inbox)) == [(1, "return", False, "invalid")]
 
 
+def test_live_circulation_does_not_repeat_a_reservation_of_a_batch_job(spark, branch, tmp_path, inbox, deliver):
+    event = (1, at("2025-05-01"), "reserve", TARDY, 117, 15)
+    deliver("desk_events", rows_of("event_id ts kind member_id book_id reserve_id", event))
+    plans.add_reservations(spark, branch, tmp_path, inbox)
+    assert tuples(streaming.stream_circulation(spark, tmp_path, tmp_path, inbox), "outcome") == [("queued",)]
+    assert sorted(tuples(open_library(spark, tmp_path).reserves, "id")) == [(1,), (2,), (15,)]
+
+
 def test_a_timely_return_that_arrives_late_withdraws_its_alert(spark, branch, tmp_path, inbox, deliver):
     columns = "event_id ts kind copy_id expectedreturndate"
     checkout, other = (1, at("2025-05-01"), "checkout", 77, at("2025-05-15")), (2, at("2025-05-20"), "", None, None)
