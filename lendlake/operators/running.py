@@ -69,7 +69,11 @@ def with_new_ids(rows: DataFrame, order: Order, key: str, last_id: Column) -> Da
 
 
 def _with_carry(local: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
-    """Merge into the first group of each slice what the same group gathered in earlier slices."""
+    """Merge into the first group of each slice what the same group gathered in earlier slices.
+
+    Only a slice's first group, its head, can have begun earlier, and only its last, its tail, can go on. So two
+    rows per slice are enough: each head folds the tails of its group that come before it.
+    """
     # Structs compare null fields as equal, so null keys form a group like any other.
     group = F.struct(F.lit(0).alias("_all"), *keys)
     ends = (

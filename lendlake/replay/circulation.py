@@ -10,6 +10,7 @@ least the shortest loan period: a log of some weeks needs a handful of passes, w
 """
 
 import logging
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from lendlake.operators.intervals import sweep_spans
 from lendlake.operators.joins import lookup
 from lendlake.replay import walk
 from lendlake.replay.log import LOAN, DeskLog, read_log
-from lendlake.replay.queues import LEG_STEPS, serve_queues
+from lendlake.replay.queues import LEG_STEPS, serve_long_queues, serve_queues
 from lendlake.sources.feeds import Feed, fingerprint, read_feed
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
@@ -48,8 +49,11 @@ def circulation_replay(
     """
     db = open_library(spark, source)
     desk = read_log(db, read_feed(db, DESK_EVENTS, events), loan_days)
-    followed, inquiries = _ways_to_watch_reservers(desk)
+    reservers = stage(_reservers(desk))
+    followed = reservers.where(~F.col("inquire")).select("book_id", "member_id")
+    inquiries = reservers.where("inquire").join(desk.returns, "book_id").select("book_id", "member_id", "at")
     moments = stack([desk.checkouts, stage(inquiries)])
+    serve = serve_queues if _most_steps(reservers) <= leg_steps else partial(serve_long_queues, leg_steps=leg_steps)
 
     guess = _sweep_members(moments, desk.stored_loans)
     assumed = fingerprint(_standing_changes(guess))
@@ -57,7 +61,7 @@ def circulation_replay(
         granted = guess.where(F.isnull("change") & F.isnull("book_id") & (F.col("active") == 0)).select(*LOAN)
         desk_loans = desk.stored_loans.unionByName(granted)
         timeline = _timeline(desk, desk_loans, _standing_per_book(guess, followed))
-        handed_over = serve_queues(timeline, leg_steps).select(*LOAN)
+        handed_over = serve(timeline).select(*LOAN)
         guess = _sweep_members(moments, desk_loans.unionByName(handed_over))
         implied = fingerprint(_standing_changes(guess))
         if implied == assumed:
@@ -67,20 +71,26 @@ def circulation_replay(
     return _described(desk.events, granted.unionByName(handed_over))
 
 
-def _ways_to_watch_reservers(desk: DeskLog) -> tuple[DataFrame, DataFrame]:
-    """Choose for each book and reserver how the book's queue learns whether the member is blocked.
+def _reservers(desk: DeskLog) -> DataFrame:
+    """Each book and reserver, and whether the book's queue must ``inquire`` if the member is blocked.
 
     Usually the queue follows every change of the member's standing. For an institution that reserves many books
     and changes often, that would pair each of its books with each change. Then the queue inquires about the
-    member at each of the book's returns instead. Returns the followed pairs, and the inquiries.
+    member at each of the book's ``returns`` instead. ``loans`` is the most that the member can have.
     """
     chances = stack(part.select("member_id") for part in (desk.stored_loans, desk.checkouts, desk.reservations))
-    busy = chances.groupBy("member_id").agg(F.count("*").alias("loans")).where(F.col("loans") > BUSY_MEMBER_LOANS)
-    pairs = lookup(desk.reservations.select("book_id", "member_id").distinct(), busy, "member_id", how="left")
+    pairs = desk.reservations.groupBy("book_id", "member_id").agg(F.count("*").alias("reservations"))
+    pairs = lookup(pairs, chances.groupBy("member_id").agg(F.count("*").alias("loans")), "member_id")
     pairs = lookup(pairs, desk.returns.groupBy("book_id").agg(F.count("*").alias("returns")), "book_id")
-    pairs = stage(pairs.select("book_id", "member_id", (F.zeroifnull("loans") > F.col("returns")).alias("inquire")))
-    inquiries = pairs.where("inquire").join(desk.returns, "book_id").select("book_id", "member_id", "at")
-    return pairs.where(~F.col("inquire")).drop("inquire"), inquiries
+    return pairs.withColumn("inquire", F.col("loans") > F.greatest("returns", F.lit(BUSY_MEMBER_LOANS)))
+
+
+def _most_steps(reservers: DataFrame) -> int:
+    """A bound on the length of any book's timeline, whatever the guess. A loan changes a standing twice at most."""
+    standings = F.when(F.col("inquire"), F.col("returns")).otherwise(2 * F.col("loans"))
+    steps = F.sum(F.col("reservations") + standings) + F.max("returns")
+    (most,) = reservers.groupBy("book_id").agg(steps.alias("steps")).agg(F.max("steps")).first()
+    return most or 0
 
 
 def _sweep_members(moments: DataFrame, loans: DataFrame) -> DataFrame:

@@ -23,43 +23,43 @@ _RESERVER = ["book_id", "member_id"]
 cloudpickle.register_pickle_by_value(walk)
 
 
-def serve_queues(timeline: DataFrame, leg_steps: int = LEG_STEPS) -> DataFrame:
-    """The returns that serve a queue, each with the ``member_id`` who receives the copy.
+def serve_queues(timeline: DataFrame) -> DataFrame:
+    """The returns that serve a queue, each with the ``member_id`` who receives the copy. The result is staged.
 
     ``timeline`` has ``book_id``, ``at`` and ``action``. A reservation adds ``member_id`` and ``since``, and a
     standing ``member_id``. A return adds whether it ``closes_loan`` of the desk, and the ``overdue_from`` and
-    ``closed_at`` of the loan that it may open.
+    ``closed_at`` of the loan that it may open. The caller must know that each book's steps fit one task.
     """
+    steps = timeline.select(*walk.STEP_COLUMNS).repartition("book_id").sortWithinPartitions("book_id", "at", "action")
+    schema = ", ".join(f"{name} bigint" for name in walk.HANDOVER_COLUMNS)
+    # The walk takes plain integers. No event has position 0, so that can stand for a loan that never closes.
+    handovers = steps.fillna(0).mapInArrow(walk.walk_queues, schema)
+    return stage(handovers.withColumn("closed_at", F.nullifzero("closed_at")))
+
+
+def serve_long_queues(timeline: DataFrame, leg_steps: int = LEG_STEPS) -> DataFrame:
+    """The same for timelines of any length."""
     timeline = stage(timeline)
-    too_long = timeline.groupBy("book_id").count().where(F.col("count") > leg_steps)
+    too_long = stage(timeline.groupBy("book_id").count().where(F.col("count") > leg_steps))
+    in_one_leg = serve_queues(lookup(timeline, too_long, "book_id", how="left_anti"))
     (longest,) = too_long.agg(F.max("count")).first()
     if longest is None:
-        return stage(_walk_leg(timeline))
-    too_long = stage(too_long.select("book_id"))
-    in_one_leg = stage(_walk_leg(lookup(timeline, too_long, "book_id", how="left_anti")))
-    steps = ranked(lookup(timeline, too_long, "book_id"), ["book_id"], ["at", "action", "member_id"], "step")
+        return in_one_leg
+    steps = ranked(restrict(timeline, too_long, "book_id"), ["book_id"], ["at", "action", "member_id"], "step")
     return in_one_leg.unionByName(_walk_in_legs(steps, longest, leg_steps))
 
 
 def _walk_in_legs(steps: DataFrame, longest: int, leg_steps: int) -> DataFrame:
     step = F.col("step")
-    handovers = stage(_walk_leg(steps.where(step <= leg_steps)))
+    handovers = serve_queues(steps.where(step <= leg_steps))
     for walked in range(leg_steps, longest, leg_steps):
         leg = steps.where(step.between(walked + 1, walked + leg_steps))
         standing = stage(_standing(restrict(steps.where(step <= walked), leg, "book_id"), handovers))
         resumed = stack([_restoring_steps(standing, leg, leg_steps), _with_handovers_out(leg, handovers)])
-        handovers = stage(handovers.unionByName(_walk_leg(resumed)))
+        handovers = stage(handovers.unionByName(serve_queues(resumed)))
     return handovers
 
 
-def _walk_leg(steps: DataFrame) -> DataFrame:
-    ordered = steps.select(*walk.STEP_COLUMNS).repartition("book_id").sortWithinPartitions("book_id", "at", "action")
-    schema = ", ".join(f"{name} bigint" for name in walk.HANDOVER_COLUMNS)
-    # The walk takes plain integers. No event has position 0, so that can stand for a loan that never closes.
-    handovers = ordered.fillna(0).mapInArrow(walk.walk_queues, schema)
-    return handovers.withColumn("closed_at", F.nullifzero("closed_at"))
-
-
 def _standing(past: DataFrame, handovers: DataFrame) -> DataFrame:
     """After the ``past`` steps: ``since`` when each member waits, if at all, and whether they are blocked."""
     action, at = F.col("action"), F.col("at")

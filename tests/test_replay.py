@@ -7,7 +7,7 @@ import pytest
 
 from lendlake.defaults import AS_OF
 from lendlake.replay import circulation_replay, walk
-from lendlake.replay.queues import serve_queues
+from lendlake.replay.queues import serve_long_queues, serve_queues
 from tests.support.branch import NEWCOMER, PUNCTUAL, branch_tables
 from tests.support.clerk import Clerk, once_each
 from tests.support.spark import records, tuples
@@ -57,7 +57,8 @@ def test_an_empty_log(spark, branch):
     assert circulation_replay(spark, branch).isEmpty()
 
 
-def test_a_copy_passes_down_its_queue_and_a_loan_from_the_queue_can_block(spark, tmp_path):
+@pytest.mark.parametrize("leg_steps", [4, 1000])
+def test_a_copy_passes_down_its_queue_and_a_loan_from_the_queue_can_block(spark, tmp_path, leg_steps):
     day = [AS_OF + timedelta(days=days) for days in range(40)]
     events = rows_of(
         "event_id ts kind member_id copy_id expectedreturndate",
@@ -68,7 +69,7 @@ def test_a_copy_passes_down_its_queue_and_a_loan_from_the_queue_can_block(spark,
         (5, day[17], "return", None, 20, None),
         (6, day[17], "checkout", NEWCOMER, 20, day[31]),
     )
-    loans = circulation_replay(spark, write_export(tmp_path, branch_tables(desk_events=events)))
+    loans = circulation_replay(spark, write_export(tmp_path, branch_tables(desk_events=events)), leg_steps=leg_steps)
     assert sorted(tuples(loans)) == [
         (1, "reservation", PUNCTUAL, 20, day[1], day[15], day[2]),
         (2, "reservation", NEWCOMER, 20, day[2], day[16], day[17]),
@@ -99,4 +100,4 @@ def test_walking_in_legs_changes_nothing(spark, members):
     timeline = spark.createDataFrame(random_timeline(members), schema)
     in_one_go = bag(records(serve_queues(timeline)))
     assert len(in_one_go) > 20
-    assert bag(records(serve_queues(timeline, leg_steps=70))) == in_one_go
+    assert bag(records(serve_long_queues(timeline, leg_steps=70))) == in_one_go
