@@ -13,7 +13,8 @@ from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.scratch import stage
 
 _SEED = 1
-_MEMBERS_PER_TASK = 100_000
+_MEMBERS_PER_TASK = 20_000
+_MAX_TASKS = 50_000
 
 # Sums of doubles differ in their last digits from run to run; what is learned from them is cut off before that.
 _DIGITS = 8
@@ -32,12 +33,8 @@ def member_segments(
     if members == 0:
         return habits.withColumn("segment", F.lit(1))
     point = _standardised(habits, [F.col("idle_days"), F.col("late_share"), F.log("loans")])
-    distances = F.array(
-        *(
-            sum((coordinate - value) ** 2 for coordinate, value in zip(point, centre, strict=True))
-            for centre in _centres(habits, point, segments, tasks=members // _MEMBERS_PER_TASK + 1)
-        )
-    )
+    centres = _centres(habits, point, segments, tasks=min(members // _MEMBERS_PER_TASK + 1, _MAX_TASKS))
+    distances = F.array(*(_squared_distance(point, centre) for centre in centres))
     return habits.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int"))
 
 
@@ -71,3 +68,7 @@ def _centres(habits: DataFrame, point: list[Column], segments: int, tasks: int)
     points = laid_out.select(array_to_vector(F.array(*point)).alias("features"))
     model = KMeans(k=segments, seed=_SEED, maxIter=100, tol=0.01).fit(points)
     return sorted(centre.round(_DIGITS).tolist() for centre in model.clusterCenters())
+
+
+def _squared_distance(point: list[Column], centre: list[float]) -> Column:
+    return sum((coordinate - value) ** 2 for coordinate, value in zip(point, centre, strict=True))

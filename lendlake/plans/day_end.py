@@ -35,7 +35,7 @@ def daily_close(
     """Add the day's reservations, record its returns, check out its requests and publish one snapshot.
 
     Returns the number of ``items`` per ``stage`` and ``outcome``, which is 'applied' or the reason for turning
-    them down. Run again with the same feeds and target, it applies nothing twice.
+    them down. Run again with the same arguments, it applies nothing twice.
     """
     db = open_library(spark, source)
     feeds = [

@@ -1,6 +1,6 @@
 """The stored tables as bucketed tables of Spark's catalog, for teams that query them all day.
 
-A third of the reports join bills to loans, the two largest tables. Bucketed by the loan's id, they meet without
+Many reports join bills to loans, the two largest tables. Bucketed by the loan's id, they meet without
 a shuffle, and so does every other table when it is joined by its key.
 """
 
