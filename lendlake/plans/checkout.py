@@ -114,7 +114,7 @@ def apply_request_batches(db: Library, requests: DataFrame, as_of: Moment) -> Ap
 
 def _checked(db: Library, requests: DataFrame, as_of: Moment) -> DataFrame:
     """Each new request once, with ``is_blocked`` and ``is_invalid``. The employee may be left out."""
-    rows = with_overdue_loans(db, unapplied(db, LOAN_REQUESTS, requests).distinct(), as_of)
+    rows = with_overdue_loans(db, unapplied(db, LOAN_REQUESTS, requests), as_of)
     rows = flag_known(rows, "member_id", db.members, "member_known")
     rows = flag_known(rows, "copy_id", db.bookcopies, "copy_known")
     rows = flag_known(rows, "employee_id", db.librarians, "employee_known")

@@ -64,5 +64,5 @@ def with_verdicts(db: Library, feed: Schema, report: DataFrame, verdicts: DataFr
 
     A rejected message is not noted, so a later run reconsiders it once its cause is put right.
     """
-    rejects = verdicts.dropna(subset="reason").select(*feed.columns, "reason").distinct()
+    rejects = verdicts.dropna(subset="reason").select(*feed.columns, "reason")
     return Applied(note_applied(db, feed, verdicts.where(F.isnull("reason"))), report, rejects)

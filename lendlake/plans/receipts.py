@@ -30,7 +30,7 @@ def record_payments(spark: SparkSession, source: Source, target: Target = None,
 
 def apply_receipts(db: Library, receipts: DataFrame) -> Applied:
     """Settle each open bill with the first receipt that fits it."""
-    new = unapplied(db, PAYMENT_RECEIPTS, receipts).distinct()
+    new = unapplied(db, PAYMENT_RECEIPTS, receipts)
     bills = db.payments.select(F.col("paymentid").alias("id"), F.struct("totalamount", "status").alias("bill"))
     fault = (
         F.when(F.isnull("bill"), "unknown_bill")

@@ -80,7 +80,7 @@ def remove_served_reservations(
 
 def apply_reservations(db: Library, events: DataFrame) -> Applied:
     """Append each sound reservation event; of several that claim one id, the lowest ``event_id`` gets it."""
-    rows = unapplied(db, DESK_EVENTS, events.where(F.col("kind") == policy.RESERVE)).distinct()
+    rows = unapplied(db, DESK_EVENTS, events.where(F.col("kind") == policy.RESERVE))
     rows = flag_known(rows, "reserve_id", db.reserves, "id_taken")
     rows = flag_known(rows, "book_id", db.books, "book_known")
     rows = flag_known(rows, "member_id", db.members, "member_known")

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import lookup
 from lendlake.sources.library import Library
 from lendlake.sources.schemas import APPLIED_MESSAGES, Schema
 
 
 def unapplied(db: Library, feed: Schema, messages: DataFrame) -> DataFrame:
-    """The messages of a feed that no earlier batch has applied. Feeds deliver some again, days later."""
+    """Each message of a batch once, unless an earlier batch has applied it. Some come again days later."""
     applied = db.table(APPLIED_MESSAGES.name).rows.where(F.col("feed") == feed.name)
-    return lookup(messages, applied.select(F.col("message_id").alias(feed.key)), feed.key, how="left_anti")
+    return messages.distinct().join(applied.select(F.col("message_id").alias(feed.key)), feed.key, "left_anti")
 
 
 def note_applied(db: Library, feed: Schema, messages: DataFrame) -> Library:
     """Remember that these messages are applied. The note is published together with their effect."""
-    ids = messages.select(F.col(feed.key).alias("message_id")).distinct()
-    return db.insert(APPLIED_MESSAGES.name, ids.withColumn("feed", F.lit(feed.name)))
+    notes = messages.select(F.col(feed.key).alias("message_id"), F.lit(feed.name).alias("feed"))
+    return db.insert(APPLIED_MESSAGES.name, notes)

@@ -6,10 +6,11 @@ It returns its main table once it has caught up, or keeps running if an ``interv
 """
 
 from lendlake.streaming.alerts import stream_overdue_alerts
-from lendlake.streaming.boards import stream_availability, stream_desk_workload, stream_reservation_queues
+from lendlake.streaming.boards import stream_availability, stream_reservation_queues
 from lendlake.streaming.circulation import stream_circulation
 from lendlake.streaming.fees import stream_late_fees
 from lendlake.streaming.screening import stream_checkout_screening
+from lendlake.streaming.workload import stream_desk_workload
 
 __all__ = [
     "stream_availability",

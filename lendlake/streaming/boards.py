@@ -1,6 +1,6 @@
-"""Live summaries of the desk feed: which copies are in, how busy the desks are, how long the queues are.
+"""Live summaries of the desk feed: which copies are in, and how long the queues are.
 
-Events count however late they arrive, so none of these streams has a watermark.
+Events count however late they arrive, so neither stream has a watermark.
 """
 
 from functools import partial
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import policy
-from lendlake.functions.clock import start_of_hour
 from lendlake.sources.feeds import Feed, stream_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
@@ -48,32 +47,6 @@ def stream_availability(
     return upsert_stream(flags, open_target(db, target), "availability", ["copy_id"], interval)
 
 
-def stream_desk_workload(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    events: Feed = None,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
-    """Keep each librarian's checkouts, returns and reservations per clock hour. An event counts once.
-
-    This shows when the desks need more staff. Spark's state holds every event id, since a repeat can come at any
-    time.
-    """
-    db = open_library(spark, source)
-    key = ["employee_id", "hour_start"]
-    counts = (
-        stream_feed(db, DESK_EVENTS, events, files_per_batch)
-        .where(F.col("kind").isin(*policy.EVENT_KINDS) & F.col("ts").isNotNull())
-        .select("event_id", "kind", "employee_id", start_of_hour(F.col("ts")).alias("hour_start"))
-        .dropDuplicates(["event_id"])
-        .groupBy(key)
-        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in policy.EVENT_KINDS))
-    )
-    return upsert_stream(counts, open_target(db, target), "workload", key, interval)
-
-
 def stream_reservation_queues(
     spark: SparkSession,
     source: Source,
