@@ -1,6 +1,6 @@
 """What a job looks at when its caller does not say.
 
-No job reads the wall clock, so the same tables always give the same answer. Scheduled runs pass ``as_of``.
+No result depends on the wall clock, so the same tables always give the same answer. Scheduled runs pass ``as_of``.
 """
 
 from datetime import date, datetime

@@ -6,7 +6,8 @@ under the guess, and derives the next guess from the resulting loans.
 
 A decision depends only on earlier ones, so each pass is right up to a later point than the one before, and a
 guess that reproduces itself is the exact answer. A loan blocks nobody before it is due, so a pass gains at
-least the shortest loan period: a log of some weeks needs a handful of passes, whatever its size.
+least the shortest loan period: a log of some weeks needs a handful of passes, whatever its size. Checkouts that
+are past due from the start can add more.
 """
 
 import logging
@@ -94,7 +95,10 @@ def _most_steps(reservers: DataFrame) -> int:
 
 
 def _sweep_members(moments: DataFrame, loans: DataFrame) -> DataFrame:
-    """How many of ``loans`` each member has overdue: at the given moments, and wherever the number changes."""
+    """How many of ``loans`` each member has overdue: at the given moments, and wherever the number changes.
+
+    The rows without a ``change`` are the moments. Of these, inquiries have a ``book_id`` and checkouts have none.
+    """
     overdue_spans = loans.dropna(subset="member_id").withColumnsRenamed({"overdue_from": "start", "closed_at": "end"})
     return sweep_spans(moments, overdue_spans, "member_id", time="at", tiebreak="book_id")
 
