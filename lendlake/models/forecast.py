@@ -1,6 +1,6 @@
 """Weekly loans per category, forecast from a linear trend and a yearly season.
 
-Every category is fitted by least squares on the same weeks, so each forecast is the same weighted sum of the
+Every category is fitted by ridge regression on the same weeks, so each forecast is the same weighted sum of the
 category's weekly counts. The weights depend on the calendar alone, and Spark applies them in one aggregate.
 """
 
@@ -16,11 +16,9 @@ from lendlake.sources.library import Source, open_library
 from lendlake.sources.scratch import stage
 
 _WEEKS_PER_YEAR = 365.25 / 7
-_FITTED_WEEKS = 104
 
-# Weeks of history below which a trend, or a season beside it, would be fitted to noise.
-_WEEKS_FOR_TREND = 26
-_WEEKS_FOR_SEASON = 52
+# Ridge penalties on the level, the trend and the two terms of the season. Half a year of weeks outweighs them.
+_PENALTIES = (0.0, 0.5, 2.0, 2.0)
 
 
 def category_demand_forecast(
@@ -30,8 +28,9 @@ def category_demand_forecast(
     weeks: int = 12,
     as_of: Moment = defaults.AS_OF,
 ) -> DataFrame:
-    """Forecast each category's loans for the ``weeks`` from the day ``start``, using only earlier loans.
+    """Forecast each category's loans for the ``weeks`` from the day ``start``, using all earlier loans and no others.
 
+    One model serves histories of any length: a short one holds its trend and season near zero, and so gives its mean.
     ``actual_loans`` is the true count for the weeks that are over by ``as_of``, and null for the others.
     """
     db = open_library(spark, source)
@@ -39,7 +38,7 @@ def category_demand_forecast(
     week = F.col("week")
     loans = db.borrows.select("copy_id", F.floor(calendar_days(moment(first_day), "borrowdate") / 7).alias("week"))
     counts = stage(
-        loans.where(week.between(-_FITTED_WEEKS, weeks - 1))
+        loans.where(week < weeks)
         .join(catalogue(db, "category_id"), "copy_id")
         .groupBy("category_id", "week")
         .agg(F.count("*").alias("loans"))
@@ -67,18 +66,14 @@ def category_demand_forecast(
 def _weights(spark: SparkSession, first_week: int, weeks: int) -> DataFrame:
     """The ``weight`` of each past ``week`` in each ``forecast_week``, as decimals so that sums are repeatable."""
     past, ahead = np.arange(first_week, 0), np.arange(weeks)
-    weights = _regressors(ahead, len(past)) @ np.linalg.pinv(_regressors(past, len(past)))
+    known = _regressors(past)
+    weights = _regressors(ahead) @ np.linalg.solve(known.T @ known + np.diag(_PENALTIES), known.T)
     table = pa.table(
         {"forecast_week": np.repeat(ahead, len(past)), "week": np.tile(past, weeks), "weight": weights.ravel()}
     )
     return spark.createDataFrame(table).withColumn("weight", F.col("weight").cast("decimal(12,10)"))
 
 
-def _regressors(weeks: np.ndarray, history_weeks: int) -> np.ndarray:
+def _regressors(weeks: np.ndarray) -> np.ndarray:
     years = weeks / _WEEKS_PER_YEAR
-    columns = [np.ones_like(years)]
-    if history_weeks >= _WEEKS_FOR_TREND:
-        columns.append(years)
-    if history_weeks >= _WEEKS_FOR_SEASON:
-        columns += [np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)]
-    return np.column_stack(columns)
+    return np.column_stack([np.ones_like(years), years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)])
