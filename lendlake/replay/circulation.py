@@ -5,9 +5,10 @@ So the replay guesses that, starting from the stored loans alone, decides all ch
 under the guess, and derives the next guess from the resulting loans.
 
 A decision depends only on earlier ones, so each pass is right up to a later point than the one before, and a
-guess that reproduces itself is the exact answer. A loan blocks nobody before it is due, so a pass gains at
-least the shortest loan period: a log of some weeks needs a handful of passes, whatever its size. Checkouts that
-are past due from the start can add more.
+guess that reproduces itself is the exact answer. A loan blocks nobody before it is due, and each member's few
+short loans are settled among themselves within a pass. So a pass gains a week at least, or the loan period of a
+handover if that is less, whatever the size of the log. After the first, a pass looks only at the members whose
+standing has just changed and at the books that they touch.
 """
 
 import logging
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 from lendlake import policy
 from lendlake.operators.grouping import stack
 from lendlake.operators.intervals import sweep_spans
-from lendlake.operators.joins import lookup
+from lendlake.operators.joins import lookup, restrict
 from lendlake.replay import walk
 from lendlake.replay.log import LOAN, DeskLog, read_log
-from lendlake.replay.queues import LEG_STEPS, serve_long_queues, serve_queues
-from lendlake.sources.feeds import Feed, fingerprint, read_feed
+from lendlake.replay.queues import LEG_STEPS, serve_long_queues, serve_queues, walked
+from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
 from lendlake.sources.scratch import stage
@@ -57,19 +58,58 @@ def circulation_replay(
     serve = serve_queues if _most_steps(reservers) <= leg_steps else partial(serve_long_queues, leg_steps=leg_steps)
 
     guess = _sweep_members(moments, desk.stored_loans)
-    assumed = fingerprint(_standing_changes(guess))
+    members = books = handovers = None
     for passes in count(1):
-        granted = guess.where(F.isnull("change") & F.isnull("book_id") & (F.col("active") == 0)).select(*LOAN)
-        desk_loans = desk.stored_loans.unionByName(granted)
-        timeline = _timeline(desk, desk_loans, _standing_per_book(guess, followed))
-        handed_over = serve(timeline).select(*LOAN)
-        guess = _sweep_members(moments, desk_loans.unionByName(handed_over))
-        implied = fingerprint(_standing_changes(guess))
-        if implied == assumed:
+        granted = guess.where(F.isnull("change") & F.isnull("book_id") & (F.col("active") == 0))
+        served = serve(_timeline(desk, stack([desk.stored_loans, granted]), guess, followed, books))
+        if handovers is None:
+            handovers = served
+        else:
+            members = stage(stack([members, _members_apart(restrict(handovers, books, "book_id"), served)]).distinct())
+            handovers = _replaced(handovers, books, served)
+
+        loans = stack(part.select(*LOAN) for part in (desk.stored_loans, granted.where("not is_short"), handovers))
+        loans = _only(loans, members)
+        swept = _sweep_members(_only(moments, members), loans.unionByName(_short_loans(desk, members, loans)))
+        changed = stage(_members_apart(_standing_changes(_only(guess, members)), _standing_changes(swept)))
+        if changed.isEmpty():
             log.info("the replay settled after %d passes", passes)
-            break
-        assumed = implied
-    return _described(desk.events, granted.unionByName(handed_over))
+            return _described(desk.events, granted.select(*LOAN).unionByName(handovers.select(*LOAN)))
+        guess = swept if members is None else _replaced(guess, members, swept)
+        members, books = changed, stage(_books_touched(desk, changed))
+
+
+def _only(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows of some members or books, or all of them in the first pass."""
+    return rows if keys is None else lookup(rows, keys, *keys.columns, how="left_semi")
+
+
+def _replaced(rows: DataFrame, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
+    return lookup(rows, keys, *keys.columns, how="left_anti").unionByName(new_rows)
+
+
+def _members_apart(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The members of the rows that only one of two sets has."""
+    sides = before.unionByName(after).groupBy(*before.columns).count()
+    return sides.where(F.col("count") == 1).select("member_id").distinct()
+
+
+def _books_touched(desk: DeskLog, members: DataFrame) -> DataFrame:
+    """The books that these members wait for, or of which a return would close one of their checkouts."""
+    endings = _only(desk.checkouts, members).select(F.col("closed_at").alias("at"))
+    touched = stack([_only(desk.reservations, members), restrict(desk.returns, endings, "at")])
+    return touched.select("book_id").distinct()
+
+
+def _short_loans(desk: DeskLog, members: DataFrame | None, other_loans: DataFrame) -> DataFrame:
+    """The short checkouts that fall overdue and are granted, given the members' ``other_loans`` and one another."""
+    falls_overdue = F.isnull("closed_at") | (F.col("overdue_from") < F.col("closed_at"))
+    short = _only(desk.checkouts, members).where(F.col("is_short") & falls_overdue).select(*LOAN)
+    if short.isEmpty():
+        return short.limit(0)
+    swept = _sweep_members(short.withColumn("book_id", F.lit(0)), restrict(other_loans, short, "member_id"))
+    unblocked = swept.where(F.isnull("change") & (F.col("active") == 0)).select(*walk.CHECKOUT_COLUMNS)
+    return walked(unblocked, walk.walk_checkouts, walk.CHECKOUT_COLUMNS)
 
 
 def _reservers(desk: DeskLog) -> DataFrame:
@@ -113,16 +153,19 @@ def _standing_changes(swept: DataFrame) -> DataFrame:
     return swept.where((change != 0) & ((active == 0) | (active == change))).select("member_id", "at", _standing())
 
 
-def _standing_per_book(swept: DataFrame, followed: DataFrame) -> DataFrame:
-    answers = swept.dropna(subset="book_id").select("book_id", "member_id", "at", _standing())
-    return followed.join(_standing_changes(swept), "member_id").unionByName(answers)
-
-
-def _timeline(desk: DeskLog, loans: DataFrame, standing: DataFrame) -> DataFrame:
-    """Everything that bears on each book's queue, given the ``loans`` that do not come from a queue."""
-    closing = loans.select(F.col("closed_at").alias("at"), F.lit(1).alias("closes_loan")).distinct()
-    returns = desk.returns.join(closing, "at", "left").withColumn("action", F.lit(walk.RETURN))
-    return stack([desk.reservations.withColumn("action", F.lit(walk.RESERVE)), standing, returns])
+def _timeline(
+    desk: DeskLog, loans: DataFrame, swept: DataFrame, followed: DataFrame, books: DataFrame | None
+) -> DataFrame:
+    """Everything that bears on the queues of the ``books``, given the ``loans`` that do not come from a queue."""
+    answers = _only(swept.dropna(subset="book_id"), books).select("book_id", "member_id", "at", _standing())
+    followed, returns, changes = _only(followed, books), _only(desk.returns, books), _standing_changes(swept)
+    closing = loans.select(F.col("closed_at").alias("at"), F.lit(1).alias("closes_loan"))
+    if books is not None:
+        followed, returns = stage(followed), stage(returns)
+        changes, closing = restrict(changes, followed, "member_id"), restrict(closing, returns, "at")
+    reservations = _only(desk.reservations, books).withColumn("action", F.lit(walk.RESERVE))
+    returns = returns.join(closing.distinct(), "at", "left").withColumn("action", F.lit(walk.RETURN))
+    return stack([reservations, followed.join(changes, "member_id"), answers, returns])
 
 
 def _described(events: DataFrame, loans: DataFrame) -> DataFrame:

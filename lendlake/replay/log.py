@@ -26,6 +26,9 @@ from lendlake.sources.scratch import stage
 
 LOAN = ("member_id", "at", "overdue_from", "closed_at")
 
+# A checkout that is due sooner than this is short: a rare slip, which can block its member almost at once.
+SHORT_LOAN_DAYS = 7
+
 _UNDATED = -(2**63)
 
 
@@ -49,13 +52,14 @@ def read_log(db: Library, feed: DataFrame, loan_days: int) -> DeskLog:
     loans = lookup(loans, due_positions, "expectedreturndate", how="left").withColumn(
         "overdue_from", F.when(F.col("due_at").isNotNull(), F.greatest("at", "due_at") + 1)
     )
-    loans = loans.select("id", "kind", "book_id", "copy_id", "member_id", "at", "overdue_from")
+    is_short = (F.col("expectedreturndate") < add_days(F.col("ts"), SHORT_LOAN_DAYS)).eqNullSafe(True).alias("is_short")
+    loans = loans.select("id", "kind", "book_id", "copy_id", "member_id", "at", "overdue_from", is_short)
     loans = with_next_mark(loans, events.where(is_return), "copy_id", "at", tiebreak="id", name="closed_at")
 
     reservations = _reservations(db, events.where(is_reserve))
     parts = [
         loans.where(F.col("at") == 0).select(*LOAN),
-        loans.where(F.col("kind") == policy.CHECKOUT).select(*LOAN),
+        loans.where(F.col("kind") == policy.CHECKOUT).select(*LOAN, "is_short"),
         restrict(loans.where(is_return), reservations, "book_id").select("book_id", *LOAN).drop("member_id"),
         restrict(reservations, events.where(is_return), "book_id"),
     ]

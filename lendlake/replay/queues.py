@@ -1,10 +1,12 @@
 """Serve the queues of all books along their timelines, with a bound on what any task holds for one book.
 
 Books are independent and run in parallel. Within a book each handover depends on the one before, so a
-timeline that is too long for one task is walked in legs. Spark works out where the queue stands after a leg,
-and the next one receives only the part of it that it could possibly touch.
+timeline that is too long for one task is walked in legs. Spark carries the queue's standing from leg to leg,
+and each receives only the part of it that it could possibly touch.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +32,15 @@ def serve_queues(timeline: DataFrame) -> DataFrame:
     standing ``member_id``. A return adds whether it ``closes_loan`` of the desk, and the ``overdue_from`` and
     ``closed_at`` of the loan that it may open. The caller must know that each book's steps fit one task.
     """
-    steps = timeline.select(*walk.STEP_COLUMNS).repartition("book_id").sortWithinPartitions("book_id", "at", "action")
-    schema = ", ".join(f"{name} bigint" for name in walk.HANDOVER_COLUMNS)
-    # The walk takes plain integers. No event has position 0, so that can stand for a loan that never closes.
-    handovers = steps.fillna(0).mapInArrow(walk.walk_queues, schema)
-    return stage(handovers.withColumn("closed_at", F.nullifzero("closed_at")))
+    return walked(timeline.select(*walk.STEP_COLUMNS), walk.walk_queues, walk.HANDOVER_COLUMNS)
+
+
+def walked(steps: DataFrame, walker: Callable, columns: Sequence[str]) -> DataFrame:
+    """Stream the steps of each value of the first column, in order of the next two, through ``walker``."""
+    ordered = steps.repartition(steps.columns[0]).sortWithinPartitions(*steps.columns[:3])
+    # A walk takes plain integers. No event has position 0, so that can stand for a loan that never closes.
+    loans = ordered.fillna(0).mapInArrow(walker, ", ".join(f"{name} bigint" for name in columns))
+    return stage(loans.withColumn("closed_at", F.nullifzero("closed_at")))
 
 
 def serve_long_queues(timeline: DataFrame, leg_steps: int = LEG_STEPS) -> DataFrame:
@@ -50,14 +56,18 @@ def serve_long_queues(timeline: DataFrame, leg_steps: int = LEG_STEPS) -> DataFr
 
 
 def _walk_in_legs(steps: DataFrame, longest: int, leg_steps: int) -> DataFrame:
-    step = F.col("step")
-    handovers = serve_queues(steps.where(step <= leg_steps))
-    for walked in range(leg_steps, longest, leg_steps):
-        leg = steps.where(step.between(walked + 1, walked + leg_steps))
-        standing = stage(_standing(restrict(steps.where(step <= walked), leg, "book_id"), handovers))
-        resumed = stack([_restoring_steps(standing, leg, leg_steps), _with_handovers_out(leg, handovers)])
-        handovers = stage(handovers.unionByName(serve_queues(resumed)))
-    return handovers
+    """Each leg sees its own steps, the standing that the last one left, and the handovers that are still out."""
+    leg = steps.where(F.col("step") <= leg_steps)
+    served, past, out = [serve_queues(leg)], leg, None
+    for done in range(leg_steps, longest, leg_steps):
+        out = served[-1] if out is None else out.unionByName(served[-1])
+        passed = leg.select(F.col("at").alias("closed_at"))
+        out = stage(out.dropna(subset="closed_at").join(passed, "closed_at", "left_anti"))
+        leg = steps.where(F.col("step").between(done + 1, done + leg_steps))
+        standing = stage(_standing(restrict(past, leg, "book_id"), served[-1]))
+        served.append(serve_queues(stack([_restoring_steps(standing, leg, leg_steps), _with_handovers_out(leg, out)])))
+        past = stack([_as_steps(standing), leg])
+    return stack(served)
 
 
 def _standing(past: DataFrame, handovers: DataFrame) -> DataFrame:
@@ -80,16 +90,16 @@ def _restoring_steps(standing: DataFrame, leg: DataFrame, leg_steps: int) -> Dat
 
     A step takes at most one member out of the running, so a leg cannot reach beyond ``leg_steps`` places.
     """
-    is_waiting, is_blocked = F.col("since").isNotNull(), F.col("is_blocked")
-    queues = ranked(standing.where(is_waiting & ~is_blocked), ["book_id"], ["since", "member_id"], "place")
-    front = queues.where(F.col("place") <= leg_steps).drop("place")
-    named = restrict(standing, leg, *_RESERVER)
-    return stack(
-        [
-            front.unionByName(named.where(is_waiting)).withColumn("action", F.lit(walk.RESERVE)),
-            named.where(is_blocked).withColumn("action", F.lit(walk.BLOCK)),
-        ]
-    ).withColumn("at", F.lit(-1))
+    eligible = standing.where(F.col("since").isNotNull() & ~F.col("is_blocked"))
+    front = ranked(eligible, ["book_id"], ["since", "member_id"], "place").where(F.col("place") <= leg_steps)
+    return _as_steps(front.drop("place").unionByName(restrict(standing, leg, *_RESERVER)))
+
+
+def _as_steps(standing: DataFrame) -> DataFrame:
+    """Steps from before the log that lead to this standing."""
+    waits = standing.dropna(subset="since").withColumn("action", F.lit(walk.RESERVE))
+    blocks = standing.where("is_blocked").withColumn("action", F.lit(walk.BLOCK))
+    return waits.unionByName(blocks).withColumn("at", F.lit(-1))
 
 
 def _with_handovers_out(leg: DataFrame, handovers: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The one step of the replay that no Spark operator expresses: walking along a book's queue.
+"""The steps of the replay that no Spark operator expresses: walking along a book's queue or a member's short loans.
 
 This module is shipped to the executors by value, so it imports nothing from the package.
 """
 
 import heapq
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -15,19 +16,40 @@ RESERVE, BLOCK, UNBLOCK, RETURN = range(4)
 
 STEP_COLUMNS = ("book_id", "at", "action", "member_id", "since", "closes_loan", "overdue_from", "closed_at")
 HANDOVER_COLUMNS = ("book_id", "at", "member_id", "overdue_from", "closed_at")
+CHECKOUT_COLUMNS = ("member_id", "at", "overdue_from", "closed_at")
 
 _BATCH_ROWS = 10_000
 
 
 def walk_queues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn steps, sorted by book, position and action, into the handovers that they lead to."""
+    return _per_key(_walk, batches, HANDOVER_COLUMNS)
+
+
+def walk_checkouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of checkouts sorted by member and position, keep those that no earlier one that was kept blocks."""
+    return _per_key(_grant, batches, CHECKOUT_COLUMNS)
+
+
+def _per_key(walk: Callable, batches: Iterable[pa.RecordBatch], names: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     steps = chain.from_iterable(
         zip(*(column.to_numpy().tolist() for column in batch.columns), strict=True) for batch in batches
     )
-    handovers = chain.from_iterable(_walk(steps_of_book) for _, steps_of_book in groupby(steps, itemgetter(0)))
-    while rows := list(islice(handovers, _BATCH_ROWS)):
-        columns = [pa.array(values, pa.int64()) for values in zip(*rows, strict=True)]
-        yield pa.record_batch(columns, names=HANDOVER_COLUMNS)
+    results = chain.from_iterable(walk(own_steps) for _, own_steps in groupby(steps, itemgetter(0)))
+    while rows := list(islice(results, _BATCH_ROWS)):
+        yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*rows, strict=True)], names=names)
+
+
+def _grant(checkouts: Iterable[tuple]) -> Iterator[tuple]:
+    not_yet_overdue: list[tuple[int, float]] = []
+    blocked_until = 0
+    for checkout in checkouts:
+        _, at, overdue_from, closed_at = checkout
+        while not_yet_overdue and not_yet_overdue[0][0] <= at:
+            blocked_until = max(blocked_until, heapq.heappop(not_yet_overdue)[1])
+        if blocked_until <= at:
+            heapq.heappush(not_yet_overdue, (overdue_from, closed_at or math.inf))
+            yield checkout
 
 
 def _walk(steps: Iterable[tuple]) -> Iterator[tuple]:

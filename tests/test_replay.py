@@ -78,6 +78,19 @@ def test_a_copy_passes_down_its_queue_and_a_loan_from_the_queue_can_block(spark,
     ]
 
 
+def test_a_long_chain_of_past_due_checkouts_settles_in_a_few_passes(spark, tmp_path, caplog):
+    # Each checkout is overdue at once, and comes back only after the member has tried the next.
+    moves = [(kind, 1000 + copy - lag) for copy in range(200) for kind, lag in (("checkout", 0), ("return", 1))]
+    events = [(at, AS_OF + timedelta(minutes=at), *move, NEWCOMER, AS_OF) for at, move in enumerate(moves, 1)]
+    tables = branch_tables(desk_events=rows_of("event_id ts kind copy_id member_id expectedreturndate", *events))
+    tables["bookcopies"] += rows_of("id book_id", *((1000 + copy, 117) for copy in range(200)))
+    export = write_export(tmp_path, tables)
+    with caplog.at_level("INFO", "lendlake.replay"):
+        loans = records(circulation_replay(spark, export))
+    assert len(loans) == 100 and bag(loans) == bag(replay_singly(read_export(export)))
+    assert "settled after 2 passes" in caplog.text
+
+
 def random_timeline(members):
     dice = random.Random(members)
     stored = [(book, member) for book in (1, 2) for member in range(members)]
