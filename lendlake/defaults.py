@@ -1,10 +1,13 @@
 """What a job looks at when its caller does not say.
 
-No result depends on the wall clock, so the same tables always give the same answer. Scheduled runs pass ``as_of``.
+Reports and trial runs go by a fixed clock, so the same tables always give the same answer. A job that publishes to a
+target never does, since that time would end up in real loans. Scheduled runs pass ``as_of``.
 """
 
 from datetime import date, datetime
 
+from lendlake.functions.clock import Moment
+
 AS_OF = datetime(2025, 4, 15, 12, 0)
 
 # Subjects of the standing reports.
@@ -22,3 +25,16 @@ CATEGORY_NAME = "Comedy"
 # The models learn from what happened before these days.
 HISTORY_END = date(2025, 1, 1)
 FORECAST_START = date(2025, 2, 17)
+
+# Settled loans that came back before this day are archived.
+ARCHIVE_CUTOFF = date(2025, 1, 1)
+
+
+def present() -> datetime:
+    """The local time now."""
+    return datetime.now()
+
+
+def clock(as_of: Moment | None, target: object) -> Moment:
+    """The time that a job goes by: ``as_of``, or else the present if it has a ``target`` and the fixed one if not."""
+    return as_of or (AS_OF if target is None else present())

@@ -46,6 +46,38 @@ def flag_known(rows: DataFrame, key: str, parent: DataFrame, flag: str) -> DataF
     return lookup(rows, ids, key, how="left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_references(batch: DataFrame, **references: tuple[str, DataFrame]) -> DataFrame:
+    """``flag_known`` for each flag, given as a foreign key and its parent, on a ``batch`` whose size Spark knows.
+
+    A left join cannot broadcast the batch, and would shuffle whole parents for a handful of rows. So each parent is
+    first cut down to the rows that the batch names, for which a small batch is broadcast.
+    """
+    rows = batch
+    for flag, (key, parent) in references.items():
+        rows = flag_known(rows, key, named_by(parent, batch, key), flag)
+    return rows
+
+
+def in_range_of(rows: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+    """The ``rows`` that could agree with a row of ``batch``, judging by its least and greatest value in each column.
+
+    The bounds reach Parquet as literals, so the files of a long history are skipped by their statistics.
+    """
+    bounds = (
+        F.struct(F.min(name).cast("string"), F.max(name).cast("string"), F.max(F.isnull(name))) for name in columns
+    )
+    for name, (least, greatest, has_null) in zip(columns, batch.agg(*bounds).first(), strict=True):
+        is_between = F.col(name).between(*(F.lit(end).cast(rows.schema[name].dataType) for end in (least, greatest)))
+        rows = rows.where(is_between | F.isnull(name) if has_null else is_between)
+    return rows
+
+
+def unseen(batch: DataFrame, history: DataFrame, *key: str) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` is not in ``history``, of which only the batch's range is read."""
+    repeats = restrict(in_range_of(history.select(*key), batch, *key), batch, *key)
+    return batch.join(repeats, list(key), "left_anti")
+
+
 def named_by(parent: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """The rows of ``parent`` that some child names in ``key``. Repeats collapse before the shuffle."""
     return parent.join(_named_ids(children, key), "id", "left_semi")

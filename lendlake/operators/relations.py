@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.money import total
-from lendlake.operators.joins import follow, lookup
+from lendlake.operators.joins import follow, lookup, named_by, restrict
 from lendlake.sources.library import Library
+from lendlake.sources.scratch import stage
 
 
 def with_loan(db: Library, bills: DataFrame, *columns: Column | str) -> DataFrame:
@@ -54,3 +55,20 @@ def bills_per_member(db: Library, wanted: Column) -> DataFrame:
 def of_existing_members(db: Library, rows: DataFrame) -> DataFrame:
     """The rows whose ``member_id`` names a member. Safe to follow with an aggregate per member."""
     return lookup(rows, db.members.select(F.col("id").alias("member_id")), "member_id", how="left_semi")
+
+
+def around_members(db: Library, batch: DataFrame) -> Library:
+    """A view for reading, with only the members that a staged ``batch`` names and their loans.
+
+    Spark broadcasts the keys of a small batch, so joins on the view shuffle no more than the batch touches.
+    """
+    members, loans = named_by(db.members, batch, "member_id"), restrict(db.borrows, batch, "member_id")
+    return db.overwrite("members", members).overwrite("borrows", loans)
+
+
+def around_loans(db: Library, loans: DataFrame) -> Library:
+    """Such a view with only the copies, books and bills of some staged ``loans``."""
+    copies = stage(named_by(db.bookcopies.select("id", "book_id"), loans, "copy_id"))
+    books = named_by(db.books, copies, "book_id")
+    bills = restrict(db.payments, loans.select(F.col("id").alias("borrowingid")), "borrowingid")
+    return db.overwrite("bookcopies", copies).overwrite("books", books).overwrite("payments", bills)

@@ -1,7 +1,9 @@
 """Batch jobs that apply the lending rules to the stored tables and publish the result."""
 
+from lendlake.plans.archive import archive_settled_loans
 from lendlake.plans.checkout import check_out, check_out_all_or_nothing, screen_loans
 from lendlake.plans.day_end import daily_close, member_notices
+from lendlake.plans.facts import publish_loan_facts
 from lendlake.plans.receipts import record_payments
 from lendlake.plans.report_run import run_all_reports
 from lendlake.plans.reservations import add_reservations, fulfil_reservations, remove_served_reservations
@@ -13,6 +15,7 @@ from lendlake.plans.upkeep import bill_late_returns, mark_copies_in, mark_copies
 
 __all__ = [
     "add_reservations",
+    "archive_settled_loans",
     "bill_late_returns",
     "check_out",
     "check_out_all_or_nothing",
@@ -23,6 +26,7 @@ __all__ = [
     "mark_copies_out",
     "member_notices",
     "monthly_revenue_refresh",
+    "publish_loan_facts",
     "record_payments",
     "record_returns",
     "record_returns_all_or_nothing",

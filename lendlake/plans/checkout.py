@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lendlake import defaults, policy
 from lendlake.functions.clock import Moment
 from lendlake.operators.grouping import stack
-from lendlake.operators.joins import flag_known, lookup
+from lendlake.operators.joins import flag_known, flag_references, lookup
+from lendlake.operators.relations import around_members
 from lendlake.plans.publishing import Applied, change_name, publish_once, with_verdicts
 from lendlake.rules.deliveries import unapplied
 from lendlake.rules.lending import draw_up_loans, store_loans
@@ -41,7 +42,7 @@ def check_out(
     source: Source,
     target: Target = None,
     requests: Feed = None,
-    as_of: Moment = defaults.AS_OF,
+    as_of: Moment | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Store loan requests, turning away overdue members and unknown ids.
@@ -50,6 +51,7 @@ def check_out(
     request with its outcome: 'lent', 'blocked' or 'invalid'. With ``strict``, a blocked request raises
     ``OverdueMemberError`` instead and nothing is published.
     """
+    as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_REQUESTS, requests)
     change = change_name("check out", batch, as_of=as_of)
@@ -57,13 +59,14 @@ def check_out(
 
 
 def check_out_all_or_nothing(
-    spark: SparkSession, source: Source, target: Target = None, requests: Feed = None, as_of: Moment = defaults.AS_OF
+    spark: SparkSession, source: Source, target: Target = None, requests: Feed = None, as_of: Moment | None = None
 ) -> DataFrame:
     """Store loan requests per ``batch_id``, where one blocked or invalid request fails its whole batch.
 
     Returns one row per batch with its counts and its outcome: 'stored', 'blocked' or 'invalid'. Every request of
     a failed batch is published as a reject, the sound ones with the reason 'batch_failed'.
     """
+    as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_REQUESTS, requests)
     change = change_name("check out by batch", batch, as_of=as_of)
@@ -114,10 +117,10 @@ def apply_request_batches(db: Library, requests: DataFrame, as_of: Moment) -> Ap
 
 def _checked(db: Library, requests: DataFrame, as_of: Moment) -> DataFrame:
     """Each new request once, with ``is_blocked`` and ``is_invalid``. The employee may be left out."""
-    rows = with_overdue_loans(db, unapplied(db, LOAN_REQUESTS, requests), as_of)
-    rows = flag_known(rows, "member_id", db.members, "member_known")
-    rows = flag_known(rows, "copy_id", db.bookcopies, "copy_known")
+    new = stage(unapplied(db, LOAN_REQUESTS, requests))
+    rows = flag_references(new, member_known=("member_id", db.members), copy_known=("copy_id", db.bookcopies))
     rows = flag_known(rows, "employee_id", db.librarians, "employee_known")
+    rows = with_overdue_loans(around_members(db, new), rows, as_of)
     employee_fits = F.col("employee_known") | F.col("employee_id").isNull()
     return stage(
         rows.select(

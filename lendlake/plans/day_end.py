@@ -30,13 +30,14 @@ def daily_close(
     events: Feed = None,
     returns: Feed = None,
     requests: Feed = None,
-    as_of: Moment = defaults.AS_OF,
+    as_of: Moment | None = None,
 ) -> DataFrame:
     """Add the day's reservations, record its returns, check out its requests and publish one snapshot.
 
     Returns the number of ``items`` per ``stage`` and ``outcome``, which is 'applied' or the reason for turning
     them down. Run again with the same arguments, it applies nothing twice.
     """
+    as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     feeds = [
         read_feed(db, DESK_EVENTS, events),
@@ -83,7 +84,7 @@ def member_notices(
     spark: SparkSession,
     source: Source,
     target: Target = None,
-    as_of: Moment = defaults.AS_OF,
+    as_of: Moment | None = None,
     days: int = policy.REMINDER_DAYS,
     fine_per_day: Decimal = policy.FINE_PER_DAY,
 ) -> DataFrame:
@@ -91,6 +92,7 @@ def member_notices(
 
     The notices are published in ``<target>/<day of as_of>``, where a rerun takes the place of the last one.
     """
+    as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     due, overdue = is_due_within(as_of, days), is_overdue(as_of)
     loans = (

@@ -12,7 +12,8 @@ from lendlake.functions.clock import Moment, to_datetime
 from lendlake.rules.deliveries import note_applied
 from lendlake.sources.feeds import fingerprint
 from lendlake.sources.library import Library
-from lendlake.sources.schemas import Schema
+from lendlake.sources.location import signature
+from lendlake.sources.schemas import TABLES, Schema
 from lendlake.sources.scratch import scratch_scope
 from lendlake.sources.snapshots import Snapshot
 from lendlake.sources.targets import Target, open_target, require_up_to_date, tables_to_publish
@@ -53,10 +54,12 @@ def change_name(action: str, *batches: DataFrame, as_of: Moment | None = None) -
 
 
 def origin(db: Library) -> str:
-    """Identify the state of the tables, to name a change that takes no feed."""
+    """Identify the state of the tables, to name a change that takes no feed. An export goes by its files."""
     if db.folder is None or db.edited:
         return f"unsaved tables {uuid4().hex}"
-    return db.folder.path if db.version is None else f"version {db.version} of {db.folder.path}"
+    if db.version is None:
+        return f"{db.folder.path} with files {signature(db.folder / f'{name}.parquet' for name in TABLES)}"
+    return f"{db.folder.path} at version {db.version}"
 
 
 def with_verdicts(db: Library, feed: Schema, report: DataFrame, verdicts: DataFrame) -> Applied:

@@ -18,13 +18,14 @@ STANDING_REPORTS = {name: getattr(reports, name) for name in reports.__all__ if
 
 
 def run_all_reports(
-    spark: SparkSession, source: Source, target: Target = None, as_of: Moment = defaults.AS_OF
+    spark: SparkSession, source: Source, target: Target = None, as_of: Moment | None = None
 ) -> DataFrame:
     """Write every standing report to a folder of its own, and return their row and column counts.
 
     All reports see the same tables and the same ``as_of``, and appear in ``target`` at the same moment. A run that
     is stopped publishes nothing, and one that is repeated finds its reports there and writes nothing.
     """
+    as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     snapshots = open_target(db, target)
     change = f"reports on {origin(db)} as of {to_datetime(as_of)}"

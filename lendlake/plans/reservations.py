@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake import defaults, policy
 from lendlake.functions.clock import Moment
 from lendlake.operators.grouping import stack
-from lendlake.operators.joins import flag_known
+from lendlake.operators.joins import flag_known, flag_references
 from lendlake.plans.publishing import Applied, change_name, publish_once, with_verdicts
 from lendlake.rules.deliveries import unapplied
 from lendlake.rules.queues import as_reservations, draw_up_handovers, drop_served, match_reservers, with_first_claim
@@ -62,28 +62,31 @@ def fulfil_reservations(
 
 
 def remove_served_reservations(
-    spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment = defaults.AS_OF
+    spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment | None = None
 ) -> DataFrame:
     """Delete the reservations that a batch of returns serves, and return those that still wait.
 
     A served member loses all their reservations on the book, not only the oldest.
     """
+    as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_RETURNS, returns)
 
     def apply() -> Applied:
         return Applied(drop_served(db, stage(_handovers(db, batch, as_of))))
 
-    snapshot = publish_once(db, target, change_name("remove served reservations", batch), apply)
+    snapshot = publish_once(db, target, change_name("remove served reservations", batch, as_of=as_of), apply)
     return snapshot.read("reserves").select(*_RESERVATION)
 
 
 def apply_reservations(db: Library, events: DataFrame) -> Applied:
     """Append each sound reservation event; of several that claim one id, the lowest ``event_id`` gets it."""
-    rows = unapplied(db, DESK_EVENTS, events.where(F.col("kind") == policy.RESERVE))
-    rows = flag_known(rows, "reserve_id", db.reserves, "id_taken")
-    rows = flag_known(rows, "book_id", db.books, "book_known")
-    rows = flag_known(rows, "member_id", db.members, "member_known")
+    rows = flag_references(
+        stage(unapplied(db, DESK_EVENTS, events.where(F.col("kind") == policy.RESERVE))),
+        id_taken=("reserve_id", db.reserves),
+        book_known=("book_id", db.books),
+        member_known=("member_id", db.members),
+    )
     fault = (
         F.when(F.isnull("reserve_id"), "no_id")
         .when(F.col("id_taken"), "id_taken")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake import defaults, policy
 from lendlake.functions.clock import Moment
-from lendlake.operators.joins import flag_known, lookup
+from lendlake.operators.joins import flag_known, flag_references, lookup
 from lendlake.plans.publishing import Applied, change_name, publish_once, with_verdicts
 from lendlake.rules.deliveries import unapplied
 from lendlake.rules.queues import match_reservers
@@ -25,7 +25,7 @@ def record_returns(
     source: Source,
     target: Target = None,
     returns: Feed = None,
-    as_of: Moment = defaults.AS_OF,
+    as_of: Moment | None = None,
     only_open: bool = False,
 ) -> DataFrame:
     """Set return dates, free the copies, lend them on to waiting members and bill the late returns.
@@ -33,9 +33,10 @@ def record_returns(
     Members who are overdue are passed over and keep their places. A loan that is closed already takes the new
     date, unless ``only_open``. Returns one row per returned loan, with its bill and who gets its copy next.
     """
+    as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_RETURNS, returns)
-    change = change_name("record returns", batch, as_of=as_of)
+    change = change_name("record returns of open loans" if only_open else "record returns", batch, as_of=as_of)
     return publish_once(db, target, change, partial(apply_returns, db, batch, as_of, only_open)).read("report")
 
 
@@ -44,7 +45,7 @@ def record_returns_all_or_nothing(
     source: Source,
     target: Target = None,
     returns: Feed = None,
-    as_of: Moment = defaults.AS_OF,
+    as_of: Moment | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Record returns without passing anybody over in a queue, or not at all.
@@ -52,6 +53,7 @@ def record_returns_all_or_nothing(
     Returns the conflicts: copies that would go to a member who is still overdue. They are also published in
     ``<target>/conflicts``. If there is any, no table changes, and ``strict`` raises ``OverdueMemberError``.
     """
+    as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_RETURNS, returns)
     folder = open_target(db, target, may_advance_source=True).folder.path
@@ -90,7 +92,7 @@ def _report(db: Library, closed: DataFrame, settlement: Settlement) -> DataFrame
     next_members = settlement.new_loans.select("copy_id", F.col("member_id").alias("next_member_id"))
     flag = F.when(F.col("next_member_id").isNotNull(), policy.OUT).when(F.col("copy_known"), policy.ON_SHELF)
     return (
-        flag_known(loans, "copy_id", db.bookcopies, "copy_known")
+        flag_references(loans, copy_known=("copy_id", db.bookcopies))
         .join(next_members, "copy_id", "left")
         .join(bills, "borrow_id", "left")
         .select(

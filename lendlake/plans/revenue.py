@@ -1,7 +1,7 @@
 """A stored table of monthly revenue, kept current by rebooking the loans that changed instead of recounting.
 
 Beside the figures, the target notes what they were computed from: the files of ``borrows`` and ``payments``, and
-the return dates that were laid over them.
+the return dates of all batches so far that are laid over them, each with the source's own date that it overrides.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +36,10 @@ def monthly_revenue_refresh(
 ) -> DataFrame:
     """Bring the stored monthly revenue up to date with a batch of returns, and mark the months that changed.
 
-    Afterwards the table equals the revenue report on ``source`` with the returns recorded. The first run builds it
-    in full. Later ones rebook only the loans that the batch names or that the source may have changed since.
+    Afterwards the table equals the revenue report on ``source`` with the returns of this and all earlier batches
+    recorded. A loan takes its earliest scan, until the source itself gives it another date. The first run builds
+    the table in full, and so does one whose export has been replaced. Others rebook only the loans that the batch
+    names or that the source may have changed since.
     """
     db = open_library(spark, source)
     batch = read_feed(db, LOAN_RETURNS, returns)
@@ -52,18 +54,29 @@ def monthly_revenue_refresh(
 
 
 def _initial_tables(db: Library) -> Tables:
-    no_dates = Table.empty(db.spark, "id bigint, scanned timestamp_ntz")
+    no_dates = Table.empty(db.spark, "id bigint, scanned timestamp_ntz, overridden timestamp_ntz")
     revenue = _added_up(_ledger(db, db.borrows, no_dates.rows, sign=1))
     return {**{name: db.table(name) for name in _INPUTS}, "return_dates": no_dates, REVENUE_TABLE: revenue}
 
 
 def _refreshed_tables(current: Snapshot, db: Library, returns: DataFrame) -> Tables:
-    old, old_dates, before = Library.from_snapshot(current), current.read("return_dates"), current.table(REVENUE_TABLE)
-    dates = scanned_dates(returns).toDF("id", "scanned")
-    in_doubt = stage(stack([dates, old_dates, *_loans_in_other_files(old, db)]).select("id").distinct())
-    taken_back = _ledger(old, old.borrows.join(in_doubt, "id", "left_semi"), old_dates, sign=-1)
-    rebooked = _ledger(db, db.borrows.join(in_doubt, "id", "left_semi"), dates, sign=1)
-    months = stage(_added_up(stack([before.rows, taken_back, rebooked])))
+    old_dates, before = current.table("return_dates"), current.table(REVENUE_TABLE)
+    scans = scanned_dates(returns).toDF("id", "scanned")
+    if all(map(current.is_intact, _INPUTS)):
+        old = Library.from_snapshot(current)
+        in_doubt = stage(stack([scans, *_loans_in_other_files(old, db)]).select("id").distinct())
+        loans, old_loans, in_force = (
+            rows.join(in_doubt, "id", "left_semi") for rows in (db.borrows, old.borrows, old_dates.rows)
+        )
+        revised = stage(_standing_dates(loans, in_force, scans))
+        dates = old_dates.delete(in_doubt).insert(revised)
+        ledger = stack([before.rows, _ledger(old, old_loans, in_force, sign=-1), _ledger(db, loans, revised, sign=1)])
+    else:
+        dates = stage(_standing_dates(db.borrows, old_dates.rows, scans))
+        # Every stored month gets an entry of no bills, so that one which has lost them all is noticed.
+        stored_months = before.rows.select(*_MONTH, F.lit(0).alias("payment_count"))
+        ledger = stack([stored_months, _ledger(db, db.borrows, dates, sign=1)])
+    months = stage(_added_up(ledger))
 
     affected = join_on_keys(months, before.rows, "left_anti")
     is_in_use = F.col("payment_count") > 0
@@ -78,6 +91,14 @@ def _refreshed_tables(current: Snapshot, db: Library, returns: DataFrame) -> Tab
     }
 
 
+def _standing_dates(loans: DataFrame, old_dates: DataFrame, scans: DataFrame) -> DataFrame:
+    """The earliest scan of each of these loans. An old one lapses once the source has changed the loan's date."""
+    own = F.col("actualreturndate")
+    dates = stack([old_dates, scans.withColumn("is_new", F.lit(True))]).join(loans.select("id", own), "id")
+    standing = dates.where(F.col("is_new") | own.eqNullSafe(F.col("overridden")))
+    return standing.groupBy("id").agg(F.min("scanned").alias("scanned"), F.min(own).alias("overridden"))
+
+
 def _loans_in_other_files(old: Library, new: Library) -> list[DataFrame]:
     """The ids of the loans whose row, or one of whose bills, lies in a file that only one state has."""
     return [

@@ -26,12 +26,13 @@ from lendlake.sources.targets import Target
 
 
 def return_by_copy(
-    spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment = defaults.AS_OF
+    spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment | None = None
 ) -> DataFrame:
     """Record the slips that name only a copy, and show each copy's availability before and after.
 
     Every loan of such a copy is returned at ``as_of``; the copy is then lent on, and late loans are billed.
     """
+    as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["copy_id"], blank=["borrow_id", "member_id"])
     change = change_name("return by copy", slips, as_of=as_of)
@@ -39,13 +40,14 @@ def return_by_copy(
 
 
 def return_by_book(
-    spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment = defaults.AS_OF
+    spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment | None = None
 ) -> DataFrame:
     """Recall every copy of the books that slips name, and lend one to the head of each book's queue.
 
     Returns one row per recalled book: 'returned', 'lent_on', or 'refused' if the head of its queue would still
     be overdue, in which case nothing about that book changes.
     """
+    as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["book_id"], blank=["borrow_id", "copy_id"])
     change = change_name("return by book", slips, as_of=as_of)
@@ -53,12 +55,13 @@ def return_by_book(
 
 
 def return_by_member_and_copy(
-    spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment = defaults.AS_OF
+    spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment | None = None
 ) -> DataFrame:
     """Record the slips with a member, a copy and a written date, and list those loans' old and new bills.
 
     The date must read YYYY-MM-DD or YYYY-MM-DD HH:MM:SS. A slip with any other, or with no such loan, is a reject.
     """
+    as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["member_id", "copy_id"], blank=["borrow_id"])
     change = change_name("return by member and copy", slips, as_of=as_of)

@@ -7,7 +7,7 @@ from lendlake.operators.grouping import stack
 from lendlake.plans.publishing import origin
 from lendlake.rules.lending import open_loans_apart
 from lendlake.sources.library import Source, open_library
-from lendlake.sources.schemas import APPLIED_MESSAGES, TABLES, TEXT, Schema
+from lendlake.sources.schemas import TABLES, TEXT, Schema
 from lendlake.sources.targets import Target, open_target, require_up_to_date
 
 
@@ -26,14 +26,18 @@ def save_tables(spark: SparkSession, source: Source, target: Target = None) -> D
     """Publish a copy of the stored tables that depends on no other folder, and measure it as read back.
 
     All nine tables must be there. Each is written afresh, so the source and its old snapshots can be retired.
+    The archives and the records of applied messages go along, so batch jobs and the live circulation can carry on in
+    the copy. A source that has changed is saved again as the next version, unless the copy has been changed too.
     """
     db = open_library(spark, source)
     snapshots = open_target(db, target)
     change = f"save {origin(db)}"
     copy = snapshots.find(change)
     if copy is None:
-        require_up_to_date(db, snapshots)
-        tables = {name: db.table(name).rows for name in (*TABLES, APPLIED_MESSAGES.name)}
+        is_plain_copy = db.folder and snapshots.latest and snapshots.latest.change.startswith(f"save {db.folder.path} ")
+        if not is_plain_copy:
+            require_up_to_date(db, snapshots)
+        tables = {name: db.table(name).rows for name in TABLES | db.tables()}
         copy = snapshots.publish(tables | {"borrows": open_loans_apart(db.borrows)}, change)
     return stack(_table_profile(copy.read(name), name) for name in TABLES)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake import policy
 from lendlake.plans.publishing import Applied, change_name, origin, publish_once
 from lendlake.rules.availability import flag_copies
-from lendlake.rules.billing import draw_up_bills
+from lendlake.rules.billing import draw_up_bills, unbilled_charges
 from lendlake.rules.lending import open_loans_apart, with_serials
 from lendlake.rules.returns import scanned_dates
 from lendlake.sources.feeds import Feed, read_feed
@@ -45,7 +45,7 @@ def stamp_serials(spark: SparkSession, source: Source, target: Target = None) ->
     db = open_library(spark, source)
 
     def apply() -> Applied:
-        return Applied(db.overwrite("borrows", open_loans_apart(with_serials(db, db.borrows))))
+        return Applied(db.overwrite("borrows", open_loans_apart(with_serials(db.borrows, db.bookcopies))))
 
     snapshot = publish_once(db, target, f"stamp serials in {origin(db)}", apply)
     return snapshot.read("borrows").select(*TABLES["borrows"].columns)
@@ -61,8 +61,8 @@ def bill_late_returns(
     db = open_library(spark, source)
 
     def apply() -> Applied:
-        bills = draw_up_bills(db, db.borrows, fine_per_day)
+        bills = draw_up_bills(db, unbilled_charges(db, db.borrows, fine_per_day=fine_per_day))
         return Applied(db.insert("payments", bills), report=bills)
 
-    bills = publish_once(db, target, f"bill late returns in {origin(db)}", apply).read("report")
+    bills = publish_once(db, target, f"bill late returns at {fine_per_day:.2f} in {origin(db)}", apply).read("report")
     return bills.select("borrowingid", *(name for name in TABLES["payments"].columns if name != "borrowingid"))

@@ -34,7 +34,6 @@ def unbilled_charges(
     )
 
 
-def draw_up_bills(db: Library, loans: DataFrame, fine_per_day: Decimal = policy.FINE_PER_DAY) -> DataFrame:
-    """The rows that ``payments`` lacks for these loans, numbered in order of their loans."""
-    charges = unbilled_charges(db, loans, fine_per_day=fine_per_day)
-    return with_new_ids(charges, ["borrowingid"], "paymentid", db.table("payments").last_id("paymentid"))
+def draw_up_bills(db: Library, charges: DataFrame) -> DataFrame:
+    """Unbilled ``charges`` as rows for ``payments``, numbered in order of their loans."""
+    return with_new_ids(charges, ["borrowingid"], "paymentid", db.last_id("payments"))

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.joins import unseen
 from lendlake.sources.library import Library
 from lendlake.sources.schemas import APPLIED_MESSAGES, Schema
 
 
 def unapplied(db: Library, feed: Schema, messages: DataFrame) -> DataFrame:
     """Each message of a batch once, unless an earlier batch has applied it. Some come again days later."""
-    applied = db.table(APPLIED_MESSAGES.name).rows.where(F.col("feed") == feed.name)
-    return messages.distinct().join(applied.select(F.col("message_id").alias(feed.key)), feed.key, "left_anti")
+    notes = db.table(APPLIED_MESSAGES.name)
+    if notes.is_written and not notes.paths:
+        return messages.distinct()
+    applied = notes.rows.where(F.col("feed") == feed.name).select(F.col("message_id").alias(feed.key))
+    return unseen(messages.distinct(), applied, feed.key)
 
 
 def note_applied(db: Library, feed: Schema, messages: DataFrame) -> Library:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
-from lendlake.operators.joins import follow
+from lendlake.operators.joins import follow, named_by
 from lendlake.operators.running import with_new_ids
 from lendlake.rules.availability import flag_copies
 from lendlake.sources.conform import quoted
@@ -13,13 +13,13 @@ from lendlake.sources.schemas import TEXT, TIME
 
 
 def draw_up_loans(db: Library, requests: DataFrame, order: str) -> DataFrame:
-    """Turn granted requests into rows for ``borrows``, numbered by their unique column ``order``.
+    """Turn granted, staged requests into rows for ``borrows``, numbered by their unique column ``order``.
 
     A request gives member, copy, employee and both dates. A serial number or return date on it is ignored.
     """
     blank = {"actualreturndate": F.lit(None).cast(TIME), "serialnumber": F.lit(None).cast(TEXT)}
-    loans = with_serials(db, requests.withColumns(blank))
-    return with_new_ids(loans, [order], "id", db.table("borrows").last_id("id"))
+    loans = with_serials(requests.withColumns(blank), named_by(db.bookcopies, requests, "copy_id"))
+    return with_new_ids(loans, [order], "id", db.last_id("borrows"))
 
 
 def store_loans(db: Library, loans: DataFrame) -> Library:
@@ -27,10 +27,10 @@ def store_loans(db: Library, loans: DataFrame) -> Library:
     return flag_copies(db.insert("borrows", loans), lent=loans)
 
 
-def with_serials(db: Library, loans: DataFrame) -> DataFrame:
+def with_serials(loans: DataFrame, copies: DataFrame) -> DataFrame:
     """Give each loan its copy's serial number, even a null one. A loan of an unknown copy keeps its own."""
     serial = F.when(F.isnull("_copy"), F.col("serialnumber")).otherwise(F.col("_copy.serialnumber"))
-    matched = follow(loans, "copy_id", db.bookcopies, F.struct("serialnumber").alias("_copy"), how="left")
+    matched = follow(loans, "copy_id", copies, F.struct("serialnumber").alias("_copy"), how="left")
     return matched.withColumn("serialnumber", serial).select(*map(quoted, loans.columns))
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from lendlake import policy
 from lendlake.functions.clock import Moment, add_days, moment
 from lendlake.operators.joins import lookup, restrict
-from lendlake.operators.relations import of_existing_members, with_copy
+from lendlake.operators.relations import around_members, of_existing_members, with_copy
 from lendlake.operators.running import Order, ranked
 from lendlake.rules.lending import draw_up_loans
 from lendlake.rules.screening import overdue_members
 from lendlake.sources.concurrency import side_by_side
 from lendlake.sources.library import Library
+from lendlake.sources.scratch import stage
 
 # A queue is served by date, undated reservations first, and then by reservation id.
 QUEUE_ORDER = ("reservationdate", "reserve_id")
@@ -25,17 +26,8 @@ def waiting_members(db: Library, books: DataFrame | None = None) -> DataFrame:
     ``reserve_id`` and ``reservationdate`` are those of the member's first reservation of the book, and
     ``reservations`` counts all of them.
     """
-    reserves = db.reserves.select("book_id", "member_id", "reservationdate", F.col("id").alias("reserve_id"))
-    if books is not None:
-        reserves = restrict(reserves, books, "book_id")
-    entries = (
-        reserves.where(F.col("book_id").isNotNull())
-        .groupBy("book_id", "member_id")
-        .agg(F.min(F.struct(*QUEUE_ORDER)).alias("first"), F.count("*").alias("reservations"))
-    )
-    return of_existing_members(db, entries).select(
-        "book_id", "member_id", "first.reserve_id", "first.reservationdate", "reservations"
-    )
+    entries = _queue_entries(db, books)
+    return of_existing_members(db, entries).select(*entries.columns)
 
 
 def with_queue_position(waiting: DataFrame) -> DataFrame:
@@ -58,10 +50,12 @@ def pair_with_queues(db: Library, copies: DataFrame, order: Order, skip_overdue_
 
     Members who are overdue at ``skip_overdue_at`` are passed over and keep their places.
     """
-    copies = copies.where(F.col("book_id").isNotNull())
-    waiting = waiting_members(db, copies).drop("reservations")
+    copies = stage(copies.where(F.col("book_id").isNotNull()))
+    entries = stage(_queue_entries(db, copies).drop("reservations"))
+    nearby = around_members(db, entries)
+    waiting = of_existing_members(nearby, entries)
     if skip_overdue_at is not None:
-        waiting = lookup(waiting, overdue_members(db, skip_overdue_at), "member_id", how="left_anti")
+        waiting = lookup(waiting, overdue_members(nearby, skip_overdue_at), "member_id", how="left_anti")
     rankings = [partial(ranked, copies, ["book_id"], order, "queue_position"), partial(with_queue_position, waiting)]
     supply, demand = side_by_side(db.spark, rankings)
     return supply.join(demand, ["book_id", "queue_position"])
@@ -78,7 +72,7 @@ def draw_up_handovers(
 ) -> DataFrame:
     """The new loans of these handovers, each from ``as_of`` for ``loan_days``."""
     period = {"borrowdate": moment(as_of), "expectedreturndate": add_days(moment(as_of), loan_days)}
-    return draw_up_loans(db, handovers.withColumns(period), order="copy_id")
+    return draw_up_loans(db, stage(handovers).withColumns(period), order="copy_id")
 
 
 def drop_served(db: Library, handovers: DataFrame) -> Library:
@@ -96,3 +90,15 @@ def with_first_claim(events: DataFrame) -> DataFrame:
 def as_reservations(events: DataFrame) -> DataFrame:
     """Reservation events as rows for ``reserves``."""
     return events.select(F.col("reserve_id").alias("id"), "book_id", "member_id", F.col("ts").alias("reservationdate"))
+
+
+def _queue_entries(db: Library, books: DataFrame | None) -> DataFrame:
+    reserves = db.reserves.select("book_id", "member_id", "reservationdate", F.col("id").alias("reserve_id"))
+    if books is not None:
+        reserves = restrict(reserves, books, "book_id")
+    return (
+        reserves.where(F.col("book_id").isNotNull())
+        .groupBy("book_id", "member_id")
+        .agg(F.min(F.struct(*QUEUE_ORDER)).alias("first"), F.count("*").alias("reservations"))
+        .select("book_id", "member_id", "first.reserve_id", "first.reservationdate", "reservations")
+    )

@@ -1,16 +1,16 @@
 """What follows when loans come back: copies are freed or lent on, and late returns are billed."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.clock import Moment
-from lendlake.functions.loans import is_open
+from lendlake.functions.loans import came_back_late, is_open
 from lendlake.operators.joins import lookup
+from lendlake.operators.relations import around_loans
 from lendlake.rules.availability import flag_copies
-from lendlake.rules.billing import draw_up_bills
+from lendlake.rules.billing import draw_up_bills, unbilled_charges
 from lendlake.rules.queues import draw_up_handovers, drop_served, match_reservers
 from lendlake.sources.concurrency import side_by_side
 from lendlake.sources.library import Library
@@ -40,7 +40,9 @@ def close_loans(db: Library, dates: DataFrame, only_open: bool = False) -> DataF
     """
     loans = db.borrows.where(is_open()) if only_open else db.borrows
     key = [name for name in dates.columns if name != "actualreturndate"]
-    return stage(lookup(loans.withColumnRenamed("actualreturndate", "previous_return"), dates, *key))
+    loans = loans.withColumnRenamed("actualreturndate", "previous_return")
+    # A loan's own id cannot be a hot key, but its copy or member can.
+    return stage(loans.join(dates, key) if key == ["id"] else lookup(loans, dates, *key))
 
 
 def settle_returns(db: Library, closed: DataFrame, as_of: Moment, handovers: DataFrame | None = None) -> Settlement:
@@ -55,6 +57,9 @@ def settle_returns(db: Library, closed: DataFrame, as_of: Moment, handovers: Dat
         chosen = match_reservers(db, closed, skip_overdue_at=as_of) if handovers is None else handovers
         return draw_up_handovers(db, chosen, as_of)
 
-    new_loans, new_bills = side_by_side(db.spark, [lend_on, partial(draw_up_bills, db, closed)])
+    def bill() -> DataFrame:
+        return draw_up_bills(db, unbilled_charges(around_loans(db, closed.where(came_back_late())), closed))
+
+    new_loans, new_bills = side_by_side(db.spark, [lend_on, bill])
     settled = drop_served(db, new_loans).insert("borrows", new_loans).insert("payments", new_bills)
     return Settlement(flag_copies(settled, returned=closed, lent=new_loans), new_loans, new_bills)

@@ -4,14 +4,19 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lendlake.sources.conform import SchemaError, conform
 from lendlake.sources.library import Library
 from lendlake.sources.location import Location, escape_glob, read_as_found
-from lendlake.sources.schemas import Schema
+from lendlake.sources.schemas import TEXT, TIME, Schema
 
 Feed = DataFrame | str | os.PathLike | None
 
+# What a stream reads from a column that a file lacks, by type. Spark would give nulls, which look like data.
+_ABSENT = {TIME: "TIMESTAMP_NTZ '0001-01-01 00:00:00.000001'", TEXT: "'<no such column>'"}
+_ABSENT_NUMBER = "-9999999999999937"
+
 
 def read_feed(db: Library, schema: Schema, feed: Feed = None) -> DataFrame:
     """The rows of a feed as delivered, repeats included.
@@ -23,18 +28,21 @@ def read_feed(db: Library, schema: Schema, feed: Feed = None) -> DataFrame:
 
 
 def stream_feed(db: Library, schema: Schema, feed: Feed = None, files_per_batch: int | None = None) -> DataFrame:
-    """A feed as a stream: of the Parquet files that arrive in a folder, of one file, or any streaming DataFrame."""
+    """A feed as a stream: of the Parquet files that arrive in a folder, of one file, or any streaming DataFrame.
+
+    A file that lacks a declared column fails its micro-batch, with the names of both, before anything is published.
+    """
     if isinstance(feed, DataFrame):
         return read_feed(db, schema, feed)
     location = _locate(db, schema, feed)
-    reader = db.spark.readStream.schema(schema.ddl)
+    reader = db.spark.readStream.schema(_marking_absent_columns(schema))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if location.is_folder():
-        return reader.parquet(escape_glob(location.path))
+        return _complete(reader.parquet(escape_glob(location.path)), schema)
     # A file stream takes a folder or a pattern, so one file is given as a pattern that only it matches.
     folder, _, name = escape_glob(location.path).rpartition("/")
-    return reader.parquet(f"{folder}/{{{name}}}")
+    return _complete(reader.parquet(f"{folder}/{{{name}}}"), schema)
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -45,6 +53,22 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{count} rows ({int(checksum or 0) % 2**64:016x})"
 
 
+def _absent(kind: str) -> str:
+    return f"CAST({_ABSENT.get(kind, _ABSENT_NUMBER)} AS {kind})"
+
+
+def _marking_absent_columns(schema: Schema) -> StructType:
+    """The declared columns, each with the default value that Spark fills in where a file does not have it."""
+    fields = zip(StructType.fromDDL(schema.ddl), map(_absent, schema.columns.values()), strict=True)
+    return StructType([StructField(old.name, old.dataType, True, {"EXISTS_DEFAULT": mark}) for old, mark in fields])
+
+
+def _complete(rows: DataFrame, schema: Schema) -> DataFrame:
+    lacking = F.coalesce(*(F.when(F.col(name) == F.expr(_absent(kind)), name) for name, kind in schema.columns.items()))
+    complaint = F.format_string(f"column {schema.name}.%s is missing from %s", lacking, "_metadata.file_path")
+    return rows.where(F.when(lacking.isNull(), True).otherwise(F.raise_error(complaint))).select(*schema.columns)
+
+
 def _locate(db: Library, schema: Schema, feed: str | os.PathLike | None) -> Location:
     if feed is None and db.folder is None:
         raise SchemaError(f"feed {schema.name} must be given, because the tables come from no folder")

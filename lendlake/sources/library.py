@@ -5,16 +5,17 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendlake.sources.concurrency import side_by_side
 from lendlake.sources.conform import SchemaError, conform
 from lendlake.sources.location import Location, plain_path, read_as_found
-from lendlake.sources.schemas import APPLIED_MESSAGES, TABLES
+from lendlake.sources.schemas import ARCHIVES, SIDE_TABLES, TABLES
 from lendlake.sources.snapshots import Snapshot, SnapshotFolder
 from lendlake.sources.table import Table
 
-_SCHEMAS = TABLES | {APPLIED_MESSAGES.name: APPLIED_MESSAGES}
+_SCHEMAS = TABLES | SIDE_TABLES
 
 
 def _rows_of(name: str) -> property:
@@ -67,8 +68,8 @@ class Library:
         """One table with its pending edits."""
         if table := self._find(name):
             return table
-        if name == APPLIED_MESSAGES.name:
-            return Table.empty(self.spark, APPLIED_MESSAGES.ddl)
+        if name in SIDE_TABLES:
+            return Table.empty(self.spark, SIDE_TABLES[name].ddl)
         raise SchemaError(f"table {name} is missing from {self.folder.path}")
 
     def tables(self) -> dict[str, Table]:
@@ -85,30 +86,37 @@ class Library:
         """Whether the tables were opened from this very snapshot."""
         return self.version == snapshot.version and self.folder.is_same(snapshot.folder)
 
+    def last_id(self, name: str) -> Column:
+        """The highest id that a table has given out, or 0. Archived rows keep theirs."""
+        key = TABLES[name].key
+        archive = self._find(ARCHIVES[name].name) if name in ARCHIVES else None
+        return F.greatest(self.table(name).last_id(key), archive.last_id(key) if archive else F.lit(0))
+
     def insert(self, name: str, rows: DataFrame) -> "Library":
         """Append the declared columns of ``rows`` to a table."""
-        return self._with(name, self.table(name).insert(rows.select(*_SCHEMAS[name].columns)))
+        return self.with_table(name, self.table(name).insert(rows.select(*_SCHEMAS[name].columns)))
 
     def update(self, name: str, rows: DataFrame) -> "Library":
         """Replace rows of a table with new images of them, matched by key. Columns that it lacks are ignored."""
         table = self.table(name)
         helpers = set(rows.columns) - set(table.stored.columns)
-        return self._with(name, table.upsert(rows.drop(*helpers), _SCHEMAS[name].key))
+        return self.with_table(name, table.upsert(rows.drop(*helpers), _SCHEMAS[name].key))
 
     def delete(self, name: str, keys: DataFrame) -> "Library":
         """Remove the rows of a table that agree with a row of ``keys`` in all its columns."""
-        return self._with(name, self.table(name).delete(keys))
+        return self.with_table(name, self.table(name).delete(keys))
 
     def overwrite(self, name: str, rows: DataFrame) -> "Library":
         """Put ``rows`` in the place of a whole table."""
-        return self._with(name, Table(rows))
+        return self.with_table(name, Table(rows))
+
+    def with_table(self, name: str, table: Table) -> "Library":
+        """Put an edited table in the place of the one of that name."""
+        return replace(self, edited={**self.edited, name: table})
 
     def _find(self, name: str) -> Table | None:
         return self.edited.get(name) or self.open_table(name)
 
-    def _with(self, name: str, table: Table) -> "Library":
-        return replace(self, edited={**self.edited, name: table})
-
 
 Source = Library | str | os.PathLike
 

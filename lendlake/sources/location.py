@@ -2,7 +2,8 @@
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
@@ -46,6 +47,17 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_states(self) -> Iterator[tuple[str, int, int]]:
+        """The path, length and modification time of each data file here or below; none if there is nothing here."""
+        if not self.exists():
+            return
+        files = self._files.listFiles(self._path, True) if self.is_folder() else None
+        statuses = [self._files.getFileStatus(self._path)] if files is None else _drained(files)
+        for status in statuses:
+            path = status.getPath().toString()
+            if not re.search("/[._]", path.removeprefix(self.path)):
+                yield path, status.getLen(), status.getModificationTime()
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)
@@ -83,6 +95,12 @@ class NewFolder(Location):
         self._files.deleteOnExit(self._path)
 
 
+def signature(locations: Iterable[Location]) -> str:
+    """A digest that changes when a file at or below any of the ``locations`` is added, removed or replaced."""
+    states = sorted(state for location in locations for state in location.file_states())
+    return sha256(repr(states).encode()).hexdigest()[:16]
+
+
 def escape_glob(path: str) -> str:
     """Keep Spark's readers from taking brackets, braces or stars in a path for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -115,5 +133,10 @@ def read_as_found(location: Location, expected: str) -> DataFrame:
     return read_parquet(location.spark, [location.path])
 
 
+def _drained(listing) -> Iterator:
+    while listing.hasNext():
+        yield listing.next()
+
+
 def _resolved(path: str) -> str:
     return os.path.realpath(path.removeprefix("file:")) if path.startswith("file:") else path

@@ -165,3 +165,10 @@ DESK_EVENTS = Schema(
 )
 
 PAYMENT_RECEIPTS = Schema("payment_receipts", {"receipt_id": ID, "paymentid": ID, "amount": MONEY})
+
+EVENT_OUTCOMES = Schema("outcomes", {"event_id": ID, "kind": TEXT, "is_valid": "boolean", "outcome": TEXT})
+REJECTED_EVENTS = Schema("rejected_events", {**DESK_EVENTS.columns, "reason": TEXT})
+ARCHIVES = {name: Schema(f"archived_{name}", TABLES[name].columns) for name in ("borrows", "payments")}
+
+# What jobs keep beside the stored tables. Each is empty until first written, and goes along into every copy.
+SIDE_TABLES = {side.name: side for side in (APPLIED_MESSAGES, EVENT_OUTCOMES, REJECTED_EVENTS, *ARCHIVES.values())}

@@ -6,7 +6,8 @@ add one small file that lists them::
     data/<version>-<attempt>/<table>.parquet/    written once and never changed
     _manifests/<version>.json                    the files of each table, and the changes applied so far
 
-A job that stops before its manifest exists has published nothing. One job writes to a folder at a time.
+A job that stops before its manifest exists has published nothing. One job writes to a folder at a time. Files
+outside the folder are listed with a signature, so that a table is refused once its export has been replaced.
 """
 
 import json
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.sources.concurrency import side_by_side
-from lendlake.sources.location import Location, NewFolder, read_parquet
+from lendlake.sources.location import Location, NewFolder, read_parquet, signature
 from lendlake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ Tables = Mapping[str, Table | DataFrame | None]
 
 
 class ConflictError(RuntimeError):
-    """Publishing would discard a change that another job made."""
+    """Publishing would discard a change that another job made, or files that a snapshot relies on have changed."""
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,19 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def is_intact(self, name: str) -> bool:
+        """Whether the files that a table has outside this folder are still as they were when it was published."""
+        entry = self.tables[name]
+        return entry["signature"] == signature(Location(self.folder.spark, path) for path in entry["outside"])
+
     def table(self, name: str) -> Table:
         """A table of the snapshot, ready to be edited and published again."""
         entry = self.tables[name]
+        if not self.is_intact(name):
+            raise ConflictError(
+                f"{name} in version {self.version} of {self.folder.path} relies on files that have changed since, "
+                f"at or beside {entry['outside'][0]}"
+            )
         paths = (*entry["outside"], *(f"{self.folder.path}/{path}" for path in entry["own"]))
         return Table(read_parquet(self.folder.spark, paths, StructType.fromJson(entry["schema"])), paths)
 
@@ -118,10 +129,12 @@ class SnapshotFolder:
         table = content if isinstance(content, Table) else Table(content)
         paths = table.write_changes(destination)
         inside = f"{self.folder.path}/"
+        outside = [path for path in paths if not path.startswith(inside)]
         return {
             "schema": table.rows.schema.jsonValue(),
             "own": [path.removeprefix(inside) for path in paths if path.startswith(inside)],
-            "outside": [path for path in paths if not path.startswith(inside)],
+            "outside": outside,
+            "signature": signature(Location(self.spark, path) for path in outside),
         }
 
     def _manifest(self, version: int) -> Location:

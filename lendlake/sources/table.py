@@ -1,18 +1,14 @@
 """A Parquet table together with the edits that are not written yet."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.sources.location import escape_glob, plain_path, read_parquet
-
-# Every append leaves files behind. Once this many are small, they are merged into files of the full size.
-MAX_SMALL_FILES = 32
-SMALL_FILE_BYTES = 16 << 20
-FULL_FILE_BYTES = 128 << 20
+from lendlake.operators.joins import in_range_of
+from lendlake.sources.location import plain_path, read_parquet
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,6 +24,7 @@ class Table:
     paths: tuple[str, ...] | None = None
     removed: DataFrame | None = None
     added: DataFrame | None = None
+    _stored_maxima: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def empty(cls, spark: SparkSession, schema: StructType | str) -> "Table":
@@ -56,7 +53,10 @@ class Table:
 
     def last_id(self, key: str) -> Column:
         """The highest id so far, or 0. Removed rows count, which spares a join and keeps their ids unused."""
-        return _union(self.stored, self.added).select(F.greatest(F.max(key), F.lit(0))).scalar()
+        if key not in self._stored_maxima:
+            (self._stored_maxima[key],) = self.stored.select(F.greatest(F.max(key), F.lit(0))).first()
+        stored = F.lit(self._stored_maxima[key]).cast("bigint")
+        return stored if self.added is None else F.greatest(stored, self.added.select(F.max(key)).scalar())
 
     def insert(self, rows: DataFrame) -> "Table":
         """Append rows. Columns that they lack are null."""
@@ -81,13 +81,8 @@ class Table:
             return list(self.paths)
         spark, schema, files = self.stored.sparkSession, self.stored.schema, self.files()
         touched = self._touched(files)
-        rows = read_parquet(spark, touched, schema)
-        if small := _files_to_merge(spark, files - touched):
-            merged = read_parquet(spark, small, schema).coalesce(sum(small.values()) // FULL_FILE_BYTES + 1)
-            rows = rows.unionByName(merged)
-        self._edited(rows).write.parquet(destination)
-        kept = sorted(files - touched - small.keys()) if touched or small else self.paths
-        return [*kept, destination]
+        self._edited(read_parquet(spark, touched, schema)).write.parquet(destination)
+        return [*(sorted(files - touched) if touched else self.paths), destination]
 
     def _edited(self, stored: DataFrame) -> DataFrame:
         return _union(_without(stored, self.removed), self.added)
@@ -99,9 +94,9 @@ class Table:
         if len(files) <= 1:
             return files
         keys = self.stored.select(*self.removed.columns, F.col("_metadata.file_path").alias("_file"))
-        found = join_on_keys(keys, self.removed, "left_semi").select("_file").distinct()
+        found = join_on_keys(in_range_of(keys, self.removed, *self.removed.columns), self.removed, "left_semi")
         # At most one row per file of the table, and Spark holds that list already.
-        return {plain_path(uri) for (uri,) in found.collect()}
+        return {plain_path(uri) for (uri,) in found.select("_file").distinct().collect()}
 
 
 def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -110,15 +105,6 @@ def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same_key, how)
 
 
-def _files_to_merge(spark: SparkSession, files: set[str]) -> dict[str, int]:
-    """The small ones of ``files`` with their sizes, if there are enough of them to bother."""
-    if len(files) < MAX_SMALL_FILES:
-        return {}
-    listing = spark.read.format("binaryFile").load([escape_glob(path) for path in files])
-    sizes = dict(listing.where(F.col("length") < SMALL_FILE_BYTES).select("path", "length").collect())
-    return sizes if len(sizes) >= MAX_SMALL_FILES else {}
-
-
 def _without(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else join_on_keys(rows, keys, "left_anti")
 

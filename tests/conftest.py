@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from lendlake import build_session
+from lendlake import build_session, defaults
 from tests.support.branch import branch_tables
 from tests.support.odd import odd_tables
 from tests.support.spark import LIKE_A_CLUSTER, settings
@@ -33,6 +33,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stopped_clock():
+    """For the tests, the present is the moment that their tables show."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(defaults, "present", lambda: defaults.AS_OF)
+        yield
+
+
 @pytest.fixture
 def cluster(spark):
     """The session, made to treat a few rows as it would treat billions."""

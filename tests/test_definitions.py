@@ -21,7 +21,6 @@ WITHOUT_SQL = {
     "late_return_risk",
     "load_tables",
     "member_segments",
-    "record_payments",
     "run_all_reports",
     "save_tables",
     "stream_circulation",

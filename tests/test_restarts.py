@@ -4,13 +4,13 @@ from decimal import Decimal
 
 import pytest
 
-from lendlake import ConflictError, SnapshotFolder, audits, open_library, plans, reports
+from lendlake import ConflictError, SnapshotFolder, audits, defaults, open_library, plans, reports
 from lendlake.defaults import AS_OF
 from lendlake.sources.location import Location
 from lendlake.sources.schemas import TABLES
-from tests.support.branch import NEWCOMER, PUNCTUAL, SCHOOL, TARDY
+from tests.support.branch import NEWCOMER, PUNCTUAL, SCHOOL, TARDY, branch_tables
 from tests.support.spark import feed_of, records, tuples
-from tests.support.tables import at, bag, read_export
+from tests.support.tables import at, bag, read_export, rows_of, write_export
 
 
 def requests(spark, *members):
@@ -106,11 +106,12 @@ def test_stored_revenue_follows_a_bill_from_month_to_month(spark, branch, tmp_pa
 
 def test_stored_revenue_keeps_up_with_changes_to_its_source(spark, odd, tmp_path):
     live, revenue = tmp_path / "live", tmp_path / "revenue"
-    at_first = plans.monthly_revenue_refresh(spark, odd, revenue).drop("changed")
+    no_returns = feed_of(spark, "loan_returns", "return_id")
+    at_first = plans.monthly_revenue_refresh(spark, odd, revenue, no_returns).drop("changed")
     plans.record_payments(spark, odd, live)
     plans.return_by_copy(spark, live, live, odd / "loan_returns.parquet")
 
-    refreshed = plans.monthly_revenue_refresh(spark, live, revenue, feed_of(spark, "loan_returns", "return_id"))
+    refreshed = plans.monthly_revenue_refresh(spark, live, revenue, no_returns)
     recounted = bag(records(reports.monthly_revenue(spark, live)))
     assert bag(records(refreshed.drop("changed"))) == recounted != bag(records(at_first))
     stored = SnapshotFolder(spark, revenue).latest.read("monthly_revenue")
@@ -160,3 +161,97 @@ def test_all_reports_are_published_together_with_one_clock(spark, branch, tmp_pa
 
     assert plans.run_all_reports(spark, branch, tmp_path, as_of="2025-04-20").sameSemantics(manifest)
     assert SnapshotFolder(spark, tmp_path).latest.version == 1
+
+
+def replace_export(folder, **changes_to_loan_5):
+    """Write tonight's export over last night's: with one more late loan, which has no bill, and one more paid bill."""
+    tables = branch_tables()
+    tables["borrows"].append(tables["borrows"][4] | {"id": 6})
+    tables["borrows"][4] |= changes_to_loan_5
+    tables["payments"] += rows_of("paymentid borrowingid totalamount status", (2, 2, Decimal("10.00"), 1))
+    write_export(folder, tables)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [plans.bill_late_returns, plans.stamp_serials, audits.availability_reconciliation, plans.archive_settled_loans],
+)
+def test_a_repair_refuses_its_old_target_once_the_export_is_replaced(spark, tmp_path, job):
+    export = write_export(tmp_path / "export", branch_tables())
+    job(spark, export, tmp_path / "target")
+    replace_export(export)
+    with pytest.raises(ConflictError, match="choose a new target"):
+        job(spark, export, tmp_path / "target")
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "sizes"),
+    [
+        (plans.save_tables, "borrows", [5, 6]),
+        (plans.run_all_reports, "late_returns", [1, 2]),
+        (plans.publish_loan_facts, "loan_facts", [5, 6]),
+    ],
+)
+def test_a_copy_or_report_is_made_again_once_the_export_is_replaced(spark, tmp_path, job, table, sizes):
+    export = write_export(tmp_path / "export", branch_tables())
+    job(spark, export, tmp_path / "target")
+    replace_export(export)
+    job(spark, export, tmp_path / "target")
+    assert [SnapshotFolder(spark, tmp_path / "target").at(version).read(table).count() for version in (1, 2)] == sizes
+
+
+def test_a_snapshot_whose_export_was_replaced_refuses_to_open(spark, tmp_path):
+    export = write_export(tmp_path / "export", branch_tables())
+    plans.check_out(spark, export, tmp_path / "live", requests(spark, NEWCOMER))
+    replace_export(export)
+    with pytest.raises(ConflictError, match="files that have changed"):
+        open_library(spark, tmp_path / "live").table("borrows")
+
+
+def test_a_scan_that_was_rejected_for_a_closed_loan_can_be_resubmitted_for_it(spark, branch, tmp_path):
+    scan = feed_of(spark, "loan_returns", "return_id borrow_id actualreturndate", (1, 5, AS_OF))
+    assert plans.record_returns(spark, branch, tmp_path, scan, only_open=True).isEmpty()
+    assert tuples(plans.record_returns(spark, tmp_path, tmp_path, scan), "borrow_id") == [(5,)]
+
+
+def test_stored_revenue_keeps_earlier_batches_until_the_source_dates_their_loans(spark, tmp_path):
+    export = write_export(tmp_path / "export", branch_tables())
+
+    def refresh(*scans):
+        batch = feed_of(spark, "loan_returns", "return_id borrow_id actualreturndate", *scans)
+        plans.monthly_revenue_refresh(spark, export, tmp_path / "revenue", batch)
+        stored = SnapshotFolder(spark, tmp_path / "revenue").latest.read("monthly_revenue")
+        return dict(tuples(stored, "month", "total_revenue"))
+
+    assert refresh((1, 5, at("2025-04-01"))) == {4: 49}
+    assert refresh((2, 2, at("2025-05-01"))) == {4: 49}
+    replace_export(export)
+    assert refresh() == {4: 49, 5: 10}
+    replace_export(export, actualreturndate=at("2025-03-01"))
+    assert refresh() == {3: 49, 5: 10}
+
+
+def test_the_archive_grows_from_run_to_run_and_keeps_its_ids(spark, branch, tmp_path):
+    def archived(source, cutoff):
+        totals = plans.archive_settled_loans(spark, source, tmp_path, cutoff).where("store = 'archive'")
+        return sorted(tuples(totals, "table_name", "row_count", "id_sum"))
+
+    assert archived(branch, "2025-01-18 09:00") == [("borrows", 0, 0), ("payments", 0, 0)]
+    for _ in range(2):
+        assert archived(tmp_path, "2025-02-01") == [("borrows", 1, 5), ("payments", 1, 1)]
+    assert tuples(plans.check_out(spark, tmp_path, tmp_path, requests(spark, NEWCOMER)), "borrow_id") == [(6,)]
+
+
+def test_loan_facts_are_stored_by_month_and_only_if_each_loan_is_there_once(spark, branch, tmp_path):
+    plans.publish_loan_facts(spark, branch, tmp_path / "facts")
+    assert sorted(folder.name[-10:-3] for folder in tmp_path.rglob("loan_month=*")) == ["2025-01", "2025-03", "2025-04"]
+    doubled = write_export(tmp_path / "export", branch_tables(members=2 * branch_tables()["members"]))
+    with pytest.raises(ValueError, match="each loan once"):
+        plans.publish_loan_facts(spark, doubled, tmp_path / "facts")
+    assert SnapshotFolder(spark, tmp_path / "facts").latest.version == 1
+
+
+def test_a_job_with_a_target_and_no_time_goes_by_the_present(spark, branch, tmp_path, monkeypatch):
+    monkeypatch.setattr(defaults, "present", lambda: at("2031-01-01"))
+    plans.return_by_copy(spark, branch, tmp_path, feed_of(spark, "loan_returns", "return_id copy_id", (1, 30)))
+    assert tuples(open_library(spark, tmp_path).borrows.where("id = 3"), "actualreturndate") == [(at("2031-01-01"),)]

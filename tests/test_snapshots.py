@@ -72,17 +72,6 @@ def test_an_upsert_finds_null_keys_and_rows_that_are_not_written_yet(spark):
     assert sorted(tuples(counts.rows, "n", "key")) == [(1, 1), (2, None), (3, 2)]
 
 
-def test_the_small_files_of_many_appends_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table, "MAX_SMALL_FILES", 3)
-    snapshots = SnapshotFolder(spark, tmp_path / "100% [small]")
-    snapshots.publish({"numbers": table.Table.empty(spark, "id bigint")}, "start")
-    for number in range(7):
-        appended = snapshots.latest.table("numbers").insert(spark.range(number, number + 1, numPartitions=1))
-        snapshots.publish({"numbers": appended}, f"append {number}")
-    assert ids(snapshots.latest) == list(range(7))
-    assert len(snapshots.latest.table("numbers").files()) <= 3
-
-
 @pytest.mark.parametrize("job", [plans.save_tables, plans.stamp_serials])
 def test_an_export_is_never_written_to(spark, branch, tmp_path, job):
     (tmp_path / "link").symlink_to(branch)
