@@ -12,10 +12,11 @@ from lendlake.operators.joins import restrict
 from lendlake.sources.feeds import Feed, stream_feed
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
+from lendlake.sources.scratch import stage
 from lendlake.sources.snapshots import Snapshot, Tables
 from lendlake.sources.table import Table
 from lendlake.sources.targets import Target, open_target
-from lendlake.streaming.runner import fold_stream
+from lendlake.streaming.runner import earliest_time, fold_stream
 
 _CHECKOUT = ("event_id", "member_id", "copy_id", "expectedreturndate", "ts")
 _WATCHED = (
@@ -59,20 +60,24 @@ def _watch(current: Snapshot, events: DataFrame) -> Tables:
     brought_back = events.where(F.col("kind") == policy.RETURN).select("copy_id", "ts").dropna()
 
     arrived = events.where(F.col("kind") == policy.CHECKOUT).dropna(subset=["ts", "copy_id", "expectedreturndate"])
-    revisited = restrict(alerts.rows.unionByName(not_yet_due.rows), brought_back, "copy_id")
-    checkouts = stack([arrived, revisited, not_yet_due.rows.where(is_due)]).select(*_CHECKOUT).distinct()
-    # A checkout can arrive after its return, so the returns of earlier batches are searched as well.
-    all_returns = restrict(returns.rows, checkouts, "copy_id").unionByName(brought_back)
+    since = earliest_time(events)
+    unsettled = stack([alerts.rows, not_yet_due.rows]).where(F.isnull("returned_at") | (F.col("returned_at") > since))
+    revisited = stage(stack([restrict(unsettled, brought_back, "copy_id"), not_yet_due.rows.where(is_due)]))
+    checkouts = stack([arrived, revisited]).select(*_CHECKOUT).distinct()
+    # A checkout can arrive after its return, but that return happened later. The others know their first one so far.
+    recent_returns = stage(restrict(returns.rows.where(F.col("ts") >= since), events, "copy_id"))
+    known_returns = revisited.select("copy_id", F.col("returned_at").alias("ts")).dropna()
+    all_returns = stack([brought_back, recent_returns, known_returns])
     checkouts = with_next_mark(
         checkouts.withColumn("is_due", is_due), all_returns, "copy_id", "ts", tiebreak="event_id", name="returned_at"
     )
 
     # Further returns can only make returned_at earlier, so a checkout that was back in time is done with.
     not_back = checkouts.where(F.isnull("returned_at") | (F.col("returned_at") > F.col("expectedreturndate")))
-    seen = checkouts.select("event_id")
+    seen = checkouts.select("event_id", "ts")
     return {
         "alerts": alerts.delete(seen).insert(not_back.where("is_due").drop("is_due")),
         "not_yet_due": not_yet_due.delete(seen).insert(not_back.where(~F.col("is_due")).drop("is_due")),
-        "copy_returns": returns.insert(brought_back.subtract(returns.rows)),
+        "copy_returns": returns.insert(brought_back.subtract(recent_returns)),
         "alert_clock": clock,
     }

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import policy
+from lendlake.operators.joins import restrict
 from lendlake.sources.feeds import Feed, stream_feed
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
@@ -73,7 +74,7 @@ def _stored_queues(db: Library) -> Tables:
 
 def _extend_queues(current: Snapshot, reservations: DataFrame) -> Tables:
     waiting, queues = current.table("waiting"), current.table("queues")
-    already_waiting = waiting.rows.withColumn("joined", F.lit(0))
+    already_waiting = restrict(waiting.rows, reservations, *_WAITING).withColumn("joined", F.lit(0))
     entries = stage(_entries(reservations).join(already_waiting, _WAITING, "left").fillna(1, "joined"))
     so_far = queues.rows.join(entries.select("book_id").distinct(), "book_id", "left_semi").select(
         "book_id",
@@ -83,7 +84,7 @@ def _extend_queues(current: Snapshot, reservations: DataFrame) -> Tables:
     )
     return {
         "waiting": waiting.insert(entries.where(F.col("joined") == 1).select(_WAITING)),
-        "queues": queues.upsert(_queues(entries.unionByName(so_far)), "book_id"),
+        "queues": queues.upsert(stage(_queues(entries.unionByName(so_far))), "book_id"),
     }
 
 

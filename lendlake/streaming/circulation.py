@@ -8,23 +8,25 @@ from pyspark.sql import functions as F
 
 from lendlake import policy
 from lendlake.operators.grouping import stack
-from lendlake.operators.joins import flag_known, restrict
-from lendlake.operators.running import with_new_ids
+from lendlake.operators.joins import flag_references, named_by, restrict, unseen
+from lendlake.operators.relations import around_members
 from lendlake.rules.deliveries import note_applied, unapplied
+from lendlake.rules.events import with_validity
 from lendlake.rules.lending import draw_up_loans, store_loans
 from lendlake.rules.queues import as_reservations, with_first_claim
 from lendlake.rules.returns import close_loans, settle_returns
 from lendlake.rules.screening import with_overdue_loans
 from lendlake.sources.feeds import Feed, stream_feed
 from lendlake.sources.library import Library, Source, open_library
-from lendlake.sources.schemas import DESK_EVENTS
+from lendlake.sources.schemas import DESK_EVENTS, EVENT_OUTCOMES, REJECTED_EVENTS
 from lendlake.sources.scratch import stage
 from lendlake.sources.snapshots import Snapshot, SnapshotFolder, Tables
-from lendlake.sources.table import Table
 from lendlake.sources.targets import Target, open_target, require_up_to_date, tables_to_publish
 from lendlake.streaming.runner import fold_stream
 
-_OUTCOMES = "event_id bigint, kind string, is_valid boolean, outcome string"
+# The outcome of an event of each kind that changes the tables.
+_APPLIED = {policy.RESERVE: "queued", policy.RETURN: "closed", policy.CHECKOUT: "lent"}
+_TURNED_DOWN = ("invalid", "rejected", "blocked")
 
 
 def stream_circulation(
@@ -39,70 +41,56 @@ def stream_circulation(
 
     A micro-batch applies its reservations, then its returns, then its checkouts, with its latest event time as
     the clock. It publishes all tables together, so reports can run on ``target`` while the stream does.
-    Outcomes are 'invalid', 'queued', 'closed', 'no_loan', 'blocked' and 'lent'; the invalid and the blocked events
-    are kept whole in the table ``rejected_events``.
+    A reservation is 'queued', or 'rejected' if its id is missing or taken; a return is 'closed' or finds 'no_loan';
+    a checkout is 'lent' or 'blocked'; and any event may be 'invalid'. The rejected, blocked and invalid ones are kept
+    whole, with their reason, in the table ``rejected_events``.
     """
     db = open_library(spark, source)
     feed = stream_feed(db, DESK_EVENTS, events, files_per_batch)
     snapshots = open_target(db, target, may_advance_source=True)
-    return fold_stream(feed, snapshots, "outcomes", partial(_start, db, snapshots), _apply_events, interval)
+    return fold_stream(feed, snapshots, EVENT_OUTCOMES.name, partial(_start, db, snapshots), _apply_events, interval)
 
 
 def _start(db: Library, snapshots: SnapshotFolder) -> Tables:
     require_up_to_date(db, snapshots)
-    return {
-        **tables_to_publish(db, snapshots),
-        "outcomes": Table.empty(db.spark, _OUTCOMES),
-        "rejected_events": Table.empty(db.spark, f"{DESK_EVENTS.ddl}, reason string"),
-    }
+    logs = {log.name: db.table(log.name) for log in (EVENT_OUTCOMES, REJECTED_EVENTS)}
+    return {**tables_to_publish(db, snapshots), **logs}
 
 
 def _apply_events(current: Snapshot, batch: DataFrame) -> Tables:
     db = Library.from_snapshot(current)
-    unseen = batch.distinct().join(current.read("outcomes"), "event_id", "left_anti")
-    events = stage(_validated(db, unseen))
-    judged = [events.where(~F.col("is_valid")).withColumn("outcome", F.lit("invalid"))]
-
-    # Without any time in the batch there is no valid event either.
-    (clock,) = batch.agg(F.max("ts")).first()
-    if clock is not None:
-        valid, kind = events.where("is_valid"), F.col("kind")
-        db, reservations = _queue(db, valid.where(kind == policy.RESERVE))
-        db, returns = _take_back(db, valid.where(kind == policy.RETURN), clock)
-        db, checkouts = _lend(db, valid.where(kind == policy.CHECKOUT), clock)
-        judged += [reservations, returns, checkouts]
-
-    outcomes = stack(judged)
-    rejects = outcomes.where(F.col("outcome").isin("invalid", "blocked")).withColumnRenamed("outcome", "reason")
-    return {
-        **db.edited,
-        "outcomes": current.table("outcomes").insert(outcomes.select("event_id", "kind", "is_valid", "outcome")),
-        "rejected_events": current.table("rejected_events").insert(rejects.select(*DESK_EVENTS.columns, "reason")),
-    }
-
-
-def _validated(db: Library, events: DataFrame) -> DataFrame:
-    events = flag_known(events, "member_id", db.members, "member_known")
-    events = flag_known(events, "book_id", db.books, "book_known")
-    events = flag_known(events, "copy_id", db.bookcopies, "copy_known")
-    kind, member, book, copy = F.col("kind"), F.col("member_known"), F.col("book_known"), F.col("copy_known")
-    is_complete = (
-        F.when(kind == policy.RESERVE, member & book)
-        .when(kind == policy.RETURN, copy)
-        .when(kind == policy.CHECKOUT, member & copy)
-        .otherwise(False)
-    )
-    return events.select(*DESK_EVENTS.columns, (F.col("ts").isNotNull() & is_complete).alias("is_valid"))
-
-
-def _queue(db: Library, events: DataFrame) -> tuple[Library, DataFrame]:
-    """Store every reservation: under the id that its desk gave if that is free, else under a new one."""
-    claims = flag_known(with_first_claim(unapplied(db, DESK_EVENTS, events)), "reserve_id", db.reserves, "id_taken")
-    claims = stage(claims.withColumn("keeps_id", F.col("is_first_claim") & ~F.col("id_taken")))
-    db = note_applied(db, DESK_EVENTS, claims).insert("reserves", as_reservations(claims.where("keeps_id")))
-    last_id = db.table("reserves").last_id("id")
-    renumbered = with_new_ids(claims.where(~F.col("keeps_id")), ["event_id"], "reserve_id", last_id)
-    return db.insert("reserves", as_reservations(renumbered)), events.withColumn("outcome", F.lit("queued"))
+    arrived = stage(unseen(batch.distinct(), current.read(EVENT_OUTCOMES.name), "event_id"))
+    # An event without an outcome may still have been applied, by a batch job.
+    new = unapplied(db, DESK_EVENTS, arrived.select("event_id")).withColumn("is_new", F.lit(True))
+    events = stage(with_validity(db, arrived).join(new, "event_id", "left").fillna(False, "is_new"))
+    outcome = F.col("outcome")
+
+    due, judged = events.where("is_valid and is_new"), []
+    (clock,), (kinds,) = batch.agg(F.max("ts")).first(), due.agg(F.collect_set("kind")).first()
+    for kind, apply in ((policy.RESERVE, _queue), (policy.RETURN, _take_back), (policy.CHECKOUT, _lend)):
+        if kind in kinds:
+            db, verdicts = apply(db, due.where(F.col("kind") == kind), clock)
+            db = note_applied(db, DESK_EVENTS, verdicts.where(outcome == _APPLIED[kind]))
+            judged.append(verdicts)
+
+    earlier = events.where("is_valid and not is_new").withColumn("outcome", F.col("kind"))
+    invalid = events.where("not is_valid").withColumn("outcome", F.lit("invalid"))
+    outcomes = stack([*judged, earlier.replace(_APPLIED, subset="outcome"), invalid]).hint("rebalance")
+    db = db.insert(EVENT_OUTCOMES.name, outcomes)
+    db = db.insert(REJECTED_EVENTS.name, outcomes.where(outcome.isin(*_TURNED_DOWN)).withColumn("reason", outcome))
+    if "bookcopies" not in db.edited:
+        return db.edited
+    # Only copies that the batch names can have moved, so only their files are written again.
+    moved = stage(named_by(db.bookcopies, due, "copy_id"))
+    return {**db.edited, "bookcopies": current.table("bookcopies").upsert(moved, "id")}
+
+
+def _queue(db: Library, events: DataFrame, clock: datetime) -> tuple[Library, DataFrame]:
+    """Store each reservation under the id that its desk gave. Of several with one free id, the first gets it."""
+    claims = with_first_claim(stage(flag_references(events, id_taken=("reserve_id", db.reserves))))
+    outcome = F.when(F.col("is_first_claim") & ~F.col("id_taken"), "queued").otherwise("rejected")
+    judged = stage(claims.withColumn("outcome", outcome))
+    return db.insert("reserves", as_reservations(judged.where(F.col("outcome") == "queued"))), judged
 
 
 def _take_back(db: Library, events: DataFrame, clock: datetime) -> tuple[Library, DataFrame]:
@@ -110,12 +98,13 @@ def _take_back(db: Library, events: DataFrame, clock: datetime) -> tuple[Library
     firsts = events.groupBy("copy_id").agg(F.min(F.struct("ts", "event_id")).alias("first"))
     closed = close_loans(db, firsts.select("copy_id", F.col("first.ts").alias("actualreturndate")), only_open=True)
     closing = restrict(firsts, closed, "copy_id").select("first.event_id", F.lit("closed").alias("outcome"))
-    return settle_returns(db, closed, clock).db, events.join(closing, "event_id", "left").fillna("no_loan", "outcome")
+    judged = stage(events.join(closing, "event_id", "left").fillna("no_loan", "outcome"))
+    return settle_returns(db, closed, clock).db, judged
 
 
 def _lend(db: Library, events: DataFrame, clock: datetime) -> tuple[Library, DataFrame]:
     outcome = F.when(F.col("overdue_loans") > 0, "blocked").otherwise("lent")
-    judged = stage(with_overdue_loans(db, events, clock).withColumn("outcome", outcome))
+    judged = stage(with_overdue_loans(around_members(db, events), events, clock).withColumn("outcome", outcome))
     granted = judged.where(F.col("outcome") == "lent").select(
         "event_id", "member_id", "copy_id", "employee_id", F.col("ts").alias("borrowdate"), "expectedreturndate"
     )

@@ -5,7 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import follow
+from lendlake.functions.loans import came_back_late
+from lendlake.operators.joins import follow, restrict
+from lendlake.operators.relations import around_loans
 from lendlake.rules.billing import unbilled_charges
 from lendlake.sources.feeds import Feed, stream_feed
 from lendlake.sources.library import Library, Source, open_library
@@ -48,7 +50,8 @@ def _start(spark: SparkSession) -> Tables:
 
 def _add_bills(db: Library, current: Snapshot, scans: DataFrame) -> Tables:
     bills = current.table("bills")
-    standing = bills.rows.select("borrowingid", F.col("return_id").alias("billed_from"))
+    standing = restrict(bills.rows, scans.select(F.col("id").alias("borrowingid")), "borrowingid")
+    standing = standing.select("borrowingid", F.col("return_id").alias("billed_from"))
     goes_first = F.isnull("billed_from") | (F.col("return_id") < F.col("billed_from"))
     new = _first_bills(db, scans).join(standing, "borrowingid", "left").where(goes_first).drop("billed_from")
     return {"bills": bills.upsert(stage(new), "borrowingid")}
@@ -56,7 +59,8 @@ def _add_bills(db: Library, current: Snapshot, scans: DataFrame) -> Tables:
 
 def _first_bills(db: Library, scans: DataFrame) -> DataFrame:
     loans = follow(scans, "id", db.borrows, "copy_id", "employee_id", "borrowdate", "expectedreturndate")
-    charges = unbilled_charges(db, loans, "return_id")
+    late = stage(loans.where(came_back_late()))
+    charges = unbilled_charges(around_loans(db, late), late, "return_id")
     bill = F.struct(*charges.drop("borrowingid").columns)
     firsts = charges.groupBy("borrowingid").agg(F.min_by(bill, "return_id").alias("bill"))
     return firsts.select("borrowingid", "bill.*")

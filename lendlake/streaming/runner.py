@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendlake.sources.scratch import scratch_scope, stage
 from lendlake.sources.snapshots import Snapshot, SnapshotFolder, Tables
@@ -62,3 +63,9 @@ def upsert_stream(
         advance=lambda current, rows: {table: current.table(table).upsert(rows, *key)},
         interval=interval,
     )
+
+
+def earliest_time(batch: DataFrame) -> Column:
+    """The batch's least ``ts`` as a literal, by which Parquet can skip the files of everything that happened before."""
+    (earliest,) = batch.agg(F.min("ts").cast("string")).first()
+    return F.lit(earliest).cast("timestamp_ntz")

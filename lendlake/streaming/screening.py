@@ -17,7 +17,7 @@ from lendlake.sources.scratch import stage
 from lendlake.sources.snapshots import Snapshot, Tables
 from lendlake.sources.table import Table
 from lendlake.sources.targets import Target, open_target
-from lendlake.streaming.runner import fold_stream
+from lendlake.streaming.runner import earliest_time, fold_stream
 
 _CHECKOUT = ("event_id", "member_id", "ts")
 _DECISIONS = "event_id bigint, member_id bigint, ts timestamp_ntz, overdue_loans bigint, accepted boolean"
@@ -56,10 +56,12 @@ def _screen(current: Snapshot, moves: DataFrame) -> Tables:
     loans = current.table("watched_loans").upsert(cleared, "id")
 
     first_cleared = cleared.groupBy("member_id").agg(F.min("actualreturndate").alias("cleared_at"))
-    in_doubt = lookup(decisions.rows, first_cleared, "member_id").where(F.col("ts") >= F.col("cleared_at"))
+    recent = decisions.rows.where(F.col("ts") >= earliest_time(moves))
+    in_doubt = lookup(recent, first_cleared, "member_id").where(F.col("ts") >= F.col("cleared_at"))
     arrived = moves.where((F.col("kind") == policy.CHECKOUT) & F.col("member_id").isNotNull())
-    checkouts = arrived.select(*_CHECKOUT).unionByName(in_doubt.select(*_CHECKOUT)).distinct()
-    return {"watched_loans": loans, "decisions": decisions.upsert(_decide(checkouts, loans.rows), "event_id")}
+    checkouts = stage(arrived.select(*_CHECKOUT).unionByName(in_doubt.select(*_CHECKOUT)).distinct())
+    # A repeated delivery has the same time, and with that in the key only recent files are searched for it.
+    return {"watched_loans": loans, "decisions": decisions.upsert(_decide(checkouts, loans.rows), "event_id", "ts")}
 
 
 def _newly_cleared(loans: DataFrame, moves: DataFrame) -> DataFrame:

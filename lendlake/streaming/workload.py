@@ -1,8 +1,8 @@
 """How busy the desks are, hour by hour.
 
-Spark's state remembers for every event the micro-batch that first brought it, and the target remembers which
-micro-batches it has counted. So neither a repeated delivery nor a repeated micro-batch counts twice. Unlike
-``dropDuplicates`` on a stream, an aggregate also merges a storm of repeats before they are shuffled.
+The events counted so far are a Parquet table that is published together with the counts, so neither a repeated
+delivery nor a repeated micro-batch counts twice. A repeat has the time of its original, so a micro-batch reads only
+its own range of time from that table, and Spark keeps no state.
 """
 
 from functools import partial
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendlake import policy
 from lendlake.functions.clock import start_of_hour
+from lendlake.operators.joins import in_range_of, unseen
 from lendlake.sources.feeds import Feed, stream_feed
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
@@ -23,6 +24,7 @@ from lendlake.streaming.runner import fold_stream
 
 _KEY = ["employee_id", "hour_start"]
 _COUNTS = {f"{kind}_count": kind for kind in policy.EVENT_KINDS}
+_COUNTED = "event_id bigint, ts timestamp_ntz"
 _WORKLOAD = "employee_id bigint, hour_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in _COUNTS)
 
 
@@ -39,29 +41,20 @@ def stream_desk_workload(
     An event counts once, in the hour when it happened, however late it arrives. So there is no watermark.
     """
     db = open_library(spark, source)
-    first_seen = (
-        stream_feed(db, DESK_EVENTS, events, files_per_batch)
-        .where(F.col("kind").isin(*policy.EVENT_KINDS) & F.col("ts").isNotNull())
-        # In a stream this is the time of the micro-batch, which stays the same when a crash has it run again.
-        .withColumn("batch", F.unix_millis(F.current_timestamp()))
-        .groupBy("event_id", "kind", "employee_id", start_of_hour(F.col("ts")).alias("hour_start"))
-        .agg(F.min("batch").alias("batch"))
-    )
-    return fold_stream(first_seen, open_target(db, target), "workload", partial(_start, spark), _count, interval)
+    feed = stream_feed(db, DESK_EVENTS, events, files_per_batch).select("event_id", "ts", "kind", "employee_id")
+    work = feed.where(F.col("kind").isin(*policy.EVENT_KINDS) & F.col("ts").isNotNull())
+    return fold_stream(work, open_target(db, target), "workload", partial(_start, spark), _count, interval)
 
 
 def _start(spark: SparkSession) -> Tables:
-    return {"workload": Table.empty(spark, _WORKLOAD), "counted_batches": Table.empty(spark, "batch bigint")}
+    return {"workload": Table.empty(spark, _WORKLOAD), "counted": Table.empty(spark, _COUNTED)}
 
 
 def _count(current: Snapshot, events: DataFrame) -> Tables:
-    workload, counted = current.table("workload"), current.table("counted_batches")
-    new = events.join(counted.rows, "batch", "left_anti")
+    workload, counted = current.table("workload"), current.table("counted")
+    new = stage(unseen(events.distinct(), counted.rows, "event_id", "ts"))
     per_kind = [F.count_if(F.col("kind") == kind).alias(name) for name, kind in _COUNTS.items()]
-    additions = stage(new.groupBy(_KEY).agg(*per_kind))
-    so_far = join_on_keys(workload.rows, additions.select(_KEY), "left_semi")
+    additions = stage(new.withColumn("hour_start", start_of_hour(F.col("ts"))).groupBy(_KEY).agg(*per_kind))
+    so_far = join_on_keys(in_range_of(workload.rows, additions, "hour_start"), additions.select(_KEY), "left_semi")
     totals = additions.unionByName(so_far).groupBy(_KEY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    return {
-        "workload": workload.upsert(totals, *_KEY),
-        "counted_batches": counted.insert(new.select("batch").distinct()),
-    }
+    return {"workload": workload.upsert(stage(totals), *_KEY), "counted": counted.insert(new.select("event_id", "ts"))}

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from lendlake import SnapshotFolder, open_library, plans, streaming
 from lendlake.catalog import JOBS, sql_definitions
 from lendlake.sources.schemas import DESK_EVENTS
-from tests.support.branch import TARDY
+from tests.support.branch import NEWCOMER, SENIOR, TARDY
 from tests.support.clerk import Clerk, once_each
 from tests.support.spark import records, tuples
 from tests.support.tables import ask_duckdb, at, bag, read_export, rows_of, to_arrow
@@ -78,15 +78,11 @@ def apply_singly(clerk, batch, outcomes):
             if event["ts"] and event["kind"] in needs and clerk.knows(**{t: ids[t] for t in needs[event["kind"]]}):
                 valid[event["kind"]].append(event)
 
-    renumbered = []
     for event in valid["reserve"]:
-        outcomes[event["event_id"]] = "queued"
-        if event["reserve_id"] is None or clerk.knows(reserves=event["reserve_id"]):
-            renumbered.append(event)
-        else:
+        is_free = event["reserve_id"] is not None and not clerk.knows(reserves=event["reserve_id"])
+        outcomes[event["event_id"]] = "queued" if is_free else "rejected"
+        if is_free:
             clerk.reserve(event["reserve_id"], event)
-    for event in renumbered:
-        clerk.reserve(max(clerk.reserves) + 1, event)
 
     dates = {}
     for event in sorted(valid["return"], key=lambda event: event["ts"]):
@@ -117,12 +113,12 @@ def test_live_circulation_keeps_the_tables_as_a_clerk_would(
     clerk, outcomes = Clerk(tables), {}
     apply_singly(clerk, first, outcomes)
     apply_singly(clerk, second, outcomes)
-    assert len(set(outcomes.values())) == 6
+    assert len(set(outcomes.values())) == 7
     assert sorted(tuples(result, "event_id", "outcome")) == sorted(outcomes.items())
     assert result.where("is_valid = (outcome = 'invalid')").isEmpty()
     clerk.assert_agrees_with(open_library(spark, tmp_path))
     rejected = tuples(SnapshotFolder(spark, tmp_path).latest.read("rejected_events"), "event_id", "reason")
-    assert sorted(rejected) == sorted(item for item in outcomes.items() if item[1] in ("invalid", "blocked"))
+    assert sorted(rejected) == sorted(row for row in outcomes.items() if row[1] in ("invalid", "rejected", "blocked"))
 
 
 def test_live_circulation_copes_with_a_batch_that_has_no_time_in_it(spark, branch, tmp_path, inbox, deliver):
@@ -138,6 +134,41 @@ def test_live_circulation_does_not_repeat_a_reservation_of_a_batch_job(spark, br
     assert sorted(tuples(open_library(spark, tmp_path).reserves, "id")) == [(1,), (2,), (15,)]
 
 
+def test_live_circulation_carries_on_in_a_saved_copy_and_repeats_no_event(spark, branch, tmp_path, inbox, deliver):
+    live, copy = tmp_path / "live", tmp_path / "copy"
+    events = [(1, at("2025-04-16"), "return", None, 11), (2, at("2025-04-17"), "checkout", NEWCOMER, 11)]
+    deliver("desk_events", rows_of("event_id ts kind member_id copy_id", *events))
+    streaming.stream_circulation(spark, branch, live, inbox)
+    plans.save_tables(spark, live, copy)
+    deliver("desk_events", rows_of("event_id ts kind member_id copy_id", *events))
+    outcomes = streaming.stream_circulation(spark, copy, copy, inbox)
+    assert sorted(tuples(outcomes, "event_id", "outcome")) == [(1, "closed"), (2, "lent")]
+    loans = open_library(spark, copy).borrows.where("copy_id = 11")
+    assert sorted(tuples(loans, "id", "actualreturndate")) == [(2, at("2025-04-16")), (6, None)]
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("stream_availability", "copy_id"), ("stream_desk_workload", "kind"), ("stream_circulation", "ts")],
+)
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, branch, tmp_path, inbox, deliver, name, column):
+    events = rows_of("event_id ts kind copy_id", (1, at("2025-05-01"), "return", 20))
+    deliver("desk_events", events)
+    parquet.write_table(to_arrow("desk_events", events).drop_columns(column), inbox / "faulty.parquet")
+    with pytest.raises(StreamingQueryException, match=f"desk_events.{column} is missing from .*faulty.parquet"):
+        JOBS[name](spark, branch, tmp_path, inbox)
+    assert SnapshotFolder(spark, tmp_path).latest.version == 1
+
+
+def test_an_event_that_is_nine_days_late_counts_once_and_needs_no_state(spark, branch, tmp_path, inbox, deliver):
+    old, late, new = ((event, at(f"2025-05-{day}"), "return", SENIOR) for event, day in enumerate(["01", "01", "10"]))
+    for events in ([old, new], [late, old], [late]):
+        deliver("desk_events", rows_of("event_id ts kind employee_id", *events))
+    workload = streaming.stream_desk_workload(spark, branch, tmp_path, inbox, files_per_batch=1)
+    assert sorted(tuples(workload, "hour_start", "return_count")) == [(at("2025-05-01"), 2), (at("2025-05-10"), 1)]
+    assert not list(tmp_path.glob("_streams/*/state"))
+
+
 def test_a_timely_return_that_arrives_late_withdraws_its_alert(spark, branch, tmp_path, inbox, deliver):
     columns = "event_id ts kind copy_id expectedreturndate"
     checkout, other = (1, at("2025-05-01"), "checkout", 77, at("2025-05-15")), (2, at("2025-05-20"), "", None, None)
