@@ -37,8 +37,12 @@ def category_label_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Books whose free-text label is not the name of their category.
 
     The report on average fines goes by the label and all others by the category, so they disagree on these books.
+    ``fault`` is 'no_label', 'no_category_name' (the category is not given, unknown or unnamed) or 'different'.
     """
     db = open_library(spark, source)
     books = db.books.select(F.col("id").alias("book_id"), "title", "category_id", F.col("category").alias("label"))
-    named = follow(books, "category_id", db.categories, F.col("name").alias("category_name"))
-    return named.where(text_key("label") != text_key("category_name")).select(*books.columns, "category_name")
+    named = follow(books, "category_id", db.categories, F.col("name").alias("category_name"), how="left")
+    fault = F.when(F.isnull("label"), "no_label").when(F.isnull("category_name"), "no_category_name")
+    return named.where(~text_key("label").eqNullSafe(text_key("category_name"))).select(
+        *books.columns, "category_name", fault.otherwise("different").alias("fault")
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake import policy
 from lendlake.functions.clock import MICROSECONDS_PER_MINUTE, microseconds_between
+from lendlake.rules.events import with_validity
 from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
@@ -13,17 +14,24 @@ from lendlake.sources.schemas import DESK_EVENTS
 def desk_feed_health(spark: SparkSession, source: Source, events: Feed = None, late_minutes: int = 60) -> DataFrame:
     """Per day of first arrival: events, repeated deliveries, unusable events, and those over ``late_minutes`` late.
 
-    The live circulation applies an event when it arrives, so a day with many late ones calls for a replay.
+    The ``unusable`` events are those that the live circulation calls invalid: the ``undated``, those of an
+    ``unknown_kind``, and those that lack the member, book or copy they need. It applies the others when they arrive,
+    so a day with many late ones calls for a replay.
     """
-    deliveries = read_feed(open_library(spark, source), DESK_EVENTS, events)
+    db = open_library(spark, source)
+    messages = (
+        read_feed(db, DESK_EVENTS, events)
+        .groupBy("event_id", "ts", "kind", "member_id", "book_id", "copy_id", "received_ts")
+        .agg(F.count("*").alias("deliveries"))
+    )
     delay = microseconds_between(F.col("ts"), F.col("received_ts"))
     return (
-        deliveries.groupBy("event_id", "ts", "kind", "received_ts")
-        .agg(F.count("*").alias("deliveries"))
+        with_validity(db, messages)
         .groupBy(F.col("received_ts").cast("date").alias("arrival_day"))
         .agg(
             F.count("*").alias("events"),
             F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+            F.count_if(~F.col("is_valid")).alias("unusable"),
             F.count_if(F.isnull("ts")).alias("undated"),
             (F.count("*") - F.count_if(F.col("kind").isin(*policy.EVENT_KINDS))).alias("unknown_kind"),
             F.count_if(delay > late_minutes * MICROSECONDS_PER_MINUTE).alias("late"),
