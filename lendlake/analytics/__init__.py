@@ -10,6 +10,7 @@ from lendlake.analytics.demand import (
 from lendlake.analytics.fines import approx_fine_percentiles, fine_policy_scenarios
 from lendlake.analytics.lateness import daily_loan_balance, late_return_patterns
 from lendlake.analytics.ledgers import librarian_activity, receivables_aging
+from lendlake.analytics.recovery import overdue_recovery_curve
 from lendlake.analytics.retention import member_retention
 from lendlake.analytics.shelves import book_stockouts, copy_utilisation
 from lendlake.analytics.waiting import reservation_positions, reservation_wait_schedule, shelf_pull_list
@@ -27,6 +28,7 @@ __all__ = [
     "late_return_patterns",
     "librarian_activity",
     "member_retention",
+    "overdue_recovery_curve",
     "receivables_aging",
     "reservation_positions",
     "reservation_wait_schedule",
