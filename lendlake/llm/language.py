@@ -51,7 +51,11 @@ class _Grams(NamedTuple):
 
 
 def train_language_model(
-    documents: DataFrame, max_rows: int = 6000, max_bytes: int = 20_000_000, steps_per_language: int = 60, seed: int = 0
+    documents: DataFrame,
+    max_rows: int = 6000,
+    max_bytes: int = 20_000_000,
+    steps_per_language: int = 100,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn the languages in ``lang`` from a sample of at most ``max_rows`` documents and about ``max_bytes``.
 
@@ -125,7 +129,7 @@ def _has_letter(texts: pa.Array) -> pa.Array:
 
 
 def _features(points: np.ndarray, offsets: np.ndarray) -> list[_Grams]:
-    """Damped counts of each text's hashed n-grams, scaled to about unit length."""
+    """The counts of each text's hashed n-grams, scaled to about unit length."""
     texts = len(offsets) - 1
     text = np.repeat(np.arange(texts, dtype=np.uint32), np.diff(offsets))
     counted = []
@@ -135,7 +139,7 @@ def _features(points: np.ndarray, offsets: np.ndarray) -> list[_Grams]:
         keys = (begins_in << _BUCKET_BITS | buckets)[begins_in == text[length - 1 :]]
         keys, counts = np.unique(keys, return_counts=True)
         sizes = np.bincount(keys >> _BUCKET_BITS, minlength=texts)
-        counted.append(_Grams(sizes, keys % (1 << _BUCKET_BITS), np.sqrt(counts, dtype=np.float32)))
+        counted.append(_Grams(sizes, keys % (1 << _BUCKET_BITS), counts.astype(np.float32)))
     norms = np.sqrt(_NORM_FLOOR + sum(sum_pieces(grams.values**2, grams.sizes) for grams in counted))
     return [grams._replace(values=grams.values / norms.repeat(grams.sizes)) for grams in counted]
 
