@@ -153,14 +153,12 @@ def _margins(weights: np.ndarray, features: list[_Grams]) -> np.ndarray:
 
 def _passages(texts: pa.Array, sizes: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
     """Endless batches of labels and features. ``texts`` are in order of language, and ``sizes`` counts them."""
-    points, offsets = lower_case_points(texts)
-    lengths, first_text = np.diff(offsets), offsets_of(sizes)
     while True:
         labels = random.integers(len(sizes), size=_BATCH_PASSAGES)
-        chosen = first_text[labels] + random.integers(sizes[labels])
+        points, offsets = lower_case_points(texts.take(offsets_of(sizes)[labels] + random.integers(sizes[labels])))
         wanted = np.exp(random.uniform(*np.log(_PASSAGE_CHARS), _BATCH_PASSAGES)).astype(int)
-        taken = np.minimum(wanted, lengths[chosen])
-        starts = offsets[chosen] + random.integers(lengths[chosen] - taken + 1)
+        taken = np.minimum(wanted, np.diff(offsets))
+        starts = offsets[:-1] + random.integers(np.diff(offsets) - taken + 1)
         yield labels, _features(points[ranges(starts, taken)], offsets_of(taken))
 
 
