@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.kernels.anchors import anchored_stretches, lead_length
 from lendlake.llm.kernels.suffixes import compare_windows
 from lendlake.llm.kernels.texts import flat_bytes, portions
-from lendlake.llm.tables import document_key, whole_text, with_fields, with_match
+from lendlake.llm.tables import DOCUMENT_KEY, document_key, whole_text, with_fields, with_match
 from lendlake.operators.joins import lookup
 from lendlake.sources.scratch import stage
 
@@ -32,7 +32,7 @@ from lendlake.sources.scratch import stage
 BUCKET_SUFFIXES = 30_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_PLACE = "document struct<doc_id: bigint, text_hash: bigint>, start bigint, end bigint, anchor bigint"
+_PLACE = f"document {DOCUMENT_KEY}, start bigint, end bigint, anchor bigint"
 _PLACE_NAMES = ["document", "start", "end", "anchor"]
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 

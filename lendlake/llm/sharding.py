@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import Folder, unused_name, with_match
+from lendlake.llm.tables import Folder, unused_name
 from lendlake.operators.running import running, sum_of
 
 _FEISTEL_ROUNDS = 6
@@ -30,8 +30,9 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, id_column: str =
     keys = running(rows.select(key.alias("key")).groupBy("key").count(), [], ["key"], through=sum_of("count"))
     (total,) = keys.agg(F.max("through")).first()
 
-    name = unused_name(rows, "_row")
-    rows, number = with_match(rows.withColumn(name, key), F.col(name), keys.select("key", "through"), "inner")
+    name, number = unused_name(rows, "_row"), unused_name(rows, "_number")
+    numbers = keys.select(F.col("key").alias(name), F.col("through").alias(number))
+    rows = rows.withColumn(name, key.cast(numbers.schema[name].dataType)).join(numbers, name)
     rows = rows.withColumn(number, F.col(number) - F.row_number().over(Window.partitionBy(name).orderBy(name)))
     place = F.col(number)
     return (

@@ -12,6 +12,8 @@ from lendlake.sources.location import read_parquet
 
 Folder = str | os.PathLike
 
+DOCUMENT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     """The table ``name`` of a corpus folder, on any file system that Spark reads."""
@@ -30,7 +32,8 @@ def readable_text() -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or used twice. It is never null itself, so it always joins."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # With the very type that Parquet gives back, a join on the key needs no cast and its partitioning can be reused.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(DOCUMENT_KEY)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

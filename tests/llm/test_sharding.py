@@ -27,9 +27,9 @@ def test_shard_and_slot_follow_from_the_row_number(cluster):
     number = F.col("id")
     rows = cluster.range(1003).select((number * 7 - 50).alias("doc_id"), permuted(number, 1003, 5).alias("at"))
     sharded = assign_shards(rows.repartition(6), 40, seed=5)
+    assert "Python" not in physical_plan(sharded) and physical_plan(sharded).count("Exchange hash") == 2
     assert all((slot, shard) == divmod(at, 40) for at, shard, slot in tuples(sharded, "at", "shard", "slot"))
     assert sorted(tuples(sharded)) != sorted(tuples(assign_shards(rows, 40, seed=6)))
-    assert "Python" not in physical_plan(sharded)
 
 
 def test_ties_repeats_and_nulls_each_get_a_place(spark):

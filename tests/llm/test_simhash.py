@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from lendlake.llm import drop_near_duplicates, jobs, near_duplicate_groups
 from lendlake.llm.simhash import close_links
 from tests.llm.support import corpus, prose, sample_rows
-from tests.support.spark import tuples
+from tests.support.spark import physical_plan, tuples
 
 
 def fingerprint(text: str | None) -> int:
@@ -53,9 +53,10 @@ def test_odd_texts(spark):
     assert [component for _, _, component in found] == [0, 0, 0, 3, 3, 5, 6, 7, 8, 9, 9]
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_and_the_texts_move_once(cluster):
     rows = [(5, "a"), (5, "a"), (9, "A"), (None, "a"), (5, "b"), (None, "c"), (None, "c"), (7, None), (8, "")]
-    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    kept = drop_near_duplicates(cluster.createDataFrame(rows, "doc_id bigint, text string"))
+    assert physical_plan(kept).count("Exchange hash") == 2
     assert sorted(tuples(kept), key=str) == [(5, "a"), (5, "b"), (7, None), (None, "c")]
 
 
