@@ -25,6 +25,7 @@ from lendlake.operators.joins import lookup, restrict
 from lendlake.replay import walk
 from lendlake.replay.log import LOAN, DeskLog, read_log
 from lendlake.replay.queues import LEG_STEPS, serve_long_queues, serve_queues, walked
+from lendlake.sources.concurrency import side_by_side
 from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import DESK_EVENTS
@@ -69,9 +70,9 @@ def circulation_replay(
             handovers = _replaced(handovers, books, served)
 
         loans = stack(part.select(*LOAN) for part in (desk.stored_loans, granted.where("not is_short"), handovers))
-        loans = _only(loans, members)
-        swept = _sweep_members(_only(moments, members), loans.unionByName(_short_loans(desk, members, loans)))
-        changed = stage(_members_apart(_standing_changes(_only(guess, members)), _standing_changes(swept)))
+        loans, asked, assumed = _staged_for(members, loans, moments, _standing_changes(guess))
+        swept = _sweep_members(asked, loans.unionByName(_short_loans(asked, loans)))
+        changed = stage(_members_apart(assumed, _standing_changes(swept)))
         if changed.isEmpty():
             log.info("the replay settled after %d passes", passes)
             return _described(desk.events, granted.select(*LOAN).unionByName(handovers.select(*LOAN)))
@@ -84,6 +85,13 @@ def _only(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else lookup(rows, keys, *keys.columns, how="left_semi")
 
 
+def _staged_for(keys: DataFrame | None, *tables: DataFrame) -> list[DataFrame]:
+    """``_only`` for tables that are read several times."""
+    if keys is None:
+        return list(tables)
+    return side_by_side(keys.sparkSession, [partial(stage, _only(rows, keys).hint("rebalance")) for rows in tables])
+
+
 def _replaced(rows: DataFrame, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
     return lookup(rows, keys, *keys.columns, how="left_anti").unionByName(new_rows)
 
@@ -101,10 +109,10 @@ def _books_touched(desk: DeskLog, members: DataFrame) -> DataFrame:
     return touched.select("book_id").distinct()
 
 
-def _short_loans(desk: DeskLog, members: DataFrame | None, other_loans: DataFrame) -> DataFrame:
+def _short_loans(moments: DataFrame, other_loans: DataFrame) -> DataFrame:
     """The short checkouts that fall overdue and are granted, given the members' ``other_loans`` and one another."""
     falls_overdue = F.isnull("closed_at") | (F.col("overdue_from") < F.col("closed_at"))
-    short = _only(desk.checkouts, members).where(F.col("is_short") & falls_overdue).select(*LOAN)
+    short = moments.where(F.col("is_short") & falls_overdue).select(*LOAN)
     if short.isEmpty():
         return short.limit(0)
     swept = _sweep_members(short.withColumn("book_id", F.lit(0)), restrict(other_loans, short, "member_id"))
@@ -158,10 +166,10 @@ def _timeline(
 ) -> DataFrame:
     """Everything that bears on the queues of the ``books``, given the ``loans`` that do not come from a queue."""
     answers = _only(swept.dropna(subset="book_id"), books).select("book_id", "member_id", "at", _standing())
-    followed, returns, changes = _only(followed, books), _only(desk.returns, books), _standing_changes(swept)
+    followed, returns = _staged_for(books, followed, desk.returns)
+    changes = _standing_changes(swept)
     closing = loans.select(F.col("closed_at").alias("at"), F.lit(1).alias("closes_loan"))
     if books is not None:
-        followed, returns = stage(followed), stage(returns)
         changes, closing = restrict(changes, followed, "member_id"), restrict(closing, returns, "at")
     reservations = _only(desk.reservations, books).withColumn("action", F.lit(walk.RESERVE))
     returns = returns.join(closing.distinct(), "at", "left").withColumn("action", F.lit(walk.RETURN))
