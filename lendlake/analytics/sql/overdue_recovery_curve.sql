@@ -2,7 +2,8 @@
 with overdue as (
     select lower(rtrim(membershiptype, ' ')) as membership,
            (actualreturndate <= timestamp '2025-04-15 12:00') is true as is_back,
-           date_diff('day', expectedreturndate::date, if(is_back, actualreturndate::date, date '2025-04-15')) as days_overdue
+           date_diff('day', expectedreturndate::date, if(is_back, actualreturndate::date, date '2025-04-15'))
+               as days_overdue
     from borrows
     left join members on members.id = member_id
     where expectedreturndate < timestamp '2025-04-15 12:00'

@@ -7,7 +7,8 @@ with settled as (
       and (exists (from payments where borrowingid = id) or (actualreturndate > expectedreturndate) is not true)
 ),
 placed as (
-    select 'borrows' as table_name, if(id in (from settled), 'archive', 'live') as store, id, null as amount from borrows
+    select 'borrows' as table_name, if(id in (from settled), 'archive', 'live') as store, id, null as amount
+    from borrows
     union all
     select 'payments', if(borrowingid in (from settled), 'archive', 'live'), paymentid, totalamount from payments
 )
