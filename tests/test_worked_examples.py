@@ -224,3 +224,11 @@ def test_receivables_aging(ask):
     payments = bills("borrowingid totalamount status", (0, 1, 0), (1, 2, 0), (2, 4, 0), (9, 8, 0), (0, 16, None))
     ages = ask("receivables_aging", "member_id days_to_30 days_31_60 undated", borrows=loans, payments=payments)
     assert ages == [(TARDY, 1, 2, 4), (None, 0, 0, 8)]
+
+
+def test_a_loan_150_weeks_old_moves_the_forecast(ask):
+    def forecasts(*starts: str) -> list[tuple]:
+        loans = rows_of("id copy_id borrowdate", *((loan, 77, at(start)) for loan, start in enumerate(starts)))
+        return ask("category_demand_forecast", "category_id week_start forecast_loans", borrows=loans)
+
+    assert forecasts("2021-01-04", "2025-02-10") != forecasts("2021-01-04", "2022-04-04", "2025-02-10")
