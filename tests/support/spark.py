@@ -59,6 +59,13 @@ def records(rows: DataFrame) -> list[dict]:
     return [row.asDict() for row in rows.collect()]
 
 
+def bytes_shuffled(spark: SparkSession) -> int:
+    """All that a local session has written to shuffle files so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action on ``rows``, with what adaptive execution made of it."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -6,7 +6,7 @@ import pytest
 
 from lendlake.catalog import JOBS
 from tests.support.branch import NEWCOMER, PUNCTUAL, SCHOOL, branch_tables
-from tests.support.spark import records, settings
+from tests.support.spark import bytes_shuffled, records, settings
 from tests.support.tables import at, bag, rows_of, write_export
 
 DAY = at("2025-04-16")
@@ -34,12 +34,6 @@ def library_with_bystanders(count: int) -> dict:
     return tables
 
 
-def bytes_shuffled(spark) -> int:
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-
 @pytest.fixture(scope="module")
 def exports(tmp_path_factory):
     return [write_export(tmp_path_factory.mktemp("large"), library_with_bystanders(size)) for size in (20_000, 200_000)]
