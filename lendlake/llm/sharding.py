@@ -6,21 +6,29 @@ import os
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import Folder, unused_name
+from lendlake.llm.tables import Folder, ranked_with_ties
+from lendlake.operators.joins import lookup
 from lendlake.operators.running import running, sum_of
+from lendlake.sources.conform import quoted
+from lendlake.sources.scratch import stage
+
+REPEATS_PER_TASK = 1000
 
 _FEISTEL_ROUNDS = 6
 
 
-def assign_shards(rows: DataFrame, shards: int, seed: int = 0, id_column: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, seed: int = 0, id_column: str = "doc_id", repeats_per_task: int = REPEATS_PER_TASK
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` in it. Slots have no gaps, and counts are at most one apart.
 
     Rows are numbered from 0 in the order of ``id_column``, nulls first and ties by a hash of the whole row. The
     ``permuted`` number is the place in the shuffled corpus, which is dealt to the shards in turn. So the result
     depends on the rows and the ``seed`` alone, and a row's shard and slot can be computed from its number.
 
-    Every row is kept whatever it holds, and repeated rows each get a place of their own. Columns named ``shard``
-    or ``slot`` are replaced, and have no influence.
+    Every row is kept whatever it holds, and repeated rows each get a place of their own. A row with more than
+    ``repeats_per_task`` repeats is numbered by several tasks, with the same result. Columns named ``shard`` or
+    ``slot`` are replaced, and have no influence. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -30,15 +38,12 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, id_column: str =
     keys = running(rows.select(key.alias("key")).groupBy("key").count(), [], ["key"], through=sum_of("count"))
     (total,) = keys.agg(F.max("through")).first()
 
-    name, number = unused_name(rows, "_row"), unused_name(rows, "_number")
-    numbers = keys.select(F.col("key").alias(name), F.col("through").alias(number))
-    rows = rows.withColumn(name, key.cast(numbers.schema[name].dataType)).join(numbers, name)
-    rows = rows.withColumn(number, F.col(number) - F.row_number().over(Window.partitionBy(name).orderBy(name)))
-    place = F.col(number)
+    keyed = rows.select(key.cast(keys.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
+    number, place = F.col("through") - F.col("repeat"), F.col("place")
     return (
-        rows.withColumn(number, permuted(place, total or 1, seed))
-        .withColumns({"shard": (place % shards).cast("int"), "slot": _quotient(place, shards)})
-        .drop(name, number)
+        _with_repeats_counted(keyed, keys, repeats_per_task)
+        .select("row", permuted(number, total or 1, seed).alias("place"))
+        .select("row.*", (place % shards).cast("int").alias("shard"), _quotient(place, shards).alias("slot"))
     )
 
 
@@ -71,6 +76,21 @@ def write_shards(rows: DataFrame, folder: Folder) -> None:
     ordered.write.partitionBy("shard").parquet(os.fspath(folder))
 
 
+def _with_repeats_counted(rows: DataFrame, keys: DataFrame, repeats_per_task: int) -> DataFrame:
+    """Join the ``rows`` to their ``keys``, and say which ``repeat`` of its key each row is, from 1."""
+
+    def key_by_key(some: DataFrame) -> DataFrame:
+        equal_rows = Window.partitionBy("key").orderBy("key")
+        return some.join(keys, "key").withColumn("repeat", F.row_number().over(equal_rows))
+
+    crowded = keys.where(F.col("count") > repeats_per_task)
+    if crowded.isEmpty():
+        return key_by_key(rows)
+    crowded = stage(crowded)
+    sliced = ranked_with_ties(lookup(rows, crowded, "key"), "through", [], "repeat")
+    return key_by_key(lookup(rows, crowded, "key", how="left_anti")).unionByName(sliced)
+
+
 def _quotient(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
@@ -79,6 +99,6 @@ def _row_hash(rows: DataFrame) -> Column:
     """Spark's hash skips nulls and refuses maps, so nulls are flagged and maps go in as JSON."""
     parts = []
     for name, kind in rows.dtypes:
-        column = F.col("`" + name.replace("`", "``") + "`")
+        column = quoted(name)
         parts += [column.isNull(), F.to_json(column) if "map<" in kind or "variant" in kind else column]
     return F.xxhash64(*parts)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.kernels.texts import chunks
+from lendlake.operators.running import Order, ranked
 from lendlake.sources.location import read_parquet
+from lendlake.sources.scratch import stage
 
 Folder = str | os.PathLike
 
@@ -58,6 +60,13 @@ def with_match(rows: DataFrame, key: Column, table: DataFrame, how: str) -> tupl
     return joined.drop(key_name), value_name
 
 
+def ranked_with_ties(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
+    """Number the rows of each ``key`` from 1, in many tasks even if all of them tie. Tied rows go in any order."""
+    # Staging fixes the serial numbers, so a task that is run again slices the rows in the same way.
+    told_apart = stage(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    return ranked(told_apart, [key], [*order, "_serial"], name).drop("_serial")
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = 1 << 18) -> Column:
     """Apply ``function`` to all whole texts, about ``chunk_bytes`` of them at a time to keep its arrays small."""
 

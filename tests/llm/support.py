@@ -1,6 +1,7 @@
 """Small corpora for the tests. All of their texts are made up."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -42,6 +43,11 @@ def by_id(rows: DataFrame, column: str) -> list:
     return rows.select("doc_id", column).toArrow().sort_by("doc_id")[column].to_pylist()
 
 
+def largest_partition(rows: DataFrame) -> int:
+    """How many of the rows the busiest of the last tasks produces."""
+    return max(Counter(rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist()).values())
+
+
 def sample_rows(folder: Path, table: str) -> list[dict]:
     """A table of a sample corpus."""
     return parquet.read_table(folder / f"{table}.parquet").to_pylist()

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from lendlake.llm import assign_shards, jobs, write_shards
 from lendlake.llm.sharding import permuted
-from tests.llm.support import corpus
-from tests.support.spark import physical_plan, tuples
+from tests.llm.support import corpus, largest_partition, with_clashing_columns
+from tests.support.spark import physical_plan, settings, tuples
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 5, 16, 17, 101, 10_001])
@@ -40,6 +40,14 @@ def test_ties_repeats_and_nulls_each_get_a_place(spark):
     assert first == second and [row[:2] for row in first] == [divmod(place, 4) for place in range(6)]
 
 
+def test_a_much_repeated_row_is_numbered_by_several_tasks_with_the_same_result(cluster):
+    rows = cluster.range(3000, numPartitions=6).selectExpr("if(id < 2700, null, id div 2) doc_id", "map(1, 2) tags")
+    with settings(cluster, {"spark.sql.shuffle.partitions": "16"}):
+        whole, sliced = (assign_shards(with_clashing_columns(rows), 7, repeats_per_task=most) for most in (3000, 100))
+    assert sorted(tuples(sliced), key=lambda row: row[-2:]) == sorted(tuples(whole), key=lambda row: row[-2:])
+    assert largest_partition(sliced) < 1000 and largest_partition(whole) >= 2700
+
+
 def test_written_shards_hold_their_slots_in_order(cluster, tmp_path):
     write_shards(assign_shards(corpus(cluster, map(str, range(100))), 2), tmp_path / "shards")
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
