@@ -53,11 +53,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row of each of the ``near_duplicate_groups``, with all its columns: one with the smallest id."""
+    """Keep one row of each of the ``near_duplicate_groups``, with all its columns: one with the smallest id.
+
+    Rows that are equal in ``doc_id`` and ``text`` collapse in the tasks that read them, however many they are.
+    """
     members = _members(documents, shingle_words, max_distance, BUCKET_FINGERPRINTS)
     key = unused_name(documents, "_document")
-    keepers = stage(members.where(F.col("document") == F.col("first")).select(F.col("document").alias(key)))
-    return documents.withColumn(key, document_key()).join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    keepers = stage(members.where(F.col("document") == F.col("first")).groupBy(F.col("document").alias(key)).count())
+    rows = documents.withColumn(key, document_key())
+    # Collapsing sorts the texts, which a corpus without repeated rows is spared.
+    if not keepers.where(F.col("count") > 1).isEmpty():
+        rows = rows.dropDuplicates([key])
+    return rows.join(keepers, key, "left_semi").drop(key)
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, bucket_fingerprints: int) -> DataFrame:

@@ -5,12 +5,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lendlake.llm import drop_near_duplicates, jobs, near_duplicate_groups
 from lendlake.llm.simhash import close_links
 from tests.llm.support import corpus, prose, sample_rows
-from tests.support.spark import physical_plan, tuples
+from tests.support.spark import bytes_shuffled, physical_plan, tuples
 
 
 def fingerprint(text: str | None) -> int:
@@ -60,6 +61,15 @@ def test_one_row_of_each_group_stays_and_the_texts_move_once(cluster):
     assert sorted(tuples(kept), key=str) == [(5, "a"), (5, "b"), (7, None), (None, "c")]
 
 
+def test_a_much_repeated_row_collapses_before_it_moves(cluster):
+    # Four kilobytes that differ from row to row, so that compression cannot hide them.
+    ballast = F.transform(F.sequence(F.lit(1), F.lit(512)), lambda place: F.xxhash64("id", place))
+    rows = cluster.range(5000).select(F.lit(1).alias("doc_id"), F.lit("a").alias("text"), ballast.alias("ballast"))
+    before = bytes_shuffled(cluster)
+    assert len(tuples(drop_near_duplicates(rows))) == 1
+    assert bytes_shuffled(cluster) - before < 1_000_000
+
+
 def test_the_sample_corpus(spark, export):
     prints = [fingerprint(row["text"]) for row in sample_rows(export("sf0.01"), "documents")]
     expected = [(row, f"{prints[row]:016x}", component) for row, component in enumerate(components(prints))]
