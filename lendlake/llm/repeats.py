@@ -79,8 +79,14 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_suffixes: int) -> Data
     suffixes = anchored.dropna(subset="lead_hash")
     common_leads = suffixes.groupBy("lead_hash").count().where(F.col("count") > 1)
     wanted = lookup(suffixes, common_leads, "lead_hash", how="left_semi").groupBy("document")
-    wanted = stage(wanted.agg(F.collect_set(F.struct("start", "end", "anchor")).alias("stretches")))
-    (count,) = wanted.agg(F.zeroifnull(F.sum(F.size("stretches")))).first()
+    # No splitter can part the suffixes of a repeated row, but two of each prove the repeat as well as all would.
+    once = F.collect_set(F.struct("start", "end", "anchor"))
+    is_repeated = F.count("*") > F.size(once)
+    once_or_twice = F.when(is_repeated, F.concat(once, once)).otherwise(once)
+    wanted = stage(wanted.agg(once_or_twice.alias("stretches"), is_repeated.alias("is_repeated")))
+    count, has_repeated_rows = wanted.agg(F.zeroifnull(F.sum(F.size("stretches"))), F.max("is_repeated")).first()
+    if has_repeated_rows:
+        texts = texts.dropDuplicates(["document"])
 
     spans = anchored.where(F.isnull("lead_hash")).select("document", "start", "end")
     stretches = texts.join(wanted, "document").mapInArrow(_excerpts, f"{_PLACE}, bytes binary")

@@ -7,7 +7,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from lendlake.llm import jobs, remove_repeats
+from lendlake.llm import jobs, remove_repeats, repeats
 from lendlake.llm.kernels.anchors import anchored_stretches
 from lendlake.llm.kernels.suffixes import multikey_quicksort
 from tests.llm.support import by_id, corpus, prose, sample_rows
@@ -73,6 +73,22 @@ def test_repeated_rows_and_ids(spark):
     assert sorted(by_id(cut, "kept")) == sorted([b"", b"", other.encode(), b"", b"x"])
 
 
+def test_a_much_repeated_row_does_not_overfill_a_bucket(cluster, monkeypatch):
+    sort_bucket = repeats._sort_bucket
+
+    def sort_small_bucket(window, is_reversed, batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > 200:
+            raise MemoryError("the bucket is too full")
+        return sort_bucket(window, is_reversed, batches)
+
+    monkeypatch.setattr(repeats, "_sort_bucket", sort_small_bucket)
+    hot, clean = prose(0, 150), prose(1, 150)
+    rows = [*[(1, hot)] * 1000, (2, f"<{hot[100:550]}>"), (3, clean)]
+    cut = remove_repeats(cluster.createDataFrame(rows, "doc_id bigint, text string"), bucket_suffixes=100)
+    assert by_id(cut, "kept") == [*[b""] * 1000, b"<>", clean.encode()]
+
+
 def test_multikey_quicksort_sorts():
     strings = np.random.default_rng(0).choice(np.array([0, 255], np.uint8), (3000, 21), p=[0.9, 0.1])
     assert [*map(bytes, strings[multikey_quicksort(strings)])] == sorted(map(bytes, strings))
