@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import whole_text
+from lendlake.llm.tables import ranked_with_ties, whole_text
+from lendlake.operators.joins import lookup
 from lendlake.sources.scratch import stage
 
 TURNS_PER_PART = 1024
@@ -65,19 +66,17 @@ def format_conversations(
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Neighbouring messages
     of one role become one turn. The mask lists the ``start`` and ``length``, in code points, of each message of the
     ``trained_roles``. A part holds ``turns_per_part`` consecutive turn numbers, so an endless conversation becomes
-    many examples in many tasks and an ordinary one is all in part 0.
+    many examples in many tasks and an ordinary one is all in part 0. Where tied or missing numbers would put more
+    messages than that into a part, the conversation is first numbered afresh, in the same order.
 
     A null text or role is empty. Messages without a turn number come last in part 0, ties go by role and then
-    text, and a repeated row is a repeated message. Rows without a ``conv_id`` form one conversation.
+    text, and a repeated row is a repeated message. Rows without a ``conv_id`` form one conversation, and an empty
+    table gives no examples.
     """
-    message = F.struct(
-        F.isnull("turn").alias("is_unnumbered"),
-        "turn",
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        whole_text().alias("text"),
-    )
-    part = F.zeroifnull(F.floor(F.col("turn") / turns_per_part)).alias("part")
-    collected = messages.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+    messages = messages.select("conv_id", "turn", role.alias("role"), whole_text().alias("text"))
+    parts = _without_crowded_parts(messages, turns_per_part).groupBy("conv_id", _part(turns_per_part).alias("part"))
+    collected = parts.agg(F.sort_array(F.collect_list(_message())).alias("messages"))
     merged = collected.select("conv_id", "part", _merged_turns(template, trained_roles).alias("turns"))
 
     def rendered(turn: Column) -> Column:
@@ -147,6 +146,29 @@ def digest_conversations(examples: DataFrame, template: ChatTemplate = ChatTempl
     )
 
 
+def _message() -> Column:
+    """A message as a struct that sorts into its place within a part."""
+    return F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "text")
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.zeroifnull(F.floor(F.col("turn") / turns_per_part))
+
+
+def _without_crowded_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give consecutive ``turn`` numbers to each conversation that has too many messages in some part."""
+    # In a struct, a null id joins like any other.
+    keyed = messages.withColumn("conversation", F.struct("conv_id"))
+    sizes = keyed.groupBy("conversation", _part(turns_per_part)).count()
+    crowded = stage(sizes.where(F.col("count") > turns_per_part).select("conversation").distinct())
+    if crowded.isEmpty():
+        return messages
+    tied, others = (lookup(keyed, crowded, "conversation", how=how) for how in ("left_semi", "left_anti"))
+    placed = ranked_with_ties(tied, "conversation", [_part(turns_per_part), _message()], "place")
+    renumbered = placed.withColumn("turn", F.col("place") - 1)
+    return others.select(messages.columns).union(renumbered.select(messages.columns))
+
+
 def _merged_turns(template: ChatTemplate, trained_roles: Collection[str]) -> Column:
     """Fold the sorted ``messages`` into turns: a message of the last turn's role joins that turn."""
 

@@ -57,6 +57,18 @@ def test_an_endless_conversation_is_cut_into_parts_without_python(spark):
     assert "Python" not in physical_plan(examples)
 
 
+@pytest.mark.parametrize("conversation", [1, None])
+def test_tied_and_missing_turn_numbers_do_not_overfill_a_part(cluster, conversation):
+    turns = [(-1, "first"), *[(7, "same")] * 150, *((None, f"{line:03}") for line in range(98)), (500, "last")]
+    rows = [(conversation, turn, "user", text) for turn, text in reversed(turns)] + [(2, 700, "user", "apart")]
+    examples = format_conversations(cluster.createDataFrame(rows, MESSAGES), turns_per_part=100)
+    texts = [text for _, text in turns]
+    assert sorted(tuples(examples.select("part", "conv_id", read_messages().text))) == [
+        *((part, conversation, texts[100 * part :][:100]) for part in range(3)),
+        (7, 2, ["apart"]),
+    ]
+
+
 def test_no_messages_give_no_examples(spark):
     assert digest_conversations(format_conversations(spark.createDataFrame([], MESSAGES))).count() == 0
 
