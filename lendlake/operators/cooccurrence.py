@@ -33,8 +33,12 @@ def frequent_pairs(entries: DataFrame, minimum: int, tile_items: int = TILE_ITEM
     in_large = lookup(entries, large, "basket")
     items = stage(_item_profiles(entries, in_large, minimum))
 
-    kept = lookup(lookup(entries, large, "basket", how="left"), items, "item")
-    candidates = _pairs_by_tile(kept.where(~F.array_contains("set_aside", F.col("basket"))), tile_items)
+    def kept(some: DataFrame) -> DataFrame:
+        return lookup(some, items, "item").where(~F.array_contains("set_aside", F.col("basket")))
+
+    # Tiles go by what is left of a large basket, which is usually a small part of it.
+    sizes = stage(kept(in_large).groupBy("basket").agg(F.count("*").alias("size")))
+    candidates = _pairs_by_tile(lookup(kept(entries), sizes, "basket", how="left"), tile_items)
     candidates = candidates.where(F.col("shared") + F.col("unseen_at_most") >= minimum)
     for side in ("first", "second"):
         candidates = lookup(candidates, items.toDF(side, f"{side}_baskets", f"{side}_set_aside"), side)
