@@ -13,7 +13,7 @@ from lendlake import defaults, policy
 from lendlake.functions.clock import Moment, calendar_days, moment
 from lendlake.functions.loans import came_back_late, days_late, days_overdue, is_due_within, is_overdue
 from lendlake.functions.money import fine_for
-from lendlake.operators.joins import follow, with_row
+from lendlake.operators.joins import follow, lookup, with_row
 from lendlake.operators.relations import with_book, with_copy, with_member
 from lendlake.sources.library import Library, Source, open_library
 
@@ -46,7 +46,8 @@ def overdue_loans(
     This is the list for chasing copies. The fine is an estimate, because a loan is billed only when it comes back.
     """
     db = open_library(spark, source)
-    billed = db.payments.select(F.col("borrowingid").alias("id")).distinct()
+    bills = db.payments.select(F.col("borrowingid").alias("id"))
+    billed = lookup(bills, db.borrows.where(is_overdue(as_of)).select("id"), "id", how="left_semi").distinct()
     return (
         _described_loans(db, is_overdue(as_of))
         .join(billed.withColumn("is_billed", F.lit(True)), "id", "left")
