@@ -16,7 +16,7 @@ from lendlake.operators.joins import follow, lookup, named_by, restrict
 from lendlake.plans.publishing import Applied, change_name, publish_once, with_verdicts
 from lendlake.rules.deliveries import unapplied
 from lendlake.rules.queues import QUEUE_ORDER, if_staffed, waiting_members
-from lendlake.rules.returns import close_loans, settle_returns
+from lendlake.rules.returns import close_loans, handovers_in_turn, settle_returns
 from lendlake.rules.screening import with_overdue_loans
 from lendlake.sources.feeds import Feed, read_feed
 from lendlake.sources.library import Library, Source, open_library
@@ -26,17 +26,23 @@ from lendlake.sources.targets import Target
 
 
 def return_by_copy(
-    spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    returns: Feed = None,
+    as_of: Moment | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Record the slips that name only a copy, and show each copy's availability before and after.
 
-    Every loan of such a copy is returned at ``as_of``; the copy is then lent on, and late loans are billed.
+    Every loan of such a copy is returned at ``as_of``; the copy is then lent on, and late loans are billed. An
+    overdue member in the queue is passed over, unless ``strict``: then ``OverdueMemberError`` stops the whole batch.
     """
     as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["copy_id"], blank=["borrow_id", "member_id"])
     change = change_name("return by copy", slips, as_of=as_of)
-    return publish_once(db, target, change, partial(apply_copy_slips, db, slips, as_of)).read("report")
+    return publish_once(db, target, change, partial(apply_copy_slips, db, slips, as_of, strict)).read("report")
 
 
 def return_by_book(
@@ -55,20 +61,26 @@ def return_by_book(
 
 
 def return_by_member_and_copy(
-    spark: SparkSession, source: Source, target: Target = None, returns: Feed = None, as_of: Moment | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    returns: Feed = None,
+    as_of: Moment | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Record the slips with a member, a copy and a written date, and list those loans' old and new bills.
 
     The date must read YYYY-MM-DD or YYYY-MM-DD HH:MM:SS. A slip with any other, or with no such loan, is a reject.
+    An overdue member in the queue is passed over, unless ``strict``: then ``OverdueMemberError`` stops the whole batch.
     """
     as_of = defaults.clock(as_of, target)
     db = open_library(spark, source)
     slips = _slips(db, returns, filled=["member_id", "copy_id"], blank=["borrow_id"])
     change = change_name("return by member and copy", slips, as_of=as_of)
-    return publish_once(db, target, change, partial(apply_dated_slips, db, slips, as_of)).read("report")
+    return publish_once(db, target, change, partial(apply_dated_slips, db, slips, as_of, strict)).read("report")
 
 
-def apply_copy_slips(db: Library, slips: DataFrame, as_of: Moment) -> Applied:
+def apply_copy_slips(db: Library, slips: DataFrame, as_of: Moment, strict: bool = False) -> Applied:
     """Return all loans of the named copies at ``as_of``."""
     slips = unapplied(db, LOAN_RETURNS, slips)
     copies = stage(
@@ -77,7 +89,7 @@ def apply_copy_slips(db: Library, slips: DataFrame, as_of: Moment) -> Applied:
         )
     )
     closed = close_loans(db, copies.select("copy_id", moment(as_of).alias("actualreturndate")))
-    settlement = settle_returns(db, closed, as_of)
+    settlement = settle_returns(db, closed, as_of, handovers_in_turn(db, closed, as_of) if strict else None)
 
     counts = closed.groupBy("copy_id").agg(
         F.count("*").alias("loans_changed"), F.count_if(F.isnull("previous_return")).alias("loans_closed")
@@ -118,13 +130,13 @@ def apply_book_slips(db: Library, slips: DataFrame, as_of: Moment) -> Applied:
     return with_verdicts(settlement.db, LOAN_RETURNS, report, verdicts)
 
 
-def apply_dated_slips(db: Library, slips: DataFrame, as_of: Moment) -> Applied:
+def apply_dated_slips(db: Library, slips: DataFrame, as_of: Moment, strict: bool = False) -> Applied:
     """Return all loans of each named member and copy at the earliest readable date written for them."""
     parsed = unapplied(db, LOAN_RETURNS, slips).withColumn("written", parse_written_time(F.col("slipdate")))
     readable = parsed.dropna(subset="written")
     dates = readable.groupBy("member_id", "copy_id").agg(F.min("written").alias("actualreturndate"))
     closed = close_loans(db, dates)
-    settlement = settle_returns(db, closed, as_of)
+    settlement = settle_returns(db, closed, as_of, handovers_in_turn(db, closed, as_of) if strict else None)
 
     bills = stack(
         table.select(*TABLES["payments"].columns, F.lit(is_new).alias("is_new"))

@@ -12,6 +12,7 @@ from lendlake.operators.relations import around_loans
 from lendlake.rules.availability import flag_copies
 from lendlake.rules.billing import draw_up_bills, unbilled_charges
 from lendlake.rules.queues import draw_up_handovers, drop_served, match_reservers
+from lendlake.rules.screening import require_nobody_overdue, with_overdue_loans
 from lendlake.sources.concurrency import side_by_side
 from lendlake.sources.library import Library
 from lendlake.sources.scratch import stage
@@ -45,6 +46,13 @@ def close_loans(db: Library, dates: DataFrame, only_open: bool = False) -> DataF
     return stage(loans.join(dates, key) if key == ["id"] else lookup(loans, dates, *key))
 
 
+def handovers_in_turn(db: Library, closed: DataFrame, as_of: Moment) -> DataFrame:
+    """The handovers if nobody is passed over. Raises ``OverdueMemberError`` if one goes to an overdue member."""
+    handovers = stage(match_reservers(db, closed, skip_overdue_at=None))
+    require_nobody_overdue(with_overdue_loans(db.update("borrows", closed), handovers, as_of))
+    return handovers
+
+
 def settle_returns(db: Library, closed: DataFrame, as_of: Moment, handovers: DataFrame | None = None) -> Settlement:
     """Store the ``closed`` loans and apply every rule that a return sets off.
 

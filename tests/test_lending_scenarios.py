@@ -100,6 +100,19 @@ class TestAnOverdueMemberAtTheHeadOfAQueue:
         conflicts = SnapshotFolder(spark, tmp_path / "conflicts").latest.read("conflicts")
         assert tuples(conflicts) == [(20, 105, SCHOOL, 1, 50002)]
 
+    @pytest.mark.parametrize(
+        ("job", "members"), [(plans.return_by_copy, (None, None)), (plans.return_by_member_and_copy, (TARDY, SCHOOL))]
+    )
+    def test_stops_strict_slips_until_the_overdue_book_comes_back_too(self, spark, source, tmp_path, job, members):
+        columns = "return_id member_id copy_id slipdate"
+        slips = [(copy, member, copy, "2025-04-10") for member, copy in zip(members, (20, 10), strict=True)]
+        with pytest.raises(OverdueMemberError) as refusal:
+            job(spark, source, tmp_path, feed_of(spark, "loan_returns", columns, slips[0]), strict=True)
+        assert refusal.value.member_id == SCHOOL and SnapshotFolder(spark, tmp_path).latest is None
+
+        job(spark, source, tmp_path, feed_of(spark, "loan_returns", columns, *slips), strict=True)
+        assert tuples(open_library(spark, tmp_path).borrows.where("id > 5"), "member_id", "copy_id") == [(SCHOOL, 20)]
+
     def test_is_served_if_the_same_batch_brings_the_overdue_book_back(self, spark, source, tmp_path):
         assert tuples(plans.record_returns_all_or_nothing(spark, source, tmp_path, scans(spark, 1, 4))) == []
         db = open_library(spark, tmp_path)
