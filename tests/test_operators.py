@@ -12,7 +12,7 @@ from lendlake.operators.cooccurrence import frequent_pairs
 from lendlake.operators.expansion import explode_range
 from lendlake.operators.intervals import overlapping_pairs, sweep_spans, with_next_mark
 from lendlake.operators.running import least_of, ranked, running, sum_of, with_new_ids
-from tests.support.spark import frame, tuples
+from tests.support.spark import bytes_shuffled, frame, tuples
 
 
 @pytest.fixture
@@ -110,6 +110,14 @@ def test_a_basket_with_the_whole_catalogue_is_not_paired_up(spark):
     assert tuples(frequent_pairs(everything.union(few), 3), "first", "second", "shared") == [(10, 11, 3)]
 
 
+def test_a_huge_basket_that_keeps_few_entries_gets_few_tiles(spark):
+    # Baskets 0 and 1 hold the same 20,000 items, of which basket 2 has the last 300.
+    entries = spark.range(60_000).selectExpr("id % 3 as basket", "id div 3 + if(id % 3 = 2, 19700, 0) as item")
+    before = bytes_shuffled(spark)
+    assert frequent_pairs(entries, 3, tile_items=8).count() == 300 * 299 // 2
+    assert bytes_shuffled(spark) - before < 3_000_000
+
+
 def test_components_follow_chains_of_any_length(spark, dice):
     chain = dice.sample(range(1000), 200)
     edges = [*zip(chain, chain[1:], strict=False), *((-1, leaf) for leaf in range(-60, -1)), (5000, 5000)]
