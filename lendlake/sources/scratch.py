@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,14 +32,24 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     This cuts the lineage like a checkpoint. Unlike a checkpoint it leaves Spark knowing the true size, so a
     small batch is broadcast to a large table and a large one is shuffled.
     """
-    spark = spark or rows.sparkSession
-    folder = NewFolder(shared_folder(spark), "scratch")
-    folder.discard_at_exit()
-    if (staged := _staged_in_scope.get()) is not None:
-        staged.append(folder)
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return read_parquet(spark, [path], rows.schema)
+    return _written(rows, _scratch_folder(spark or rows.sparkSession))
+
+
+def stage_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the staged result of the one before, and return the last result.
+
+    Once a result is written, the one before it goes, and so does all that its step staged on the way. So the shared
+    folder holds two results at most, however many steps there are. The given ``rows`` are left alone.
+    """
+    previous = None
+    for step in steps:
+        folder = _scratch_folder(rows.sparkSession)
+        with scratch_scope():
+            rows = _written(step(rows), folder)
+        if previous is not None:
+            previous.discard()
+        previous = folder
+    return rows
 
 
 @contextmanager
@@ -53,3 +63,17 @@ def scratch_scope() -> Iterator[None]:
         _staged_in_scope.reset(token)
         for folder in staged:
             folder.discard()
+
+
+def _scratch_folder(spark: SparkSession) -> NewFolder:
+    folder = NewFolder(shared_folder(spark), "scratch")
+    folder.discard_at_exit()
+    if (staged := _staged_in_scope.get()) is not None:
+        staged.append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: NewFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return read_parquet(folder.spark, [path], rows.schema)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.catalog import JOBS
+from lendlake.sources.scratch import shared_folder
 from tests.support.tables import SCHEMAS, rows_of, to_arrow
 
 # Nothing is broadcast and no partitions are merged, so groups are cut apart as large ones would be.
@@ -66,6 +67,11 @@ def bytes_shuffled(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def scratch_names(spark: SparkSession) -> set[str]:
+    """What lies in the session's shared folder."""
+    return set(shared_folder(spark).names())
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action on ``rows``, with what adaptive execution made of it."""
     return rows._jdf.queryExecution().executedPlan().toString()
