@@ -6,6 +6,7 @@ Each stage takes a session, the documents that the stage before kept, and the co
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from lendlake import build_session, llm
 from lendlake.llm import recipe
 from lendlake.llm.tables import Folder, read_table
-from lendlake.sources.scratch import stage
+from lendlake.sources.scratch import stage_in_turn
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
@@ -59,11 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: Folder) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again. It is removed once the next one is written.
+    """
+    steps = [partial(apply, spark, sf_dir=sf_dir) for _, apply in STAGES]
+    return stage_in_turn(read_table(spark, sf_dir, "documents"), steps)
 
 
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
