@@ -8,7 +8,7 @@ import corpus_pipeline
 from lendlake import llm
 from lendlake.sources.scratch import stage
 from tests.llm.support import CLASHING_NAMES, prose, with_clashing_columns
-from tests.support.spark import records, tuples
+from tests.support.spark import records, scratch_names, tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 QUESTION = prose(500, 30)
@@ -66,6 +66,15 @@ def test_each_stage_removes_what_it_is_meant_to(spark, folder):
     assert sorted(tuples(docs, "slot", "shard")) == [divmod(place, 40) for place in range(kept["mixing"].total())]
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, folder):
+    spark.createDataFrame(ODD, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
+    before = scratch_names(spark)
+    sharded = corpus_pipeline.run(spark, folder)
+    assert len(scratch_names(spark) - before) == 1
+    assert set() < set(tuples(sharded, "doc_id", "text")) <= {row[:2] for row in [*CLEAN, UNLABELLED]}
+    assert spark.read.parquet(str(folder / "documents.parquet")).count() == len(ODD)
+
+
 def test_an_empty_corpus_gives_no_shards(spark, folder):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
     sharded = corpus_pipeline.run(spark, folder)
