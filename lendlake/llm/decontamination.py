@@ -1,6 +1,5 @@
 """Find the documents that hold a passage of a benchmark, word for word or lightly edited."""
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.kernels.qgrams import PassageIndex, Tolerance
 from lendlake.llm.tables import per_text, readable_text
 from lendlake.operators.running import running, sum_of
-from lendlake.sources.scratch import stage
+from lendlake.sources.scratch import stage_in_turn
 
 # The index of this much benchmark text takes about 140 MB, and is all that is ever sent to the tasks.
 BLOCK_CHARS = 4_000_000
@@ -39,22 +38,28 @@ def find_leaks(
         raise ValueError(f"a copy might share no q-gram with its passage under {tolerance}; lower gram_chars")
 
     documents = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, items in enumerate(_blocks(benchmark, block_chars)):
-        index = PassageIndex(items["text"].combine_chunks(), tolerance)
-        found = per_text(partial(_leaks, index, items["item_id"].combine_chunks()), _LEAKS, chunk_bytes=1 << 20)
-        # Staging between blocks keeps a task from holding more than one index.
-        documents = (stage(documents) if number else documents).withColumn("leaks", F.concat("leaks", found))
-    return documents
+    searches = [partial(_with_leaks_of, block, tolerance) for block in _blocks(benchmark, block_chars)]
+    if not searches:
+        return documents
+    # Staging between blocks keeps a task from holding more than one index.
+    *earlier, last = searches
+    return last(stage_in_turn(documents, earlier))
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
-    """The distinct items in order, in tables that end with the item that fills ``block_chars``."""
+def _blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
+    """The distinct items in order, in blocks that end with the item that fills ``block_chars``."""
     items = benchmark.select(F.col("item_id").cast("bigint"), readable_text().alias("text")).distinct()
     items = running(items, [], ["item_id", "text"], chars=sum_of(F.length("text")))
     items = items.withColumn("block", F.floor((F.col("chars") - F.length("text")) / block_chars))
-    for (block,) in sorted(items.select("block").distinct().collect()):
-        table = items.where(F.col("block") == block).select("item_id", "text").toArrow()
-        yield table.sort_by([("item_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+    numbers = sorted(items.select("block").distinct().collect())
+    return [items.where(F.col("block") == number).select("item_id", "text") for (number,) in numbers]
+
+
+def _with_leaks_of(block: DataFrame, tolerance: Tolerance, documents: DataFrame) -> DataFrame:
+    items = block.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+    index = PassageIndex(items["text"].combine_chunks(), tolerance)
+    found = per_text(partial(_leaks, index, items["item_id"].combine_chunks()), _LEAKS, chunk_bytes=1 << 20)
+    return documents.withColumn("leaks", F.concat("leaks", found))
 
 
 def _leaks(index: PassageIndex, item_ids: pa.Array, texts: pa.Array) -> pa.Array:

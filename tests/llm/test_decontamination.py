@@ -11,6 +11,7 @@ from lendlake.llm import find_leaks, jobs
 from lendlake.llm.kernels import qgrams
 from lendlake.llm.kernels.qgrams import PassageIndex, Tolerance
 from tests.llm.support import by_id, corpus, prose, sample_rows
+from tests.support.spark import scratch_names
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -59,6 +60,15 @@ def test_the_filter_loses_no_match(monkeypatch, tolerance, hits_at_once):
     assert PassageIndex(pa.array(items), tolerance).search(pa.array(texts))[:, :3].tolist() == expected
 
 
+def test_a_benchmark_of_many_blocks_does_not_pile_up_copies_of_the_corpus(spark):
+    items = [(item, prose(item, 20, "bb")) for item in range(6)]
+    before = scratch_names(spark)
+    found = find_leaks(corpus(spark, dict(items).values()), spark.createDataFrame(items, BENCHMARK), block_chars=1)
+    assert [[leak["item_id"] for leak in leaks] for leaks in by_id(found, "leaks")] == [[item] for item in range(6)]
+    # The benchmark, and the documents as the last but one block left them.
+    assert len(scratch_names(spark) - before) == 2
+
+
 @pytest.mark.parametrize("block_chars", [100, 10**6])
 def test_leaks_are_named_and_located_whatever_the_blocks(spark, block_chars):
     first, second = prose(1, 15, "bb")[:100], prose(2, 15, "cc")[:60]
