@@ -109,13 +109,14 @@ def _budgets(measured: DataFrame, levels: Sequence[Level], total_tokens: int | N
     givers = leaves.withColumn("capacity", F.floor(F.col("supply") * max_epochs))
     givers = givers.where(F.least("capacity", *weights) > 0)
 
-    total = F.sum("supply") if total_tokens is None else F.lit(total_tokens)
-    budgets = leaves.agg(F.array().cast("array<string>").alias("node"), total.alias("budget"))
+    total = leaves.agg(F.sum("supply")).scalar() if total_tokens is None else F.lit(total_tokens)
+    offers = None
     for depth, level in enumerate(levels, 1):
         nodes = givers.groupBy(F.slice("leaf", 1, depth).alias("node")).agg(F.sum("capacity").alias("capacity"))
         nodes = nodes.withColumns({"parent": F.slice("node", 1, depth - 1), "weight": _weight(level, F.col("node"))})
-        budgets = _divided(nodes.join(budgets.toDF("parent", "offer"), "parent"))
-    return leaves.join(budgets.toDF("leaf", "budget"), "leaf", "left").fillna({"budget": 0})
+        children = nodes.withColumn("offer", total) if offers is None else nodes.join(offers, "parent")
+        offers = _divided(children).toDF("parent", "offer")
+    return leaves.join(offers.toDF("leaf", "budget"), "leaf", "left").fillna({"budget": 0})
 
 
 def _weight(level: Level, node: Column) -> Column:

@@ -44,6 +44,13 @@ def test_a_weight_for_one_path_goes_first_and_whole_budgets_add_up(documents):
     assert sum(found) == 200 and found == pytest.approx([66.7, 33.3, 33.3, 66.7, 0], abs=1)
 
 
+@pytest.mark.parametrize(("total", "expected"), [(None, 5600), (400, 400)])
+def test_the_total_reaches_the_top_level_without_a_cross_join(documents, total, expected):
+    plan = plan_mix(documents, LEVELS, total)
+    assert "NestedLoop" not in physical_plan(plan) and "Cartesian" not in physical_plan(plan)
+    assert sum(budgets(plan)) == expected
+
+
 def test_each_leaf_gives_whole_epochs_and_then_a_prefix(cluster, documents):
     mixed = mix(documents, LEVELS, 6200)
     assert Counter(tuples(mixed, "lang", "source", "epoch")) == {
