@@ -6,10 +6,9 @@ import os
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import Folder, ranked_with_ties
+from lendlake.llm.tables import Folder, ranked_with_ties, row_hash
 from lendlake.operators.joins import lookup
 from lendlake.operators.running import running, sum_of
-from lendlake.sources.conform import quoted
 from lendlake.sources.scratch import stage
 
 REPEATS_PER_TASK = 1000
@@ -33,7 +32,7 @@ def assign_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows = rows.drop("shard", "slot")
-    key = F.struct(F.col(id_column).alias("id"), _row_hash(rows).alias("row_hash"))
+    key = F.struct(F.col(id_column).alias("id"), row_hash(rows).alias("row_hash"))
     # Only the keys are sorted. The rows themselves move once, to meet their numbers.
     keys = running(rows.select(key.alias("key")).groupBy("key").count(), [], ["key"], through=sum_of("count"))
     (total,) = keys.agg(F.max("through")).first()
@@ -93,12 +92,3 @@ def _with_repeats_counted(rows: DataFrame, keys: DataFrame, repeats_per_task: in
 
 def _quotient(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
-
-
-def _row_hash(rows: DataFrame) -> Column:
-    """Spark's hash skips nulls and refuses maps, so nulls are flagged and maps go in as JSON."""
-    parts = []
-    for name, kind in rows.dtypes:
-        column = quoted(name)
-        parts += [column.isNull(), F.to_json(column) if "map<" in kind or "variant" in kind else column]
-    return F.xxhash64(*parts)

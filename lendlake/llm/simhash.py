@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lendlake.llm.kernels.texts import offsets_of, portions
-from lendlake.llm.tables import document_key, per_text, unused_name
+from lendlake.llm.tables import document_key, per_text, row_hash, unused_name
 from lendlake.operators.components import connected_components
 from lendlake.operators.grouping import stack
 from lendlake.operators.joins import lookup
@@ -56,6 +56,7 @@ def drop_near_duplicates(
     """Keep one row of each of the ``near_duplicate_groups``, with all its columns: one with the smallest id.
 
     Rows that are equal in ``doc_id`` and ``text`` collapse in the tasks that read them, however many they are.
+    Where they differ in other columns, the smallest hash of the whole row wins, so the order of the input is no factor.
     """
     members = _members(documents, shingle_words, max_distance, BUCKET_FINGERPRINTS)
     key = unused_name(documents, "_document")
@@ -63,7 +64,9 @@ def drop_near_duplicates(
     rows = documents.withColumn(key, document_key())
     # Collapsing sorts the texts, which a corpus without repeated rows is spared.
     if not keepers.where(F.col("count") > 1).isEmpty():
-        rows = rows.dropDuplicates([key])
+        rivals = rows.select(key, F.struct("*").alias("row"), row_hash(documents).alias("row_hash"))
+        winners = rivals.groupBy(key).agg(F.min_by("row", "row_hash").dropFields(key).alias("row"))
+        rows = winners.select(key, "row.*")
     return rows.join(keepers, key, "left_semi").drop(key)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.kernels.texts import chunks
 from lendlake.operators.running import Order, ranked
+from lendlake.sources.conform import quoted
 from lendlake.sources.location import read_parquet
 from lendlake.sources.scratch import stage
 
@@ -38,6 +39,15 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text())).cast(DOCUMENT_KEY)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark's skips nulls and refuses maps, so nulls are flagged and maps go in as JSON."""
+    parts = []
+    for name, kind in rows.dtypes:
+        column = quoted(name)
+        parts += [column.isNull(), F.to_json(column) if "map<" in kind or "variant" in kind else column]
+    return F.xxhash64(*parts)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that hides none of the caller's."""
     taken = {column.lower() for column in rows.columns}

@@ -61,6 +61,13 @@ def test_one_row_of_each_group_stays_and_the_texts_move_once(cluster):
     assert sorted(tuples(kept), key=str) == [(5, "a"), (5, "b"), (7, None), (None, "c")]
 
 
+def test_the_choice_among_rows_equal_in_id_and_text_does_not_depend_on_their_order(spark):
+    rows = [(1, "a", source, {"site": source}) for source in ("x", "y", None, "z")]
+    columns = "doc_id bigint, text string, row string, key map<string, string>"
+    one, other = (tuples(drop_near_duplicates(spark.createDataFrame(order, columns))) for order in (rows, rows[::-1]))
+    assert one == other and len(one) == 1 and one[0] in rows
+
+
 def test_a_much_repeated_row_collapses_before_it_moves(cluster):
     # Four kilobytes that differ from row to row, so that compression cannot hide them.
     ballast = F.transform(F.sequence(F.lit(1), F.lit(512)), lambda place: F.xxhash64("id", place))
