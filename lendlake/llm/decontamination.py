@@ -23,8 +23,9 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the ``benchmark`` items of which the whole ``text`` holds a passage within the ``tolerance``.
 
-    Case and the amount of white space are ignored. Each leak has the ``item_id``, the fewest ``edits`` of any of
-    its passages, and the character offset that the first such copy ``ends_at``. Leaks are in order of id.
+    A passage may start anywhere in its item. Case and the amount of white space are ignored. Each leak has the
+    ``item_id``, the fewest ``edits`` of any of its passages, and the character offset that the first such copy
+    ``ends_at``, followed for as long as passages with that few edits end. Leaks are in order of id.
 
     The documents are not shuffled. A benchmark longer than ``block_chars`` is searched block by block, one pass
     over the documents for each, with the same result.
@@ -33,8 +34,8 @@ def find_leaks(
     counts once, and one without an id is reported with a null id. Every document row is kept, repeated or not, and
     a column ``leaks`` is replaced.
     """
-    lengths = np.arange(tolerance.min_chars, tolerance.passage_chars + 1)
-    if not len(lengths) or tolerance.shared_grams(lengths).min() < 1:
+    lengths = np.arange(tolerance.min_chars, 2 * tolerance.passage_chars)
+    if not 0 < tolerance.min_chars <= tolerance.passage_chars or tolerance.shared_grams(lengths).min() < 1:
         raise ValueError(f"a copy might share no q-gram with its passage under {tolerance}; lower gram_chars")
 
     documents = documents.withColumn("leaks", F.array().cast(_LEAKS))

@@ -3,6 +3,9 @@
 An edit destroys at most q of a passage's q-grams, so a copy of m characters with k edits still shares
 m + 1 - q (k + 1) of them (Jokinen and Ukkonen, MFCS 1991). They lie on k + 1 neighbouring diagonals, and so within
 one of a series of overlapping bands (Rasmussen, Stoye and Myers, RECOMB 2005).
+
+A passage may start anywhere in an item and have any length from the shortest up. If one of twice the shortest length
+or more is within the error rate, so is one of its halves. So it is enough to look for those under twice that length.
 """
 
 from collections.abc import Iterator
@@ -10,24 +13,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from lendlake.llm.kernels.texts import SPACE, gram_hashes, lower_case_points, offsets_of, owners, portions, ranges
 
 _NOT_A_CHARACTER = 0x110000
 _HITS_AT_ONCE = 1 << 18
-_ALIGNMENTS_AT_ONCE = 4096
+_BANDS_AT_ONCE = 512
 
 
 class Tolerance(NamedTuple):
     """What counts as a copy of a benchmark item.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, or is one passage if it is shorter. A
-    copy of a passage may have ``error_rate`` edits per character. Items under ``min_chars`` occur by chance in
-    clean texts, and are not looked for. ``gram_chars`` sets the speed of the search and never its result.
+    A passage is any stretch of an item with ``passage_chars`` or more, wherever it starts, or the whole item if that
+    is shorter. A copy of a passage may have ``error_rate`` edits per character. Items under ``min_chars`` occur by
+    chance in clean texts, and are not looked for. ``gram_chars`` sets the speed of the search and never its result.
     """
 
     error_rate: float = 0.1
-    passage_chars: int = 128
+    passage_chars: int = 64
     min_chars: int = 32
     gram_chars: int = 8
 
@@ -41,7 +45,10 @@ class Tolerance(NamedTuple):
 
 
 class PassageIndex:
-    """The passages of some benchmark items, and where each q-gram occurs in them."""
+    """Some benchmark items, and where each q-gram occurs in them.
+
+    A long item is held as tiles, which overlap so far that every passage to look for lies wholly within one.
+    """
 
     def __init__(self, items: pa.Array, tolerance: Tolerance):
         self.tolerance = tolerance
@@ -51,21 +58,27 @@ class PassageIndex:
         firsts = offsets[:-1] + is_space[offsets[:-1]]
         sizes = offsets[1:] - is_space[offsets[1:] - 1] - firsts
 
-        width, stride = tolerance.passage_chars, max(tolerance.passage_chars // 2, 1)
-        spare = np.maximum(sizes - width, 0)
+        shortest, stride = tolerance.passage_chars, 2 * tolerance.passage_chars
+        self.width = 2 * stride
+        spare = np.maximum(sizes - self.width, 0)
         counts = np.where(sizes >= tolerance.min_chars, -(-spare // stride) + 1, 0)
         self.items = owners(counts)
         self.starts = firsts[self.items] + np.minimum(ranges(0, counts) * stride, spare[self.items])
-        self.lengths = np.minimum(sizes, width)[self.items]
-        self.needed = tolerance.shared_grams(self.lengths)
-        self.most_edits = int(tolerance.edits(np.array(width)))
+        self.lengths = np.minimum(sizes, self.width)[self.items]
+        fewest_shared = tolerance.shared_grams(np.arange(shortest, stride)).min()
+        self.needed = np.where(self.lengths > shortest, fewest_shared, tolerance.shared_grams(self.lengths))
+        self.most_edits = int(tolerance.edits(np.array(stride - 1)))
+        # An alignment that touches a strip of diagonals stays within its edits of that strip.
+        self.lanes = (1 << self.most_edits.bit_length()) + 2 * self.most_edits
 
         grams = self.lengths - tolerance.gram_chars + 1
         self.shift = max(32 - int(grams.sum()).bit_length() - 4, 8)
         buckets = gram_hashes(self.points, tolerance.gram_chars)[ranges(self.starts, grams)] >> self.shift
-        # Adding a text position to a posting gives the passage in the high half and the diagonal in the low half.
-        self.postings = ((owners(grams) << 32) + width - ranges(0, grams))[np.argsort(buckets)]
+        # Adding a text position to a posting gives the tile in the high half and the diagonal in the low half.
+        self.postings = ((owners(grams) << 32) + self.width - ranges(0, grams))[np.argsort(buckets)]
         self.directory = offsets_of(np.bincount(buckets, minlength=1 << 32 - self.shift)).astype(np.int32)
+        self.finer = tolerance._replace(gram_chars=tolerance.gram_chars // 2 + 1)
+        self.short_grams = self._short_grams(self.points, 0)
 
     def search(self, texts: pa.Array) -> np.ndarray:
         """The best match of each item in each text, as sorted rows of text, item, edits and the offset of its end."""
@@ -73,23 +86,23 @@ class PassageIndex:
         # No alignment can afford to cross this gap into the next text.
         gap = self.most_edits + 1
         spaced = np.insert(points, offsets.repeat(gap), _NOT_A_CHARACTER)
-        found = [np.empty((0, 3), np.int64)]
-        for passages, diagonals in self._crowded_bands(spaced):
-            for first in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
-                some = slice(first, first + _ALIGNMENTS_AT_ONCE)
-                found.append(self._align(spaced, passages[some], diagonals[some]))
-        passage, edits, end = np.concatenate(found).T
-
         begins = offsets + gap * np.arange(1, len(offsets) + 1)
-        text = np.searchsorted(begins, end - self.lengths[passage] // 2 - 1, side="right") - 1
-        last = np.minimum(end - gap * (text + 1), offsets[text + 1]) - 1
+        found = [np.empty((0, 4), np.int64)]
+        for tiles, lowest, sizes in self._batches(*self._likely_bands(spaced)):
+            tile, edits, end = self._align(spaced, tiles, lowest, sizes)
+            text = np.searchsorted(begins, end) - 1
+            last = np.minimum(end - gap * (text + 1), offsets[text + 1]) - 1
+            found.append(_with_fewest_edits(np.stack([text, self.items[tile], edits, last], axis=1)))
+        matches = _with_fewest_edits(np.concatenate(found))
+
+        # The passages of one quote end at consecutive characters, and the quote ends with the last of them.
+        matches = matches[(np.diff(matches, axis=0, append=-1) != [0, 0, 0, 1]).any(axis=1)]
+        text, item, edits, last = matches[np.diff(matches[:, :2], axis=0, prepend=-1).any(axis=1)].T
         original = np.flatnonzero(is_kept)
-        matches = np.stack([text, self.items[passage], edits, original[last] + 1 - original[offsets[text]]], axis=1)
-        matches = matches[np.lexsort(matches.T[::-1])]
-        return matches[np.diff(matches[:, :2], axis=0, prepend=-1).any(axis=1)]
+        return np.stack([text, item, edits, original[last] + 1 - original[offsets[text]]], axis=1)
 
     def _crowded_bands(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band with enough shared q-grams. A band is two strips wide."""
+        """The tile and lowest diagonal to align of each band with enough shared q-grams. A band is two strips wide."""
         strip_bits = self.most_edits.bit_length()
         buckets = gram_hashes(points, self.tolerance.gram_chars) >> self.shift
         firsts = self.directory.take(buckets)
@@ -97,27 +110,82 @@ class PassageIndex:
         positions = np.flatnonzero(sizes)
         firsts, sizes = firsts[positions], sizes[positions]
         for first, last in portions(sizes, _HITS_AT_ONCE):
-            some = slice(first, last + self.tolerance.passage_chars + self.most_edits)
+            some = slice(first, last + 2 * self.tolerance.passage_chars + self.most_edits)
             hits = self.postings.take(ranges(firsts[some], sizes[some])) + positions[some].repeat(sizes[some])
             strips, counts = np.unique(hits >> strip_bits, return_counts=True)
             counts[:-1] += counts[1:] * (np.diff(strips) == 1)
             bands = strips[counts >= self.needed.take(strips >> 32 - strip_bits)] << strip_bits
-            yield bands >> 32, (bands & 0xFFFFFFFF) - self.tolerance.passage_chars
-
-    def _align(self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of passage, edits and end for the alignments within budget. A match may begin and end anywhere."""
-        lengths, lowest = self.lengths[passages], diagonals - self.most_edits
-        lanes = np.arange((2 << self.most_edits.bit_length()) + 2 * self.most_edits, dtype=np.int32)[:, None]
-        text = points.take(lowest + np.arange(lengths.max() + len(lanes))[:, None], mode="clip")
-        costs = np.zeros((len(lanes), len(passages)), np.int32)
+            yield bands >> 32, (bands & 0xFFFFFFFF) - self.width - self.most_edits
+
+    def _likely_bands(self, points: np.ndarray) -> np.ndarray:
+        """The crowded bands in which some passage meets the same bound for shorter grams, as one long word does not."""
+        margin = self.width + self.most_edits
+        short_grams = self._short_grams(points, margin)
+        kept = [np.empty((2, 0), np.int64)]
+        for bands in self._crowded_bands(points):
+            for tiles, lowest, sizes in self._batches(*bands):
+                rows = self.lengths[tiles].max()
+                wanted = sliding_window_view(self.short_grams, rows)[self.starts[tiles]].T.copy()
+                text = sliding_window_view(short_grams, rows + self.lanes)[lowest + margin].T.copy()
+                is_shared = np.zeros((rows + 1, len(tiles)), bool)
+                for lane in range(self.lanes):
+                    is_shared[1:] |= text[lane : lane + rows] == wanted
+                so_far = is_shared.cumsum(axis=0, dtype=sizes.dtype)
+                is_likely = np.zeros(len(tiles), bool)
+                for size in set(sizes.tolist()):
+                    grams = size + 1 - self.finer.gram_chars
+                    most_shared = (so_far[grams:] - so_far[:-grams]).max(axis=0, initial=0)
+                    is_likely |= most_shared >= self.finer.shared_grams(size)
+                kept.append(np.stack([tiles, lowest])[:, is_likely])
+        return np.concatenate(kept, axis=1)
+
+    def _short_grams(self, points: np.ndarray, margin: int) -> np.ndarray:
+        """16-bit hashes of the shorter grams, with a ``margin`` before them and room for a whole band after them."""
+        hashes = (gram_hashes(points, self.finer.gram_chars) >> 16).astype(np.uint16)
+        return np.pad(hashes, (margin, self.width + self.lanes))
+
+    def _batches(self, tiles: np.ndarray, lowest: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some bands at a time, with the sizes from which a passage of their tiles may have 0, 1, 2... edits."""
+        passage_chars = self.tolerance.passage_chars
+        shortest = np.minimum(self.lengths[tiles], passage_chars)
+        for size in np.unique(shortest):
+            lengths = np.arange(size, size + 1 if size < passage_chars else 2 * size)
+            budgets = self.tolerance.edits(lengths)
+            sizes = lengths[np.searchsorted(budgets, np.arange(budgets[-1] + 1))].astype(np.min_scalar_type(self.width))
+            alike = np.flatnonzero(shortest == size)
+            for first in range(0, len(alike), _BANDS_AT_ONCE):
+                some = alike[first : first + _BANDS_AT_ONCE]
+                yield tiles[some], lowest[some], sizes
+
+    def _align(self, points: np.ndarray, tiles: np.ndarray, lowest: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The tile, edits and end of the alignments within budget. They may begin and end anywhere in tile and text."""
+        lengths, too_many = self.lengths[tiles], len(sizes)
+        text = points.take(lowest + np.arange(lengths.max() + self.lanes)[:, None], mode="clip")
+        budgets = np.arange(too_many, dtype=sizes.dtype)[:, None, None]
+        fewest = np.full(text.shape, too_many, sizes.dtype)
+        # For each number of edits and each diagonal, the longest stretch of the tile that ends at the current row.
+        longest = np.zeros((too_many, self.lanes, len(tiles)), sizes.dtype)
         for row in range(lengths.max()):
-            wanted = self.points.take(self.starts[passages] + row, mode="clip")
-            following = costs + (text[row : row + len(lanes)] != wanted)
-            np.minimum(following[:-1], costs[1:] + 1, out=following[:-1])
-            following = np.minimum.accumulate(following - lanes) + lanes
-            costs = np.where(row < lengths, following, costs)
-        lane, band = np.nonzero(costs <= self.tolerance.edits(lengths))
-        return np.stack([passages[band], costs[lane, band], lowest[band] + lane + lengths[band]], axis=1)
+            wanted = self.points.take(self.starts[tiles] + row, mode="clip")
+            longer = longest + 1
+            longest = longer * (text[row : row + self.lanes] == wanted)
+            np.maximum(longest[1:], longer[:-1], out=longest[1:])
+            np.maximum(longest[1:, :-1], longer[:-1, 1:], out=longest[1:, :-1])
+            for edits in range(1, too_many):
+                np.maximum(longest[edits, 1:], longest[edits - 1, :-1], out=longest[edits, 1:])
+            costs = np.where(longest >= sizes[:, None, None], budgets, too_many).min(axis=0)
+            ends = fewest[row : row + self.lanes]
+            np.minimum(ends, costs, out=ends, where=row < lengths)
+        last, band = np.nonzero(fewest < too_many)
+        return np.stack([tiles[band], fewest[last, band], lowest[band] + last + 1])
+
+
+def _with_fewest_edits(matches: np.ndarray) -> np.ndarray:
+    """Of rows of text, item, edits and place, the distinct ones with the fewest edits for their pair, in order."""
+    matches = matches[np.lexsort(matches.T[::-1])]
+    steps = np.diff(matches, axis=0, prepend=-1)
+    is_first = steps[:, :2].any(axis=1)
+    return matches[steps.any(axis=1) & (matches[:, 2] == matches[is_first, 2][is_first.cumsum() - 1])]
 
 
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

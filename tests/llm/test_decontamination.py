@@ -16,24 +16,28 @@ from tests.support.spark import scratch_names
 BENCHMARK = "item_id bigint, text string"
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    """The edit distance of a passage from the nearest substring of a text, by the whole table."""
-    letters, columns = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    costs = np.zeros_like(columns)
-    for letter in passage:
-        costs = np.append(costs[0] + 1, np.minimum(costs[:-1] + (letters != letter), costs[1:] + 1))
-        costs = np.minimum.accumulate(costs - columns) + columns
-    return costs.min()
+def passage_edits(item: str, text: str, tolerance: Tolerance) -> list[int]:
+    """The edits of the best copy within budget for each length of passage, by the whole table for every start."""
+    letters, columns = np.array(list(text), "U1"), np.arange(len(text) + 1, dtype=np.int16)
+    differs = np.array(list(item), "U1")[:, None] != letters
+    costs, found = np.zeros((len(item) + 1, len(columns)), np.int16), []
+    for length in range(1, len(item) + 1):
+        before, costs = costs[:-1], costs[:-1] + 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], before[:, :-1] + differs[length - 1 :])
+        costs = np.minimum.accumulate(costs - columns, axis=1) + columns
+        if costs.min() > tolerance.error_rate * len(item) + 1e-9:
+            break
+        if length >= min(len(item), tolerance.passage_chars) and costs.min() <= tolerance.error_rate * length + 1e-9:
+            found.append(costs.min())
+    return found
 
 
 def brute_force(texts: list[str], items: list[str], tolerance: Tolerance) -> list[list[int]]:
-    width, found = tolerance.passage_chars, []
+    found = []
     for row, text in enumerate(re.sub(r"\s+", " ", text.lower()) for text in texts):
         for number, item in enumerate(" ".join(item.lower().split()) for item in items):
-            starts = {*range(0, len(item) - width, width // 2), max(len(item) - width, 0)}
-            edits = min(fewest_edits(item[start : start + width], text) for start in starts)
-            if len(item) >= tolerance.min_chars and edits <= tolerance.error_rate * min(len(item), width) + 1e-9:
-                found.append([row, number, edits])
+            if len(item) >= tolerance.min_chars and (edits := passage_edits(item, text, tolerance)):
+                found.append([row, number, min(edits)])
     return found
 
 
@@ -60,6 +64,25 @@ def test_the_filter_loses_no_match(monkeypatch, tolerance, hits_at_once):
     assert PassageIndex(pa.array(items), tolerance).search(pa.array(texts))[:, :3].tolist() == expected
 
 
+@pytest.mark.parametrize("length", [64, 80, 150])
+def test_a_quote_is_found_wherever_it_starts_in_the_item(length):
+    item = prose(1, 120).replace(" ", "-")
+    texts = [f"{prose(start, 9, 'bb')} {item[start : start + length]}" for start in range(len(item) - length + 1)]
+    found = PassageIndex(pa.array([item]), Tolerance()).search(pa.array([f"{text} ork" for text in texts]))
+    assert found.tolist() == [[row, 0, 0, len(text)] for row, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("length", [64, 70, 100, 127])
+def test_a_quote_of_any_length_may_use_its_whole_edit_budget(length):
+    # Made-up text in which no character repeats, with the middle of each quote blotted out.
+    item, edits = "".join(map(chr, range(0x4E00, 0x4E00 + 600))), length // 10
+    index, middle = PassageIndex(pa.array([item]), Tolerance()), (length - edits) // 2
+    quotes = [item[start : start + length] for start in range(len(item) - length + 1)]
+    for blots, expected in [(edits, len(quotes)), (edits + 1, 0)]:
+        texts = [quote[:middle] + "#" * blots + quote[middle + blots :] for quote in quotes]
+        assert len(index.search(pa.array(texts))) == expected
+
+
 def test_a_benchmark_of_many_blocks_does_not_pile_up_copies_of_the_corpus(spark):
     items = [(item, prose(item, 20, "bb")) for item in range(6)]
     before = scratch_names(spark)
