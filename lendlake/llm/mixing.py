@@ -11,9 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.tables import document_key, whole_text, with_match
+from lendlake.llm.tables import document_key, row_hash, whole_text, with_match
 from lendlake.operators.joins import lookup
 from lendlake.operators.running import running, sum_of
+from lendlake.sources.conform import quoted
 from lendlake.sources.scratch import stage
 
 
@@ -60,8 +61,8 @@ def mix(
     unless the whole tree has less to give in ``max_epochs``. Only ids and token counts are sorted.
 
     Null and empty texts have no ``tokens``, nor does a null or negative count, and a leaf without tokens gives
-    nothing. Rows equal in ``doc_id`` and ``text`` all count, and are taken together. ``epoch`` replaces a column of
-    that name.
+    nothing. Rows equal in ``doc_id`` and ``text`` all count, and follow each other in an epoch. Where the prefix
+    ends among them, those rows are sorted too, and as many are taken as fit. ``epoch`` replaces a column of that name.
     """
     measured = _measured(documents, levels, tokens)
     budget, supply = F.col("budget"), F.col("supply")
@@ -74,15 +75,44 @@ def mix(
     # Whole epochs hold every document, so only the order of the last one decides anything.
     last_epoch = lookup(measured, quotas, "leaf").withColumn("draw", draw(F.col("epochs"), F.col("identity")))
     last_epoch = running(last_epoch.drop("identity"), ["leaf"], ["draw"], drawn=sum_of("tokens"))
-    is_in_prefix = 2 * F.col("drawn") - F.col("tokens") < 2 * F.col("rest")
-    cuts = last_epoch.groupBy("leaf", "epochs").agg(F.max(F.when(is_in_prefix, F.col("draw"))).alias("last_draw"))
-    cuts = stage(cuts.select("leaf", F.struct("epochs", "last_draw").alias("cut")))
+    room = F.col("rest") - F.col("drawn") + F.col("tokens")
+    is_split = (F.col("copies") > 1) & (room > 0) & (room < F.col("tokens"))
+    cuts = last_epoch.groupBy("leaf", "epochs").agg(
+        F.max(F.when(_fits(F.col("rest")) & ~is_split, F.col("draw"))).alias("last_draw"),
+        F.max(F.when(is_split, F.col("draw"))).alias("split_draw"),
+        F.max(F.when(is_split, room)).alias("room"),
+    )
+    cuts = stage(cuts.select("leaf", F.struct("epochs", "last_draw", "split_draw", "room").alias("cut")))
 
     rows, name = with_match(documents, _leaf(levels), cuts, "inner")
     cut = F.col(name)
     uses = cut.epochs + F.when(draw(cut.epochs, _identity()) <= cut.last_draw, 1).otherwise(0)
     epochs = F.when(uses > 0, F.sequence(F.lit(0), (uses - 1).cast("int")))
-    return rows.drop("epoch").withColumn("epoch", F.explode(epochs)).drop(name)
+    mixed = rows.drop("epoch").withColumn("epoch", F.explode(epochs)).drop(name)
+    if cuts.where(F.col("cut.room").isNotNull()).isEmpty():
+        return mixed
+
+    kept = documents.drop("epoch")
+    copies = rows.where(draw(cut.epochs, _identity()) == cut.split_draw).select(
+        F.struct(*map(quoted, kept.columns), cut.epochs.cast("int").alias("epoch")).alias("row"),
+        row_hash(kept).alias("row_hash"),
+        _leaf(levels).alias("leaf"),
+        _tokens(tokens).alias("tokens"),
+        cut.room.alias("room"),
+    )
+    return mixed.union(_copies_that_fit(copies).select("row.*"))
+
+
+def _fits(room: Column) -> Column:
+    """Whether the total ``drawn`` is nearer to ``room`` with these ``tokens`` than it was without them."""
+    return 2 * F.col("drawn") - F.col("tokens") < 2 * room
+
+
+def _copies_that_fit(copies: DataFrame) -> DataFrame:
+    """The prefix of each leaf's ``copies`` that is nearest to its ``room``. They are counted in many tasks."""
+    # Staging fixes the serial numbers, so a task that is run again slices the rows in the same way.
+    told_apart = stage(copies.withColumn("serial", F.monotonically_increasing_id()))
+    return running(told_apart, ["leaf"], ["row_hash", "serial"], drawn=sum_of("tokens")).where(_fits(F.col("room")))
 
 
 def _leaf(levels: Sequence[Level]) -> Column:
@@ -94,12 +124,16 @@ def _identity() -> Column:
     return F.xxhash64(document_key())
 
 
+def _tokens(tokens: Column | None) -> Column:
+    return F.greatest((word_count() if tokens is None else tokens).cast("bigint"), F.lit(0))
+
+
 def _measured(documents: DataFrame, levels: Sequence[Level], tokens: Column | None) -> DataFrame:
     if not levels or any(weight < 0 for level in levels for weight in (level.default, *level.weights.values())):
         raise ValueError("a mix needs at least one level, and no weight may be negative")
-    tokens = F.greatest((word_count() if tokens is None else tokens).cast("bigint"), F.lit(0))
+    tokens = _tokens(tokens)
     rows = documents.select(_leaf(levels).alias("leaf"), _identity().alias("identity"), tokens.alias("tokens"))
-    return stage(rows.groupBy("leaf", "identity").agg(F.sum("tokens").alias("tokens")))
+    return stage(rows.groupBy("leaf", "identity").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("copies")))
 
 
 def _budgets(measured: DataFrame, levels: Sequence[Level], total_tokens: int | None, max_epochs: float) -> DataFrame:

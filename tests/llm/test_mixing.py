@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.llm import Level, jobs, mix, plan_mix, recipe
+from tests.llm.support import with_clashing_columns
 from tests.support.spark import physical_plan, tuples
 
 LEVELS = [Level("lang", {"en": 1, "de": 1}, default=0), Level("source", {"a": 3})]
@@ -77,6 +78,24 @@ def test_null_texts_and_repeated_rows(spark):
     assert Counter(tuples(mixed, "doc_id")) == {(1,): 2, (None,): 1, (3,): 1}
 
 
+@pytest.mark.parametrize("total", [1504, 4496])
+def test_a_budget_that_ends_among_repeated_rows_takes_as_many_as_fit(cluster, total):
+    rows = [(row, f"w{row} " * 10, "x") for row in [*range(100), *[100] * 200]]
+    documents = with_clashing_columns(cluster.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    mixed = mix(documents, [Level("source")], total)
+    assert mixed.columns == [*documents.drop("epoch").columns, "epoch"]
+    assert Counter(tuples(mixed, "epoch")) == ({(0,): 150} if total < 3000 else {(0,): 300, (1,): 150})
+
+
+def test_repeats_that_differ_in_other_columns_are_chosen_reproducibly_by_their_own_tokens(cluster):
+    documents = cluster.range(200).selectExpr("1 doc_id", "'same' text", "'x' source", "id", "1 + id % 10 size")
+    first, second = (
+        sorted(tuples(mix(rows, [Level("source")], 400, tokens=F.col("size")), "id", "size"))
+        for rows in (documents, documents.repartition(5))
+    )
+    assert first == second and sum(size for _, size in first) == pytest.approx(400, abs=5)
+
+
 def test_the_sample_corpus_follows_the_recipe(spark, export):
     tokens = dict(tuples(jobs.training_mix(spark, export("sf0.1")).groupBy("domain").agg(F.sum("n_tokens"))))
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
