@@ -65,30 +65,47 @@ def format_conversations(
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Neighbouring messages
     of one role become one turn. The mask lists the ``start`` and ``length``, in code points, of each message of the
-    ``trained_roles``. A part holds ``turns_per_part`` consecutive turn numbers, so an endless conversation becomes
-    many examples in many tasks and an ordinary one is all in part 0. Where tied or missing numbers would put more
-    messages than that into a part, the conversation is first numbered afresh, in the same order.
+    ``trained_roles``.
 
-    A null text or role is empty. Messages without a turn number come last in part 0, ties go by role and then
-    text, and a repeated row is a repeated message. Rows without a ``conv_id`` form one conversation, and an empty
-    table gives no examples.
+    A conversation of up to ``turns_per_part`` messages is all in part 0, whatever its turn numbers. A longer one is
+    formatted by many tasks, in parts of that many messages. These are pieces of one example: laid end to end they are
+    the text of the whole conversation. Each mask counts from the start of its own part, and a part that begins within
+    a turn names that turn's role as its ``continued_role``.
+
+    A null text or role is empty. Messages without a turn number come last, ties go by role and then text, and a
+    repeated row is a repeated message. Rows without a ``conv_id`` form one conversation, and an empty table gives no
+    examples.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     messages = messages.select("conv_id", "turn", role.alias("role"), whole_text().alias("text"))
-    parts = _without_crowded_parts(messages, turns_per_part).groupBy("conv_id", _part(turns_per_part).alias("part"))
-    collected = parts.agg(F.sort_array(F.collect_list(_message())).alias("messages"))
-    merged = collected.select("conv_id", "part", _merged_turns(template, trained_roles).alias("turns"))
+    before, after = F.col("role_before"), F.col("role_after")
+    closing = F.when(after.isNull(), template.end_turn + template.end)
+    closing = closing.when(after == F.element_at("messages", -1).role, "").otherwise(template.end_turn)
+    merged = _parts(messages.select("conv_id", _message().alias("message")), turns_per_part).select(
+        "conv_id",
+        "part",
+        F.when(before.isNull(), template.begin).otherwise("").alias("opening"),
+        F.when(before == F.element_at("messages", 1).role, before).alias("continued_role"),
+        _merged_turns(template, trained_roles).alias("turns"),
+        closing.alias("closing"),
+    )
+
+    def with_head(turn: Column, place: Column) -> Column:
+        head = F.concat(F.lit(template.turn), turn.role, F.lit(template.text))
+        is_continued = (place == 0) & F.isnotnull("continued_role")
+        return turn.withField("head", F.when(is_continued, template.more).otherwise(head))
 
     def rendered(turn: Column) -> Column:
-        body = F.array_join(turn.texts, template.more)
-        return F.concat(F.lit(template.turn), turn.role, F.lit(template.text), body, F.lit(template.end_turn))
+        return F.concat(turn.head, F.array_join(turn.texts, template.more))
 
-    formatted = F.concat(F.lit(template.begin), F.array_join(F.transform("turns", rendered), ""), F.lit(template.end))
-    return merged.select("conv_id", "part", formatted.alias("formatted"), _loss_mask(template).alias("loss_mask"))
+    formatted = F.concat("opening", F.array_join(F.transform("turns", rendered), template.end_turn), "closing")
+    return merged.withColumn("turns", F.transform("turns", with_head)).select(
+        "conv_id", "part", formatted.alias("formatted"), _loss_mask(template).alias("loss_mask"), "continued_role"
+    )
 
 
 def read_messages(template: ChatTemplate = ChatTemplate()) -> Column:
-    """The ``role`` and original ``text`` of each message in the column ``formatted``."""
+    """The ``role`` and original ``text`` of each message in the column ``formatted``, given its ``continued_role``."""
 
     def messages_of(turn: Column) -> Column:
         role = template.unescape(F.substring_index(turn, template.text, 1)).alias("role")
@@ -96,7 +113,9 @@ def read_messages(template: ChatTemplate = ChatTemplate()) -> Column:
         texts = F.split(body, re.escape(template.more))
         return F.transform(texts, lambda text: F.struct(role, template.unescape(text).alias("text")))
 
-    turns = F.filter(F.split("formatted", re.escape(template.turn)), lambda _, place: place > 0)
+    head = F.concat(F.lit(template.turn), template.escape(F.col("continued_role")), F.lit(template.text))
+    reopened = F.coalesce(F.concat(head, F.substr("formatted", F.lit(len(template.more) + 1))), "formatted")
+    turns = F.filter(F.split(reopened, re.escape(template.turn)), lambda _, place: place > 0)
     return F.flatten(F.transform(turns, messages_of))
 
 
@@ -147,26 +166,36 @@ def digest_conversations(examples: DataFrame, template: ChatTemplate = ChatTempl
 
 
 def _message() -> Column:
-    """A message as a struct that sorts into its place within a part."""
+    """A message as a struct that sorts into its place within a conversation."""
     return F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "text")
 
 
-def _part(turns_per_part: int) -> Column:
-    return F.zeroifnull(F.floor(F.col("turn") / turns_per_part))
+def _parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """The sorted ``messages`` of each part, and the ``role_before`` and ``role_after`` it, null at either end."""
 
+    def undivided(some: DataFrame) -> DataFrame:
+        no_role = F.lit(None).cast("string")
+        alone = {"part": F.lit(0).cast("bigint"), "role_before": no_role, "role_after": no_role}
+        return some.groupBy("conv_id").agg(F.sort_array(F.collect_list("message")).alias("messages")).withColumns(alone)
 
-def _without_crowded_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Give consecutive ``turn`` numbers to each conversation that has too many messages in some part."""
     # In a struct, a null id joins like any other.
     keyed = messages.withColumn("conversation", F.struct("conv_id"))
-    sizes = keyed.groupBy("conversation", _part(turns_per_part)).count()
-    crowded = stage(sizes.where(F.col("count") > turns_per_part).select("conversation").distinct())
-    if crowded.isEmpty():
-        return messages
-    tied, others = (lookup(keyed, crowded, "conversation", how=how) for how in ("left_semi", "left_anti"))
-    placed = ranked_with_ties(tied, "conversation", [_part(turns_per_part), _message()], "place")
-    renumbered = placed.withColumn("turn", F.col("place") - 1)
-    return others.select(messages.columns).union(renumbered.select(messages.columns))
+    too_long = stage(keyed.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    if too_long.isEmpty():
+        return undivided(messages)
+    placed = ranked_with_ties(lookup(keyed, too_long, "conversation"), "conversation", ["message"], "place")
+
+    # A message goes to its own part, and its role also to the parts of the messages next to it.
+    place, part, own = F.col("place"), F.col("part"), F.col("own")
+    neighbours = F.array(F.greatest(place - 1, F.lit(1)), place, F.least(place + 1, "count"))
+    near = F.transform(neighbours, lambda neighbour: F.floor((neighbour - 1) / turns_per_part))
+    sent = placed.select("conv_id", "message", near[1].alias("own"), F.explode(F.array_distinct(near)).alias("part"))
+    divided = sent.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.when(own == part, F.col("message")))).alias("messages"),
+        F.max(F.when(own < part, F.col("message.role"))).alias("role_before"),
+        F.max(F.when(own > part, F.col("message.role"))).alias("role_after"),
+    )
+    return undivided(lookup(keyed, too_long, "conversation", how="left_anti")).unionByName(divided)
 
 
 def _merged_turns(template: ChatTemplate, trained_roles: Collection[str]) -> Column:
@@ -201,9 +230,9 @@ def _loss_mask(template: ChatTemplate) -> Column:
             spans = F.when(turn.is_trained, F.array_append(walk.spans, span)).otherwise(walk.spans)
             return state(walk.offset + F.length(text) + len(template.more), spans)
 
-        at_text = state(before.offset + len(template.turn) + F.length(turn.role) + len(template.text), before.spans)
+        at_text = state(before.offset + F.length(turn.head), before.spans)
         closing = len(template.end_turn) - len(template.more)
         return F.aggregate(turn.texts, at_text, past_text, lambda walk: state(walk.offset + closing, walk.spans))
 
-    at_first_turn = state(F.lit(len(template.begin)), F.array().cast("array<struct<start: int, length: int>>"))
+    at_first_turn = state(F.length("opening"), F.array().cast("array<struct<start: int, length: int>>"))
     return F.aggregate("turns", at_first_turn, past_turn, lambda walk: walk.spans)

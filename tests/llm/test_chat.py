@@ -59,16 +59,39 @@ def test_an_endless_conversation_is_cut_into_parts_without_python(spark):
 
 @pytest.mark.parametrize("conversation", [1, None])
 def test_tied_and_missing_turn_numbers_do_not_overfill_a_part(cluster, conversation):
-    turns = [(-1, "first"), *[(7, "same")] * 150, *((None, f"{line:03}") for line in range(98)), (500, "last")]
+    turns = [(-1, "first"), *[(7, "same")] * 150, (500, "late"), *((None, f"{line:03}") for line in range(98))]
     rows = [(conversation, turn, "user", text) for turn, text in reversed(turns)] + [(2, 700, "user", "apart")]
     examples = format_conversations(cluster.createDataFrame(rows, MESSAGES), turns_per_part=100)
     texts = [text for _, text in turns]
-    assert sorted(tuples(examples.select("part", "conv_id", read_messages().text))) == [
+    found = tuples(examples.select("part", "conv_id", read_messages().text))
+    assert sorted(found, key=lambda row: (row[1] == 2, row[0])) == [
         *((part, conversation, texts[100 * part :][:100]) for part in range(3)),
-        (7, 2, ["apart"]),
+        (0, 2, ["apart"]),
     ]
 
 
+def test_a_short_conversation_stays_whole_whatever_its_turn_numbers(spark):
+    rows = [(1, -5, "user", "q"), (1, 1000, "assistant", "a"), (1, 2000, "assistant", "b")]
+    assert tuples(format_conversations(spark.createDataFrame(rows, MESSAGES)), "part", "formatted") == [
+        (0, "<s><|turn|>user<|text|>q<|end|><|turn|>assistant<|text|>a<|more|>b<|end|></s>")
+    ]
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 4])
+def test_parts_laid_end_to_end_are_the_whole_conversation(cluster, turns_per_part):
+    draw = random.Random(2)
+    said = [(draw.choice(["assistant", "assistant", "<s>", ""]), draw.choice(["", "é😀", "</s>"])) for _ in range(40)]
+    messages = cluster.createDataFrame([(1, turn, *message) for turn, message in enumerate(said)], MESSAGES)
+    (whole,) = format_conversations(messages).collect()
+    parts = format_conversations(messages, turns_per_part=turns_per_part).withColumn("read", read_messages())
+    formatted, mask, read = "", [], []
+    for part in sorted(parts.collect(), key=lambda row: row.part):
+        assert len(part.read) == turns_per_part
+        mask += [(len(formatted) + start, length) for start, length in part.loss_mask]
+        formatted, read = formatted + part.formatted, read + part.read
+    assert (formatted, mask, read) == (whole.formatted, whole.loss_mask, said)
+
+
 def test_no_messages_give_no_examples(spark):
     assert digest_conversations(format_conversations(spark.createDataFrame([], MESSAGES))).count() == 0
 
