@@ -1,13 +1,18 @@
 """The pivot-distance index returns what scoring every pair returns."""
 
+import tracemalloc
+from importlib import import_module
+
 import numpy as np
 import pytest
 from duckdb import connect
 from pyspark.sql import functions as F
 
 from lendlake.llm import build_index, jobs, quantize, search
+from lendlake.llm.kernels.annuli import fit_pivots
+from lendlake.sources.scratch import stage
 from tests.llm.support import with_clashing_columns
-from tests.support.spark import tuples
+from tests.support.spark import bytes_shuffled, physical_plan, settings, tuples
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -49,6 +54,38 @@ def test_the_bounds_exclude_most_cells_of_clustered_vectors(spark):
     assert (index.directory.bounds(matrix[::20], index.pivots) >= tenth_scores).mean() < 0.25
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_queries_that_visit_every_cell_are_neither_broadcast_nor_copied_for_each(spark, broadcast_limit):
+    matrix = np.random.default_rng(0).integers(-200, 200, (3000, 64))
+    vectors = stage(spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS))
+    index, before = build_index(vectors, cell_vectors=10), bytes_shuffled(spark)
+    # A copy of the 150 queries for each of 300 cells would take 25 MB.
+    limits = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, "spark.sql.maxBroadcastTableSize": "8m"}
+    with settings(spark, limits):
+        found = search(index, vectors.where("vec_id % 20 = 0"))
+        assert sorted(tuples(found)) == brute_force(matrix, range(0, 3000, 20), 10)
+    assert "BroadcastHashJoin [cell" not in physical_plan(found)
+    assert bytes_shuffled(spark) - before < 2_500_000 + 50_000 * spark.sparkContext.defaultParallelism
+
+
+def test_vectors_and_queries_too_many_for_one_task_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(import_module("lendlake.llm.search"), "TASK_COMPONENTS", 3 * 300)
+    matrix = tied(np.random.default_rng(0))
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
+    found = search(build_index(vectors, 100), vectors.where("vec_id % 8 = 0"), block_queries=100)
+    assert sorted(tuples(found)) == brute_force(matrix, range(0, 3000, 8), 10)
+
+
+def test_the_most_pivots_are_fitted_in_little_memory():
+    sample = np.random.default_rng(0).integers(-200, 200, (32 * 1024, 8))
+    tracemalloc.start()
+    try:
+        pivots, (_, peak) = fit_pivots(sample, 1024), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(pivots) == 1024 and peak < 50_000_000
+
+
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 9.0])]
     unusable = [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("-inf")]), (8, [1e30]), (None, [1.0])]
