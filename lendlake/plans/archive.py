@@ -33,21 +33,30 @@ def archive_settled_loans(
 
 
 def _archive(db: Library, cutoff: Moment) -> Applied:
-    bills = db.payments.groupBy(F.col("borrowingid").alias("id"))
-    bills = bills.agg((F.count_if(is_paid()) == F.count("*")).alias("_all_paid"))
-    old = db.borrows.where(F.col("actualreturndate") < moment(cutoff)).join(bills, "id", "left")
-    settled = stage(old.where(F.coalesce("_all_paid", ~came_back_late(), F.lit(True))).select("id"))
+    is_old = F.col("actualreturndate") < moment(cutoff)
+    live_loans, loans = db.table("borrows").split(is_old, partial(_judge_loans, db.payments))
+    live_bills, bills = db.table("payments").split(is_paid(), partial(_judge_bills, loans))
 
     after = db
-    for name, loan_id in (("borrows", "id"), ("payments", "borrowingid")):
-        keys, archive = settled.toDF(loan_id), ARCHIVES[name].name
-        moved = lookup(db.table(name).rows, keys, loan_id, how="left_semi")
-        after = after.delete(name, keys).with_table(archive, db.table(archive).insert(moved))
+    for name, live, moved in (("borrows", live_loans, loans), ("payments", live_bills, bills)):
+        archive = db.table(ARCHIVES[name].name).insert(moved.drop("_all_paid", "_leaves"))
+        after = after.with_table(name, live).with_table(ARCHIVES[name].name, archive)
     if _holdings(after) != _holdings(db):
         raise ValueError("the live and archived rows would not add up to those before")
     return Applied(after)
 
 
+def _judge_loans(payments: DataFrame, old: DataFrame) -> DataFrame:
+    bills = payments.groupBy(F.col("borrowingid").alias("id"))
+    bills = bills.agg((F.count_if(is_paid()) == F.count("*")).alias("_all_paid"))
+    return old.join(bills, "id", "left").withColumn("_leaves", F.coalesce("_all_paid", ~came_back_late(), F.lit(True)))
+
+
+def _judge_bills(settled: DataFrame, paid: DataFrame) -> DataFrame:
+    billed = settled.where("_all_paid").select(F.col("id").alias("borrowingid")).distinct()
+    return lookup(paid, billed.withColumn("_leaves", F.lit(True)), "borrowingid", how="left")
+
+
 def _holdings(db: Library) -> list:
     return sorted(_control_totals(db).groupBy("table_name").sum().collect())
 

@@ -1,5 +1,6 @@
 """A Parquet table together with the edits that are not written yet."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lendlake.operators.joins import in_range_of
 from lendlake.sources.location import plain_path, read_parquet
+from lendlake.sources.scratch import stage
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,6 +74,27 @@ class Table:
         """Put ``rows`` in the place of those with the same key, and append the others."""
         return self.delete(rows.select(*key)).insert(rows)
 
+    def split(self, among: Column, judge: Callable[[DataFrame], DataFrame]) -> tuple["Table", DataFrame]:
+        """Take out a large share of the rows. Returns the table that is left, and those rows as they were judged.
+
+        ``judge`` gets the rows for which ``among`` holds, and adds ``_leaves``, which is true for those that go. Its
+        result is staged, so its joins run once, where those of ``delete`` run whenever the table is read or written.
+        """
+        files = self.files() if self.is_written else set()
+        # A hash stands for the path, which is wider than a row. Should two collide, both files are rewritten.
+        rows = self.rows.withColumn("_file", F.hash("_metadata.file_path") if files else F.lit(0))
+        judged = stage(judge(rows.where(among)))
+        spared = judged.where("_leaves is not true").drop(*set(judged.columns) - set(rows.columns))
+        staying, gone = rows.where(~among.eqNullSafe(True)).unionByName(spared), judged.where("_leaves")
+        if not files:
+            return Table(staying.drop("_file")), gone.drop("_file")
+        is_touched = F.col("_file").isin([file for (file,) in gone.select("_file").distinct().collect()])
+        uris = rows.where(is_touched).select("_metadata.file_path").distinct()
+        touched = {plain_path(uri) for (uri,) in uris.collect()}
+        paths = tuple(sorted(files - touched))
+        intact = Table(read_parquet(self.stored.sparkSession, paths, self.stored.schema), paths)
+        return intact.insert(staying.where(is_touched).drop("_file")) if touched else self, gone.drop("_file")
+
     def write_changes(self, destination: str) -> list[str]:
         """Write the new rows, and what is left of the files that lose a row; return the paths of the whole table."""
         if self.paths is None:
