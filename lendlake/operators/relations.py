@@ -3,20 +3,50 @@
 Every step is an inner join, so a row whose foreign key is null or unknown drops out.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial, wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.loans import is_open
 from lendlake.functions.money import total
 from lendlake.operators.joins import follow, lookup, named_by, restrict
+from lendlake.sources.concurrency import side_by_side
 from lendlake.sources.library import Library
+from lendlake.sources.schemas import TABLES
 from lendlake.sources.scratch import stage
 
+_BILLED_LOAN = ("member_id", "copy_id", "borrowdate", "expectedreturndate", "actualreturndate")
+
+
+def prepared_for_reports(db: Library) -> Library:
+    """The same tables, with the joins and counts staged that each of several reports would shuffle all loans for."""
+    shared = (billed_loans, loans_per_book, loan_counts_per_member)
+    staged = side_by_side(db.spark, [partial(stage, relation(db)) for relation in shared])
+    return replace(db, prepared={relation.__name__: rows for relation, rows in zip(shared, staged, strict=True)})
+
+
+def _unless_prepared(relation: Callable[[Library], DataFrame]) -> Callable[[Library], DataFrame]:
+    @wraps(relation)
+    def rows(db: Library) -> DataFrame:
+        return db.prepared[relation.__name__] if relation.__name__ in db.prepared else relation(db)
+
+    return rows
+
 
 def with_loan(db: Library, bills: DataFrame, *columns: Column | str) -> DataFrame:
     """Add columns of the loan that each bill is for."""
     return follow(bills, "borrowingid", db.borrows, *columns)
 
 
+@_unless_prepared
+def billed_loans(db: Library) -> DataFrame:
+    """Each bill with the member, copy and dates of its loan. Filters and column choices still reach the scans."""
+    return with_loan(db, db.payments.select(*TABLES["payments"].columns), *_BILLED_LOAN)
+
+
 def with_member(db: Library, rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Add columns of the member that ``member_id`` names."""
     return follow(rows, "member_id", db.members, *columns)
@@ -40,15 +70,22 @@ def catalogue(db: Library, *columns: Column | str) -> DataFrame:
     return follow(db.bookcopies.select(F.col("id").alias("copy_id"), "book_id"), "book_id", db.books, *columns)
 
 
+@_unless_prepared
 def loans_per_book(db: Library) -> DataFrame:
     """``loans`` per ``book_id`` that was ever lent. They are counted per copy before anything is joined."""
     per_copy = db.borrows.groupBy("copy_id").agg(F.count("*").alias("loans"))
     return with_copy(db, per_copy).groupBy("book_id").agg(F.sum("loans").alias("loans"))
 
 
+@_unless_prepared
+def loan_counts_per_member(db: Library) -> DataFrame:
+    """``loans`` and ``open_loans`` per ``member_id`` that ever borrowed."""
+    return db.borrows.groupBy("member_id").agg(F.count("*").alias("loans"), F.count_if(is_open()).alias("open_loans"))
+
+
 def bills_per_member(db: Library, wanted: Column) -> DataFrame:
     """Per ``member_id``, the number of wanted ``bills`` on the member's loans and the total ``billed``."""
-    bills = with_loan(db, db.payments.where(wanted).select("borrowingid", "totalamount"), "member_id")
+    bills = billed_loans(db).where(wanted)
     return bills.groupBy("member_id").agg(F.count("*").alias("bills"), total("totalamount").alias("billed"))
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from lendlake import defaults, reports
 from lendlake.functions.clock import Moment, to_datetime
 from lendlake.operators.grouping import stack
+from lendlake.operators.relations import prepared_for_reports
 from lendlake.plans.publishing import origin
 from lendlake.sources.library import Library, Source, open_library
+from lendlake.sources.scratch import scratch_scope
 from lendlake.sources.targets import Target, open_target
 
 # The brief reports only repeat columns of others.
@@ -29,9 +31,11 @@ def run_all_reports(
     db = open_library(spark, source)
     snapshots = open_target(db, target)
     change = f"reports on {origin(db)} as of {to_datetime(as_of)}"
-    snapshot = snapshots.find(change) or snapshots.publish(
-        {name: _plan(report, db, as_of) for name, report in STANDING_REPORTS.items()}, change
-    )
+    if (snapshot := snapshots.find(change)) is None:
+        with scratch_scope():
+            db = prepared_for_reports(db)
+            plans = {name: _plan(report, db, as_of) for name, report in STANDING_REPORTS.items()}
+            snapshot = snapshots.publish(plans, change)
     return stack(_measured(name, snapshot.read(name)) for name in STANDING_REPORTS)
 
 

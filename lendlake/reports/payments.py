@@ -10,14 +10,12 @@ from lendlake.functions.loans import days_late, month_of_return
 from lendlake.functions.money import is_paid, is_unpaid, payment_label, total
 from lendlake.operators.grouping import merge_spellings
 from lendlake.operators.joins import follow, with_row
-from lendlake.operators.relations import bills_per_member, with_book, with_loan, with_member
+from lendlake.operators.relations import billed_loans, bills_per_member, with_book, with_copy, with_member
 from lendlake.sources.library import Library, Source, open_library
 
 # Each revenue figure, and the column of the paid bills that it adds up.
 REVENUE_COLUMNS = {"borrowing_revenue": "amount", "fine_revenue": "fineamount", "total_revenue": "totalamount"}
 
-_BILL = ("paymentid", "borrowingid", "amount", "fineamount", "totalamount", "note", "status")
-
 
 def members_with_unpaid(spark: SparkSession, source: Source) -> DataFrame:
     """The members who owe money and have a known address, largest debt first.
@@ -97,8 +95,7 @@ def member_payment_history(
     For settling a question about charges. The rental fee is shown as ``borrowing_fee``.
     """
     db = open_library(spark, source)
-    loans = db.borrows.where(F.col("member_id") == member_id)
-    bills = follow(db.payments.select(*_BILL), "borrowingid", loans, "copy_id", "borrowdate", "actualreturndate")
+    bills = billed_loans(db).where(F.col("member_id") == member_id)
     return (
         with_book(db, bills, "title")
         .select(
@@ -130,10 +127,10 @@ def fine_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Collected fees, fines and totals by month of return, latest first. Prepaid open loans have no month."""
-    db = open_library(spark, source)
     return (
-        with_loan(db, db.payments.where(is_paid()).select(*_BILL), *month_of_return())
-        .groupBy("year", "month")
+        billed_loans(open_library(spark, source))
+        .where(is_paid())
+        .groupBy(*month_of_return())
         .agg(
             F.count("*").alias("payment_count"),
             *(total(amount).alias(revenue) for revenue, amount in REVENUE_COLUMNS.items()),
@@ -148,9 +145,9 @@ def average_fine_by_category(spark: SparkSession, source: Source) -> DataFrame:
     Shows which kinds of book are kept too long. Bills of any status count.
     """
     db = open_library(spark, source)
-    fines = db.payments.where(F.col("fineamount") > 0).select("borrowingid", "fineamount")
     per_copy = (
-        with_loan(db, fines, "copy_id")
+        billed_loans(db)
+        .where(F.col("fineamount") > 0)
         .groupBy("copy_id")
         .agg(F.sum("fineamount").alias("fined"), F.count("*").alias("fines"))
     )
@@ -174,7 +171,6 @@ def payment_status_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def _described_bills(db: Library, wanted: Column) -> DataFrame:
     """The wanted bills whose loan, member, copy and book exist, with the loan's dates, name and title."""
-    bills = db.payments.where(wanted).select(*_BILL)
-    bills = with_loan(db, bills, "member_id", "copy_id", "expectedreturndate", "actualreturndate")
-    bills = with_member(db, bills, F.col("fullname").alias("member_name"))
-    return with_book(db, bills, F.col("title").alias("book_title"))
+    # The texts are added last, so that they pass through the fewest shuffles.
+    bills = with_member(db, with_copy(db, billed_loans(db).where(wanted)), F.col("fullname").alias("member_name"))
+    return follow(bills, "book_id", db.books, F.col("title").alias("book_title"))

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from lendlake import defaults, policy
 from lendlake.functions.clock import Moment, moment, to_datetime
-from lendlake.functions.loans import is_open
 from lendlake.functions.money import is_unpaid
 from lendlake.functions.text import text_matches
 from lendlake.operators.grouping import league_table
 from lendlake.operators.joins import follow, not_named_by
-from lendlake.operators.relations import bills_per_member, with_member
+from lendlake.operators.relations import bills_per_member, loan_counts_per_member, with_member
 from lendlake.sources.library import Source, open_library
 from lendlake.sources.schemas import TABLES
 
@@ -23,7 +22,7 @@ def loans_per_member(spark: SparkSession, source: Source) -> DataFrame:
     Shows who uses the library most. A book that is borrowed twice counts twice.
     """
     db = open_library(spark, source)
-    counts = db.borrows.groupBy("member_id").agg(F.count("*").alias("books_borrowed"))
+    counts = loan_counts_per_member(db).withColumnRenamed("loans", "books_borrowed")
     return league_table(with_member(db, counts, "fullname"), "fullname", "books_borrowed")
 
 
@@ -42,7 +41,7 @@ def new_members(spark: SparkSession, source: Source, as_of: Moment = defaults.AS
 def members_without_loans(spark: SparkSession, source: Source) -> DataFrame:
     """The members who never borrowed anything, for engagement campaigns."""
     db = open_library(spark, source)
-    return not_named_by(db.members, db.borrows, "member_id").select(*TABLES["members"].columns)
+    return not_named_by(db.members, loan_counts_per_member(db), "member_id").select(*TABLES["members"].columns)
 
 
 def member_by_name(spark: SparkSession, source: Source, fullname: str = defaults.MEMBER_NAME) -> DataFrame:
@@ -70,9 +69,7 @@ def member_account_summary(spark: SparkSession, source: Source, member_id: int |
         "dateofregistration",
         F.when(F.col("status") == policy.ACTIVE, "Active").otherwise("Inactive").alias("member_status"),
     )
-    loans = db.borrows.groupBy("member_id").agg(
-        F.count("*").alias("total_borrows"), F.count_if(is_open()).alias("current_borrows")
-    )
+    loans = loan_counts_per_member(db).withColumnsRenamed({"loans": "total_borrows", "open_loans": "current_borrows"})
     debts = bills_per_member(db, is_unpaid()).withColumnsRenamed(
         {"bills": "unpaid_payments", "billed": "outstanding_balance"}
     )

@@ -114,17 +114,11 @@ def popular_categories(spark: SparkSession, source: Source) -> DataFrame:
     Shows where the budget for new books does most good.
     """
     db = open_library(spark, source)
-    per_copy = db.borrows.groupBy(F.col("copy_id").alias("id")).agg(F.count("*").alias("loans"))
-    per_book = (
-        db.bookcopies.select("id", "book_id")
-        .join(per_copy, "id", "left")
-        .groupBy("book_id")
-        .agg(F.sum(F.zeroifnull("loans")).alias("loans"))
-    )
+    per_book = db.bookcopies.select("book_id").distinct().join(loans_per_book(db), "book_id", "left")
     per_category = (
         follow(per_book, "book_id", db.books, "category_id")
         .groupBy("category_id")
-        .agg(F.sum("loans").alias("borrow_count"))
+        .agg(F.sum(F.zeroifnull("loans")).alias("borrow_count"))
     )
     return league_table(_category_names(db).join(per_category, "category_id"), "category_name", "borrow_count")
 

@@ -27,6 +27,7 @@ class Library:
     """The stored tables as DataFrames. A table is opened when first used, and edits return a new library.
 
     ``folder`` is where the tables come from, and ``version`` their snapshot in it, unless it holds an export.
+    ``prepared`` holds joins and counts of these tables that are computed already. An edit forgets them.
     """
 
     spark: SparkSession
@@ -34,6 +35,7 @@ class Library:
     folder: Location | None = None
     version: int | None = None
     edited: Mapping[str, Table] = field(default_factory=dict)
+    prepared: Mapping[str, DataFrame] = field(default_factory=dict)
 
     categories = _rows_of("categories")
     librarians = _rows_of("librarians")
@@ -112,7 +114,7 @@ class Library:
 
     def with_table(self, name: str, table: Table) -> "Library":
         """Put an edited table in the place of the one of that name."""
-        return replace(self, edited={**self.edited, name: table})
+        return replace(self, edited={**self.edited, name: table}, prepared={})
 
     def _find(self, name: str) -> Table | None:
         return self.edited.get(name) or self.open_table(name)
