@@ -7,8 +7,8 @@ under the guess, and derives the next guess from the resulting loans.
 A decision depends only on earlier ones, so each pass is right up to a later point than the one before, and a
 guess that reproduces itself is the exact answer. A loan blocks nobody before it is due, and each member's few
 short loans are settled among themselves within a pass. So a pass gains a week at least, or the loan period of a
-handover if that is less, whatever the size of the log. After the first, a pass looks only at the members whose
-standing has just changed and at the books that they touch.
+handover if that is less, whatever the size of the log. After the first, a pass looks only at the members who
+have just gained or lost a loan that falls overdue, and at the books that a changed standing or checkout touches.
 """
 
 import logging
@@ -61,58 +61,72 @@ def circulation_replay(
     guess = _sweep_members(moments, desk.stored_loans)
     members = books = handovers = None
     for passes in count(1):
-        granted = guess.where(F.isnull("change") & F.isnull("book_id") & (F.col("active") == 0))
-        served = serve(_timeline(desk, stack([desk.stored_loans, granted]), guess, followed, books))
+        served = serve(_timeline(desk, guess, followed, books))
         if handovers is None:
             handovers = served
         else:
-            members = stage(stack([members, _members_apart(restrict(handovers, books, "book_id"), served)]).distinct())
-            handovers = _replaced(handovers, books, served)
-
-        loans = stack(part.select(*LOAN) for part in (desk.stored_loans, granted.where("not is_short"), handovers))
-        loans, asked, assumed = _staged_for(members, loans, moments, _standing_changes(guess))
+            moved = _apart(*(part.where(_falls_overdue()) for part in (_only(handovers, books), served)))
+            members = stack([members, moved.select("member_id")]).distinct()
+            members, handovers = _staged(members, _replaced(handovers, books, served))
+            if members.isEmpty():
+                break
+
+        loans = stack(part.select(*LOAN) for part in (desk.stored_loans, handovers)).where(_falls_overdue())
+        loans, assumed = _staged_for(members, loans, guess)
+        loans = loans.unionByName(_granted(assumed).where("not is_short").select(*LOAN))
+        asked = assumed.where(F.isnull("change")).select(*moments.columns)
         swept = _sweep_members(asked, loans.unionByName(_short_loans(asked, loans)))
-        changed = stage(_members_apart(assumed, _standing_changes(swept)))
+        changed = stage(_apart(_outcomes(assumed), _outcomes(swept)))
         if changed.isEmpty():
-            log.info("the replay settled after %d passes", passes)
-            return _described(desk.events, granted.select(*LOAN).unionByName(handovers.select(*LOAN)))
+            break
         guess = swept if members is None else _replaced(guess, members, swept)
-        members, books = changed, stage(_books_touched(desk, changed))
+        # Unless it is staged, every later read of the guess would repeat the replacements of all earlier passes.
+        guess, books = _staged(guess, _books_touched(desk, changed))
+        members = changed.where(_falls_overdue() & ~F.col("is_short")).select("member_id")
+
+    log.info("the replay settled after %d passes", passes)
+    return _described(desk.events, _granted(guess).select(*LOAN).unionByName(handovers.select(*LOAN)))
+
 
+def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of some members, books or positions. ``keys`` names each once."""
+    return rows.join(keys, keys.columns, "left_semi")
 
-def _only(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows of some members or books, or all of them in the first pass."""
-    return rows if keys is None else lookup(rows, keys, *keys.columns, how="left_semi")
+
+def _staged(*tables: DataFrame) -> list[DataFrame]:
+    return side_by_side(tables[0].sparkSession, [partial(stage, rows) for rows in tables])
 
 
 def _staged_for(keys: DataFrame | None, *tables: DataFrame) -> list[DataFrame]:
-    """``_only`` for tables that are read several times."""
-    if keys is None:
-        return list(tables)
-    return side_by_side(keys.sparkSession, [partial(stage, _only(rows, keys).hint("rebalance")) for rows in tables])
+    """``_only`` for tables that are read several times. The first pass has no ``keys``, and takes all rows."""
+    return list(tables) if keys is None else _staged(*(_only(rows, keys).hint("rebalance") for rows in tables))
 
 
 def _replaced(rows: DataFrame, keys: DataFrame, new_rows: DataFrame) -> DataFrame:
-    return lookup(rows, keys, *keys.columns, how="left_anti").unionByName(new_rows)
+    return rows.join(keys, keys.columns, "left_anti").unionByName(new_rows)
+
+
+def _apart(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of two sets has."""
+    return before.unionByName(after).groupBy(*before.columns).count().where(F.col("count") == 1).drop("count")
 
 
-def _members_apart(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The members of the rows that only one of two sets has."""
-    sides = before.unionByName(after).groupBy(*before.columns).count()
-    return sides.where(F.col("count") == 1).select("member_id").distinct()
+def _books_touched(desk: DeskLog, outcomes: DataFrame) -> DataFrame:
+    """The books that the members of these standings wait for, or of which a return would close these checkouts."""
+    members = outcomes.dropna(subset="action").select("member_id").distinct()
+    endings = outcomes.select(F.col("closed_at").alias("at")).distinct()
+    return stack([_only(desk.reservations, members), _only(desk.returns, endings)]).select("book_id").distinct()
 
 
-def _books_touched(desk: DeskLog, members: DataFrame) -> DataFrame:
-    """The books that these members wait for, or of which a return would close one of their checkouts."""
-    endings = _only(desk.checkouts, members).select(F.col("closed_at").alias("at"))
-    touched = stack([_only(desk.reservations, members), restrict(desk.returns, endings, "at")])
-    return touched.select("book_id").distinct()
+def _falls_overdue() -> Column:
+    """Whether a loan is still out once it is overdue. No other loan bears on its member's standing."""
+    overdue_from = F.col("overdue_from")
+    return overdue_from.isNotNull() & (F.isnull("closed_at") | (overdue_from < F.col("closed_at")))
 
 
 def _short_loans(moments: DataFrame, other_loans: DataFrame) -> DataFrame:
     """The short checkouts that fall overdue and are granted, given the members' ``other_loans`` and one another."""
-    falls_overdue = F.isnull("closed_at") | (F.col("overdue_from") < F.col("closed_at"))
-    short = moments.where(F.col("is_short") & falls_overdue).select(*LOAN)
+    short = moments.where(F.col("is_short") & _falls_overdue()).select(*LOAN)
     if short.isEmpty():
         return short.limit(0)
     swept = _sweep_members(short.withColumn("book_id", F.lit(0)), restrict(other_loans, short, "member_id"))
@@ -161,19 +175,27 @@ def _standing_changes(swept: DataFrame) -> DataFrame:
     return swept.where((change != 0) & ((active == 0) | (active == change))).select("member_id", "at", _standing())
 
 
-def _timeline(
-    desk: DeskLog, loans: DataFrame, swept: DataFrame, followed: DataFrame, books: DataFrame | None
-) -> DataFrame:
-    """Everything that bears on the queues of the ``books``, given the ``loans`` that do not come from a queue."""
-    answers = _only(swept.dropna(subset="book_id"), books).select("book_id", "member_id", "at", _standing())
+def _granted(swept: DataFrame) -> DataFrame:
+    """The checkouts at which the member is clear."""
+    return swept.where(F.isnull("change") & F.isnull("book_id") & (F.col("active") == 0)).select(*LOAN, "is_short")
+
+
+def _outcomes(swept: DataFrame) -> DataFrame:
+    """All that the next pass depends on: changes of standing, which have an ``action``, and granted checkouts."""
+    return stack([_standing_changes(swept), _granted(swept)])
+
+
+def _timeline(desk: DeskLog, swept: DataFrame, followed: DataFrame, books: DataFrame | None) -> DataFrame:
+    """Everything that bears on the queues of the ``books``, or of all books in the first pass."""
+    answers = swept.dropna(subset="book_id").select("book_id", "member_id", "at", _standing())
+    steps = stack([desk.reservations.withColumn("action", F.lit(walk.RESERVE)), answers])
     followed, returns = _staged_for(books, followed, desk.returns)
-    changes = _standing_changes(swept)
-    closing = loans.select(F.col("closed_at").alias("at"), F.lit(1).alias("closes_loan"))
+    closing = stack([desk.stored_loans, _granted(swept)]).select(F.col("closed_at").alias("at"))
     if books is not None:
-        changes, closing = restrict(changes, followed, "member_id"), restrict(closing, returns, "at")
-    reservations = _only(desk.reservations, books).withColumn("action", F.lit(walk.RESERVE))
-    returns = returns.join(closing.distinct(), "at", "left").withColumn("action", F.lit(walk.RETURN))
-    return stack([reservations, followed.join(changes, "member_id"), answers, returns])
+        steps, closing = _only(steps, books), lookup(closing, returns.select("at"), "at", how="left_semi")
+    closing = closing.distinct().withColumn("closes_loan", F.lit(1))
+    returns = returns.join(closing, "at", "left").withColumn("action", F.lit(walk.RETURN))
+    return stack([steps, followed.join(_standing_changes(swept), "member_id"), returns])
 
 
 def _described(events: DataFrame, loans: DataFrame) -> DataFrame:

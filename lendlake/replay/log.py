@@ -2,7 +2,7 @@
 
 Events are numbered from 1 by time and id; what is stored already has position 0. Every loan that might exist
 gets the position ``at`` which it opens, the first at which it is ``overdue_from``, and that of the return at which
-it is ``closed_at``: the next one of its copy, whoever brings it.
+it is ``closed_at``: the next one of its copy, whoever brings it. The last two are null if the log ends before then.
 """
 
 from datetime import datetime
@@ -17,7 +17,7 @@ from lendlake.functions.clock import add_days, microseconds_between, moment
 from lendlake.functions.loans import is_open
 from lendlake.operators.grouping import stack
 from lendlake.operators.intervals import with_next_mark
-from lendlake.operators.joins import flag_known, follow, lookup, restrict
+from lendlake.operators.joins import flag_known, follow, restrict
 from lendlake.operators.relations import of_existing_members
 from lendlake.operators.running import running, sum_of
 from lendlake.sources.concurrency import side_by_side
@@ -49,7 +49,7 @@ def read_log(db: Library, feed: DataFrame, loan_days: int) -> DeskLog:
     is_reserve, is_return = F.col("kind") == policy.RESERVE, F.col("kind") == policy.RETURN
 
     loans = stack([stored.withColumn("at", F.lit(0)), events.where(~is_reserve)])
-    loans = lookup(loans, due_positions, "expectedreturndate", how="left").withColumn(
+    loans = loans.join(due_positions, "expectedreturndate", "left").withColumn(
         "overdue_from", F.when(F.col("due_at").isNotNull(), F.greatest("at", "due_at") + 1)
     )
     is_short = (F.col("expectedreturndate") < add_days(F.col("ts"), SHORT_LOAN_DAYS)).eqNullSafe(True).alias("is_short")
@@ -86,8 +86,12 @@ def _effective_events(db: Library, feed: DataFrame, loan_days: int) -> DataFrame
 
 
 def _numbered(events: DataFrame, stored_loans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events with their position ``at``, and for each due time the last position ``due_at`` or before it."""
-    due_times = stack([events, stored_loans]).select(F.col("expectedreturndate").alias("ts")).dropna().distinct()
+    """The events with their position ``at``, and for each due time the last position ``due_at`` or before it.
+
+    A due time that no event follows can block nobody, and is left out.
+    """
+    due_times = stack([events, stored_loans]).select(F.col("expectedreturndate").alias("ts"))
+    due_times = due_times.where(F.col("ts") < events.select(F.max("ts")).scalar()).distinct()
     is_event = F.col("event_id").isNotNull()
     marks = running(stack([events, due_times]), [], ["ts", ~is_event, "event_id"], at=sum_of(is_event.cast("int")))
     due_positions = marks.where(~is_event).select(F.col("ts").alias("expectedreturndate"), F.col("at").alias("due_at"))

@@ -38,9 +38,9 @@ def serve_queues(timeline: DataFrame) -> DataFrame:
 def walked(steps: DataFrame, walker: Callable, columns: Sequence[str]) -> DataFrame:
     """Stream the steps of each value of the first column, in order of the next two, through ``walker``."""
     ordered = steps.repartition(steps.columns[0]).sortWithinPartitions(*steps.columns[:3])
-    # A walk takes plain integers. No event has position 0, so that can stand for a loan that never closes.
+    # A walk takes plain integers. No event has position 0, so that can stand for never.
     loans = ordered.fillna(0).mapInArrow(walker, ", ".join(f"{name} bigint" for name in columns))
-    return stage(loans.withColumn("closed_at", F.nullifzero("closed_at")))
+    return stage(loans.withColumns({name: F.nullifzero(name) for name in ("overdue_from", "closed_at")}))
 
 
 def serve_long_queues(timeline: DataFrame, leg_steps: int = LEG_STEPS) -> DataFrame:

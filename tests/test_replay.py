@@ -91,6 +91,21 @@ def test_a_long_chain_of_past_due_checkouts_settles_in_a_few_passes(spark, tmp_p
     assert "settled after 2 passes" in caplog.text
 
 
+def test_loans_that_fall_due_after_the_log_ends_cost_no_further_pass(spark, tmp_path, caplog):
+    day = [AS_OF + timedelta(days=days) for days in range(20)]
+    events = rows_of(
+        "event_id ts kind member_id copy_id expectedreturndate",
+        (1, day[1], "return", None, 20, None),
+        (2, day[1], "checkout", NEWCOMER, 77, day[2]),
+        (3, day[2], "checkout", NEWCOMER, 10, day[16]),
+    )
+    export = write_export(tmp_path, branch_tables(desk_events=events))
+    with caplog.at_level("INFO", "lendlake.replay"):
+        loans = records(circulation_replay(spark, export))
+    assert len(loans) == 3 and bag(loans) == bag(replay_singly(read_export(export)))
+    assert "settled after 1 passes" in caplog.text
+
+
 def random_timeline(members):
     dice = random.Random(members)
     stored = [(book, member) for book in (1, 2) for member in range(members)]
