@@ -14,7 +14,6 @@ from lendlake.operators.joins import lookup
 from lendlake.plans.publishing import Applied, origin, publish_once
 from lendlake.sources.library import Library, Source, open_library
 from lendlake.sources.schemas import ARCHIVES
-from lendlake.sources.scratch import stage
 from lendlake.sources.targets import Target
 
 
